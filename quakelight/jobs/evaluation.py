@@ -81,13 +81,13 @@ def recipe_comparison(
 
 def window_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The 28 daily features ranked by how much the saved three-day model leans on them over its three days."""
-    inputs = window_model(Fleet(spark, data_dir), model_dir).inputs(spark)
+    inputs = window_model(Fleet(spark, data_dir), model_dir).inputs()
     return derive(importance.rank_features(importance.importance_by_feature(inputs)), in_top_20="importance_rank <= 20")
 
 
 def top_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The ten single inputs, by feature and day, that the saved three-day model leans on most."""
-    inputs = window_model(Fleet(spark, data_dir), model_dir).inputs(spark)
+    inputs = window_model(Fleet(spark, data_dir), model_dir).inputs()
     return importance.top_features(inputs.select("feature", "day_offset", "importance"))
 
 
@@ -96,16 +96,16 @@ def model_bundle_roundtrip(
 ) -> DataFrame:
     """Fit and save the three-day model, then describe a fresh copy and count the samples that it scores otherwise."""
     samples = materialize(window_samples(Fleet(spark, data_dir), recipe.min_magnitude))
-    original = Bundle(recipe, THREE_DAY_FEATURES.names, fit_forest(samples, recipe))
+    original = Bundle(fit_forest(samples, recipe), THREE_DAY_FEATURES.names)
     path = output_folder(spark, model_dir)
-    save_model(spark, original, path)
+    save_model(original, path)
     loaded = load_model(spark, path)
     twice = loaded.forest.score(original.forest.score(samples, "before"), "after")
     n_scored, n_changed = twice.selectExpr("count(*)", f"count_if(abs(before - after) > {SAME_SCORE})").collect()[0]
     return derive(
-        loaded.inputs(spark).drop("importance"),
+        loaded.inputs().drop("importance"),
         n_trees=f"{loaded.forest.n_trees}",
-        max_depth=f"{loaded.forest.max_depth}",
+        max_depth=f"{loaded.recipe.depth}",
         trained_at=f"TIMESTAMP_NTZ '{loaded.trained_at}'",
         n_scored=f"{n_scored}L",
         n_changed=f"{n_changed}L",

@@ -1,22 +1,26 @@
 """Where jobs keep their results when the caller does not say."""
 
+import uuid
+from dataclasses import astuple
+
 from pyspark.sql import SparkSession
 
+from quakelight import __version__
 from quakelight.models.recipes import Recipe
 from quakelight.plans.fleet import Fleet
-from quakelight.sources.scratch import scratch_folder, scratch_root
+from quakelight.sources.scratch import workspace
 
 TRAINING_INPUTS = ("telemetry", "seismic_events", "shutdown_periods")
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """``output``, or else a new scratch folder."""
-    return output or scratch_folder(spark, "output")
+    """``output``, or else a new folder in the shared workspace."""
+    return output or f"{workspace(spark)}/results/{uuid.uuid4().hex}"
 
 
 def model_folder(fleet: Fleet, recipe: Recipe, model_dir: str | None) -> str:
-    """``model_dir``, or else the scratch folder that this application uses for this recipe and these inputs."""
+    """``model_dir``, or else the workspace's folder for exactly this recipe and these training inputs."""
     if model_dir:
         return model_dir
-    settings = "-".join(map(str, vars(recipe).values()))
-    return f"{scratch_root(fleet.spark)}/models/{settings}-{fleet.fingerprint(*TRAINING_INPUTS)}"
+    settings = "-".join(map(str, astuple(recipe)))
+    return f"{workspace(fleet.spark)}/models/{__version__}/{settings}/{fleet.fingerprint(*TRAINING_INPUTS)}"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quakelight.domain import DAY, READING, SITE
 from quakelight.functions.columns import summarize
 from quakelight.jobs.locations import output_folder
-from quakelight.models.scaling import Scaling
+from quakelight.models.scaling import fit_scaling, standardize
 from quakelight.operators import limits, shutdowns
 from quakelight.operators.features import (
     ONE_DAY_FEATURES,
@@ -60,11 +60,11 @@ def standardize_features(spark: SparkSession, data_dir: str, output: str | None
     days, names = materialize(Fleet(spark, data_dir).training_days(ONE_DAY_FEATURES)), ONE_DAY_FEATURES.names
     if days.isEmpty():
         return days
-    scaling = Scaling.fit(assemble_features(days, names))
+    scaling = fit_scaling(assemble_features(days, names))
     fitted = list(zip(range(len(names)), names, scaling.center, scaling.spread))
     table = small_table(spark, fitted, "position int, feature string, center double, spread double")
     publish(table, output_folder(spark, output), "scaling")
-    return scaling.of_columns(days, names)
+    return standardize(days, names, scaling)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

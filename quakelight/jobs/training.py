@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakelight.domain import DAY, READING, SITE
+from quakelight.domain import DAY, SITE
 from quakelight.functions.columns import summarize
 from quakelight.functions.numbers import double
 from quakelight.jobs.locations import model_folder, output_folder
@@ -14,7 +14,7 @@ from quakelight.models.forest import fit_forest, require_both_classes
 from quakelight.models.importance import importance_by_feature, top_features
 from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIPE, Recipe
-from quakelight.models.scaling import Scaling
+from quakelight.models.scaling import fit_scaling
 from quakelight.models.site_forests import fit_site_forests, score_by_site
 from quakelight.models.validation import cross_validate
 from quakelight.operators import metrics
@@ -53,11 +53,11 @@ def reading_samples(fleet: Fleet, min_magnitude: float) -> DataFrame:
     features = reading_features(chronological_split(fleet.cleaned_in_order, fleet.series), keep=["split"])
     assembled = assemble_features(features, reading_feature_names(fleet.readings))
     labelled = label_readings(assembled, fleet.significant(min_magnitude))
-    return labelled.selectExpr(*READING, "split", "features", "int(near_event) AS label")
+    return labelled.selectExpr(*SITE, "recorded_at", "reading_id", "split", "features", "int(near_event) AS label")
 
 
-def _with_tables(spark: SparkSession, bundle: Bundle, **tables: DataFrame) -> Bundle:
-    importances = importance_by_feature(bundle.inputs(spark)).select("feature", "importance")
+def _with_tables(bundle: Bundle, **tables: DataFrame) -> Bundle:
+    importances = importance_by_feature(bundle.inputs()).select("feature", "importance")
     return replace(bundle, tables={**tables, "importances": importances, "top_features": top_features(importances)})
 
 
@@ -68,12 +68,12 @@ def _validate_and_fit(samples: DataFrame, names: Sequence[str], recipe: Recipe)
     counts = metrics.pool_folds(metrics.confusion_matrix(held_out, ["fold"]))
     totals = (f"{balance.n_samples}L AS n_samples", f"{balance.n_positive}L AS n_positive")
     scored = metrics.enrichment(metrics.classification_metrics(counts))
-    return scored.selectExpr("fold", *totals, *COUNTS, *SCORES, "enrichment"), Bundle(recipe, names, forest)
+    return scored.selectExpr("fold", *totals, *COUNTS, *SCORES, "enrichment"), Bundle(forest, names)
 
 
 def _save_and_report(fleet: Fleet, bundle: Bundle, model_dir: str | None) -> DataFrame:
     path = model_folder(fleet, bundle.recipe, model_dir)
-    save_model(fleet.spark, bundle, path)
+    save_model(bundle, path)
     return Store(fleet.spark, path).read("metrics")
 
 
@@ -84,7 +84,7 @@ def train_window_model(
     fleet = Fleet(spark, data_dir)
     samples = materialize(window_samples(fleet, recipe.min_magnitude))
     report, bundle = _validate_and_fit(samples, THREE_DAY_FEATURES.names, recipe)
-    return _save_and_report(fleet, _with_tables(spark, bundle, metrics=report), model_dir).drop("enrichment")
+    return _save_and_report(fleet, _with_tables(bundle, metrics=report), model_dir).drop("enrichment")
 
 
 def train_daily_model(
@@ -94,7 +94,7 @@ def train_daily_model(
     fleet = Fleet(spark, data_dir)
     days = materialize(fleet.labelled_days(recipe.min_magnitude))
     report, bundle = _validate_and_fit(daily_samples(days), ONE_DAY_FEATURES.names, recipe)
-    complete = _with_tables(spark, bundle, metrics=report, limits=event_day_thresholds(days))
+    complete = _with_tables(bundle, metrics=report, limits=event_day_thresholds(days))
     return _save_and_report(fleet, complete, model_dir)
 
 
@@ -110,7 +110,7 @@ def train_reading_model(
     samples = materialize(reading_samples(fleet, recipe.min_magnitude))
     training = samples.where("split = 'train'")
     balance = require_both_classes(training, recipe)
-    forest = fit_forest(training, recipe, Scaling.fit(samples))
+    forest = fit_forest(training, recipe, fit_scaling(samples))
     scored = materialize(forest.score(samples).select("split", "label", "probability"))
 
     test = scored.where("split = 'test'")
@@ -128,8 +128,7 @@ def train_reading_model(
         "* EXCEPT (n_scored, n_positive)",
     )
     bundle = _with_tables(
-        spark,
-        Bundle(recipe, reading_feature_names(fleet.readings), forest, best.cutoff),
+        Bundle(forest, reading_feature_names(fleet.readings), best.cutoff),
         metrics=report,
         cutoffs=sweep,
         limits=event_thresholds(fleet.profiles),
@@ -164,8 +163,8 @@ def window_model(fleet: Fleet, model_dir: str | None = None) -> Bundle:
     if has_model(fleet.spark, path):
         return load_model(fleet.spark, path, WINDOW_RECIPE.name)
     samples = materialize(window_samples(fleet, WINDOW_RECIPE.min_magnitude))
-    bundle = Bundle(WINDOW_RECIPE, THREE_DAY_FEATURES.names, fit_forest(samples, WINDOW_RECIPE))
-    save_model(fleet.spark, bundle, path)
+    bundle = Bundle(fit_forest(samples, WINDOW_RECIPE), THREE_DAY_FEATURES.names)
+    save_model(bundle, path)
     return bundle
 
 

@@ -4,19 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.domain import WARNING_CUTOFF
 from quakelight.models.forest import Forest
-from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import Recipe
 from quakelight.models.scaling import Scaling
 from quakelight.sources.store import Store
 from quakelight.sources.tables import small_table
 
-# The folders that MLlib writes for a forest.
-_GROVE_PARTS = ("metadata", "treesMetadata", "data")
+_NODES = "forest_nodes"
 
 
 class ModelError(RuntimeError):
@@ -31,41 +28,41 @@ def _now() -> str:
 class Bundle:
     """A forest, the ordered features of one of its stacked rows, and ``tables`` such as limits and metrics."""
 
-    recipe: Recipe
-    feature_names: Sequence[str]
     forest: Forest
+    feature_names: Sequence[str]
     cutoff: float = WARNING_CUTOFF
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     trained_at: str = field(default_factory=_now)
 
-    def inputs(self, spark: SparkSession) -> DataFrame:
+    @property
+    def recipe(self) -> Recipe:
+        return self.forest.recipe
+
+    def inputs(self) -> DataFrame:
         """One row per model input: where it comes from, how it is scaled and how much it matters."""
         offsets = range(1 - self.recipe.stacked_rows, 1)
         sources = [(offset, name) for offset in offsets for name in self.feature_names]
-        fitted = zip(sources, self.forest.scaling.center, self.forest.scaling.spread, self.forest.importances())
+        fitted = zip(sources, *self.forest.scaling, self.forest.importances(), strict=True)
         return small_table(
-            spark,
+            self.forest.nodes.sparkSession,
             [(position, *source, *values) for position, (source, *values) in enumerate(fitted)],
             "position int, day_offset int, feature string, center double, spread double, importance double",
         )
 
 
-def save_model(spark: SparkSession, bundle: Bundle, path: str) -> None:
+def save_model(bundle: Bundle, path: str) -> None:
     """Save as a new version at ``path``. Until that is complete, any earlier version stays the one that loads."""
-    store = Store(spark, path)
-    folder = store.new_folder("forest")
-    groves = {f"{folder}/grove-{number}": grove for number, grove in enumerate(bundle.forest.groves)}
-    in_parallel(spark, lambda name: groves[name].save((store.location / name).path), groves)
-    for name, table in bundle.tables.items():
+    store = Store(bundle.forest.nodes.sparkSession, path)
+    for name, table in {_NODES: bundle.forest.nodes, **bundle.tables}.items():
         store.replace(name, table)
     description = {
         "recipe": asdict(bundle.recipe),
         "feature_names": list(bundle.feature_names),
-        "scaling": asdict(bundle.forest.scaling),
-        "groves": list(groves),
+        "scaling": bundle.forest.scaling._asdict(),
         "cutoff": bundle.cutoff,
         "tables": list(bundle.tables),
         "trained_at": bundle.trained_at,
+        "bytes": {folder: (store.location / folder).size() for folder in store.folders_of(_NODES, *bundle.tables)},
     }
     store.commit(model=description)
 
@@ -84,17 +81,12 @@ def load_model(spark: SparkSession, path: str, recipe_name: str | None = None) -
     recipe = Recipe(**saved["recipe"])
     if recipe_name not in (None, recipe.name):
         raise ModelError(f"{path} holds a {recipe.name} model, but a {recipe_name} model is needed")
-    folders = [f"{grove}/{part}" for grove in saved["groves"] for part in _GROVE_PARTS] + store.folders_in_use()
-    for folder in folders:
-        if not any(name.startswith("part-") for name in (store.location / folder).names()):
-            raise ModelError(f"the model at {path} is incomplete: {folder} is missing or empty")
-    groves = in_parallel(
-        spark, lambda name: RandomForestClassificationModel.load((store.location / name).path), saved["groves"]
-    )
+    for folder, size in saved["bytes"].items():
+        if (store.location / folder).size() != size:
+            raise ModelError(f"the model at {path} is incomplete: {folder} does not hold what was saved")
     return Bundle(
-        recipe,
+        Forest(recipe, Scaling(**saved["scaling"]), store.read(_NODES)),
         tuple(saved["feature_names"]),
-        Forest(Scaling(**saved["scaling"]), groves),
         saved["cutoff"],
         {name: store.read(name) for name in saved["tables"]},
         saved["trained_at"],

@@ -1,29 +1,37 @@
-"""A class-weighted random forest over standardised features, trained and applied by MLlib.
+"""A class-weighted random forest over standardised features: grown by MLlib, then kept as a table of nodes.
 
-MLlib grows all its trees one level at a time and leaves the cluster idle between levels. Trees are independent,
-so a forest is grown as several groves side by side, and their votes are pooled.
+Trees are independent, so a forest is grown as several groves. With few samples the groves grow side by side, as one
+would leave the cluster idle between its levels. With many they take turns, because MLlib caches some bytes for every
+sample and tree.
+
+MLlib's model object would travel with every task that applies it, which for a million nodes takes longer than the
+scoring. The table of nodes is saved and loaded like any other, and is broadcast once.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quakelight.functions.columns import derive
 from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import Recipe
-from quakelight.models.scaling import Scaling
+from quakelight.models.scaling import Scaling, fit_scaling, scaled_vector
+from quakelight.models.trees import Trees
 from quakelight.operators.splits import class_balance, class_weights
+from quakelight.sources.scratch import scratch_folder
 
 GROVES = 8
 
 # Split statistics are shuffled once per partition and tree node, so partitions follow the samples, not the cores.
 # That also makes a seed give the same forest on every cluster.
-SAMPLES_PER_PARTITION = 200_000
+SAMPLES_PER_PARTITION = 150_000
 MAX_PARTITIONS = 20_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -33,40 +41,56 @@ class MissingClassError(ValueError):
     """The samples do not hold both outcomes, so there is nothing to learn."""
 
 
-def _vector(scaling: Scaling) -> Column:
-    """Single precision, so that no split can separate values that differ only by the order of a summation."""
-    scaled = f"coalesce({scaling.of_array('features')}, array_repeat(0D, {len(scaling.center)}))"
-    return array_to_vector(F.expr(f"CAST({scaled} AS ARRAY<FLOAT>)"))
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with the scaling of its inputs."""
+    """Fitted trees with the scaling of their inputs.
 
+    ``nodes`` has a row per ``tree`` and ``node``, both numbered from 0, with the columns of :class:`Trees` and the
+    ``impurity_drop`` of the node's split.
+    """
+
+    recipe: Recipe
     scaling: Scaling
-    groves: Sequence[RandomForestClassificationModel]
+    nodes: DataFrame
 
     @property
     def n_trees(self) -> int:
-        return sum(grove.getNumTrees for grove in self.groves)
-
-    @property
-    def max_depth(self) -> int:
-        return self.groves[0].getMaxDepth()
+        return int((self._arrays["node"] == 0).sum())
 
     def importances(self) -> list[float]:
-        """Each input's share of the impurity decrease, averaged over the trees; all 0 if no tree splits."""
-        total = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        return (total / (total.sum() or 1.0)).tolist()
+        """Each input's share of a tree's impurity drop, averaged over the trees; all 0 if no tree splits."""
+        tree, feature, drop = (self._arrays[name] for name in ("tree", "feature", "impurity_drop"))
+        shares = np.divide(drop, np.bincount(tree, drop)[tree], out=np.zeros(len(drop)), where=drop > 0)
+        totals = np.bincount(feature, shares, minlength=len(self.scaling.center))
+        return (totals / (totals.sum() or 1.0)).tolist()
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of an event, given each row's ``features``; null where those are null."""
-        voted, votes = rows.withColumn("_vector", _vector(self.scaling)), F.lit(0.0)
-        for grove in self.groves:
-            voted = grove.transform(voted)
-            votes += vector_to_array(grove.getProbabilityCol())[1] * grove.getNumTrees
-        probability = F.when(F.isnotnull("features"), F.least(votes / self.n_trees, F.lit(1.0)))
-        return voted.select(*rows.columns, probability.alias(output))
+        shared, scaling = self._shared_trees, self.scaling
+
+        @F.arrow_udf("double")
+        def probability(features: pa.Array) -> pa.Array:
+            known = features.is_valid().to_numpy(zero_copy_only=False)
+            samples = features.flatten().to_numpy().reshape(known.sum(), len(scaling.center))
+            result = np.zeros(len(features))
+            result[known] = Trees(**shared.value).probabilities(scaling.of_matrix(samples))
+            return pa.array(result, mask=~known)
+
+        return rows.withColumn(output, probability("features"))
+
+    @cached_property
+    def _arrays(self) -> dict[str, np.ndarray]:
+        """The nodes in order. The recipe bounds them, whatever the data: a tree of depth d has under 2^(d+1)."""
+        nodes = self.nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        return {name: nodes[name].to_numpy() for name in nodes.column_names}
+
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        nodes = self._arrays
+        roots = np.flatnonzero(nodes["node"] == 0).astype(np.int32)
+        left, right = (nodes[side] + roots[nodes["tree"]] for side in ("left", "right"))
+        trees = Trees(self.recipe.depth, roots, nodes["feature"], nodes["threshold"], left, right, nodes["positive_share"])
+        return self.nodes.sparkSession.sparkContext.broadcast(trees._asdict())
 
 
 def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:
@@ -82,35 +106,59 @@ def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:
 
 def fit_forest(samples: DataFrame, recipe: Recipe, scaling: Scaling | None = None, groves: int = GROVES) -> Forest:
     """Fit on all of ``samples``, with a scaling of their own unless one is given."""
+    spark = samples.sparkSession
     balance = require_both_classes(samples, recipe)
-    scaling = scaling or Scaling.fit(samples)
+    scaling = scaling or fit_scaling(samples)
     identity = [name for name in samples.columns if name != "features"]
     partitions = min(math.ceil(balance.n_samples / SAMPLES_PER_PARTITION), MAX_PARTITIONS)
     arranged = samples.repartition(partitions, *identity).sortWithinPartitions(*identity)
     training = class_weights(arranged, "label", balance, recipe.weighting).select(
-        _vector(scaling).alias("_vector"), F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES), "weight"
+        scaled_vector(scaling).alias("features"),
+        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+        "weight",
     )
-    sizes = [len(trees) for trees in np.array_split(range(recipe.trees), min(groves, recipe.trees))]
 
-    def grow(number: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
-            featuresCol="_vector",
+    def grow(tree_numbers: np.ndarray) -> DataFrame:
+        first_tree = int(tree_numbers[0])
+        grove = RandomForestClassifier(
             weightCol="weight",
-            probabilityCol=f"_votes_{number}",
-            rawPredictionCol="",
-            predictionCol="",
-            numTrees=sizes[number],
+            numTrees=len(tree_numbers),
             maxDepth=recipe.depth,
             minInstancesPerNode=recipe.min_leaf,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
+            checkpointInterval=-1,
             # MLlib adds the partition number to the seed; groves must not draw each other's samples.
-            seed=recipe.seed + number * MAX_PARTITIONS,
+            seed=recipe.seed + first_tree * MAX_PARTITIONS,
         ).fit(training)
+        return derive(node_table(spark, grove, recipe.min_split), tree=f"tree + {first_tree}")
 
     training.persist()
     try:
         training.count()
-        return Forest(scaling, in_parallel(samples.sparkSession, grow, range(len(sizes))))
+        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
+        grown = in_parallel(spark, grow, np.array_split(range(recipe.trees), min(groves, recipe.trees)), at_once)
     finally:
         training.unpersist()
+    return Forest(recipe, scaling, reduce(DataFrame.unionByName, grown))
+
+
+def node_table(spark: SparkSession, model: RandomForestClassificationModel, min_split: int = 0) -> DataFrame:
+    """The nodes of an MLlib forest, read from the Parquet files that it saves.
+
+    MLlib has no least size for a split. Turning the smaller nodes into leaves gives the same trees as if it had.
+    """
+    folder = scratch_folder(spark, "grove")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*")
+    nodes = derive(saved, splits=f"leftChild >= 0 AND rawCount >= {min_split}", mass="impurityStats[0] + impurityStats[1]")
+    return nodes.selectExpr(
+        "treeID AS tree",
+        "id AS node",
+        "IF(splits, split.featureIndex, 0) AS feature",
+        "IF(splits, split.leftCategoriesOrThreshold[0], double('inf')) AS threshold",
+        "IF(splits, leftChild, id) AS `left`",
+        "IF(splits, rightChild, id) AS `right`",
+        "coalesce(try_divide(impurityStats[1], mass), 0D) AS positive_share",
+        "IF(splits, gain * mass, 0D) AS impurity_drop",
+    )

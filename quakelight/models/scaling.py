@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quakelight.functions.columns import derive
 from quakelight.functions.numbers import double, double_array
@@ -17,28 +18,40 @@ from quakelight.functions.numbers import double, double_array
 ROUNDING_NOISE = 1e-12
 
 
-@dataclass(frozen=True)
-class Scaling:
-    """The fitted centre and spread of each feature. A constant feature has spread 1."""
+class Scaling(NamedTuple):
+    """The fitted centre and spread of each feature. A constant feature has spread 1.
+
+    Forests get scaled features in single precision, so that no split can separate two values that differ only by
+    the order of a summation.
+    """
 
     center: Sequence[float]
     spread: Sequence[float]
 
     @classmethod
-    def fit(cls, samples: DataFrame) -> Scaling:
-        """Fit on the ``features`` of at least one sample. MLlib's own scaler would use the sample deviation."""
-        summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
-        count, mean, variance = samples.select(summary).collect()[0][0]
-        center, spread = mean.toArray(), np.sqrt(variance.toArray() * (count - 1) / count)
-        spread[spread <= ROUNDING_NOISE * np.maximum(np.abs(center), 1)] = 1.0
-        return cls(center.tolist(), spread.tolist())
-
-    def of_array(self, features: str) -> str:
-        """The expression that scales an array of features."""
-        center, spread = double_array(self.center), double_array(self.spread)
-        return f"transform({features}, (value, at) -> (value - {center}[at]) / {spread}[at])"
-
-    def of_columns(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Scale features that are columns of their own, named in the fitted order."""
-        fitted = zip(names, self.center, self.spread, strict=True)
-        return derive(df, **{name: f"({name} - {double(center)}) / {double(spread)}" for name, center, spread in fitted})
+    def from_moments(cls, mean: np.ndarray, deviation: np.ndarray) -> Scaling:
+        constant = deviation <= ROUNDING_NOISE * np.maximum(np.abs(mean), 1)
+        return cls(mean.tolist(), np.where(constant, 1.0, deviation).tolist())
+
+    def of_matrix(self, features: np.ndarray) -> np.ndarray:
+        """Scale a batch of samples, one per row, for a forest."""
+        return ((features - self.center) / self.spread).astype(np.float32).astype(np.float64)
+
+
+def fit_scaling(samples: DataFrame) -> Scaling:
+    """Fit on the ``features`` of at least one sample. MLlib's own scaler would use the sample deviation."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
+    count, mean, variance = samples.select(summary).collect()[0][0]
+    return Scaling.from_moments(mean.toArray(), np.sqrt(variance.toArray() * (count - 1) / count))
+
+
+def scaled_vector(scaling: Scaling) -> Column:
+    """The ``features`` array as the vector that MLlib learns from, with the values of :meth:`Scaling.of_matrix`."""
+    center, spread = double_array(scaling.center), double_array(scaling.spread)
+    return array_to_vector(F.expr(f"transform(features, (value, at) -> float((value - {center}[at]) / {spread}[at]))"))
+
+
+def standardize(df: DataFrame, names: Sequence[str], scaling: Scaling) -> DataFrame:
+    """Scale features that are columns of their own, named in the fitted order."""
+    fitted = zip(names, scaling.center, scaling.spread, strict=True)
+    return derive(df, **{name: f"({name} - {double(center)}) / {double(spread)}" for name, center, spread in fitted})

@@ -5,27 +5,20 @@ cluster-wide jobs for every site. The models are rows of a table, and are applie
 """
 
 import math
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from quakelight.functions.columns import derive, text_array
-from quakelight.models import recipes
 from quakelight.models.recipes import Recipe
-from quakelight.models.scaling import ROUNDING_NOISE
+from quakelight.models.scaling import Scaling
+from quakelight.models.trees import Trees
 
-# Tasks receive these modules' code whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(recipes)
-
-# The nodes of all trees are numbered level by level, roots first. A node sends a sample to ``left_child`` if its
-# feature is at most the threshold and to the next node otherwise; a leaf is its own left child.
-MODEL_SCHEMA = """site_id bigint, n_trees int, max_depth int, center array<double>, spread array<double>,
-    feature array<int>, threshold array<double>, left_child array<int>, positive_share array<double>"""
+# A site, the fields of its scaling and the fields of its trees.
+MODEL_SCHEMA = """site_id bigint, center array<double>, spread array<double>, depth int, roots array<int>,
+    feature array<int>, threshold array<double>, `left` array<int>, `right` array<int>, positive_share array<double>"""
 
 
 def fit_site_forests(samples: DataFrame, feature_names: Sequence[str], recipe: Recipe) -> DataFrame:
@@ -36,41 +29,37 @@ def fit_site_forests(samples: DataFrame, feature_names: Sequence[str], recipe: R
             return pd.DataFrame()
         site = site.sort_values("date")
         features = np.stack(site["features"])
-        center, spread = features.mean(axis=0), features.std(axis=0)
-        spread[spread <= ROUNDING_NOISE * np.maximum(np.abs(center), 1)] = 1.0
-        model = {"site_id": site["site_id"].iloc[0], "n_trees": recipe.trees, "max_depth": recipe.depth}
-        nodes = _grow(_scale(features, center, spread), site["label"].to_numpy(), recipe)
-        return pd.DataFrame([{**model, "center": center, "spread": spread, **nodes}])
+        scaling = Scaling.from_moments(features.mean(axis=0), features.std(axis=0))
+        trees = _grow(scaling.of_matrix(features), site["label"].to_numpy(), recipe)
+        return pd.DataFrame([{"site_id": site["site_id"].iloc[0], **scaling._asdict(), **trees._asdict()}])
 
-    models = samples.select("site_id", "date", "features", "label").groupBy("site_id").applyInPandas(fit, MODEL_SCHEMA)
-    return derive(models, feature_names=text_array(feature_names))
+    sites = _by_site(samples.select("site_id", "date", "features", "label"))
+    return derive(sites.applyInPandas(fit, MODEL_SCHEMA), feature_names=text_array(feature_names))
 
 
 def score_by_site(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Replace the ``features`` of daily rows by the ``probability`` from their site's model; null without one."""
 
     def score(site: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        usable = len(site) and len(found)
-        probability = _predict(np.stack(site["features"]), found.iloc[0]) if usable else np.nan
+        if site.empty or found.empty:
+            return site.drop(columns="features").assign(probability=np.nan)
+        model = found.iloc[0]
+        scaling, trees = (kind(*model[list(kind._fields)]) for kind in (Scaling, Trees))
+        probability = trees.probabilities(scaling.of_matrix(np.stack(site["features"])))
         return site.drop(columns="features").assign(probability=probability)
 
     schema = derive(rows.drop("features"), probability="double(NULL)").schema
-    return rows.groupBy("site_id").cogroup(models.groupBy("site_id")).applyInPandas(score, schema)
-
-
-def _scale(features: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    return ((features - center) / spread).astype(np.float32).astype(np.float64)
+    return _by_site(rows).cogroup(_by_site(models)).applyInPandas(score, schema)
 
 
-def _predict(features: np.ndarray, model: pd.Series) -> np.ndarray:
-    scaled = _scale(features, model["center"], model["spread"])
-    at = np.tile(np.arange(model["n_trees"]), (len(scaled), 1))
-    for _ in range(model["max_depth"]):
-        at = model["left_child"][at] + (np.take_along_axis(scaled, model["feature"][at], 1) > model["threshold"][at])
-    return model["positive_share"][at].mean(axis=1)
+def _by_site(df: DataFrame) -> GroupedData:
+    """Few bytes mean much work here, so the number of tasks is fixed before Spark can merge small partitions."""
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, "site_id").groupBy("site_id")
 
 
-def _grow(features: np.ndarray, labels: np.ndarray, recipe: Recipe) -> dict[str, np.ndarray]:
+def _grow(features: np.ndarray, labels: np.ndarray, recipe: Recipe) -> Trees:
     """Grow all trees together, a level at a time, each on a bootstrap sample whose classes weigh the same."""
     random = np.random.default_rng(recipe.seed)
     size, width = features.shape
@@ -102,7 +91,8 @@ def _grow(features: np.ndarray, labels: np.ndarray, recipe: Recipe) -> dict[str,
         sample, weights, first_id, count = sample[goes_on], weights[goes_on], first_id + count, 2 * splits.sum()
         if not count:
             break
-    return dict(zip(("feature", "threshold", "left_child", "positive_share"), map(np.concatenate, zip(*levels))))
+    feature, threshold, left, positive_share = map(np.concatenate, zip(*levels))
+    return Trees(recipe.depth, np.arange(recipe.trees), feature, threshold, left, left + 1, positive_share)
 
 
 def _best_cuts(

@@ -1,0 +1,40 @@
+"""Applying fitted decision trees to a batch of samples inside a task."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+# So many walks of one sample down one tree are advanced together, which keeps their arrays in the processor's cache.
+WALKS_AT_ONCE = 32_768
+
+
+class Trees(NamedTuple):
+    """Trees of at most ``depth`` levels, whose nodes are numbered throughout and described by one array each.
+
+    A node sends a sample ``left`` if its ``feature`` is at most the ``threshold``, else ``right``. A leaf is its own
+    left child and has an infinite threshold.
+    """
+
+    depth: int
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    positive_share: np.ndarray
+
+    def probabilities(self, samples: np.ndarray) -> np.ndarray:
+        """The mean ``positive_share`` of the leaves that each row reaches, to the same last digit in any batch."""
+        count, width = samples.shape
+        values, starts = samples.ravel(), np.arange(count) * width
+        children = np.column_stack([self.left, self.right]).astype(np.intp).ravel()
+        together = max(1, WALKS_AT_ONCE // max(count, 1))
+        total = np.zeros(count)
+        for first in range(0, len(self.roots), together):
+            node = np.repeat(self.roots[first : first + together, None], count, axis=1)
+            for _ in range(self.depth):
+                goes_right = values.take(starts + self.feature.take(node)) > self.threshold.take(node)
+                node = children.take(2 * node + goes_right)
+            for votes in self.positive_share.take(node):
+                total += votes
+        return total / len(self.roots)

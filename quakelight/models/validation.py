@@ -10,7 +10,7 @@ from quakelight.functions.columns import derive, summarize
 from quakelight.models.forest import fit_forest, require_both_classes
 from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import Recipe
-from quakelight.models.scaling import Scaling
+from quakelight.models.scaling import fit_scaling
 from quakelight.operators.splits import stratified_folds
 from quakelight.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def cross_validate(samples: DataFrame, recipe: Recipe, folds: int = FOLDS) -> Da
     Neighbouring days overlap and land in different folds, so this is optimistic; see :func:`walk_forward`.
     """
     require_both_classes(samples, recipe)
-    scaling = Scaling.fit(samples)
+    scaling = fit_scaling(samples)
     dealt = materialize(stratified_folds(samples, "label", DAY, folds, recipe.seed))
 
     def hold_out(fold: int) -> DataFrame:

@@ -1,21 +1,16 @@
 """Connected components of a graph of any size."""
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from quakelight.functions.columns import derive, summarize
 from quakelight.operators.series import chunk_rows
 from quakelight.sources.scratch import materialize
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) the smallest node of its component as ``root``.

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quakelight.domain import SITE
+from quakelight.domain import SENSORS, SITE
 from quakelight.functions.columns import derive, fan_out, quoted, summarize, text_literal
 from quakelight.functions.numbers import double, finite, present
 from quakelight.functions.times import day_of
-from quakelight.operators.readings import COUNTER_STEPS, INJECTION_STEPS, counter_steps, step_change
+from quakelight.operators.readings import COUNTER_STEPS, INJECTION_STEPS, counter_steps, fill_gaps, step_change
 from quakelight.operators.rolling import Rolling, rolling_daily, rolling_readings
-from quakelight.operators.series import days_of
+from quakelight.operators.series import READINGS, Series, days_of
 
 # The statistics kept per day for each sensor, in model order.
 DAILY_STATISTICS = {
@@ -120,6 +120,12 @@ def daily_features(stats: DataFrame, features: DailyFeatures, keys: Sequence[str
     return zero_fill(step_change(weekly, DAILY_STEPS, days_of(keys)), features.names)
 
 
+def serving_days(readings: DataFrame, series: Series = READINGS) -> DataFrame:
+    """The three-day model's daily features and ``n_readings`` as predictions use them: shutdowns stay in."""
+    stats = daily_stats(fill_gaps(readings, series, SENSORS), series.keys)
+    return daily_features(stats, THREE_DAY_FEATURES, series.keys)
+
+
 def reading_balances(readings: DataFrame) -> DataFrame:
     """Add each reading's differences between the two wells, and its hydraulic power."""
     return derive(readings, **READING_BALANCES)

@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from quakelight.domain import HYDRAULICS
+from quakelight.domain import HYDRAULICS, SITE
 from quakelight.functions.columns import derive, quoted, summarize
 from quakelight.functions.numbers import present
 from quakelight.functions.times import day_of
 from quakelight.operators.series import BEFORE, READINGS, WHOLE, Fold, Series, running
 from quakelight.operators.shutdowns import mark_shutdowns
+from quakelight.sources.scratch import materialize
 
 # Step columns, and the measure that each is the step of.
 INJECTION_STEPS = {"inj_whp_change": "inj_whp", "inj_flow_change": "inj_flow"}
@@ -93,14 +94,42 @@ def daily_counter_totals(rates: DataFrame, series: Series = READINGS) -> DataFra
     return summarize(derive(rates, date=day_of(series.time)), [*series.keys, "date"], **totals, **resets)
 
 
-def last_readings(filled: DataFrame, count: int, series: Series = READINGS) -> DataFrame:
-    """The final ``count`` readings of each series, the last marked ``is_latest``. They need their ``position``."""
-    sized = running(filled, series, _length=Fold("sum", "1", WHOLE))
-    return derive(sized.where(f"position >= _length - {count}"), is_latest="position = _length - 1").drop("_length")
+def recent_history(
+    readings: DataFrame, columns: Sequence[str], keys: Sequence[str] = SITE, n_readings: int = 1, n_days: int = 1
+) -> DataFrame:
+    """The raw readings that it takes to fill the last ``n_readings`` and the last ``n_days`` dates of each series.
+
+    These are the recent days themselves and, for each of ``columns``, the newest earlier day that has a value.
+    Questions about the present thus never shuffle or sort the rest of the history.
+    """
+    dated = derive(readings, _date=day_of("recorded_at"))
+    has_value = {f"_has_{index}": f"count({present(quoted(name))}) > 0" for index, name in enumerate(columns)}
+    days = summarize(dated, [*keys, "_date"], _n="count(*)", **has_value)
+    newest_first = Series(tuple(keys), ("_date DESC",), cuts=())
+    counted = running(days, newest_first, _later_readings=Fold("sum", "_n", BEFORE), _later_days=POSITION)
+    is_recent = f"(_later_readings < {n_readings} OR _later_days < {n_days})"
+    sources = {f"_source{has}": Fold("max", f"IF({has} AND NOT {is_recent}, _date, NULL)") for has in has_value}
+    needed = running(counted, newest_first, **sources).where(f"{is_recent} OR _date IN ({', '.join(sources)})")
+    return dated.join(materialize(needed.select(*keys, "_date")), [*keys, "_date"], "left_semi").drop("_date")
+
+
+def last_readings(
+    readings: DataFrame,
+    count: int,
+    series: Series = READINGS,
+    columns: Sequence[str] | None = None,
+    steps: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The final ``count`` raw readings of each series after :func:`fill_gaps`, the last marked ``is_latest``."""
+    columns = columns or measures_of(readings)
+    recent = recent_history(readings, columns, series.keys, n_readings=count + 1)
+    series = series.split(recent)
+    sized = running(fill_gaps(recent, series, columns, steps), series, _length=Fold("sum", "1", WHOLE))
+    last = derive(sized.where(f"position >= _length - {count}"), is_latest="position = _length - 1")
+    return last.drop("_length", series.chunk)
 
 
 def latest_reading(readings: DataFrame, series: Series = READINGS, columns: Sequence[str] = HYDRAULICS) -> DataFrame:
     """The newest raw reading of each series, filled, with its pressure and flow steps."""
-    series = series.split(readings)
-    filled = fill_gaps(readings, series, columns, INJECTION_STEPS)
-    return last_readings(filled, 1, series).select(*series.keys, *reversed(series.order), *columns, *INJECTION_STEPS)
+    latest = last_readings(readings, 1, series, columns, INJECTION_STEPS)
+    return latest.select(*series.keys, *reversed(series.order), *columns, *INJECTION_STEPS)

@@ -41,9 +41,9 @@ def upload_versions(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def winning_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The one version per key that stands, nulls included; ``in_feed`` remembers whether the feed had the key."""
     values = [name for name in versions.columns if name not in (*key, *PRECEDENCE, "in_feed")]
-    winners = summarize(
-        versions, key, _winner=f"max(struct({', '.join((*PRECEDENCE, *values))}))", in_feed="max(in_feed)"
-    )
+    newest = f"max(struct({', '.join((*PRECEDENCE, *values))}))"
+    # This aggregate sorts by its keys, which is quickest with the finest of them first.
+    winners = summarize(versions, reversed(key), _winner=newest, in_feed="max(in_feed)")
     return winners.select(*key, "_winner.*", "in_feed")
 
 

@@ -1,13 +1,11 @@
 """Statistics over the last n rows of a series. Frames count rows, so they bridge gaps in time."""
 
-import sys
 from collections.abc import Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -15,8 +13,8 @@ from quakelight.domain import SITE
 from quakelight.functions.columns import derive
 from quakelight.operators.series import chunk_rows, days_of
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The daily rows in a weekly frame.
+WEEK_ROWS = 7
 
 
 class Rolling(NamedTuple):
@@ -27,7 +25,9 @@ class Rolling(NamedTuple):
     rows: int
 
 
-def rolling_daily(daily: DataFrame, columns: Sequence[str], keys: Sequence[str] = SITE, rows: int = 7) -> DataFrame:
+def rolling_daily(
+    daily: DataFrame, columns: Sequence[str], keys: Sequence[str] = SITE, rows: int = WEEK_ROWS
+) -> DataFrame:
     """Add ``<column>_<rows>d_max`` and ``_mean`` over the last daily rows; shorter frames count."""
     frame = f"{days_of(keys).window()} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW"
     return derive(

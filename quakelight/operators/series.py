@@ -1,9 +1,11 @@
 """Running values over ordered series, however long one of them is.
 
-A plain window sends a whole series to one task. Here a series that is too long for that is cut into chunks at
-sampled rows. Each chunk is reduced to one summary row before any shuffle, the summaries are accumulated per
-series, and every chunk continues from what the earlier ones hand it. Cuts only spread the work: results do not
-depend on where they fall.
+A plain window sends a whole series to one task, and one busy site can hold a third of all readings. Such a series
+is therefore cut into chunks at sampled rows, and the window runs within each chunk. On the side, every chunk is
+reduced to one summary row before any shuffle; accumulating those rows tells each chunk what the others contribute.
+Cuts only spread the work: results do not depend on where they fall.
+
+    numbered = running(readings, READINGS, position=Fold("sum", "1", BEFORE), peak=Fold("max", "inj_whp"))
 """
 
 from __future__ import annotations
@@ -13,14 +15,14 @@ import zlib
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quakelight.domain import SITE
-from quakelight.functions.arrays import count_at_most
-from quakelight.functions.columns import derive, quoted, summarize
+from quakelight.functions.columns import derive, derive_once, quoted, summarize, text_literal
+from quakelight.sources.files import reads_little
 
 CHUNK_ROWS_SETTING = "spark.quakelight.chunkRows"
 MIN_CHUNK_ROWS = 50_000
@@ -31,23 +33,13 @@ SAMPLES_PER_CHUNK = 32
 # Chunks grow rather than exceed this number, which bounds the collected cuts and the broadcast summaries.
 MAX_CHUNKS = 65_536
 
-_CUT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 # The rows of its series that a fold covers, seen from the current row.
 BEFORE = "UNBOUNDED PRECEDING AND 1 PRECEDING"
 THROUGH = "UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE = "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-# Per fold: how a chunk is summarised, and how a chunk's own result joins the one carried into it.
-_FOLDS = {
-    "sum": ("sum({value})", "coalesce({own}, 0) + coalesce({carried}, 0)"),
-    "min": ("min({value})", "least({own}, {carried})"),
-    "max": ("max({value})", "greatest({own}, {carried})"),
-    "first": ("min_by({value}, _place) FILTER (WHERE {value} IS NOT NULL)", "coalesce({carried}, {own})"),
-    "last": ("max_by({value}, _place) FILTER (WHERE {value} IS NOT NULL)", "coalesce({own}, {carried})"),
-    "lag": ("max_by({value}, _place)", "IF(row_number() OVER ({window}) = 1, {carried}, {own})"),
-}
-
 
 class Fold(NamedTuple):
     """A running value: the sum, min, max, first or last of the non-null values in ``frame``, or the lag.
@@ -55,17 +47,42 @@ class Fold(NamedTuple):
     A sum without values is 0. The lag is the previous row's value, null or not.
     """
 
-    function: str
+    function: Literal["sum", "min", "max", "first", "last", "lag"]
     value: str
     frame: str = THROUGH
 
     def over(self, window: str) -> str:
+        """The fold as a window expression."""
         if self.function == "lag":
             return f"lag({self.value}) OVER ({window})"
         nulls = " IGNORE NULLS" if self.function in ("first", "last") else ""
         result = f"{self.function}({self.value}){nulls} OVER ({window} ROWS BETWEEN {self.frame})"
         return f"coalesce({result}, 0)" if self.function == "sum" else result
 
+    def of_chunk(self, place: str) -> str:
+        """The aggregate that stands for a whole chunk, whose rows come unsorted but know their ``place``."""
+        place_if_present = f"IF(({self.value}) IS NULL, NULL, {place})"
+        by_place = {
+            "first": f"min_by({self.value}, {place_if_present})",
+            "last": f"max_by({self.value}, {place_if_present})",
+            "lag": f"max_by({self.value}, {place})",
+        }
+        return by_place.get(self.function, f"{self.function}({self.value})")
+
+    def continued(self, own: str, carried: str, opens_chunk: str) -> str:
+        """The fold along the whole series, from its ``own`` result in a chunk and that ``carried`` into the chunk."""
+        if self.function == "lag":
+            return f"IF({opens_chunk}, {carried}, {own})"
+        if self.frame == WHOLE:
+            return f"coalesce({carried}, {own})"
+        return {
+            "sum": f"{own} + coalesce({carried}, 0)",
+            "min": f"least({own}, {carried})",
+            "max": f"greatest({own}, {carried})",
+            "first": f"coalesce({carried}, {own})",
+            "last": f"coalesce({own}, {carried})",
+        }[self.function]
+
 
 def chunk_rows(spark: SparkSession, total: int = 0) -> int:
     """How many of ``total`` rows one chunk should hold, unless the session sets it."""
@@ -76,7 +93,7 @@ def chunk_rows(spark: SparkSession, total: int = 0) -> int:
 
 @dataclass(frozen=True)
 class Series:
-    """One series per distinct value of ``keys``, sorted by ``order``, whose first column is the time.
+    """One series per distinct value of ``keys``, which are never null, sorted by ``order``, time first.
 
     ``cuts`` is None until :meth:`split` has measured a table. Give ``()`` for series known to be short.
     """
@@ -97,7 +114,8 @@ class Series:
     def window(self, *extra_keys: str) -> str:
         """The SQL window over each series, or over its parts by ``extra_keys``."""
         keys = ", ".join((*self.keys, *extra_keys))
-        return f"{f'PARTITION BY {keys} ' if keys else ''}ORDER BY {', '.join(self.order)}"
+        partitioning = f"PARTITION BY {keys} " if keys else ""
+        return f"{partitioning}ORDER BY {', '.join(self.order)}"
 
     def split(self, df: DataFrame) -> Series:
         """Measure ``df`` and choose where to cut its long series.
@@ -107,16 +125,18 @@ class Series:
         """
         if self.cuts is not None:
             return self
-        total, longest = df.groupBy(*self.keys).count().selectExpr("sum(count)", "max(count)").collect()[0]
-        rows = chunk_rows(df.sparkSession, total or 0)
+        spark = df.sparkSession
+        if not spark.conf.get(CHUNK_ROWS_SETTING, None) and reads_little(df):
+            return replace(self, cuts=())
+        total, longest = summarize(df, self.keys, n="count(*)").selectExpr("sum(n)", "max(n)").collect()[0]
+        rows = chunk_rows(spark, total or 0)
         if (longest or 0) <= 2 * rows:
             return replace(self, cuts=())
-        stride = min(rows, SAMPLES_PER_CHUNK)
-        sample = df.select(*self.keys, *self.order).sample(stride / rows, seed=0)
-        ranked = derive(sample, _rank=f"row_number() OVER ({self.window()})")
-        place = F.to_json(F.struct(*self.keys, *self.order), _CUT_FORMAT)
-        cuts = ranked.where(f"_rank % {stride} = 0").select(*self.keys, place.alias("_place"))
-        return replace(self, cuts=tuple(cuts.collect()))
+        columns, stride = (*self.keys, *self.order), min(rows, SAMPLES_PER_CHUNK)
+        sample = df.selectExpr(*columns).sample(stride / rows, seed=0)
+        chosen = derive(sample, _rank=f"row_number() OVER ({self.window()})").where(f"_rank % {stride} = 0")
+        place = f"to_json(struct({', '.join(columns)}), {_JSON_OPTIONS}) AS _place"
+        return replace(self, cuts=tuple(chosen.orderBy(*columns).selectExpr(*self.keys, place).collect()))
 
     def may_be_cut(self) -> Column:
         """True at least for the rows of every series that is cut; simple enough to be pushed into a scan."""
@@ -124,17 +144,17 @@ class Series:
         return reduce(and_, tests, F.lit(True))
 
     def with_chunk(self, df: DataFrame) -> DataFrame:
-        """Add the chunk column: a number that never falls along a series."""
+        """Add the chunk column: the number of cuts up to the row, found by a binary search of one step per bit."""
         if self.chunk in df.columns:
             return df
-        if not self.cuts:
-            return df.withColumn(self.chunk, F.lit(0))
         columns, types = (*self.keys, *self.order), dict(df.dtypes)
-        layout = ", ".join(f"{name} {types[name]}" for name in columns)
-        places = F.lit("[" + ",".join(cut["_place"] for cut in self.cuts) + "]")
-        cuts = F.sort_array(F.from_json(places, f"array<struct<{layout}>>", _CUT_FORMAT))
-        number = count_at_most(cuts, F.struct(*columns), len(self.cuts))
-        return df.withColumn(self.chunk, F.when(self.may_be_cut(), number).otherwise(0))
+        layout = "array<struct<" + ", ".join(f"{name} {types[name]}" for name in columns) + ">>"
+        searched = derive(df, _passed="0")
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = "[" + ",".join(cut["_place"] for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
+            midpoint = f"get(from_json({text_literal(midpoints)}, '{layout}', {_JSON_OPTIONS}), _passed)"
+            searched = derive(searched, _passed=f"2 * _passed + IF({midpoint} <= struct({', '.join(columns)}), 1, 0)")
+        return derive_once(searched, **{self.chunk: "_passed"}).drop("_passed")
 
 
 READINGS = Series(SITE, ("recorded_at", "reading_id"))
@@ -153,30 +173,29 @@ def running(df: DataFrame, series: Series, /, **folds: Fold) -> DataFrame:
     if not series.cuts:
         return derive(df, **{name: fold.over(series.window()) for name, fold in folds.items()})
 
-    chunked = series.with_chunk(df)
-    carried = {f"_carried_{index}": fold for index, fold in enumerate(folds.values())}
-    joined = chunked.join(F.broadcast(_carries(chunked, series, carried)), [*series.keys, series.chunk], "left")
-    window = series.window(series.chunk)
-    results = {}
-    for name, (column, fold) in zip(folds, carried.items()):
-        combine = "coalesce({carried}, {own})" if fold.frame == WHOLE else _FOLDS[fold.function][1]
-        results[name] = combine.format(own=fold.over(window), carried=column, window=window)
-    columns = dict.fromkeys([*chunked.columns, *folds])
-    return derive(joined, **results).selectExpr(*map(quoted, columns))
+    chunked, window = series.with_chunk(df), series.window(series.chunk)
+    within_chunks = derive(
+        chunked,
+        _opens_chunk=f"row_number() OVER ({window}) = 1",
+        **{f"_own_{name}": fold.over(window) for name, fold in folds.items()},
+    )
+    joined = within_chunks.join(F.broadcast(_carries(chunked, series, folds)), [*series.keys, series.chunk], "left")
+    columns = {name: quoted(name) for name in chunked.columns}
+    for name, fold in folds.items():
+        columns[name] = fold.continued(quoted(f"_own_{name}"), quoted(f"_carried_{name}"), "_opens_chunk")
+    return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
 
 def _carries(chunked: DataFrame, series: Series, folds: dict[str, Fold]) -> DataFrame:
     """What each chunk of a cut series takes over from the others: at most two rows per cut."""
-    long_rows = chunked.where(series.may_be_cut()).withColumn("_place", F.struct(*series.order))
+    folds = {f"_carried_{name}": fold for name, fold in folds.items()}
+    long_rows = derive(chunked.where(series.may_be_cut()), _place=f"struct({', '.join(series.order)})")
     summaries = summarize(
-        long_rows,
-        [*series.keys, series.chunk],
-        **{name: _FOLDS[fold.function][0].format(value=f"({fold.value})") for name, fold in folds.items()},
+        long_rows, [series.chunk, *series.keys], **{name: fold.of_chunk("_place") for name, fold in folds.items()}
     )
-    chunks = Series(series.keys, (series.chunk,)).window()
     carries = {
-        name: Fold(fold.function, name, WHOLE if fold.frame == WHOLE else BEFORE).over(chunks)
+        name: Fold(fold.function, quoted(name), WHOLE if fold.frame == WHOLE else BEFORE)
         for name, fold in folds.items()
     }
-    accumulated = derive(summaries, _chunks=Fold("sum", "1", WHOLE).over(chunks), **carries)
-    return accumulated.where("_chunks > 1").drop("_chunks")
+    chunks = Series(series.keys, (series.chunk,), cuts=())
+    return running(summaries, chunks, _chunks=Fold("sum", "1", WHOLE), **carries).where("_chunks > 1").drop("_chunks")

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quakelight.domain import SITE, WINDOW_DAYS
+from quakelight.domain import SENSORS, SITE, WINDOW_DAYS
 from quakelight.functions.columns import derive, summarize
 from quakelight.functions.times import day_of
-from quakelight.operators.features import assemble_features
-from quakelight.operators.series import days_of
+from quakelight.operators.features import assemble_features, serving_days
+from quakelight.operators.readings import recent_history
+from quakelight.operators.rolling import WEEK_ROWS
+from quakelight.operators.series import READINGS, Series, days_of
 from quakelight.sources.scratch import materialize
 
 
@@ -47,6 +49,15 @@ def latest_window(
     return explained.drop("day_number", "is_latest")
 
 
+def current_windows(readings: DataFrame, names: Sequence[str], series: Series = READINGS) -> DataFrame:
+    """The :func:`latest_window` of raw readings, with ``n_readings``, built from the days that it reaches back to."""
+    keys = series.keys
+    recent = recent_history(readings, SENSORS, keys, n_days=WINDOW_DAYS + WEEK_ROWS - 1)
+    windows = latest_window(serving_days(recent, series), names, keys).drop("n_readings", "n_days")
+    extent = summarize(readings, keys, n_readings="count(*)", n_days=f"count(DISTINCT {day_of(series.time)})")
+    return extent.join(windows, list(keys))
+
+
 def answer_requests(days: DataFrame, requests: DataFrame, answer: str, keys: Sequence[str] = SITE) -> DataFrame:
     """Look up column ``answer`` for each request's exact date, or for the last date if ``target_at`` is null.
 

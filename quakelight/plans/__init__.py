@@ -1 +1,5 @@
-"""Named read-only queries. Each takes a session and a folder of input tables, and returns a DataFrame."""
+"""Named read-only queries. Each takes a session and a folder of input tables, and returns a DataFrame.
+
+A ``*_sql`` module states what the queries beside it return, in DuckDB's SQL and as plainly as possible, without
+regard for speed. It shares no code with them, and the tests hold the two to the same rows.
+"""

@@ -15,6 +15,7 @@ from quakelight.operators.features import (
     daily_features,
     daily_stats,
     reading_balances,
+    serving_days,
 )
 from quakelight.operators.labels import label_days, significant_events
 from quakelight.operators.precursors import pre_event_profile
@@ -116,7 +117,7 @@ class Fleet:
     @cached_property
     def serving_days(self) -> DataFrame:
         """The three-day model's daily features and ``n_readings``, shutdowns included."""
-        return daily_features(daily_stats(self.filled), THREE_DAY_FEATURES)
+        return serving_days(self.readings, self.series)
 
     def labelled_days(self, min_magnitude: float = SIGNIFICANT_MAGNITUDE) -> DataFrame:
         """The one-day model's features with ``has_event``."""

@@ -1,4 +1,4 @@
-"""A path on any file system that the Spark session can reach."""
+"""Paths on any file system that the Spark session can reach. All use of Hadoop's file API is kept here."""
 
 from __future__ import annotations
 
@@ -6,8 +6,13 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Up to this much input, one task could do all the work sooner than a job could look for skew in it.
+LITTLE_BYTES = 16 * 2**20
+LITTLE_FILES = 64
 
 
 class Location:
@@ -15,8 +20,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._jvm = spark.sparkContext._jvm
-        plain = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        plain = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = plain.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(plain)
         self.path = self._path.toString()
@@ -33,6 +37,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in the file, or in the files of the folder; 0 if it does not exist."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -46,6 +54,13 @@ class Location:
         finally:
             self._fs.delete(folder._path, True)
 
+    def folder_until_exit(self) -> Location:
+        """A newly made subfolder that lasts until the application ends."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -67,3 +82,15 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         facts = f"{self.path} {content.getLength()} {content.getFileCount()} {modified}"
         return hashlib.sha256(facts.encode()).hexdigest()[:12]
+
+
+def count_files(df: DataFrame) -> int:
+    """How many files a plan reads, without fetching what may be a million names."""
+    return len(df._jdf.inputFiles())
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether a plan is known to read only a few small files."""
+    if not 0 < count_files(df) <= LITTLE_FILES:
+        return False
+    return sum(Location(df.sparkSession, unquote(uri)).size() for uri in df.inputFiles()) <= LITTLE_BYTES

@@ -1,4 +1,4 @@
-"""Working space for one Spark application, inside the cluster's shared checkpoint folder."""
+"""Working space inside the checkpoint folder that the whole cluster shares."""
 
 import re
 import tempfile
@@ -14,7 +14,8 @@ from quakelight.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_until_exit: dict[tuple[str, str], Location] = {}
 
 
 @cache
@@ -23,27 +24,34 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="quakelight-", ignore_cleanup_errors=True)
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """This application's own folder, which every executor can reach."""
+def workspace(spark: SparkSession) -> str:
+    """This library's part of the shared folder. Only a session on a single machine may leave that unset."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
         shared = f"file:{_local_folder().name}"
-    return f"{shared.rstrip('/')}/quakelight-{context.applicationId}"
+    return f"{shared.rstrip('/')}/quakelight"
+
+
+def _application_scratch(spark: SparkSession) -> Location:
+    owner = (spark.sparkContext.applicationId, workspace(spark))
+    if owner not in _until_exit:
+        _until_exit[owner] = Location(spark, workspace(spark)).folder_until_exit()
+    return _until_exit[owner]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder that nothing has used yet."""
-    return f"{_scope.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The path of an unused folder. It is removed with the enclosing :func:`scratch_scope`, or else at exit."""
+    return f"{(_scope.get() or _application_scratch(spark)).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the working space used inside the block, so that a long-running stream does not pile it up."""
-    with Location(spark, scratch_root(spark)).temporary_folder() as folder:
-        token = _scope.set(folder.path)
+    with Location(spark, workspace(spark)).temporary_folder() as folder:
+        token = _scope.set(folder)
         try:
             yield
         finally:

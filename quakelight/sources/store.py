@@ -104,9 +104,9 @@ class Store:
             self._tables[table.name]["parts"].pop(part, None)
         self.append(table, merged)
 
-    def folders_in_use(self) -> list[str]:
-        """The data folders that the tables consist of. The others are history, which an operator may clear."""
-        return [folder for entry in self._tables.values() for part in entry["parts"].values() for folder in part]
+    def folders_of(self, *names: str) -> list[str]:
+        """The data folders that the named tables now consist of, relative to the store."""
+        return [folder for name in names for part in self._tables[name]["parts"].values() for folder in part]
 
     def new_folder(self, name: str) -> str:
         """An unused path inside the store, relative to it."""

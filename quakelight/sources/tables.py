@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quakelight.sources.exports import read_export
-from quakelight.sources.files import Location
+from quakelight.sources.files import Location, count_files
 from quakelight.sources.schemas import SCHEMAS, InputError
 
 
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a table with fewer files than cores over all cores, ahead of heavy work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores) if count_files(df) < cores else df
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
