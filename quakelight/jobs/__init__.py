@@ -1,5 +1,6 @@
 """Jobs that keep results. Each takes a session and a folder of input tables, and returns its main table.
 
-Results go to the store at ``output`` and models to ``model_dir``. Where these are not given, a job works in the
-application's scratch space, which suits trying it out.
+Results go to the store at ``output`` and models to ``model_dir``. Where these are not given, a job works in
+the shared checkpoint folder, which suits trying it out. As for the queries, a ``*_sql`` module states what the jobs
+beside it return.
 """

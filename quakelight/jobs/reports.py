@@ -45,14 +45,21 @@ def shutdown_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def detect_shutdown_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a shutdown calendar derived from the inactive months, with the columns of the hand-kept one."""
+    """Write a shutdown calendar derived from the inactive months.
+
+    With ``<data_dir>/shutdown_periods`` as the output, training and all other jobs use it instead of the hand-kept one.
+    """
     periods = shutdowns.detect_periods(shutdowns.monthly_activity(Fleet(spark, data_dir).readings))
     return publish(periods, output_folder(spark, output), "shutdown_periods")
 
 
 def event_thresholds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each site's limits for the reading rules, learned from the run-up to its significant events."""
-    return publish(limits.event_thresholds(Fleet(spark, data_dir).profiles), output_folder(spark, output), "limits")
+    """Write each site's limits for the reading rules, learned from the run-up to its significant events.
+
+    With ``<data_dir>/alert_limits`` as the output, the rule checks use them instead of the hand-set ones.
+    """
+    learned = limits.event_thresholds(Fleet(spark, data_dir).profiles)
+    return publish(learned, output_folder(spark, output), "alert_limits")
 
 
 def standardize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

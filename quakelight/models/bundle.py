@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.domain import WARNING_CUTOFF
+from quakelight.errors import ModelError
 from quakelight.models.forest import Forest
 from quakelight.models.recipes import Recipe
 from quakelight.models.scaling import Scaling
@@ -16,10 +17,6 @@ from quakelight.sources.tables import small_table
 _NODES = "forest_nodes"
 
 
-class ModelError(RuntimeError):
-    """A folder does not hold a whole model of the expected kind."""
-
-
 def _now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
 

@@ -19,6 +19,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quakelight.errors import MissingClassError
 from quakelight.functions.columns import derive
 from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import Recipe
@@ -27,20 +28,17 @@ from quakelight.models.trees import Trees
 from quakelight.operators.splits import class_balance, class_weights
 from quakelight.sources.scratch import scratch_folder
 
-GROVES = 8
+MIN_GROVES = 4
+MAX_GROVES = 16
 
 # Split statistics are shuffled once per partition and tree node, so partitions follow the samples, not the cores.
 # That also makes a seed give the same forest on every cluster.
-SAMPLES_PER_PARTITION = 150_000
+SAMPLES_PER_PARTITION = 100_000
 MAX_PARTITIONS = 20_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-class MissingClassError(ValueError):
-    """The samples do not hold both outcomes, so there is nothing to learn."""
-
-
 @dataclass(frozen=True)
 class Forest:
     """Fitted trees with the scaling of their inputs.
@@ -104,7 +102,9 @@ def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:
     return balance
 
 
-def fit_forest(samples: DataFrame, recipe: Recipe, scaling: Scaling | None = None, groves: int = GROVES) -> Forest:
+def fit_forest(
+    samples: DataFrame, recipe: Recipe, scaling: Scaling | None = None, min_groves: int = MIN_GROVES
+) -> Forest:
     """Fit on all of ``samples``, with a scaling of their own unless one is given."""
     spark = samples.sparkSession
     balance = require_both_classes(samples, recipe)
@@ -133,11 +133,12 @@ def fit_forest(samples: DataFrame, recipe: Recipe, scaling: Scaling | None = Non
         ).fit(training)
         return derive(node_table(spark, grove, recipe.min_split), tree=f"tree + {first_tree}")
 
+    groves = min(max(partitions, min_groves), MAX_GROVES, recipe.trees)
+    at_once = 1 + math.ceil(spark.sparkContext.defaultParallelism / partitions)
     training.persist()
     try:
         training.count()
-        at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
-        grown = in_parallel(spark, grow, np.array_split(range(recipe.trees), min(groves, recipe.trees)), at_once)
+        grown = in_parallel(spark, grow, np.array_split(range(recipe.trees), groves), at_once)
     finally:
         training.unpersist()
     return Forest(recipe, scaling, reduce(DataFrame.unionByName, grown))

@@ -14,8 +14,8 @@ from quakelight.models.scaling import fit_scaling
 from quakelight.operators.splits import stratified_folds
 from quakelight.sources.scratch import materialize
 
-# Several forests are fitted at once here, so each needs fewer groves to keep the cluster busy.
-GROVES_EACH = 2
+# Several forests are fitted at once here, which keeps the cluster busy without dividing them.
+GROVES_EACH = 1
 
 
 def cross_validate(samples: DataFrame, recipe: Recipe, folds: int = FOLDS) -> DataFrame:
@@ -55,7 +55,7 @@ def walk_forward(samples: DataFrame, recipe: Recipe) -> DataFrame:
         if not 0 < n_positive < n_train:
             return derive(quarter.drop("features"), probability="double(NULL)")
         training = dated.where(f"_settled_in < DATE '{start}'").select(*samples.columns)
-        return materialize(fit_forest(training, recipe, groves=GROVES_EACH).score(quarter).drop("features"))
+        return materialize(fit_forest(training, recipe, min_groves=GROVES_EACH).score(quarter).drop("features"))
 
     starts = sorted({row.quarter_start for row in counts}, reverse=True) or [date.min]
     return reduce(DataFrame.unionByName, in_parallel(samples.sparkSession, backtest, starts))

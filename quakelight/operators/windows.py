@@ -58,29 +58,28 @@ def current_windows(readings: DataFrame, names: Sequence[str], series: Series =
     return extent.join(windows, list(keys))
 
 
-def answer_requests(days: DataFrame, requests: DataFrame, answer: str, keys: Sequence[str] = SITE) -> DataFrame:
-    """Look up column ``answer`` for each request's exact date, or for the last date if ``target_at`` is null.
+def of_sites_in(readings: DataFrame, requests: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """The readings of the sites that are asked about."""
+    return readings.join(requests.select(*keys).distinct(), list(keys), "left_semi")
 
-    ``days`` has a row for every date with readings; its answer is null where the history is too short. A request
-    that cannot be served gets an ``error`` and does not affect the others.
+
+def window_at(daily: DataFrame, names: Sequence[str], requests: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """The window that ends on each request's exact date, or on the last date if ``target_at`` is null.
+
+    A request that cannot be served gets an ``error`` and the dates that are available; it does not affect the others.
     """
-    days = materialize(days.selectExpr(*keys, "date", answer, "true AS _found"))
+    days = materialize(day_windows(daily, names, keys).selectExpr(*keys, "date", "features", "true AS _found"))
     ranges = summarize(days, keys, available_from="min(date)", available_to="max(date)")
     asked = requests.select("request_id", *keys, "target_at").distinct().join(ranges, list(keys), "left")
     dated = derive(asked, date=f"coalesce({day_of('target_at')}, available_to)")
-    error = f"""CASE WHEN available_to IS NULL THEN 'no_data'
-                     WHEN _found IS NULL THEN 'date_not_found'
-                     WHEN {answer} IS NULL THEN 'not_enough_days' END AS error"""
+    error = """CASE WHEN available_to IS NULL THEN 'no_data'
+                    WHEN _found IS NULL THEN 'date_not_found'
+                    WHEN features IS NULL THEN 'not_enough_days' END AS error"""
     return dated.join(days, [*keys, "date"], "left").selectExpr(
-        "request_id", *keys, "date", answer, error, "available_from", "available_to"
+        "request_id", *keys, "date", "features", error, "available_from", "available_to"
     )
 
 
-def window_at(daily: DataFrame, names: Sequence[str], requests: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """The window that each request asks for, or the reason why there is none."""
-    return answer_requests(day_windows(daily, names, keys), requests, "features", keys)
-
-
 def reading_dates(readings: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
     """The distinct dates on which each series has readings."""
     return readings.selectExpr(*keys, f"{day_of('recorded_at')} AS date").distinct()

@@ -1,7 +1,5 @@
 """A folder of input tables, and the intermediate results that many queries and jobs build on."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -44,13 +42,6 @@ class Fleet:
         """A name for the present content of some input tables."""
         return "-".join(locate_table(self.spark, self.data_dir, name).fingerprint() for name in tables)
 
-    def for_sites_in(self, rows: DataFrame) -> Fleet:
-        """The same inputs, with readings only of the sites that ``rows`` mention."""
-        narrowed = Fleet(self.spark, self.data_dir)
-        narrowed.readings = self.readings.join(rows.select(*SITE).distinct(), list(SITE), "left_semi")
-        narrowed.series = self.series
-        return narrowed
-
     @cached_property
     def readings(self) -> DataFrame:
         return self.table("telemetry")

@@ -55,7 +55,7 @@ def read_export(
             typed[name] = _or_fail(_convert(text, sql_type), text, name)
         elif name in ROW_IDS:
             typed[name] = f"CAST(monotonically_increasing_id() AS {sql_type})"
-        elif name == "site_id":
+        elif name == "site_id" and name in schema.required:
             typed[name] = f"{site_id}L"
     return materialize(schema.check(derive(raw, **typed), path))
 

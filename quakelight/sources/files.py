@@ -1,4 +1,4 @@
-"""Paths on any file system that the Spark session can reach. All use of Hadoop's file API is kept here."""
+"""Paths on any file system that the Spark session can reach. All calls into the JVM are kept here."""
 
 from __future__ import annotations
 
@@ -6,13 +6,10 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this much input, one task could do all the work sooner than a job could look for skew in it.
-LITTLE_BYTES = 16 * 2**20
-LITTLE_FILES = 64
+from quakelight.errors import ConflictError
 
 
 class Location:
@@ -74,7 +71,7 @@ class Location:
         """Rename a finished file or folder, so that readers of ``target`` never see it half written."""
         self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
-            raise FileExistsError(f"cannot publish {self.path}: {target.path} is taken")
+            raise ConflictError(f"another writer has already published {target.path}")
 
     def fingerprint(self) -> str:
         """A short digest that changes when the content here is replaced or added to."""
@@ -84,13 +81,7 @@ class Location:
         return hashlib.sha256(facts.encode()).hexdigest()[:12]
 
 
-def count_files(df: DataFrame) -> int:
-    """How many files a plan reads, without fetching what may be a million names."""
-    return len(df._jdf.inputFiles())
-
-
-def reads_little(df: DataFrame) -> bool:
-    """Whether a plan is known to read only a few small files."""
-    if not 0 < count_files(df) <= LITTLE_FILES:
-        return False
-    return sum(Location(df.sparkSession, unquote(uri)).size() for uri in df.inputFiles()) <= LITTLE_BYTES
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that a plan reads, which Spark knows without running a job. An unknown size counts as huge."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))

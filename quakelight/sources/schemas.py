@@ -5,14 +5,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from quakelight.domain import COORDINATES, MEASURES, SENSORS
+from quakelight.errors import InputError
 
 TIME = "timestamp_ntz"
 
 
-class InputError(ValueError):
-    """An input is missing or does not have the declared columns."""
-
-
 @dataclass(frozen=True)
 class Schema:
     """Column types by name. Order does not matter, and undeclared columns are allowed."""
@@ -53,7 +50,10 @@ SCHEMAS = {
         {"received_at": TIME, **dict.fromkeys(COORDINATES, "double")},
     ),
     "shutdown_periods": Schema({"site_id": "bigint", "start_date": "date", "end_date": "date"}, {"reason": "string"}),
-    "alert_limits": Schema({"param": "string", "yellow": "double", "red": "double"}, {"unit": "string"}),
+    "alert_limits": Schema(
+        {"param": "string", "yellow": "double", "red": "double"},
+        {"unit": "string", "site_id": "bigint"},
+    ),
     "warning_requests": Schema(
         {"request_id": "bigint", "site_id": "bigint", "target_at": TIME},
         {"requested_at": TIME},

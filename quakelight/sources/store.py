@@ -6,6 +6,7 @@ touches are written again.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
@@ -14,10 +15,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quakelight.errors import InputError
 from quakelight.functions.columns import derive
 from quakelight.sources.files import Location
 from quakelight.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _PART = "part"
 _WHOLE = "all"
 
@@ -55,6 +59,10 @@ class Store:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
+    def fingerprint(self) -> str:
+        """A short digest that changes with every commit."""
+        return self._commit_file(self.version).fingerprint()
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
@@ -62,7 +70,7 @@ class Store:
         """A whole table, or only the partitions that the rows of ``near`` would fall into."""
         name = table if isinstance(table, str) else table.name
         if name not in self._tables:
-            raise FileNotFoundError(f"{self.location.path} holds no table {name}")
+            raise InputError(f"{self.location.path} has no table {name}; its tables are {self.table_names}")
         return self._read_parts(name, self._tables[name]["parts"] if near is None else _parts_of(table, near))
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
@@ -119,6 +127,7 @@ class Store:
         draft.create(json.dumps({"tables": self._tables, "facts": self.facts}))
         draft.publish_as(self._commit_file(self.version + 1))
         self.version += 1
+        log.info("committed version %d of %s: %s", self.version, self.location.path, ", ".join(self.table_names))
 
     def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
         entry = self._tables[name]

@@ -1,4 +1,8 @@
-"""Finding and checking the input tables of a data folder."""
+"""Finding and checking the input tables of a data folder.
+
+A table is ``<table>.parquet`` or ``<table>.csv``, file or folder. A store named ``<table>`` goes before both, so a job
+whose output is pointed there, such as a derived shutdown calendar, becomes the input of all others.
+"""
 
 from collections.abc import Sequence
 
@@ -7,13 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quakelight.errors import InputError
 from quakelight.sources.exports import read_export
-from quakelight.sources.files import Location, count_files
-from quakelight.sources.schemas import SCHEMAS, InputError
+from quakelight.sources.files import Location, input_bytes
+from quakelight.sources.schemas import SCHEMAS
+from quakelight.sources.store import Store
+
+# Parquet is read in row groups of up to about this size, each by one task.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
-def locate_table(spark: SparkSession, data_dir: str, table: str) -> Location:
-    """The file or folder ``<table>.parquet``, or else ``<table>.csv``."""
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> Store | Location:
+    """The store or the path that holds an input table."""
+    store = Store(spark, f"{data_dir}/{table}")
+    if table in store.table_names:
+        return store
     for extension in ("parquet", "csv"):
         location = Location(spark, f"{data_dir}/{table}.{extension}")
         if location.exists():
@@ -23,16 +35,24 @@ def locate_table(spark: SparkSession, data_dir: str, table: str) -> Location:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table as it was delivered, after checking its columns and their types."""
-    path = locate_table(spark, data_dir, table).path
-    if path.endswith(".csv"):
-        return read_export(spark, path, table)
-    return SCHEMAS[table].check(spark.read.parquet(path), table)
+    source = locate_table(spark, data_dir, table)
+    if isinstance(source, Store):
+        return SCHEMAS[table].check(source.read(table), table)
+    if source.path.endswith(".csv"):
+        return read_export(spark, source.path, table)
+    return SCHEMAS[table].check(spark.read.parquet(source.path), table)
+
+
+def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The stream of an input table's rows, from Parquet files that are moved into ``folder`` once complete."""
+    layout = ", ".join(f"{name} {sql_type}" for name, sql_type in SCHEMAS[table].types.items())
+    return spark.readStream.schema(layout).parquet(folder, recursiveFileLookup=True)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a table with fewer files than cores over all cores, ahead of heavy work per row."""
+    """Deal out the rows of a table that may be too small to occupy all cores, ahead of heavy work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if count_files(df) < cores else df
+    return df.repartition(cores) if input_bytes(df) < cores * ROW_GROUP_BYTES else df
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

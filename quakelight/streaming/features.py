@@ -65,7 +65,7 @@ def absorb_readings(store: Store, batch: DataFrame) -> DataFrame:
 
     if store.has(READING_HISTORY):
         arrived = arrived.join(on_touched_days(), "reading_id", "left_anti")
-    store.append(READING_HISTORY, arrived)
+    store.append(READING_HISTORY, arrived.distinct())
     store.merge(DAY_SUMMARIES, _summarize_days(on_touched_days()))
     summaries = store.read(DAY_SUMMARIES).join(touched.select(*SITE).distinct(), list(SITE), "left_semi")
     return daily_features(_close_gaps(summaries), THREE_DAY_FEATURES)

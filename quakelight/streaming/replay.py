@@ -1,4 +1,4 @@
-"""Playing archived tables through a live job, delivery by delivery, to backfill or rehearse it."""
+"""Feeding stored tables through a live job in their order of arrival, to backfill it or to catch it up."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,15 +23,20 @@ class Archive:
     rows: DataFrame
     arrival: str = "received_at"
 
-    def numbered(self, deliveries: int) -> DataFrame:
-        """Add ``delivery``, which divides the rows into about equal parts in order of arrival."""
+    def stage(self, folder: Location, deliveries: int, after: int | None) -> int | None:
+        """Write the rows that arrived ``after`` a microsecond as about equal deliveries; return the last arrival."""
         time = micros(self.arrival)
+        fresh = self.rows if after is None else self.rows.where(f"{time} > {after}L")
         levels = double_array(number / deliveries for number in range(deliveries))
-        starts = self.rows.selectExpr(f"percentile_approx({time}, {levels}, 100)").collect()[0][0] or []
-        return derive(self.rows, delivery=" + ".join(["0", *(f"int({time} > {start}L)" for start in starts[1:])]))
+        starts, last = fresh.selectExpr(f"percentile_approx({time}, {levels}, 100)", f"max({time})").collect()[0]
+        if last is None:
+            return after
+        number = " + ".join(["0", *(f"int({time} > {start}L)" for start in starts[1:])])
+        self.write(derive(fresh, delivery=number), folder)
+        return last
 
-    def stage(self, folder: Location, deliveries: int) -> None:
-        self.numbered(deliveries).write.partitionBy("delivery").parquet(folder.path)
+    def write(self, numbered: DataFrame, folder: Location) -> None:
+        numbered.write.partitionBy("delivery").parquet(folder.path)
 
     def watch(self, folder: Location) -> DataFrame:
         return folder.spark.readStream.schema(self.rows.schema).parquet(folder.path, recursiveFileLookup=True)
@@ -43,8 +48,8 @@ class UploadArchive(Archive):
 
     arrival: str = "uploaded_at"
 
-    def stage(self, folder: Location, deliveries: int) -> None:
-        write_landing(self.numbered(deliveries), folder.path, subfolder="concat('delivery=', delivery)")
+    def write(self, numbered: DataFrame, folder: Location) -> None:
+        write_landing(numbered, folder.path, subfolder="concat('delivery=', delivery)")
 
     def watch(self, folder: Location) -> DataFrame:
         return read_landing(folder.spark, folder.path, streaming=True)
@@ -53,27 +58,28 @@ class UploadArchive(Archive):
 def replay(
     archives: Sequence[Archive], follow: Callable[..., DataStreamWriter], path: str, deliveries: int = DELIVERIES
 ) -> Store:
-    """Run ``follow(*streams, path)`` over the archives, and return its store.
+    """Run ``follow(*streams, path)`` over what has arrived since the last replay to ``path``, and return its store.
 
     Each delivery is moved into the watched folders whole, and the stream is started from its checkpoint until it
     has caught up. A replay that was stopped continues with the deliveries that are still staged.
     """
     spark = archives[0].rows.sparkSession
-    feeds = Store(spark, f"{path}/_replay")
-    if "staged" not in feeds.facts:
-        folder = feeds.new_folder("staged")
-        for number, archive in enumerate(archives):
-            archive.stage(feeds.location / f"{folder}/feed-{number}", deliveries)
-            (feeds.location / f"feed-{number}").make_folder()
-        feeds.commit(staged=folder, deliveries=deliveries)
-
-    streams = [archive.watch(feeds.location / f"feed-{number}") for number, archive in enumerate(archives)]
+    progress = Store(spark, f"{path}/_replay")
+    feeds = {f"feed-{number}": archive for number, archive in enumerate(archives)}
+    if not progress.facts.get("staged"):
+        folder, arrived = progress.new_folder("staged"), progress.facts.get("arrived", {})
+        for name, archive in feeds.items():
+            (progress.location / name).make_folder()
+            arrived[name] = archive.stage(progress.location / f"{folder}/{name}", deliveries, arrived.get(name))
+        progress.commit(staged=folder, deliveries=deliveries, arrived=arrived)
+
+    streams = [archive.watch(progress.location / name) for name, archive in feeds.items()]
     writer = follow(*streams, path).trigger(availableNow=True)
-    for delivery in range(feeds.facts["deliveries"]):
-        for number in range(len(archives)):
-            name = f"feed-{number}/delivery={delivery}"
-            staged = feeds.location / f"{feeds.facts['staged']}/{name}"
+    for delivery in range(progress.facts["deliveries"]):
+        for name in feeds:
+            staged = progress.location / f"{progress.facts['staged']}/{name}/delivery={delivery}"
             if staged.exists():
-                staged.publish_as(feeds.location / name)
+                staged.publish_as(progress.location / f"{name}/{progress.version}-{delivery}")
         writer.start().awaitTermination()
+    progress.commit(staged=None)
     return Store(spark, path)
