@@ -31,7 +31,8 @@ def runnable() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, jobs):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and _parameters(function)[:2] == ["spark", "data_dir"]:
+                is_own = function.__module__ == module.name and not name.startswith("_")
+                if is_own and _parameters(function)[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))
 

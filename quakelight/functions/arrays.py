@@ -1,20 +1,7 @@
-"""Searching and building small arrays inside a row."""
+"""Building small arrays inside a row."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array are at or below ``value``, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max_size.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found),
-    )
-
 
 def texts_where(choices: Iterable[tuple[str, str]]) -> str:
     """An array of those texts whose condition holds, from (condition, text) pairs, in the given order."""

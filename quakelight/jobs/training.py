@@ -1,5 +1,6 @@
 """Training jobs: from raw readings and events to a validated, saved model."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -35,6 +36,8 @@ from quakelight.plans.fleet import Fleet
 from quakelight.sources.scratch import materialize
 from quakelight.sources.store import Store, Table, by_hash
 
+log = logging.getLogger(__name__)
+
 SITE_MODELS = Table("site_models", SITE, by_hash("site_id"))
 
 
@@ -74,7 +77,19 @@ def _validate_and_fit(samples: DataFrame, names: Sequence[str], recipe: Recipe)
 def _save_and_report(fleet: Fleet, bundle: Bundle, model_dir: str | None) -> DataFrame:
     path = model_folder(fleet, bundle.recipe, model_dir)
     save_model(bundle, path)
-    return Store(fleet.spark, path).read("metrics")
+    store = Store(fleet.spark, path)
+    if log.isEnabledFor(logging.INFO):
+        _log_findings(store, bundle)
+    return store.read("metrics")
+
+
+def _log_findings(store: Store, bundle: Bundle) -> None:
+    """Log the short tables that were saved beside a model, and the fleet's totals of what shutdowns removed."""
+    findings = {name: store.read(name) for name in ("cutoffs", "top_features") if name in bundle.tables}
+    if "exclusions" in bundle.tables:
+        findings["exclusions"] = store.read("exclusions").drop(*SITE).groupBy().sum()
+    for name, rows in findings.items():
+        log.info("%s of the %s model:\n%s", name, bundle.recipe.name, rows.toPandas().to_string(index=False))
 
 
 def train_window_model(
@@ -157,6 +172,12 @@ def train_site_models(
     )
 
 
+def load_site_models(sites: DataFrame, model_dir: str) -> DataFrame:
+    """The saved models of the sites that ``sites`` mention, as :func:`score_by_site` takes them."""
+    stored = Store(sites.sparkSession, model_dir).read(SITE_MODELS, near=sites)
+    return stored.join(sites.select(*SITE).distinct(), list(SITE), "left_semi")
+
+
 def window_model(fleet: Fleet, model_dir: str | None = None) -> Bundle:
     """The saved three-day model. If there is none, the final model alone is fitted and saved first."""
     path = model_folder(fleet, WINDOW_RECIPE, model_dir)

@@ -10,7 +10,7 @@ from quakelight.operators.labels import label_days, significant_events
 from quakelight.operators.revisions import feed_versions, upload_versions, winning_versions, with_outcome
 from quakelight.operators.shutdowns import exclude_periods
 from quakelight.plans.fleet import Fleet
-from quakelight.sources.store import Store, Table, by_hash, by_month
+from quakelight.sources.store import Store, Table, by_hash, by_time
 from quakelight.sources.uploads import (
     CATALOGUE_FIELDS,
     TELEMETRY_FIELDS,
@@ -19,9 +19,9 @@ from quakelight.sources.uploads import (
     parse_telemetry,
 )
 
-TELEMETRY = Table("telemetry", (*SITE, "recorded_at"), by_month("recorded_at"))
+TELEMETRY = Table("telemetry", (*SITE, "recorded_at"), by_time("recorded_at"))
 CATALOGUE = Table("catalogue", ("event_id",), by_hash("event_id"))
-DAY_LABELS = Table("day_labels", DAY, by_month("date"))
+DAY_LABELS = Table("day_labels", DAY, by_time("date"))
 
 READING_COLUMNS = (*SITE, *TELEMETRY_FIELDS)
 EVENT_COLUMNS = (*SITE, *CATALOGUE_FIELDS)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.domain import WARNING_CUTOFF
-from quakelight.errors import ModelError
+from quakelight.errors import ConflictError, ModelError
 from quakelight.models.forest import Forest
 from quakelight.models.recipes import Recipe
 from quakelight.models.scaling import Scaling
@@ -61,7 +61,11 @@ def save_model(bundle: Bundle, path: str) -> None:
         "trained_at": bundle.trained_at,
         "bytes": {folder: (store.location / folder).size() for folder in store.folders_of(_NODES, *bundle.tables)},
     }
-    store.commit(model=description)
+    try:
+        store.commit(model=description)
+    except ConflictError:
+        # Another training job finished first. A version builds on no earlier one, so this simply becomes the next.
+        save_model(bundle, path)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:

@@ -4,11 +4,9 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quakelight.domain import SEVERE_CUTOFF, WARNING_CUTOFF
-from quakelight.functions.arrays import count_at_most
-from quakelight.functions.columns import derive, summarize, text_array, text_literal
+from quakelight.functions.columns import derive, derive_once, summarize, text_array, text_literal
 from quakelight.functions.numbers import double, double_array, fixed_point
 from quakelight.operators.series import BEFORE, WHOLE, Fold, Series, running
 from quakelight.sources.scratch import materialize
@@ -107,10 +105,13 @@ def score_summary(scored: DataFrame, by: Sequence[str], score: str = "probabilit
 def estimate_percentile(
     scored: DataFrame, summary: DataFrame, by: Sequence[str], score: str = "probability"
 ) -> DataFrame:
-    """Add ``ml_percentile`` and ``ml_level`` as estimated from a :func:`score_summary`."""
-    above = SUMMARY_POINTS - count_at_most(F.col("quantiles"), F.col(score), SUMMARY_POINTS)
-    placed = scored.join(summary, list(by), "left").withColumn("ml_percentile", above * 100 / SUMMARY_POINTS)
-    return ml_level(placed, is_lowest=f"{score} <= lowest").drop("n_scores", "lowest", "quantiles")
+    """Add ``ml_percentile`` and ``ml_level`` as estimated by a binary search in a :func:`score_summary`."""
+    searched = derive(scored.join(summary, list(by), "left"), _passed="0")
+    for bit in reversed(range(SUMMARY_POINTS.bit_length())):
+        further = f"_passed + {2**bit}"
+        searched = derive(searched, _passed=f"IF(get(quantiles, {further} - 1) <= {score}, {further}, _passed)")
+    placed = derive_once(searched, ml_percentile=f"100D * ({SUMMARY_POINTS} - _passed) / {SUMMARY_POINTS}")
+    return ml_level(placed, is_lowest=f"{score} <= lowest").drop("n_scores", "lowest", "quantiles", "_passed")
 
 
 def ml_level(placed: DataFrame, is_lowest: str = "false") -> DataFrame:

@@ -22,26 +22,31 @@ from quakelight.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# How finely new tables are partitioned. Unless these are set, a larger cluster gets finer partitions.
+PARTITION_DAYS_SETTING = "spark.quakelight.partitionDays"
+PARTITION_BUCKETS_SETTING = "spark.quakelight.partitionBuckets"
+CORE_DAYS_PER_PARTITION = 1024
+
 _PART = "part"
 _WHOLE = "all"
 
 
 class Table(NamedTuple):
-    """A stored table: the ``key`` that merges go by, and a whole-number ``partition`` that is fixed for each key."""
+    """A stored table: the ``key`` that merges go by, and a ``partition`` rule that depends on the key alone."""
 
     name: str
     key: tuple[str, ...] = ()
     partition: str | None = None
 
 
-def by_month(time: str) -> str:
-    """Partition by calendar month."""
-    return f"year({time}) * 100 + month({time})"
+def by_time(time: str) -> str:
+    """Partition into equal spans of dates, so that a delivery touches few of them."""
+    return f"floor(unix_date(date({time})) / {{days}})"
 
 
-def by_hash(column: str, partitions: int = 16) -> str:
+def by_hash(column: str) -> str:
     """Partition evenly by a column that has no useful order."""
-    return f"pmod(xxhash64({column}), {partitions})"
+    return f"pmod(xxhash64({column}), {{buckets}})"
 
 
 class Store:
@@ -71,7 +76,7 @@ class Store:
         name = table if isinstance(table, str) else table.name
         if name not in self._tables:
             raise InputError(f"{self.location.path} has no table {name}; its tables are {self.table_names}")
-        return self._read_parts(name, self._tables[name]["parts"] if near is None else _parts_of(table, near))
+        return self._read_parts(name, self._tables[name]["parts"] if near is None else self._parts_of(name, near))
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back."""
@@ -81,17 +86,18 @@ class Store:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
-        folder = self.new_folder(table.name)
+        """Add rows without looking at the stored ones. The first rows fix the table's columns and partitioning."""
+        if not self.has(table):
+            self._tables[table.name] = {"schema": rows.schema.jsonValue(), "by": self._partitioning(table), "parts": {}}
+        entry, folder = self._tables[table.name], self.new_folder(table.name)
         target = self.location / folder
-        if table.partition:
-            derive(rows, **{_PART: table.partition}).hint("rebalance", _PART).write.parquet(target.path, None, _PART)
-            prefix = f"{_PART}="
-            added = {name.removeprefix(prefix): f"{folder}/{name}" for name in target.names() if prefix in name}
+        if entry["by"]:
+            placed = derive(rows, **{_PART: entry["by"]}).hint("rebalance", _PART)
+            placed.write.partitionBy(_PART).parquet(target.path)
+            added = {name: f"{folder}/{name}" for name in target.names() if name.startswith(f"{_PART}=")}
         else:
             rows.write.parquet(target.path)
             added = {_WHOLE: folder}
-        entry = self._tables.setdefault(table.name, {"schema": rows.schema.jsonValue(), "parts": {}})
         for part, path in added.items():
             entry["parts"].setdefault(part, []).append(path)
 
@@ -101,7 +107,7 @@ class Store:
             self.append(table, changes)
             return
         changes = materialize(changes)
-        parts, key = _parts_of(table, changes), list(table.key)
+        parts, key = self._parts_of(table.name, changes), list(table.key)
         if not parts:
             return
         stored, changed_keys = self._read_parts(table.name, parts), changes.select(*key)
@@ -129,6 +135,19 @@ class Store:
         self.version += 1
         log.info("committed version %d of %s: %s", self.version, self.location.path, ", ".join(self.table_names))
 
+    def _partitioning(self, table: Table) -> str | None:
+        cores = self.spark.sparkContext.defaultParallelism
+        days = self.spark.conf.get(PARTITION_DAYS_SETTING, None) or max(CORE_DAYS_PER_PARTITION // cores, 1)
+        buckets = self.spark.conf.get(PARTITION_BUCKETS_SETTING, None) or cores
+        return table.partition and table.partition.format(days=int(days), buckets=int(buckets))
+
+    def _parts_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to: at most one per date, or per bucket."""
+        partitioning = self._tables[name]["by"]
+        if not partitioning:
+            return [_WHOLE]
+        return [f"{_PART}={number}" for (number,) in rows.selectExpr(partitioning).distinct().collect()]
+
     def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
         entry = self._tables[name]
         paths = [f"{self.location.path}/{folder}" for part in parts for folder in entry["parts"].get(part, [])]
@@ -145,11 +164,6 @@ class Store:
         return bisect_left(range(1, limit), True, key=lambda version: not self._commit_file(version).exists())
 
 
-def _parts_of(table: Table, rows: DataFrame) -> list[str]:
-    partition = table.partition or f"'{_WHOLE}'"
-    return [str(row[0]) for row in rows.selectExpr(partition).distinct().collect()]
-
-
 def publish(rows: DataFrame, path: str, table: Table | str) -> DataFrame:
     """Replace one table of the store at ``path``, and return it as read back."""
     store = Store(rows.sparkSession, path)

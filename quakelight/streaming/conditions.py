@@ -14,12 +14,12 @@ from quakelight.operators.precursors import INJECTION
 from quakelight.operators.readings import nan_to_null
 from quakelight.operators.series import BEFORE, Fold, Series, running
 from quakelight.operators.shutdowns import IS_ACTIVE
-from quakelight.sources.store import Store, Table, by_hash, by_month
+from quakelight.sources.store import Store, Table, by_hash, by_time
 from quakelight.streaming.moments import merge_moments, moments_of, with_deviations
 from quakelight.streaming.sink import into_store
 
-DAILY_MOMENTS = Table("daily_stats", DAY, by_month("date"))
-WINDOW_MOMENTS = Table("sliding_conditions", (*SITE, "window_start"), by_month("window_start"))
+DAILY_MOMENTS = Table("daily_stats", DAY, by_time("date"))
+WINDOW_MOMENTS = Table("sliding_conditions", (*SITE, "window_start"), by_time("window_start"))
 SITE_STATUS = Table("site_status", (*SITE, "metric"))
 OPERATING_RUNS = Table("operating_runs", SITE, by_hash("site_id"))
 

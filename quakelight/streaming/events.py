@@ -11,13 +11,13 @@ from quakelight.operators.precursors import pre_event_peaks
 from quakelight.operators.readings import nan_to_null
 from quakelight.operators.shutdowns import exclude_periods
 from quakelight.sources.scratch import materialize
-from quakelight.sources.store import Store, Table, by_month
+from quakelight.sources.store import Store, Table, by_time
 from quakelight.streaming.sink import into_store
 
-DAY_COUNTS = Table("day_labels", DAY, by_month("date"))
-READING_HISTORY = Table("readings", partition=by_month("recorded_at"))
+DAY_COUNTS = Table("day_labels", DAY, by_time("date"))
+READING_HISTORY = Table("readings", partition=by_time("recorded_at"))
 EVENT_HISTORY = Table("significant_events")
-EVENT_CONDITIONS = Table("event_conditions", ("event_id",), by_month("occurred_at"))
+EVENT_CONDITIONS = Table("event_conditions", ("event_id",), by_time("occurred_at"))
 
 _EVENT = ("event_id", *SITE, "occurred_at", "magnitude")
 

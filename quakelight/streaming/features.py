@@ -19,14 +19,14 @@ from quakelight.operators.readings import fill_gaps
 from quakelight.operators.series import BEFORE, READINGS, WHOLE, Fold, Series, days_of, running
 from quakelight.operators.windows import stack_days
 from quakelight.sources.scratch import materialize
-from quakelight.sources.store import Store, Table, by_month
+from quakelight.sources.store import Store, Table, by_time
 from quakelight.streaming.moments import moments_of, with_deviations
 from quakelight.streaming.sink import into_store
 
-READING_HISTORY = Table("readings", partition=by_month("date"))
-DAY_SUMMARIES = Table("day_summaries", DAY, by_month("date"))
-DAILY_FEATURES = Table("daily_features", DAY, by_month("date"))
-WINDOW_WARNINGS = Table("window_warnings", DAY, by_month("date"))
+READING_HISTORY = Table("readings", partition=by_time("date"))
+DAY_SUMMARIES = Table("day_summaries", DAY, by_time("date"))
+DAILY_FEATURES = Table("daily_features", DAY, by_time("date"))
+WINDOW_WARNINGS = Table("window_warnings", DAY, by_time("date"))
 
 
 def _summarize_days(readings: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ class Archive:
         levels = double_array(number / deliveries for number in range(deliveries))
         starts, last = fresh.selectExpr(f"percentile_approx({time}, {levels}, 100)", f"max({time})").collect()[0]
         if last is None:
+            if after is None:
+                # A file without rows still starts a batch, which creates the job's tables.
+                (folder / "delivery=0/empty").create("")
             return after
         number = " + ".join(["0", *(f"int({time} > {start}L)" for start in starts[1:])])
         self.write(derive(fresh, delivery=number), folder)

@@ -14,6 +14,8 @@ Update = Callable[[Store, DataFrame], None]
 def apply_batch(store: Store, update: Update, batch: DataFrame, batch_id: int) -> None:
     """Commit a batch's changes together with its number, unless the store has that batch already."""
     if batch_id <= store.facts.get("last_batch", -1):
+        # A stateful stream saves its state only while a batch is computed, so a repeated one is still run through.
+        batch.write.format("noop").mode("append").save()
         return
     with scratch_scope(store.spark):
         update(store, batch)

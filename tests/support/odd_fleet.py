@@ -229,9 +229,11 @@ def _catalogue_files(rng: random.Random, events: list[dict]) -> list[dict]:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write rows as input tables with all their declared columns, and return the folder."""
+    """Write rows as input tables, with those optional columns that the rows have, and return the folder."""
     for name, rows in tables.items():
-        schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in SCHEMAS[name].types.items()})
+        present = set(SCHEMAS[name].required).union(*rows)
+        types = SCHEMAS[name].types.items()
+        schema = pa.schema({column: ARROW_TYPES[sql_type] for column, sql_type in types if column in present})
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 

@@ -16,6 +16,7 @@ from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIP
 from quakelight.plans import features_sql, fleet_sql, rules_sql, samples_sql, telemetry_sql
 from quakelight.sources.store import Store
 from tests.support.compare import assert_same_rows, sql_engine
+from tests.support.odd_fleet import BUSY
 from tests.support.rows import area_under_roc, frame_of, run_together
 
 READING, DAILY, WINDOW = (replace(recipe, trees=12, depth=5) for recipe in (READING_RECIPE, DAILY_RECIPE, WINDOW_RECIPE))
@@ -154,7 +155,9 @@ def test_sites_with_both_outcomes_get_a_model_of_their_own(spark, result_of, sta
     report = paired(result_of(training.train_site_models), stated(sites), "site_id").query("trained")
     assert (report[COUNTS].sum(axis=1) == report.n_samples).all()
     assert report.tp.sum() >= 0.7 * report.n_positive.sum()
-    assert sorted(frame_of(Store(spark, folders["sites"]).read("site_models")).site_id) == sorted(report.site_id)
+    (model,) = training.load_site_models(spark.sql(f"SELECT {BUSY}L AS site_id"), folders["sites"]).collect()
+    assert (model.site_id, len(model.roots), len(model.center)) == (BUSY, WINDOW.trees, 84)
+    assert tuple(model.feature_names) == features_sql.THREE_DAY_COLUMNS
 
 
 def test_evaluation_labels_windows_at_the_significant_magnitude(result_of, scored_by_saved):
