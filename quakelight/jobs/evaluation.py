@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.domain import DAY, SIGNIFICANT_MAGNITUDE, SITE
 from quakelight.functions.columns import derive, summarize, text_literal
+from quakelight.functions.numbers import double
 from quakelight.functions.times import day_of
 from quakelight.jobs.locations import output_folder
 from quakelight.jobs.training import daily_samples, reading_samples, window_model, window_samples
@@ -18,27 +19,61 @@ from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIP
 from quakelight.models.validation import cross_validate, walk_forward
 from quakelight.operators.alerts import binary_decision
 from quakelight.operators.features import THREE_DAY_FEATURES
-from quakelight.operators.metrics import COUNTS, SCORES, classification_metrics, confusion_matrix
+from quakelight.operators.metrics import COUNTS, SCORES, classification_metrics, confusion_matrix, fold_metrics_long
 from quakelight.operators.series import days_of
 from quakelight.operators.splits import chronological_split
 from quakelight.plans.fleet import Fleet
 from quakelight.sources.scratch import materialize
+from quakelight.sources.store import Store
+from quakelight.sources.tables import small_table
 
 # Two probabilities that are further apart than this count as different.
 SAME_SCORE = 1e-12
 
 
+def _in_sample_metrics(fleet: Fleet, bundle: Bundle, min_magnitude: float) -> DataFrame:
+    samples = window_samples(fleet, min_magnitude, bundle.feature_names)
+    totals = derive(confusion_matrix(bundle.forest.score(samples)), n_samples="tp + fp + fn + tn", n_positive="tp + fn")
+    return classification_metrics(totals.where("n_samples > 0")).selectExpr(
+        "n_samples", "n_positive", "100D * n_positive / n_samples AS event_pct", *COUNTS, "accuracy", *SCORES
+    )
+
+
+def _ranked_features(bundle: Bundle) -> DataFrame:
+    ranked = importance.rank_features(importance.importance_by_feature(bundle.inputs()))
+    return derive(ranked, in_top_20="importance_rank <= 20")
+
+
 def evaluate_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, min_magnitude: float = SIGNIFICANT_MAGNITUDE
 ) -> DataFrame:
     """The saved three-day model's metrics over all past windows. It has seen them, so this flatters it."""
     fleet = Fleet(spark, data_dir)
+    return _in_sample_metrics(fleet, window_model(fleet, model_dir), min_magnitude)
+
+
+def model_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the dashboard's tables about the saved three-day model. Returns its settings and in-sample metrics."""
+    fleet, store = Fleet(spark, data_dir), Store(spark, output_folder(spark, output))
     bundle = window_model(fleet, model_dir)
-    samples = window_samples(fleet, min_magnitude, bundle.feature_names)
-    totals = derive(confusion_matrix(bundle.forest.score(samples)), n_samples="tp + fp + fn + tn", n_positive="tp + fn")
-    return classification_metrics(totals.where("n_samples > 0")).selectExpr(
-        "n_samples", "n_positive", "100D * n_positive / n_samples AS event_pct", *COUNTS, "accuracy", *SCORES
+    card = _in_sample_metrics(fleet, bundle, SIGNIFICANT_MAGNITUDE).selectExpr(
+        f"TIMESTAMP_NTZ '{bundle.trained_at}' AS trained_at",
+        f"{bundle.forest.n_trees} AS n_trees",
+        f"{bundle.recipe.depth} AS max_depth",
+        f"{len(bundle.feature_names)} AS n_daily_features",
+        f"{len(bundle.forest.scaling.center)} AS n_inputs",
+        f"{double(bundle.cutoff)} AS cutoff",
+        "*",
     )
+    stored = store.replace("model_card", card)
+    store.replace("feature_importance", _ranked_features(bundle))
+    # A model that was fitted on demand has not been cross-validated.
+    no_folds = small_table(spark, [], "fold int, precision double, recall double, f1 double")
+    store.replace("fold_metrics", fold_metrics_long(bundle.tables.get("metrics", no_folds), ["fold"]))
+    store.commit()
+    return stored
 
 
 def cross_validate_windows(spark: SparkSession, data_dir: str, recipe: Recipe = WINDOW_RECIPE) -> DataFrame:
@@ -81,8 +116,7 @@ def recipe_comparison(
 
 def window_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The 28 daily features ranked by how much the saved three-day model leans on them over its three days."""
-    inputs = window_model(Fleet(spark, data_dir), model_dir).inputs()
-    return derive(importance.rank_features(importance.importance_by_feature(inputs)), in_top_20="importance_rank <= 20")
+    return _ranked_features(window_model(Fleet(spark, data_dir), model_dir))
 
 
 def top_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

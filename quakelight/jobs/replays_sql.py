@@ -77,5 +77,6 @@ WHERE magnitude > 0.5 AND recorded_at >= occurred_at - INTERVAL 48 HOURS AND rec
 """
 
 DAY_LABELS = f"""
-SELECT *, (n_events > 0)::INT AS has_event FROM (SELECT *, {events_ahead("d", 0.5)} AS n_events FROM ({OPERATING_DAYS}) d)
+SELECT *, (n_events > 0)::INT AS has_event
+FROM (SELECT *, {events_ahead("d", 0.5)} AS n_events FROM ({OPERATING_DAYS}) d)
 """

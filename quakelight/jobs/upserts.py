@@ -82,7 +82,8 @@ def relabel_after_revisions(spark: SparkSession, data_dir: str, output: str | No
     versions = feed_versions(fleet.events, EVENT_COLUMNS).unionByName(_bulletin_versions(fleet))
     revised = significant_events(winning_versions(versions, CATALOGUE.key))
     days = label_days(store.read(DAY_LABELS), exclude_periods(revised, fleet.periods, "occurred_at"), label="revised")
-    store.merge(DAY_LABELS, days.where("revised != has_event").selectExpr(*DAY, "revised AS has_event", "original_label"))
+    outdated = days.where("revised != has_event")
+    store.merge(DAY_LABELS, outdated.selectExpr(*DAY, "revised AS has_event", "original_label"))
     store.commit()
     flipped = store.read(DAY_LABELS).where("has_event != original_label")
     return flipped.selectExpr(*DAY, "original_label AS old_label", "has_event AS new_label")

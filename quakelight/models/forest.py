@@ -31,10 +31,8 @@ from quakelight.sources.scratch import scratch_folder
 MIN_GROVES = 4
 MAX_GROVES = 16
 
-# Split statistics are shuffled once per partition and tree node, so partitions follow the samples, not the cores.
-# That also makes a seed give the same forest on every cluster.
-SAMPLES_PER_PARTITION = 100_000
-MAX_PARTITIONS = 20_000
+MIN_PARTITION_SAMPLES = 20_000
+MAX_PARTITION_SAMPLES = 500_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -87,7 +85,8 @@ class Forest:
         nodes = self._arrays
         roots = np.flatnonzero(nodes["node"] == 0).astype(np.int32)
         left, right = (nodes[side] + roots[nodes["tree"]] for side in ("left", "right"))
-        trees = Trees(self.recipe.depth, roots, nodes["feature"], nodes["threshold"], left, right, nodes["positive_share"])
+        feature, threshold, positive_share = nodes["feature"], nodes["threshold"], nodes["positive_share"]
+        trees = Trees(self.recipe.depth, roots, feature, threshold, left, right, positive_share)
         return self.nodes.sparkSession.sparkContext.broadcast(trees._asdict())
 
 
@@ -102,6 +101,14 @@ def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:
     return balance
 
 
+def _partitions_for(n_samples: int) -> int:
+    """Every partition shuffles statistics for every tree node, so partitions grow in size as well as in number.
+
+    They follow the samples and not the cores, which makes a seed give the same forest on every cluster.
+    """
+    return max(2, math.isqrt(n_samples // MIN_PARTITION_SAMPLES), math.ceil(n_samples / MAX_PARTITION_SAMPLES))
+
+
 def fit_forest(
     samples: DataFrame, recipe: Recipe, scaling: Scaling | None = None, min_groves: int = MIN_GROVES
 ) -> Forest:
@@ -110,7 +117,7 @@ def fit_forest(
     balance = require_both_classes(samples, recipe)
     scaling = scaling or fit_scaling(samples)
     identity = [name for name in samples.columns if name != "features"]
-    partitions = min(math.ceil(balance.n_samples / SAMPLES_PER_PARTITION), MAX_PARTITIONS)
+    partitions = _partitions_for(balance.n_samples)
     arranged = samples.repartition(partitions, *identity).sortWithinPartitions(*identity)
     training = class_weights(arranged, "label", balance, recipe.weighting).select(
         scaled_vector(scaling).alias("features"),
@@ -129,7 +136,7 @@ def fit_forest(
             cacheNodeIds=True,
             checkpointInterval=-1,
             # MLlib adds the partition number to the seed; groves must not draw each other's samples.
-            seed=recipe.seed + first_tree * MAX_PARTITIONS,
+            seed=recipe.seed + first_tree * partitions,
         ).fit(training)
         return derive(node_table(spark, grove, recipe.min_split), tree=f"tree + {first_tree}")
 
@@ -152,7 +159,9 @@ def node_table(spark: SparkSession, model: RandomForestClassificationModel, min_
     folder = scratch_folder(spark, "grove")
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*")
-    nodes = derive(saved, splits=f"leftChild >= 0 AND rawCount >= {min_split}", mass="impurityStats[0] + impurityStats[1]")
+    nodes = derive(
+        saved, splits=f"leftChild >= 0 AND rawCount >= {min_split}", mass="impurityStats[0] + impurityStats[1]"
+    )
     return nodes.selectExpr(
         "treeID AS tree",
         "id AS node",

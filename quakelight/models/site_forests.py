@@ -6,6 +6,7 @@ cluster-wide jobs for every site. The models are rows of a table, and are applie
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -59,54 +60,67 @@ def _by_site(df: DataFrame) -> GroupedData:
     return df.repartition(tasks, "site_id").groupBy("site_id")
 
 
+class _Draws(NamedTuple):
+    """Bootstrap draws on their way down the trees: the node reached, the sample, and its weight in each class."""
+
+    node: np.ndarray
+    sample: np.ndarray
+    weights: np.ndarray
+
+    def pick(self, chosen: np.ndarray) -> Self:
+        return self._make(column[chosen] for column in self)
+
+
+def _bootstrap(labels: np.ndarray, trees: int, random: np.random.Generator) -> _Draws:
+    """One draw with replacement per tree, weighted so that its two classes count the same."""
+    times_drawn = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), trees)
+    tree, sample = np.nonzero(times_drawn)
+    in_class = np.eye(2)[labels]
+    class_sizes = np.maximum(times_drawn @ in_class, 1)
+    return _Draws(tree, sample, times_drawn[tree, sample, None] * in_class[sample] / class_sizes[tree])
+
+
 def _grow(features: np.ndarray, labels: np.ndarray, recipe: Recipe) -> Trees:
-    """Grow all trees together, a level at a time, each on a bootstrap sample whose classes weigh the same."""
+    """Grow all trees together, a level at a time. Nodes are numbered level by level, roots first."""
     random = np.random.default_rng(recipe.seed)
     size, width = features.shape
-    draws = random.multinomial(size, np.full(size, 1 / size), recipe.trees)
-    node, sample = np.nonzero(draws)
-    classes = np.eye(2)[labels]
-    weights = draws[node, sample, None] * classes[sample] / np.maximum(draws @ classes, 1)[node]
     ranks = features.argsort(axis=0, kind="stable").argsort(axis=0)
-
-    levels, first_id, count = [], 0, recipe.trees
-    for depth in range(recipe.depth + 1):
-        mass = np.stack([np.bincount(node, weights[:, label], count) for label in (0, 1)], axis=1)
-        still_open = (mass.all(axis=1) & (depth < recipe.depth))[node]
-        node, sample, weights = node[still_open], sample[still_open], weights[still_open]
+    draws = _bootstrap(labels, recipe.trees, random)
+    levels, first_number, count = [], 0, recipe.trees
+    while count:
+        mass = np.column_stack([np.bincount(draws.node, weights, count) for weights in draws.weights.T])
+        may_split = mass.all(axis=1) & (np.bincount(draws.node) >= recipe.min_split) & (len(levels) < recipe.depth)
+        draws = draws.pick(may_split[draws.node])
+
+        # Every node tries its own random features, and keeps the best cut among them.
         feature, threshold, purity = np.zeros(count, int), np.full(count, np.inf), np.zeros(count)
         for tried in random.random((width, count)).argsort(axis=0)[: math.isqrt(width)]:
-            order = np.argsort(node * size + ranks[sample, tried[node]])
-            values = features[sample, tried[node]][order]
-            cut, cut_purity = _best_cuts(node[order], values, weights[order], mass, recipe.min_leaf)
+            ordered = draws.pick(np.argsort(draws.node * size + ranks[draws.sample, tried[draws.node]]))
+            cut, cut_purity = _best_cuts(ordered, features[ordered.sample, tried[ordered.node]], mass, recipe.min_leaf)
             better = cut_purity > purity
             feature[better], threshold[better], purity[better] = tried[better], cut[better], cut_purity[better]
 
         splits = purity > 0
         child = 2 * (splits.cumsum() - 1)
-        left_child = first_id + np.where(splits, count + child, np.arange(count))
-        levels.append((feature, threshold, left_child, mass[:, 1] / mass.sum(axis=1)))
-        goes_on = splits[node]
-        node = (child[node] + (features[sample, feature[node]] > threshold[node]))[goes_on]
-        sample, weights, first_id, count = sample[goes_on], weights[goes_on], first_id + count, 2 * splits.sum()
-        if not count:
-            break
-    feature, threshold, left, positive_share = map(np.concatenate, zip(*levels))
-    return Trees(recipe.depth, np.arange(recipe.trees), feature, threshold, left, left + 1, positive_share)
-
-
-def _best_cuts(
-    node: np.ndarray, values: np.ndarray, weights: np.ndarray, mass: np.ndarray, min_leaf: int
-) -> tuple[np.ndarray, np.ndarray]:
+        left = first_number + np.where(splits, count + child, np.arange(count))
+        levels.append((feature, threshold, left, left + splits, mass[:, 1] / mass.sum(axis=1)))
+        node, sample, weights = draws.pick(splits[draws.node])
+        draws = _Draws(child[node] + (features[sample, feature[node]] > threshold[node]), sample, weights)
+        first_number, count = first_number + count, 2 * splits.sum()
+    return Trees(len(levels) - 1, np.arange(recipe.trees), *map(np.concatenate, zip(*levels)))
+
+
+def _best_cuts(draws: _Draws, values: np.ndarray, mass: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
     """Each node's threshold of least Gini impurity, and a purity that is 0 if it cannot be cut.
 
-    The samples come sorted by node, then by value.
+    The draws come sorted by node, then by value.
     """
+    node = draws.node
     sizes = np.bincount(node, minlength=len(mass))
     starts = sizes.cumsum() - sizes
     before = np.arange(len(node)) - starts[node]
     at = np.flatnonzero((before >= min_leaf) & (sizes[node] - before >= min_leaf) & (values > np.roll(values, 1)))
-    passed = weights.cumsum(axis=0) - weights
+    passed = draws.weights.cumsum(axis=0) - draws.weights
     left = passed[at] - passed[starts[node[at]]]
     sides = (left.T, (mass[node[at]] - left).T)
     purities = sum((negative**2 + positive**2) / (negative + positive) for negative, positive in sides)

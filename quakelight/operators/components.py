@@ -15,13 +15,13 @@ from quakelight.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) the smallest node of its component as ``root``.
 
-    Every task contracts a bounded range of edges. Contracted pieces that share a node form a smaller graph,
+    Every task joins a bounded range of edges into pieces. Pieces that share a node form a smaller graph,
     which is solved in the same way. Few passes are needed when neighbouring nodes have close numbers.
     """
     size = edges.count()
     tasks = max(1, math.ceil(size / chunk_rows(edges.sparkSession, size)))
     ranges = edges.select("a", "b").repartitionByRange(tasks, "a", "b")
-    pieces = materialize(ranges.mapInArrow(_contract, "node bigint, root bigint"))
+    pieces = materialize(ranges.mapInArrow(_join_into_pieces, "node bigint, root bigint"))
     if tasks == 1:
         return pieces
     lowest = summarize(pieces, ["node"], root="min(root)")
@@ -36,7 +36,7 @@ def replace_by_root(df: DataFrame, column: str, components: DataFrame) -> DataFr
     return derive(df.join(roots, column, "left"), **{column: f"coalesce(_root, {column})"}).drop("_root")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return

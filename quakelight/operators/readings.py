@@ -8,7 +8,7 @@ from quakelight.domain import HYDRAULICS, SITE
 from quakelight.functions.columns import derive, quoted, summarize
 from quakelight.functions.numbers import present
 from quakelight.functions.times import day_of
-from quakelight.operators.series import BEFORE, READINGS, WHOLE, Fold, Series, running
+from quakelight.operators.series import BEFORE, READINGS, WHOLE, Fold, Series, days_of, running
 from quakelight.operators.shutdowns import mark_shutdowns
 from quakelight.sources.scratch import materialize
 
@@ -94,23 +94,36 @@ def daily_counter_totals(rates: DataFrame, series: Series = READINGS) -> DataFra
     return summarize(derive(rates, date=day_of(series.time)), [*series.keys, "date"], **totals, **resets)
 
 
+def with_fill_sources(
+    days: DataFrame, is_recent: str, has_value: Sequence[str], keys: Sequence[str] = SITE
+) -> DataFrame:
+    """Keep each series' recent days and, per measure, the newest earlier day on which it ``has_value``.
+
+    Filling only these days gives the recent ones the same values as filling the whole series would.
+    """
+    sources = {f"_source_{flag}": Fold("max", f"IF({flag} AND NOT ({is_recent}), date, NULL)") for flag in has_value}
+    marked = running(days, days_of(keys, newest_first=True), **sources)
+    return marked.where(f"({is_recent}) OR date IN ({', '.join(sources)})").drop(*sources)
+
+
 def recent_history(
     readings: DataFrame, columns: Sequence[str], keys: Sequence[str] = SITE, n_readings: int = 1, n_days: int = 1
 ) -> DataFrame:
     """The raw readings that it takes to fill the last ``n_readings`` and the last ``n_days`` dates of each series.
 
-    These are the recent days themselves and, for each of ``columns``, the newest earlier day that has a value.
     Questions about the present thus never shuffle or sort the rest of the history.
     """
-    dated = derive(readings, _date=day_of("recorded_at"))
+    dated, day = derive(readings, date=day_of("recorded_at")), [*keys, "date"]
     has_value = {f"_has_{index}": f"count({present(quoted(name))}) > 0" for index, name in enumerate(columns)}
-    days = summarize(dated, [*keys, "_date"], _n="count(*)", **has_value)
-    newest_first = Series(tuple(keys), ("_date DESC",), cuts=())
-    counted = running(days, newest_first, _later_readings=Fold("sum", "_n", BEFORE), _later_days=POSITION)
-    is_recent = f"(_later_readings < {n_readings} OR _later_days < {n_days})"
-    sources = {f"_source{has}": Fold("max", f"IF({has} AND NOT {is_recent}, _date, NULL)") for has in has_value}
-    needed = running(counted, newest_first, **sources).where(f"{is_recent} OR _date IN ({', '.join(sources)})")
-    return dated.join(materialize(needed.select(*keys, "_date")), [*keys, "_date"], "left_semi").drop("_date")
+    counted = running(
+        summarize(dated, day, _n="count(*)", **has_value),
+        days_of(keys, newest_first=True),
+        _later_readings=Fold("sum", "_n", BEFORE),
+        _later_days=POSITION,
+    )
+    is_recent = f"_later_readings < {n_readings} OR _later_days < {n_days}"
+    needed = with_fill_sources(counted, is_recent, list(has_value), keys)
+    return dated.join(materialize(needed.select(*day)), day, "left_semi").drop("date")
 
 
 def last_readings(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
@@ -163,9 +164,9 @@ class Series:
 READINGS = Series(SITE, ("recorded_at", "reading_id"))
 
 
-def days_of(keys: tuple[str, ...] = SITE) -> Series:
+def days_of(keys: Sequence[str] = SITE, newest_first: bool = False) -> Series:
     """Series with one row per date. The calendar keeps them short, so they are never cut."""
-    return Series(tuple(keys), ("date",), cuts=())
+    return Series(tuple(keys), ("date DESC" if newest_first else "date",), cuts=())
 
 
 def running(df: DataFrame, series: Series, /, **folds: Fold) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quakelight.domain import SITE
 from quakelight.functions.columns import derive, summarize
 from quakelight.functions.numbers import double, present, round_half_even
-from quakelight.functions.times import day_of, month_of
+from quakelight.functions.times import day_of, floor_div, month_of
 from quakelight.operators.series import Series
 
 # A reading shows activity when water moves in either well.
@@ -19,23 +19,29 @@ LOW_FLOW = 1.0
 
 MONTHLY_MEANS = ("inj_flow", "inj_whp", "prod_flow", "is_producing")
 
+# The calendar is looked up in blocks of so many days, which fit the bits of one number.
+BLOCK_DAYS = 32
 
-def _day_bits(last: str) -> str:
-    """Bit d - 1 is set for each day d of ``_month`` from the period's start through the date ``last``."""
-    days_before = "greatest(datediff(start_date, _month), 0)"
-    days_through = f"least(datediff({last}, _month) + 1, 31)"
-    return f"bit_or(shiftleft(1L, {days_through}) - shiftleft(1L, {days_before}))"
 
+def _block_of(day: str) -> str:
+    return floor_div(day, BLOCK_DAYS)
+
+
+def _calendar_bits(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series and block of days, one bit for each covered midnight and one for each wholly covered day."""
+    numbered = periods.where("start_date <= end_date").selectExpr(
+        *keys, "unix_date(start_date) AS _start", "unix_date(end_date) AS _end"
+    )
+    blocks = derive(numbered, _block=f"explode(sequence({_block_of('_start')}, {_block_of('_end')}))")
+
+    def bits_before(day: str) -> str:
+        return f"(shiftleft(1L, int(least(greatest({day} - _block * {BLOCK_DAYS}, 0), {BLOCK_DAYS}))) - 1)"
 
-def _calendar_by_month(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series and month touched by a period, however many periods overlap or repeat there."""
-    months = f"explode(sequence(0, int(months_between({month_of('end_date')}, {month_of('start_date')}))))"
-    spread = derive(periods.where("start_date <= end_date"), _offset=months)
     return summarize(
-        derive(spread, _month=f"add_months({month_of('start_date')}, _offset)"),
-        [*keys, "_month"],
-        _midnights=_day_bits("end_date"),
-        _whole_days=_day_bits("date_sub(end_date, 1)"),
+        blocks,
+        [*keys, "_block"],
+        _midnights=f"bit_or({bits_before('_end + 1')} - {bits_before('_start')})",
+        _whole_days=f"bit_or({bits_before('_end')} - {bits_before('_start')})",
     )
 
 
@@ -43,13 +49,13 @@ def mark_shutdowns(df: DataFrame, periods: DataFrame, time: str, keys: Sequence[
     """Add ``in_shutdown``: whether ``time`` lies from a period's start 00:00 to its end 00:00, both included.
 
     A date counts as its midnight, so it is marked on every listed day. The range test is an equality lookup
-    with at most one match per row.
+    with at most one match per row, however many periods overlap or repeat.
     """
-    calendar = _calendar_by_month(periods, keys)
-    joined = derive(df, _month=month_of(time)).join(calendar, [*keys, "_month"], "left")
-    covered = f"IF({time} = CAST({day_of(time)} AS TIMESTAMP_NTZ), _midnights, _whole_days)"
-    marked = derive(joined, in_shutdown=f"coalesce(getbit({covered}, dayofmonth({time}) - 1) = 1, false)")
-    return marked.drop("_month", "_midnights", "_whole_days")
+    placed = derive(derive(df, _day=f"unix_date({day_of(time)})"), _block=_block_of("_day"))
+    joined = placed.join(_calendar_bits(periods, keys), [*keys, "_block"], "left")
+    all_day, at_midnight = (f"getbit({bits}, pmod(_day, {BLOCK_DAYS})) = 1" for bits in ("_whole_days", "_midnights"))
+    covered = f"{all_day} OR ({at_midnight} AND {time} = CAST({day_of(time)} AS TIMESTAMP_NTZ))"
+    return derive(joined, in_shutdown=f"coalesce({covered}, false)").drop("_day", "_block", "_midnights", "_whole_days")
 
 
 def exclude_periods(df: DataFrame, periods: DataFrame, time: str, keys: Sequence[str] = SITE) -> DataFrame:

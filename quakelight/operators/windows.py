@@ -13,6 +13,9 @@ from quakelight.operators.rolling import WEEK_ROWS
 from quakelight.operators.series import READINGS, Series, days_of
 from quakelight.sources.scratch import materialize
 
+# The daily rows that one window depends on: its own, and the weekly frame of its oldest.
+REACH_DAYS = WINDOW_DAYS + WEEK_ROWS - 1
+
 
 def day_windows(
     daily: DataFrame, names: Sequence[str], keys: Sequence[str] = SITE, n_days: int = WINDOW_DAYS
@@ -52,7 +55,7 @@ def latest_window(
 def current_windows(readings: DataFrame, names: Sequence[str], series: Series = READINGS) -> DataFrame:
     """The :func:`latest_window` of raw readings, with ``n_readings``, built from the days that it reaches back to."""
     keys = series.keys
-    recent = recent_history(readings, SENSORS, keys, n_days=WINDOW_DAYS + WEEK_ROWS - 1)
+    recent = recent_history(readings, SENSORS, keys, n_days=REACH_DAYS)
     windows = latest_window(serving_days(recent, series), names, keys).drop("n_readings", "n_days")
     extent = summarize(readings, keys, n_readings="count(*)", n_days=f"count(DISTINCT {day_of(series.time)})")
     return extent.join(windows, list(keys))

@@ -22,9 +22,11 @@ THREE_DAY_COLUMNS = (
 _ZERO_FILLED = "coalesce({0}, 0) AS {0}"
 _WEEKLY = "max({0}) OVER week AS {0}_7d_max, avg({0}) OVER week AS {0}_7d_mean"
 _FRAMES = ("1h", "6h", "24h", "48h")
-_PRESSURE_FRAME = """avg(inj_whp) OVER last_{0} AS inj_whp_mean_{0}, stddev_samp(inj_whp) OVER last_{0} AS inj_whp_std_{0},
+_PRESSURE_FRAME = """avg(inj_whp) OVER last_{0} AS inj_whp_mean_{0},
+                     stddev_samp(inj_whp) OVER last_{0} AS inj_whp_std_{0},
                      max(inj_whp) OVER last_{0} AS inj_whp_max_{0}"""
-_FLOW_FRAME = "avg(inj_flow) OVER last_{0} AS inj_flow_mean_{0}, stddev_samp(inj_flow) OVER last_{0} AS inj_flow_std_{0}"
+_FLOW_FRAME = """avg(inj_flow) OVER last_{0} AS inj_flow_mean_{0},
+                 stddev_samp(inj_flow) OVER last_{0} AS inj_flow_std_{0}"""
 
 
 def daily_stats_of(readings: str) -> str:

@@ -64,7 +64,8 @@ FORECAST_METRICS = f"SELECT * EXCLUDE (false_alarm_rate) FROM ({_metrics(_AT_WAR
 _IN_FOLDS = f"SELECT *, unnest([fold::VARCHAR, 'pooled']) AS fold_name FROM ({_AT_WARNING}) WHERE fold IS NOT NULL"
 
 FOLD_METRICS_LONG = f"""
-SELECT forecaster, fold_name, unnest(['precision', 'recall', 'f1']) AS metric, unnest(["precision", recall, f1]) AS score
+SELECT forecaster, fold_name, unnest(['precision', 'recall', 'f1']) AS metric,
+       unnest(["precision", recall, f1]) AS score
 FROM ({_metrics(_IN_FOLDS, "forecaster, fold_name")})
 """
 

@@ -7,7 +7,8 @@ from quakelight.plans.seismicity_sql import PRE_EVENT_PROFILE
 
 _READING_PARAMS = """
 unnest(range(6)) AS place,
-unnest(['inj_whp', 'inj_flow', 'pressure_diff', 'flow_imbalance', 'inj_whp_change_rate', 'inj_flow_change_rate']) AS param,
+unnest(['inj_whp', 'inj_flow', 'pressure_diff', 'flow_imbalance',
+        'inj_whp_change_rate', 'inj_flow_change_rate']) AS param,
 unnest(['MPa', 'L/s', 'MPa', 'L/s', 'MPa/5min', 'L/s/5min']) AS unit
 """
 
@@ -45,7 +46,8 @@ def graded_readings(filled: str, learned_limits: str | None = None) -> str:
     """Filled readings graded by their site's ``learned_limits``, or else by the configured ones."""
     values = f"""
     SELECT reading_id, site_id, recorded_at, {_READING_PARAMS},
-           unnest([inj_whp, inj_flow, pressure_diff, flow_imbalance, abs(inj_whp_change), abs(inj_flow_change)]) AS value
+           unnest([inj_whp, inj_flow, pressure_diff, flow_imbalance,
+                   abs(inj_whp_change), abs(inj_flow_change)]) AS value
     FROM ({with_signals(filled)})
     """
     limits = (learned_limits, "site_id, param", 1e-9) if learned_limits else ("FROM alert_limits", "param", 0)

@@ -12,7 +12,9 @@ from quakelight.plans.fleet_sql import (
     with_signals,
 )
 
-ORDER_READINGS = f"SELECT reading_id, site_id, recorded_at, row_number() OVER ({IN_TIME}) - 1 AS position FROM telemetry"
+ORDER_READINGS = f"""
+SELECT reading_id, site_id, recorded_at, row_number() OVER ({IN_TIME}) - 1 AS position FROM telemetry
+"""
 
 FILL_GAPS = f"SELECT * FROM ({ORDER_READINGS}) JOIN ({FILLED}) USING (reading_id, site_id, recorded_at)"
 

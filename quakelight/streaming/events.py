@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from quakelight.domain import DAY, HORIZON, HYDRAULICS, READING, SITE
-from quakelight.functions.columns import derive, fan_out, summarize
-from quakelight.functions.times import day_of, interval, slot
+from quakelight.functions.columns import derive, summarize
+from quakelight.functions.times import day_of
 from quakelight.operators.labels import events_ahead, significant_events
 from quakelight.operators.precursors import pre_event_peaks
 from quakelight.operators.readings import nan_to_null
@@ -16,7 +16,7 @@ from quakelight.streaming.sink import into_store
 
 DAY_COUNTS = Table("day_labels", DAY, by_time("date"))
 READING_HISTORY = Table("readings", partition=by_time("recorded_at"))
-EVENT_HISTORY = Table("significant_events")
+EVENT_HISTORY = Table("significant_events", partition=by_time("occurred_at"))
 EVENT_CONDITIONS = Table("event_conditions", ("event_id",), by_time("occurred_at"))
 
 _EVENT = ("event_id", *SITE, "occurred_at", "magnitude")
@@ -50,18 +50,18 @@ def read_day_labels(store: Store) -> DataFrame:
 
 def follow_pre_event_conditions(readings: DataFrame, events: DataFrame, path: str) -> DataStreamWriter:
     """Keep the peaks of the 48 hours before each significant event, worked out again when a batch affects them."""
-    horizon_ends = [{"recorded_at": "occurred_at"}, {"recorded_at": f"occurred_at - {interval(HORIZON)}"}]
+    dates_spanned = f"explode(sequence(0, {HORIZON.days})) AS _days"
 
     def update(store: Store, batch: DataFrame) -> None:
         store.append(READING_HISTORY, batch.where("event_id IS NULL").select(*READING, *HYDRAULICS))
         store.append(EVENT_HISTORY, batch.where("event_id IS NOT NULL").select(*_EVENT))
-        # A row matters to the events of its own 48-hour slot and, if it is a reading, to those of the next.
-        own = slot("coalesce(recorded_at, occurred_at)", HORIZON)
-        touched = fan_out(batch, SITE, [{"_slot": own}, {"_slot": f"{own} + int(event_id IS NULL)"}]).distinct()
-        known = derive(store.read(EVENT_HISTORY), _slot=slot("occurred_at", HORIZON))
-        affected = materialize(known.join(touched, [*SITE, "_slot"], "left_semi"))
-        history = store.read(READING_HISTORY, near=fan_out(affected, [], horizon_ends))
-        store.merge(EVENT_CONDITIONS, pre_event_peaks(history, affected))
+        # A new row can matter to the events of its own date and of those up to one horizon later.
+        dates = batch.selectExpr(*SITE, f"{day_of('coalesce(recorded_at, occurred_at)')} AS date").distinct()
+        touched = materialize(derive(dates.selectExpr("*", dates_spanned), date="date_add(date, _days)"))
+        known = store.read(EVENT_HISTORY, near=derive(touched, occurred_at="date"))
+        affected = materialize(derive(known, date=day_of("occurred_at")).join(touched, list(DAY), "left_semi"))
+        run_ups = derive(affected.selectExpr("date", dates_spanned), recorded_at="date_sub(date, _days)")
+        store.merge(EVENT_CONDITIONS, pre_event_peaks(store.read(READING_HISTORY, near=run_ups), affected))
 
     return into_store(_one_stream(nan_to_null(readings.select(*READING, *HYDRAULICS)), events), path, update)
 

@@ -2,8 +2,8 @@
 
 Filling lets one late value reach any number of later days. Days are therefore stored as summaries that do not
 depend on each other: filled only within the day, with the gap at its start left open. A batch summarises again
-just the days that it has readings for. The open gaps are then closed from neighbouring summaries, at the cost of
-one row per day instead of one per reading.
+just the days that it has readings for. From the first of those on, the open gaps are then closed from
+neighbouring summaries, at the cost of one row per day instead of one per reading.
 """
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from quakelight.functions.times import day_of
 from quakelight.models.bundle import Bundle
 from quakelight.operators.alerts import warning_flag
 from quakelight.operators.features import DAILY_COLUMNS, THREE_DAY_FEATURES, daily_features
-from quakelight.operators.readings import fill_gaps
+from quakelight.operators.readings import fill_gaps, with_fill_sources
 from quakelight.operators.series import BEFORE, READINGS, WHOLE, Fold, Series, days_of, running
-from quakelight.operators.windows import stack_days
+from quakelight.operators.windows import REACH_DAYS, stack_days
 from quakelight.sources.scratch import materialize
 from quakelight.sources.store import Store, Table, by_time
 from quakelight.streaming.moments import moments_of, with_deviations
@@ -30,13 +30,36 @@ WINDOW_WARNINGS = Table("window_warnings", DAY, by_time("date"))
 
 
 def _summarize_days(readings: DataFrame) -> DataFrame:
-    """Each day's moments after filling forward within the day, and each sensor's first and last value."""
+    """Each day's moments after filling forward within the day, and each sensor's first and last value.
+
+    A reading that was delivered more than once counts once.
+    """
     ends = {}
     for sensor in SENSORS:
         ends[f"{sensor}_first"] = f"min_by({sensor}, IF({sensor} IS NULL, NULL, position))"
         ends[f"{sensor}_last"] = f"max_by({sensor}, position)"
-    filled = fill_gaps(readings, Series(DAY, READINGS.order), SENSORS, backward=False)
-    return summarize(filled, DAY, **moments_of(SENSORS), **ends)
+    within_days = Series(DAY, READINGS.order).split(readings)
+    filled = fill_gaps(readings, within_days, SENSORS, backward=False)
+    compared = running(filled, within_days, _previous_id=Fold("lag", "reading_id"))
+    return summarize(compared.where("reading_id IS DISTINCT FROM _previous_id"), DAY, **moments_of(SENSORS), **ends)
+
+
+def _days_in_reach(summaries: DataFrame, touched: DataFrame) -> DataFrame:
+    """The days that are ``affected`` by new readings on the ``touched`` days, and those that they are built from.
+
+    All later days of the site are affected. So are all earlier ones if a sensor's first value may be new, because
+    that fills backward.
+    """
+    has_value = summaries.selectExpr(*DAY, *(f"{sensor}_n > 0 AS {sensor}" for sensor in SENSORS))
+    first_dates = {f"_first_{sensor}": Fold("min", f"IF({sensor}, date, NULL)", WHOLE) for sensor in SENSORS}
+    days = running(
+        has_value.join(summarize(touched, SITE, _since="min(date)"), list(SITE)),
+        days_of(newest_first=True),
+        _rows_back=Fold("sum", "int(date < _since)"),
+        **first_dates,
+    )
+    marked = derive(days, affected=f"greatest(date, {', '.join(first_dates)}) >= _since")
+    return with_fill_sources(marked, f"affected OR _rows_back < {REACH_DAYS}", SENSORS).select(*DAY, "affected")
 
 
 def _close_gaps(summaries: DataFrame) -> DataFrame:
@@ -52,34 +75,25 @@ def _close_gaps(summaries: DataFrame) -> DataFrame:
         closed[f"{sensor}_max"] = f"greatest({sensor}_max, IF({own_share} < 1, {carried}, NULL))"
         closed[f"{sensor}_m2"] = f"coalesce({sensor}_m2, 0D) + pow({offset}, 2) * {sensor}_n * (1 - {own_share})"
     moments = derive(running(summaries, days_of(), **folds), **closed)
-    return with_deviations(moments, SENSORS).select(*DAY, "n_readings", *DAILY_COLUMNS)
+    return with_deviations(moments, SENSORS).selectExpr(*DAY, "affected", "n_readings", *DAILY_COLUMNS)
 
 
 def absorb_readings(store: Store, batch: DataFrame) -> DataFrame:
-    """Take in readings, ignoring those seen before, and return the current daily features of their sites."""
+    """Take in readings, and return the new daily features of the days ``affected``, among some earlier days."""
     arrived = batch.selectExpr(*READING, *SENSORS, f"{day_of('recorded_at')} AS date")
     touched = materialize(arrived.select(*DAY).distinct())
+    store.append(READING_HISTORY, arrived)
+    readings = store.read(READING_HISTORY, near=touched).join(touched, list(DAY), "left_semi")
+    store.merge(DAY_SUMMARIES, _summarize_days(readings))
 
-    def on_touched_days() -> DataFrame:
-        return store.read(READING_HISTORY, near=touched).join(touched, list(DAY), "left_semi")
-
-    if store.has(READING_HISTORY):
-        arrived = arrived.join(on_touched_days(), "reading_id", "left_anti")
-    store.append(READING_HISTORY, arrived.distinct())
-    store.merge(DAY_SUMMARIES, _summarize_days(on_touched_days()))
-    summaries = store.read(DAY_SUMMARIES).join(touched.select(*SITE).distinct(), list(SITE), "left_semi")
+    reach = materialize(_days_in_reach(store.read(DAY_SUMMARIES), touched))
+    summaries = store.read(DAY_SUMMARIES, near=reach).join(reach, list(DAY))
     return daily_features(_close_gaps(summaries), THREE_DAY_FEATURES)
 
 
-def _changed(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows that differ from those that the table was last made from, with the ``digest`` that tells."""
-    digested = derive(rows, digest="xxhash64(*)")
-    return digested.join(store.read(table), [*table.key, "digest"], "left_anti") if store.has(table) else digested
-
-
 def update_daily_features(store: Store, batch: DataFrame) -> None:
     """Apply one delivery of readings to the stored features of the three-day model."""
-    store.merge(DAILY_FEATURES, _changed(store, DAILY_FEATURES, absorb_readings(store, batch)))
+    store.merge(DAILY_FEATURES, absorb_readings(store, batch).where("affected").drop("affected"))
 
 
 def follow_daily_features(readings: DataFrame, path: str) -> DataStreamWriter:
@@ -89,20 +103,20 @@ def follow_daily_features(readings: DataFrame, path: str) -> DataStreamWriter:
 
 def read_daily_features(store: Store) -> DataFrame:
     """The features that :func:`follow_daily_features` keeps."""
-    return store.read(DAILY_FEATURES).drop("digest")
+    return store.read(DAILY_FEATURES)
 
 
 def follow_window_warnings(readings: DataFrame, path: str, bundle: Bundle) -> DataStreamWriter:
-    """Keep a warning for every site and date, scoring only the windows that a batch has changed."""
+    """Keep a warning for every site and date, scoring only the windows that a batch affects."""
 
     def update(store: Store, batch: DataFrame) -> None:
-        windows = stack_days(absorb_readings(store, batch), bundle.feature_names).drop("first_date")
-        scored = bundle.forest.score(_changed(store, WINDOW_WARNINGS, windows), "event_probability")
-        store.merge(WINDOW_WARNINGS, warning_flag(scored.drop("features"), "event_probability"))
+        windows = stack_days(absorb_readings(store, batch), bundle.feature_names).where("affected")
+        scored = bundle.forest.score(windows, "event_probability").select(*DAY, "n_readings", "event_probability")
+        store.merge(WINDOW_WARNINGS, warning_flag(scored, "event_probability"))
 
     return into_store(readings, path, update)
 
 
 def read_window_warnings(store: Store) -> DataFrame:
     """The warnings that :func:`follow_window_warnings` keeps."""
-    return store.read(WINDOW_WARNINGS).drop("digest")
+    return store.read(WINDOW_WARNINGS)

@@ -27,6 +27,8 @@ def into_store(stream: DataFrame, path: str, update: Update) -> DataStreamWriter
 
     The checkpoint lies inside the store, so starting it again on the same path resumes it. A store serves one stream.
     """
-    spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply_batch(Store(spark, path), update, batch, number))
-    return writer.option("checkpointLocation", f"{path}/_checkpoint")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(Store(stream.sparkSession, path), update, batch, batch_id)
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{path}/_checkpoint")

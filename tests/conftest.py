@@ -11,7 +11,9 @@ from quakelight.sources.tables import small_table
 from tests.support.odd_fleet import write_odd_fleet
 
 # Thousands of tiny jobs finish sooner without the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -XX:MetaspaceSize=512m -Xmn256m"
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -XX:MetaspaceSize=512m -Xmn256m"
+)
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -31,11 +31,8 @@ def four_days(spark):
 
 
 def test_the_models_take_28_29_and_32_features():
-    assert [len(set(names)) for names in (THREE_DAY_FEATURES.names, ONE_DAY_FEATURES.names, READING_FEATURES)] == [
-        28,
-        29,
-        32,
-    ]
+    inputs = (THREE_DAY_FEATURES.names, ONE_DAY_FEATURES.names, READING_FEATURES)
+    assert [len(set(names)) for names in inputs] == [28, 29, 32]
 
 
 def test_daily_frames_and_steps_count_rows_not_dates(four_days):

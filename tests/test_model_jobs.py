@@ -19,7 +19,9 @@ from tests.support.compare import assert_same_rows, sql_engine
 from tests.support.odd_fleet import BUSY
 from tests.support.rows import area_under_roc, frame_of, run_together
 
-READING, DAILY, WINDOW = (replace(recipe, trees=12, depth=5) for recipe in (READING_RECIPE, DAILY_RECIPE, WINDOW_RECIPE))
+READING = replace(READING_RECIPE, trees=12, depth=5)
+DAILY = replace(DAILY_RECIPE, trees=12, depth=5)
+WINDOW = replace(WINDOW_RECIPE, trees=12, depth=5)
 DAY = ["site_id", "date"]
 COUNTS = ["tp", "fp", "fn", "tn"]
 SEVERITY = {"GREEN": 0, "YELLOW": 1, "RED": 2}
@@ -44,6 +46,7 @@ def result_of(spark, odd_fleet, folders):
         evaluation.model_bundle_roundtrip: {"recipe": WINDOW},
     }
     window_users = [evaluation.evaluate_model, evaluation.window_feature_importance, evaluation.top_features]
+    window_users += [evaluation.model_report]
     window_users += [warnings.predict_warning, warnings.site_warnings, warnings.predict_from_uploads]
     window_users += [warnings.warning_history, warnings.daily_warning_run, replays.stream_window_warnings]
     users = dict.fromkeys(reversed(window_users), {"model_dir": folders["window"]})
@@ -104,7 +107,7 @@ def assert_lights(lights: pd.DataFrame, history: np.ndarray) -> None:
 
 def counts_of(warned: pd.Series, labels: pd.Series) -> list[int]:
     positive = labels.astype(bool)
-    return [(warned & positive).sum(), (warned & ~positive).sum(), (~warned & positive).sum(), (~warned & ~positive).sum()]
+    return [(said & happened).sum() for said in (warned, ~warned) for happened in (positive, ~positive)]
 
 
 READING_SAMPLES = f"""
@@ -169,6 +172,11 @@ def test_evaluation_labels_windows_at_the_significant_magnitude(result_of, score
     ]
 
 
+def test_the_model_card_adds_the_settings_to_the_evaluation(result_of):
+    (card,) = paired(result_of(evaluation.model_report), result_of(evaluation.evaluate_model), "n_samples").itertuples()
+    assert (card.n_trees, card.max_depth, card.n_daily_features, card.n_inputs, card.cutoff) == (12, 5, 28, 84, 0.3)
+
+
 def test_held_out_probabilities_agree_with_the_training_report(result_of, stated):
     held_out = paired(result_of(evaluation.cross_validate_windows), stated(features_sql.STACK_DAYS), DAY)
     assert area_under_roc(held_out.probability, held_out.has_event) > 0.7
@@ -244,7 +252,8 @@ def use_as_telemetry(engine, readings: str) -> None:
 
 
 def test_each_upload_is_judged_as_a_site_of_its_own(result_of, engine, scored_by_saved):
-    use_as_telemetry(engine, f"SELECT * REPLACE (file_id AS site_id), line_no AS reading_id FROM ({INGEST_TELEMETRY_FILES})")
+    lines = f"SELECT * REPLACE (file_id AS site_id), line_no AS reading_id FROM ({INGEST_TELEMETRY_FILES})"
+    use_as_telemetry(engine, lines)
     per_file = f"""
     SELECT file_id, f.site_id, coalesce(n_days, 0) AS n_days, if(w.n_days > 2, date, NULL) AS date, features,
            if(w.n_days IS NULL, 'no_data', error) AS error
@@ -268,7 +277,7 @@ def test_the_risk_log_grades_every_cleaned_reading(result_of, stated, scored_by_
         paired(result_of(alerts.hybrid_alert_history), stated(sql), "reading_id")
 
 
-def test_current_lights_use_the_saved_limits_history_and_cutoff(spark, result_of, engine, stated, scored_by_saved, folders):
+def test_current_lights_use_what_was_saved(spark, result_of, engine, stated, scored_by_saved, folders):
     lights, bundle = result_of(alerts.hybrid_alerts), load_model(spark, folders["reading"])
     newest = f"SEMI JOIN ({telemetry_sql.LATEST_READING}) USING (reading_id)"
     graded = rules_sql.graded_readings(fleet_sql.FILLED, rules_sql.EVENT_THRESHOLDS)

@@ -2,17 +2,20 @@
 
 import shutil
 from contextlib import contextmanager
+from datetime import timedelta
 from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from quakelight.domain import COORDINATES, MEASURES
 from quakelight.jobs import replays, replays_sql, reports, reports_sql, upserts, upserts_sql, warnings
-from quakelight.sources.store import Store
+from quakelight.sources.store import PARTITION_DAYS_SETTING, Store
 from quakelight.sources.tables import read_table
-from quakelight.streaming.features import read_daily_features, update_daily_features
+from quakelight.streaming.features import DAILY_FEATURES, read_daily_features, update_daily_features
 from tests.support.compare import assert_same_rows, sql_engine
+from tests.support.odd_fleet import write_tables
 from tests.support.rows import at
 
 
@@ -52,7 +55,7 @@ def expected(odd_fleet):
     ],
     ids=["daily_stats", "site_status", "rule_alerts", "day_labels", "uploads"],
 )
-def test_a_stream_resumes_from_the_middle_of_its_second_batch(spark, odd_fleet, expected, tmp_path, job, sql, committed):
+def test_a_stream_resumes_from_within_its_second_batch(spark, odd_fleet, expected, tmp_path, job, sql, committed):
     with stopped_at("last_batch", 1, committed):
         job(spark, odd_fleet, str(tmp_path))
     assert_same_rows(job(spark, odd_fleet, str(tmp_path)).toArrow(), expected(sql))
@@ -76,6 +79,55 @@ def test_features_do_not_depend_on_how_often_or_in_what_order_readings_come(spar
     assert_same_rows(read_daily_features(store).toArrow(), expected(replays_sql.SERVING_FEATURES))
 
 
+def test_late_readings_reach_as_far_as_filling_does(spark, tmp_path):
+    def reading(day: int, hour: int = 0, **values) -> dict:
+        time = at("2023-01-01") + timedelta(days=3 * day, hours=hour)
+        return {"reading_id": 24 * day + hour, "site_id": 1, "recorded_at": time, "received_at": time} | {
+            **dict.fromkeys(MEASURES),
+            "inj_flow": day % 5,
+            **values,
+        }
+
+    deliveries = [
+        [reading(0, inj_whp=1), reading(1, inj_whp=2), *map(reading, range(2, 30))],
+        [reading(30)],
+        [reading(15, hour=6, inj_whp=9)],
+        [reading(31, prod_whp=4)],
+    ]
+    session = spark.newSession()
+    session.conf.set(PARTITION_DAYS_SETTING, 10)
+    store = Store(session, str(tmp_path / "store"))
+    for count, delivery in enumerate(deliveries, start=1):
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        so_far = write_tables(folder, telemetry=sum(deliveries[:count], []))
+        batch = read_table(session, so_far, "telemetry")
+        before = set(store.folders_of(DAILY_FEATURES.name)) if count > 1 else set()
+        update_daily_features(store, batch.where(batch.reading_id.isin([row["reading_id"] for row in delivery])))
+        whole = sql_engine(so_far).sql(replays_sql.SERVING_FEATURES).to_arrow_table()
+        assert_same_rows(read_daily_features(store).toArrow(), whole)
+        if count == 2:
+            assert len(set(store.folders_of(DAILY_FEATURES.name)) - before) == 1
+
+
+def test_an_event_finds_its_readings_across_daily_partitions(spark, tmp_path):
+    start, session = at("2023-01-01"), spark.newSession()
+    session.conf.set(PARTITION_DAYS_SETTING, 1)
+    readings = [
+        {"reading_id": number, "site_id": 1, "recorded_at": start + timedelta(hours=5 * number)}
+        | {"received_at": start + timedelta(days=10 + number % 3), **dict.fromkeys(MEASURES, number % 7)}
+        for number in range(30)
+    ]
+    events = [
+        {"event_id": str(day), "site_id": 1, "occurred_at": start + timedelta(days=day, hours=12), "magnitude": 1}
+        | {"received_at": start + timedelta(days=20 - day), **dict.fromkeys(COORDINATES)}
+        for day in range(9)
+    ]
+    data_dir = write_tables(tmp_path, telemetry=readings, seismic_events=events)
+    whole = sql_engine(data_dir).sql(replays_sql.PRE_EVENT_CONDITIONS).to_arrow_table()
+    assert_same_rows(replays.stream_pre_event_conditions(session, data_dir).toArrow(), whole)
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "first_stage"),
     [
