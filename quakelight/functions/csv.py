@@ -8,7 +8,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A comma and the field after it: either wrapped in quotes, inner ones doubled, or free of commas.
-_FIELD = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
+_FIELD = r',(?: *+"((?:[^"]++|"")*+)" *+(?=,|\z)|([^,]*+))'
 
 
 def split_lines(text: str) -> str:
@@ -19,9 +19,8 @@ def split_lines(text: str) -> str:
 
 def split_fields(line: str) -> str:
     """The fields of a line, unquoted. Only lines that hold a quote pay for the pattern."""
-    unquoted = """replace(substring(trim(field), 2, length(trim(field)) - 2), '""', '"')"""
-    fields = f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1)"
-    with_quotes = f"""transform({fields}, field -> IF(trim(field) LIKE '"%"', {unquoted}, field))"""
+    one_per_line = f"regexp_replace(concat(',', {line}), r'{_FIELD}', '\\n$1$2')"
+    with_quotes = f"""split(replace(substring({one_per_line}, 2), '""', '"'), '\\n')"""
     return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 

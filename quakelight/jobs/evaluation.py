@@ -19,6 +19,7 @@ from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIP
 from quakelight.models.validation import cross_validate, walk_forward
 from quakelight.operators.alerts import binary_decision
 from quakelight.operators.features import THREE_DAY_FEATURES
+from quakelight.operators.lookups import look_up
 from quakelight.operators.metrics import COUNTS, SCORES, classification_metrics, confusion_matrix, fold_metrics_long
 from quakelight.operators.series import days_of
 from quakelight.operators.splits import chronological_split
@@ -96,7 +97,7 @@ def recipe_comparison(
     fleet = Fleet(spark, data_dir)
     windows = materialize(window_samples(fleet, SIGNIFICANT_MAGNITUDE))
     test_days = materialize(chronological_split(windows.drop("features"), days_of()).where("split = 'test'"))
-    boundaries = materialize(summarize(test_days, SITE, _first_test_day="min(date)"))
+    boundaries = summarize(test_days, SITE, _first_test_day="min(date)")
     samples_of = {
         "reading": lambda: derive(reading_samples(fleet, SIGNIFICANT_MAGNITUDE), date=day_of("recorded_at")),
         "daily": lambda: daily_samples(fleet.labelled_days()),
@@ -104,7 +105,7 @@ def recipe_comparison(
     }
 
     def assess(recipe: Recipe) -> DataFrame:
-        samples = materialize(samples_of[recipe.name]().join(boundaries, list(SITE)))
+        samples = materialize(look_up(samples_of[recipe.name](), boundaries, SITE, "inner"))
         forest = fit_forest(samples.where("date < _first_test_day"), recipe)
         by_day = summarize(forest.score(samples.where("date >= _first_test_day")), DAY, probability="max(probability)")
         counts = classification_metrics(confusion_matrix(by_day.join(test_days, list(DAY))))

@@ -1,54 +1,14 @@
 """Jobs that load uploaded CSV files from a landing folder into typed tables, and set aside what does not load."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quakelight.functions.columns import derive
 from quakelight.jobs.locations import output_folder
 from quakelight.plans.fleet import Fleet
+from quakelight.sources.intake import ACCEPTED_EVENTS, ACCEPTED_READINGS, take_in_catalogue, take_in_telemetry
 from quakelight.sources.landing import read_landing, write_landing
-from quakelight.sources.scratch import materialize, scratch_folder
-from quakelight.sources.store import Store, Table
-from quakelight.sources.uploads import (
-    CATALOGUE_FIELDS,
-    FILE,
-    TELEMETRY_FIELDS,
-    accepted_lines,
-    parse_catalogue,
-    parse_telemetry,
-    rejected_lines,
-)
-
-ACCEPTED_READINGS = Table("telemetry_accepted")
-ACCEPTED_EVENTS = Table("catalogue_accepted")
-
-
-def _take_in(store: Store, files: DataFrame, kind: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Append the files that the store has not seen to its tables ``<kind>_accepted``, ``_quarantine``, ``_seen``.
-
-    Rows carry the number of the commit that takes them in as ``intake``. Returns the newly accepted lines.
-    """
-    seen = Table(f"{kind}_seen")
-    if store.has(seen):
-        files = files.join(store.read(seen), "file_id", "left_anti")
-    intake = {"intake": f"{store.version + 1}L"}
-    parsed = materialize(derive(parse(files), line="IF(problem IS NULL, NULL, line)"))
-    accepted = accepted_lines(parsed)
-    store.append(Table(f"{kind}_accepted"), derive(accepted, **intake))
-    store.append(Table(f"{kind}_quarantine"), derive(rejected_lines(parsed), **intake))
-    store.append(seen, derive(parsed.where("line_no = 1").select(*FILE, "problem"), **intake))
-    return accepted
-
-
-def take_in_telemetry(store: Store, files: DataFrame) -> DataFrame:
-    """Stage new logger exports in ``store``, and return their accepted lines."""
-    return _take_in(store, files, "telemetry", parse_telemetry)
-
-
-def take_in_catalogue(store: Store, files: DataFrame) -> DataFrame:
-    """Stage new bulletins in ``store``, and return the lines of those that load."""
-    return _take_in(store, files, "catalogue", parse_catalogue)
+from quakelight.sources.scratch import scratch_folder
+from quakelight.sources.store import Store
+from quakelight.sources.uploads import CATALOGUE_FIELDS, TELEMETRY_FIELDS
 
 
 def _landed(spark: SparkSession, data_dir: str, archive: str, landing: str | None) -> DataFrame:

@@ -1,46 +1,26 @@
 """Jobs that apply uploaded corrections to stored telemetry, the stored catalogue and the labels made from it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quakelight.domain import DAY, SITE
+from quakelight.domain import DAY
 from quakelight.jobs.locations import output_folder
 from quakelight.operators.labels import label_days, significant_events
 from quakelight.operators.revisions import feed_versions, upload_versions, winning_versions, with_outcome
 from quakelight.operators.shutdowns import exclude_periods
 from quakelight.plans.fleet import Fleet
-from quakelight.sources.store import Store, Table, by_hash, by_time
-from quakelight.sources.uploads import (
-    CATALOGUE_FIELDS,
-    TELEMETRY_FIELDS,
-    accepted_lines,
-    parse_catalogue,
-    parse_telemetry,
+from quakelight.sources.intake import (
+    CATALOGUE,
+    EVENT_COLUMNS,
+    TELEMETRY,
+    merge_telemetry_feed,
+    merge_telemetry_uploads,
+    merge_versions,
 )
+from quakelight.sources.store import Store, Table, by_time
+from quakelight.sources.uploads import accepted_lines, parse_catalogue, parse_telemetry
 
-TELEMETRY = Table("telemetry", (*SITE, "recorded_at"), by_time("recorded_at"))
-CATALOGUE = Table("catalogue", ("event_id",), by_hash("event_id"))
 DAY_LABELS = Table("day_labels", DAY, by_time("date"))
 
-READING_COLUMNS = (*SITE, *TELEMETRY_FIELDS)
-EVENT_COLUMNS = (*SITE, *CATALOGUE_FIELDS)
-
-
-def _merge_versions(store: Store, table: Table, versions: DataFrame) -> None:
-    winners = partial(winning_versions, key=table.key)
-    store.merge(table, winners(versions), winners)
-
-
-def merge_telemetry_feed(store: Store, readings: DataFrame) -> None:
-    """Merge delivered readings into the telemetry table, which keeps one per site and time."""
-    _merge_versions(store, TELEMETRY, feed_versions(readings, READING_COLUMNS, "reading_id"))
-
-
-def merge_telemetry_uploads(store: Store, lines: DataFrame) -> None:
-    """Merge accepted upload lines into the telemetry table."""
-    _merge_versions(store, TELEMETRY, upload_versions(lines, READING_COLUMNS))
-
 
 def _bulletin_versions(fleet: Fleet) -> DataFrame:
     return upload_versions(accepted_lines(parse_catalogue(fleet.uploads("catalogue_files"))), EVENT_COLUMNS)
@@ -63,9 +43,9 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, output: str | None = No
     fleet, store = Fleet(spark, data_dir), Store(spark, output_folder(spark, output))
     feed = fleet.fingerprint("seismic_events")
     if store.facts.get("events_merged") != feed:
-        _merge_versions(store, CATALOGUE, feed_versions(fleet.events, EVENT_COLUMNS))
+        merge_versions(store, CATALOGUE, feed_versions(fleet.events, EVENT_COLUMNS))
         store.commit(events_merged=feed)
-    _merge_versions(store, CATALOGUE, _bulletin_versions(fleet))
+    merge_versions(store, CATALOGUE, _bulletin_versions(fleet))
     store.commit()
     return with_outcome(store.read(CATALOGUE))
 

@@ -1,8 +1,9 @@
 """How unusual a reading is, without any labels.
 
-Each signal is first measured against its own site's usual level and spread, which makes plants comparable. The
-score is then the Mahalanobis distance under the fleet's correlations, so it also rises for a combination that is
-odd although each value is ordinary, such as pressure climbing while flow does not.
+Each signal is first measured against its usual level and spread at the same site in the same state, running or idle.
+That makes plants comparable and keeps a mere stop from counting as a danger. The score is then the Mahalanobis
+distance under the fleet's correlations, so it also rises for a combination that is odd although each value is
+ordinary, such as pressure climbing while flow does not.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from quakelight.domain import SITE
 from quakelight.functions.columns import derive, summarize, text_literal
 from quakelight.functions.numbers import double
+from quakelight.operators.lookups import look_up
+from quakelight.operators.shutdowns import IS_ACTIVE
 from quakelight.sources.scratch import materialize
 
 # Levels, sudden moves, unrest and build-up, as expressions over the per-reading features.
@@ -38,38 +41,38 @@ MIN_SPREAD = 1e-9
 
 def anomaly_scores(signals: DataFrame, identity: Sequence[str], keys: Sequence[str] = SITE) -> DataFrame:
     """Each row's ``anomaly_score``, about 1 or less when typical, and the ``main_signal`` that deviates most."""
-    pattern = materialize(derive(signals, **PATTERN).select(*identity, *PATTERN))
-    usual = summarize(
-        pattern,
-        keys,
-        **{f"_mean_{name}": f"avg({name})" for name in PATTERN},
-        **{f"_spread_{name}": f"stddev_pop({name})" for name in PATTERN},
-    )
-    deviations = derive(
-        pattern.join(materialize(usual), list(keys)),
-        **{
-            name: f"coalesce(IF(_spread_{name} > {double(MIN_SPREAD)}, ({name} - _mean_{name}) / _spread_{name}, 0), 0)"
-            for name in PATTERN
-        },
-    )
+    pattern = materialize(derive(signals, **PATTERN, _running=IS_ACTIVE).select(*identity, "_running", *PATTERN))
+    deviations = _deviations(pattern, [*keys, "_running"])
     squares = [
         "pow(" + " + ".join(f"{double(factor)} * {name}" for factor, name in zip(row, PATTERN) if factor) + ", 2)"
         for row in _whitening(deviations)
     ]
-    sizes = ", ".join(f"struct(abs({name}) AS size, {text_literal(name)} AS name)" for name in PATTERN)
-    return deviations.selectExpr(
+    is_largest = " ".join(f"WHEN abs({name}) THEN {text_literal(name)}" for name in PATTERN)
+    return derive(deviations, _largest=f"greatest({', '.join(f'abs({name})' for name in PATTERN)})").selectExpr(
         *identity,
         f"sqrt(({' + '.join(squares)}) / {len(PATTERN)}) AS anomaly_score",
-        f"greatest({sizes}).name AS main_signal",
+        f"CASE _largest {is_largest} END AS main_signal",
     )
 
 
+def _deviations(pattern: DataFrame, groups: list[str]) -> DataFrame:
+    """Replace each signal by its distance from its group's mean, in standard deviations; 0 if unknown."""
+    usual, distances = {}, {}
+    for name in PATTERN:
+        usual[f"_mean_{name}"] = f"avg({name})"
+        usual[f"_spread_{name}"] = f"stddev_pop({name})"
+        distance = f"IF(_spread_{name} > {double(MIN_SPREAD)}, ({name} - _mean_{name}) / _spread_{name}, 0)"
+        distances[name] = f"coalesce({distance}, 0)"
+    return derive(look_up(pattern, summarize(pattern, groups, **usual), groups), **distances)
+
+
 def _whitening(deviations: DataFrame) -> np.ndarray:
     """The triangular matrix that turns the deviations into uncorrelated ones."""
     names = list(PATTERN)
     rows, columns = np.tril_indices(len(names))
-    products = [f"coalesce(avg({names[row]} * {names[column]}), 0)" for row, column in zip(rows, columns)]
+    products = [f"coalesce(sum({names[row]} * {names[column]}), 0)" for row, column in zip(rows, columns)]
+    count, *sums = deviations.selectExpr("count(*)", *products).collect()[0]
     correlation = np.zeros((len(names), len(names)))
-    correlation[rows, columns] = correlation[columns, rows] = deviations.selectExpr(*products).collect()[0]
+    correlation[rows, columns] = correlation[columns, rows] = np.divide(sums, max(count, 1))
     shrunk = (1 - SHRINKAGE) * correlation + SHRINKAGE * np.eye(len(names))
     return np.tril(np.linalg.inv(np.linalg.cholesky(shrunk)))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 # So many walks of one sample down one tree are advanced together, which keeps their arrays in the processor's cache.
-WALKS_AT_ONCE = 32_768
+WALKS_AT_ONCE = 16_384
 
 
 class Trees(NamedTuple):
@@ -25,15 +25,16 @@ class Trees(NamedTuple):
 
     def probabilities(self, samples: np.ndarray) -> np.ndarray:
         """The mean ``positive_share`` of the leaves that each row reaches, to the same last digit in any batch."""
-        count, width = samples.shape
-        values, starts = samples.ravel(), np.arange(count) * width
+        count = len(samples)
+        # Feature after feature, so that neighbouring samples at one node read neighbouring memory.
+        values, feature_start, sample = samples.ravel(order="F"), self.feature.astype(np.intp) * count, np.arange(count)
         children = np.column_stack([self.left, self.right]).astype(np.intp).ravel()
         together = max(1, WALKS_AT_ONCE // max(count, 1))
         total = np.zeros(count)
         for first in range(0, len(self.roots), together):
             node = np.repeat(self.roots[first : first + together, None], count, axis=1)
             for _ in range(self.depth):
-                goes_right = values.take(starts + self.feature.take(node)) > self.threshold.take(node)
+                goes_right = values.take(feature_start.take(node) + sample) > self.threshold.take(node)
                 node = children.take(2 * node + goes_right)
             for votes in self.positive_share.take(node):
                 total += votes

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from quakelight.domain import SEVERE_CUTOFF, WARNING_CUTOFF
 from quakelight.functions.columns import derive, derive_once, summarize, text_array, text_literal
 from quakelight.functions.numbers import double, double_array, fixed_point
+from quakelight.operators.lookups import look_up
 from quakelight.operators.series import BEFORE, WHOLE, Fold, Series, running
 from quakelight.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ YELLOW_PERCENTILE = 10
 
 # Evenly spaced quantiles kept of a score history. They place a score to within a quarter of a percentile.
 SUMMARY_POINTS = 250
-SUMMARY_ACCURACY = 10_000
+SUMMARY_ACCURACY = 2_000
 
 
 class Advice(NamedTuple):
@@ -87,7 +88,7 @@ def score_percentile(scored: DataFrame, history: DataFrame | None = None, by: Se
         "try_divide(100D * _below, _total) AS pct_below",
         "try_divide(100D * (_total - _below - n), _total) AS ml_percentile",
     )
-    return ml_level(scored.join(shares, place, "left"), is_lowest="pct_below = 0")
+    return ml_level(look_up(scored, shares, place), is_lowest="pct_below = 0")
 
 
 def score_summary(scored: DataFrame, by: Sequence[str], score: str = "probability") -> DataFrame:
@@ -106,7 +107,7 @@ def estimate_percentile(
     scored: DataFrame, summary: DataFrame, by: Sequence[str], score: str = "probability"
 ) -> DataFrame:
     """Add ``ml_percentile`` and ``ml_level`` as estimated by a binary search in a :func:`score_summary`."""
-    searched = derive(scored.join(summary, list(by), "left"), _passed="0")
+    searched = derive(look_up(scored, summary, by), _passed="0")
     for bit in reversed(range(SUMMARY_POINTS.bit_length())):
         further = f"_passed + {2**bit}"
         searched = derive(searched, _passed=f"IF(get(quantiles, {further} - 1) <= {score}, {further}, _passed)")

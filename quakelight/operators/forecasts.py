@@ -10,6 +10,7 @@ from quakelight.functions.numbers import double
 from quakelight.functions.times import hours_between
 from quakelight.operators.intervals import summary_before
 from quakelight.operators.labels import label_readings
+from quakelight.operators.lookups import look_up
 from quakelight.operators.series import Series
 
 FORECASTS = Series((*SITE, "forecaster"), ("issued_at", "forecast_id"))
@@ -30,7 +31,7 @@ def with_outcomes(forecasts: DataFrame, events: DataFrame) -> DataFrame:
 def warning_lead_times(log: DataFrame, events: DataFrame) -> DataFrame:
     """For each event and each forecaster of its site: the forecasts that covered it, and the first that warned."""
     services = log.where(_IS_VALID).select(*FORECASTS.keys).distinct()
-    watched = events.select("event_id", *SITE, "occurred_at").join(services, list(SITE))
+    watched = look_up(events.select("event_id", *SITE, "occurred_at"), services, SITE, "inner")
     aggregates = {
         "n_forecasts": ("sum", "1"),
         "max_probability": ("max", "probability"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from quakelight.domain import HORIZON, SITE
 from quakelight.functions.columns import derive, fan_out, quoted, summarize
 from quakelight.functions.times import floor_div, interval, micros, slot, to_micros
+from quakelight.operators.lookups import look_up
 from quakelight.operators.series import BEFORE, Fold, Series, running
 
 # A look-back span is matched in this many slots, which spreads a busy site's pairs over many tasks.
@@ -30,11 +31,10 @@ def pairs_before(
 def last_before(rows: DataFrame, probes: DataFrame, series: Series, at: str, max_age: timedelta) -> DataFrame:
     """As-of join: add to each probe the columns of the last row up to its time ``at``, null if none is recent."""
     keys, columns = series.keys, [name for name in rows.columns if name not in series.keys]
-    timeline = rows.selectExpr("*", "false AS _asks").unionByName(
-        probes.selectExpr(*keys, f"{at} AS {series.time}", "true AS _asks", "struct(*) AS _probe"),
-        allowMissingColumns=True,
-    )
-    order = Series(keys, (series.time, "_asks", *series.order[1:]))
+    asking = probes.selectExpr(*keys, f"{at} AS {series.time}", "true AS _asks", "struct(*) AS _probe")
+    asking = derive(asking, _tie="xxhash64(_probe)")
+    in_time = Series(keys, (series.time, "_asks", *series.order[1:], "_tie"))
+    timeline, order = _interleave(derive(rows, _asks="false"), series, asking, in_time)
     row = f"IF(_asks, NULL, struct({', '.join(map(quoted, columns))}))"
     answered = running(timeline, order, _match=Fold("last", row)).where("_asks")
     is_recent = f"_match.{series.time} >= {series.time} - {interval(max_age)}"
@@ -63,11 +63,9 @@ def summary_before(
     values = {f"_value_{name}": expression for name, (_, expression) in aggregates.items()}
     asking = _probes_around_pivots(probes, series.keys, f"({micros(end)} + {int(include_end)})", width)
     pivots = [*series.keys, "_pivot"]
-    needed = _rows_around_pivots(derive(rows, **values), series, list(values), width).join(
-        asking.select(*pivots).distinct(), pivots, "left_semi"
-    )
-    timeline = needed.unionByName(asking, allowMissingColumns=True)
-    outward = Series((*pivots, "_side"), ("_distance", "_asks", "_tie")).split(timeline)
+    around = _rows_around_pivots(derive(rows, **values), series, list(values), width)
+    needed = look_up(around, asking.select(*pivots).distinct(), pivots, "left_semi")
+    timeline, outward = _interleave(needed, series, asking, Series((*pivots, "_side"), ("_distance", "_asks", "_tie")))
 
     previous, folds, totals = {}, {}, {}
     for name, (function, _) in aggregates.items():
@@ -88,6 +86,12 @@ def summary_before(
     return summarize(sides, ["_probe"], **totals).select("_probe.*", *totals)
 
 
+def _interleave(rows: DataFrame, series: Series, probes: DataFrame, joint: Series) -> tuple[DataFrame, Series]:
+    """Rows and probes as one table with its split order. Rows whose series are known to be short are not measured."""
+    timeline = rows.unionByName(probes, allowMissingColumns=True)
+    return timeline, joint.split(timeline.where("_asks") if series.cuts == () else timeline)
+
+
 def _rows_around_pivots(rows: DataFrame, series: Series, values: Sequence[str], width: int) -> DataFrame:
     """Each row twice: after the pivot that precedes it, and before the next, where the order runs backward."""
     time, row_id = series.order

@@ -9,6 +9,7 @@ from quakelight.domain import HORIZON, LEAD_DAYS, SIGNIFICANT_MAGNITUDE, SITE
 from quakelight.functions.columns import derive, fan_out, summarize
 from quakelight.functions.numbers import double
 from quakelight.functions.times import day_of, interval, slot
+from quakelight.operators.lookups import look_up
 
 
 def is_significant(min_magnitude: float = SIGNIFICANT_MAGNITUDE) -> str:
@@ -55,6 +56,6 @@ def label_readings(
         _last_here="max(IF(_own, occurred_at, NULL))",
         _first_next="min(IF(_own, NULL, occurred_at))",
     )
-    joined = derive(readings, _slot=slot(time, horizon)).join(deciding, [*keys, "_slot"], "left")
+    joined = look_up(derive(readings, _slot=slot(time, horizon)), deciding, [*keys, "_slot"])
     near = f"coalesce(_last_here >= {time} OR _first_next <= {time} + {interval(horizon)}, false)"
     return derive(joined, near_event=near).drop("_slot", "_last_here", "_first_next")

@@ -8,9 +8,9 @@ from quakelight.domain import HYDRAULICS, SITE
 from quakelight.functions.columns import derive, quoted, summarize
 from quakelight.functions.numbers import present
 from quakelight.functions.times import day_of
+from quakelight.operators.lookups import look_up
 from quakelight.operators.series import BEFORE, READINGS, WHOLE, Fold, Series, days_of, running
 from quakelight.operators.shutdowns import mark_shutdowns
-from quakelight.sources.scratch import materialize
 
 # Step columns, and the measure that each is the step of.
 INJECTION_STEPS = {"inj_whp_change": "inj_whp", "inj_flow_change": "inj_flow"}
@@ -123,7 +123,7 @@ def recent_history(
     )
     is_recent = f"_later_readings < {n_readings} OR _later_days < {n_days}"
     needed = with_fill_sources(counted, is_recent, list(has_value), keys)
-    return dated.join(materialize(needed.select(*day)), day, "left_semi").drop("date")
+    return look_up(dated, needed.select(*day), day, "left_semi").drop("date")
 
 
 def last_readings(

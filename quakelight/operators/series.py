@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from quakelight.domain import SITE
 from quakelight.functions.columns import derive, derive_once, quoted, summarize, text_literal
-from quakelight.sources.files import input_bytes
+from quakelight.sources.files import is_small
 
 CHUNK_ROWS_SETTING = "spark.quakelight.chunkRows"
-MIN_CHUNK_ROWS = 50_000
+MIN_CHUNK_ROWS = 25_000
 MAX_CHUNK_ROWS = 2_000_000
 CHUNKS_PER_CORE = 8
 SAMPLES_PER_CHUNK = 32
@@ -34,9 +34,6 @@ SAMPLES_PER_CHUNK = 32
 # Chunks grow rather than exceed this number, which bounds the collected cuts and the broadcast summaries.
 MAX_CHUNKS = 65_536
 
-# Up to this much input, one task could do all the work sooner than a job could look for long series in it.
-SMALL_INPUT_BYTES = 16 * 2**20
-
 _JSON_OPTIONS = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 # The rows of its series that a fold covers, seen from the current row.
@@ -130,7 +127,7 @@ class Series:
         if self.cuts is not None:
             return self
         spark = df.sparkSession
-        if not spark.conf.get(CHUNK_ROWS_SETTING, None) and input_bytes(df) <= SMALL_INPUT_BYTES:
+        if not spark.conf.get(CHUNK_ROWS_SETTING, None) and is_small(df):
             return replace(self, cuts=())
         total, longest = summarize(df, self.keys, n="count(*)").selectExpr("sum(n)", "max(n)").collect()[0]
         rows = chunk_rows(spark, total or 0)

@@ -8,6 +8,7 @@ from quakelight.domain import SITE
 from quakelight.functions.columns import derive, summarize
 from quakelight.functions.numbers import double, present, round_half_even
 from quakelight.functions.times import day_of, floor_div, month_of
+from quakelight.operators.lookups import look_up
 from quakelight.operators.series import Series
 
 # A reading shows activity when water moves in either well.
@@ -52,7 +53,7 @@ def mark_shutdowns(df: DataFrame, periods: DataFrame, time: str, keys: Sequence[
     with at most one match per row, however many periods overlap or repeat.
     """
     placed = derive(derive(df, _day=f"unix_date({day_of(time)})"), _block=_block_of("_day"))
-    joined = placed.join(_calendar_bits(periods, keys), [*keys, "_block"], "left")
+    joined = look_up(placed, _calendar_bits(periods, keys), [*keys, "_block"])
     all_day, at_midnight = (f"getbit({bits}, pmod(_day, {BLOCK_DAYS})) = 1" for bits in ("_whole_days", "_midnights"))
     covered = f"{all_day} OR ({at_midnight} AND {time} = CAST({day_of(time)} AS TIMESTAMP_NTZ))"
     return derive(joined, in_shutdown=f"coalesce({covered}, false)").drop("_day", "_block", "_midnights", "_whole_days")

@@ -17,6 +17,7 @@ from quakelight.functions.numbers import double, present
 from quakelight.functions.times import floor_div, micros, slot, to_micros
 from quakelight.operators.components import connected_components, replace_by_root
 from quakelight.operators.labels import is_significant
+from quakelight.operators.lookups import look_up
 from quakelight.sources.scratch import materialize
 
 LINK_METRES = 150.0
@@ -113,7 +114,7 @@ def event_swarms(
     )
     swarms = _swarm_of_cell(placed.dropna(subset=list(_GRID)), keys, metres, span)
     members = materialize(
-        placed.join(swarms, [*keys, "_slot", *_GRID], "left").selectExpr(
+        look_up(placed, swarms, [*keys, "_slot", *_GRID]).selectExpr(
             "event_id",
             *keys,
             "occurred_at",
@@ -129,4 +130,4 @@ def event_swarms(
         "magnitude_max": f"max({present('magnitude')})",
     }
     swarm = ["_swarm", "_unlocated"]
-    return members.join(materialize(summarize(members, swarm, **totals)), swarm).select("event_id", *keys, *totals)
+    return look_up(members, summarize(members, swarm, **totals), swarm).select("event_id", *keys, *totals)

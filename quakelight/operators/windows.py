@@ -8,6 +8,7 @@ from quakelight.domain import SENSORS, SITE, WINDOW_DAYS
 from quakelight.functions.columns import derive, summarize
 from quakelight.functions.times import day_of
 from quakelight.operators.features import assemble_features, serving_days
+from quakelight.operators.lookups import look_up
 from quakelight.operators.readings import recent_history
 from quakelight.operators.rolling import WEEK_ROWS
 from quakelight.operators.series import READINGS, Series, days_of
@@ -63,7 +64,7 @@ def current_windows(readings: DataFrame, names: Sequence[str], series: Series =
 
 def of_sites_in(readings: DataFrame, requests: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
     """The readings of the sites that are asked about."""
-    return readings.join(requests.select(*keys).distinct(), list(keys), "left_semi")
+    return look_up(readings, requests.select(*keys).distinct(), keys, "left_semi")
 
 
 def window_at(daily: DataFrame, names: Sequence[str], requests: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
@@ -73,7 +74,7 @@ def window_at(daily: DataFrame, names: Sequence[str], requests: DataFrame, keys:
     """
     days = materialize(day_windows(daily, names, keys).selectExpr(*keys, "date", "features", "true AS _found"))
     ranges = summarize(days, keys, available_from="min(date)", available_to="max(date)")
-    asked = requests.select("request_id", *keys, "target_at").distinct().join(ranges, list(keys), "left")
+    asked = look_up(requests.select("request_id", *keys, "target_at").distinct(), ranges, keys)
     dated = derive(asked, date=f"coalesce({day_of('target_at')}, available_to)")
     error = """CASE WHEN available_to IS NULL THEN 'no_data'
                     WHEN _found IS NULL THEN 'date_not_found'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakelight.functions.columns import derive, quoted, text_literal
+from quakelight.functions.columns import derive, derive_once, quoted, text_literal
 from quakelight.functions.csv import field_value
 from quakelight.functions.numbers import parse_flag
 from quakelight.functions.times import day_of, parse_instant, parse_mixed_time
@@ -48,16 +48,18 @@ def read_export(
     """
     schema = SCHEMAS[table]
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    typed = {}
-    for name, sql_type in {**schema.types, **(extra_types or {})}.items():
-        if name in raw.columns:
-            text = field_value(quoted(name))
-            typed[name] = _or_fail(_convert(text, sql_type), text, name)
-        elif name in ROW_IDS:
-            typed[name] = f"CAST(monotonically_increasing_id() AS {sql_type})"
-        elif name == "site_id" and name in schema.required:
-            typed[name] = f"{site_id}L"
-    return materialize(schema.check(derive(raw, **typed), path))
+    declared = schema.types | (extra_types or {})
+    types = {name: declared[name] for name in raw.columns if name in declared}
+    texts = derive_once(raw, **{f"_text_{name}": field_value(quoted(name)) for name in types})
+    values = derive_once(texts, **{f"_value_{name}": _convert(quoted(f"_text_{name}"), types[name]) for name in types})
+    checked = {name: _or_fail(quoted(f"_value_{name}"), quoted(f"_text_{name}"), name) for name in types}
+    stand_ins = {"site_id": str(site_id), **dict.fromkeys(ROW_IDS, "monotonically_increasing_id()")}
+    added = [
+        f"CAST({stand_ins[name]} AS {sql_type}) AS {name}"
+        for name, sql_type in schema.required.items()
+        if name in stand_ins and name not in types
+    ]
+    return materialize(schema.check(derive(values, **checked).selectExpr(*added, *map(quoted, raw.columns)), path))
 
 
 def read_telemetry(spark: SparkSession, path: str, site_id: int = 0) -> DataFrame:

@@ -8,9 +8,13 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quakelight.errors import ConflictError
 
+# So little input can be broadcast, or worked through by one task sooner than a job could look for skew in it.
+SMALL_BYTES = 4 * 2**20
+
 
 class Location:
     """A file or folder, for the small bookkeeping that surrounds Spark's own reads and writes."""
@@ -81,7 +85,17 @@ class Location:
         return hashlib.sha256(facts.encode()).hexdigest()[:12]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes files of any age. By default, Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of all that a plan reads, which Spark knows without running a job. An unknown size counts as huge."""
     sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether a plan reads at most ``SMALL_BYTES``."""
+    return input_bytes(df) <= SMALL_BYTES

@@ -10,14 +10,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quakelight.functions.columns import derive
-from quakelight.sources.files import Location
+from quakelight.sources.files import Location, file_stream
 
 _NAME = r"^(-?\d+)_(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)\.(?i:csv)$"
 
 
 def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One row per file, shaped like the upload tables. A file that is named otherwise has no ``site_id``."""
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True).select("value", "_metadata.file_name")
 
     def from_name(groups: str, sql_type: str) -> str:

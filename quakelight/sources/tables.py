@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quakelight.errors import InputError
 from quakelight.sources.exports import read_export
-from quakelight.sources.files import Location, input_bytes
+from quakelight.sources.files import Location, file_stream, input_bytes
 from quakelight.sources.schemas import SCHEMAS
 from quakelight.sources.store import Store
 
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The stream of an input table's rows, from Parquet files that are moved into ``folder`` once complete."""
     layout = ", ".join(f"{name} {sql_type}" for name, sql_type in SCHEMAS[table].types.items())
-    return spark.readStream.schema(layout).parquet(folder, recursiveFileLookup=True)
+    return file_stream(spark).schema(layout).parquet(folder, recursiveFileLookup=True)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -109,14 +109,13 @@ def validation_report(parsed: DataFrame) -> DataFrame:
     """Per telemetry file: its status, how many lines met each fate, and the span of the accepted times."""
     accepted = "line_no > 1 AND problem IS NULL"
     return summarize(
-        parsed,
-        ["file_id", "site_id", "missing_columns"],
-        status="coalesce(max(IF(line_no = 1, problem, NULL)), 'loaded')",
+        derive(parsed, status="IF(line_no = 1 AND problem IS NOT NULL, problem, 'loaded')"),
+        ["file_id", "site_id", "status", "missing_columns"],
         n_accepted=f"count_if({accepted})",
         **{f"n_{problem}": f"count_if(problem = '{problem}')" for problem in LINE_PROBLEMS},
         first_at=f"min(IF({accepted}, recorded_at, NULL))",
         last_at=f"max(IF({accepted}, recorded_at, NULL))",
-    ).selectExpr("file_id", "site_id", "status", "* EXCEPT (file_id, site_id, status)")
+    )
 
 
 def time_spellings(files: DataFrame) -> DataFrame:

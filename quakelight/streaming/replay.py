@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quakelight.functions.columns import derive
 from quakelight.functions.numbers import double_array
 from quakelight.functions.times import micros
-from quakelight.sources.files import Location
+from quakelight.sources.files import Location, file_stream
 from quakelight.sources.landing import read_landing, write_landing
 from quakelight.sources.store import Store
 
@@ -42,7 +42,7 @@ class Archive:
         numbered.write.partitionBy("delivery").parquet(folder.path)
 
     def watch(self, folder: Location) -> DataFrame:
-        return folder.spark.readStream.schema(self.rows.schema).parquet(folder.path, recursiveFileLookup=True)
+        return file_stream(folder.spark).schema(self.rows.schema).parquet(folder.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from quakelight.domain import COUNTERS, SENSORS
-from quakelight.jobs.ingest import take_in_telemetry
-from quakelight.jobs.upserts import TELEMETRY, merge_telemetry_uploads
+from quakelight.sources.intake import TELEMETRY, merge_telemetry_uploads, take_in_telemetry
 from quakelight.sources.store import Store
 from quakelight.streaming.sink import into_store
 

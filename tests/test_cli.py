@@ -1,12 +1,13 @@
 """The command line."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from quakelight.cli import main
-from quakelight.jobs.replays_sql import DAY_LABELS
+from quakelight.jobs.replays_sql import DAY_LABELS, SITE_STATUS
 from quakelight.plans.shutdowns_sql import LOW_FLOW_MONTHS
 from tests.support.compare import assert_same_rows, sql_engine
 
@@ -38,6 +39,18 @@ def test_watching_folders_catches_up_with_what_has_landed(spark, odd_fleet, tmp_
     assert_same_rows(pq.read_table(saved), sql_engine(odd_fleet).sql(DAY_LABELS).to_arrow_table())
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, odd_fleet, tmp_path):
+    readings, folder = pq.read_table(f"{odd_fleet}/telemetry.parquet"), tmp_path / "telemetry"
+    command = ["watch", "site_status", "--feeds", str(tmp_path), "--output", str(tmp_path / "store")]
+    folder.mkdir()
+    pq.write_table(readings[:100], folder / "fresh.parquet")
+    main(command, spark)
+    pq.write_table(readings[100:], folder / "belated.parquet")
+    os.utime(folder / "belated.parquet", (10**9, 10**9))
+    main([*command, "--save-to", str(tmp_path / "saved")], spark)
+    assert_same_rows(pq.read_table(tmp_path / "saved"), sql_engine(odd_fleet).sql(SITE_STATUS).to_arrow_table())
+
+
 def test_a_mistake_in_the_inputs_is_one_line_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["run", "label_days", "--data", str(tmp_path)], spark) == 1
     assert capsys.readouterr().err.startswith("quakelight: input telemetry is missing")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from quakelight.operators.lookups import look_up
 from quakelight.plans import features, forecasts, rules, samples, seismicity, telemetry, uploads
 
 
@@ -45,3 +46,17 @@ def test_scans_read_only_the_columns_that_are_used(chunked_spark, odd_fleet):
 
 def test_the_magnitude_filter_reaches_the_scan(spark, odd_fleet):
     assert "GreaterThan(magnitude,0.5)" in plan_of(seismicity.significant_events(spark, odd_fleet))
+
+
+def test_a_lookup_is_broadcast_while_small_and_otherwise_splits_a_frequent_key(spark):
+    session = spark.newSession()
+    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "100k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(0, 400_000, 1, 8).selectExpr("IF(id % 10 > 0, 0, id) AS key", "xxhash64(id) AS payload")
+
+    for n_keys, strategy in {10: "BroadcastHashJoin", 700_000: "SortMergeJoin(skew=true)"}.items():
+        values = session.range(n_keys).selectExpr("abs(id) AS key", "xxhash64(id) AS value")
+        joined = look_up(rows, values.groupBy("key").max("value"), ["key"])
+        assert joined.toArrow().num_rows == 400_000
+        assert strategy in plan_of(joined)
