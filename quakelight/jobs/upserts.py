@@ -12,6 +12,7 @@ from quakelight.sources.intake import (
     CATALOGUE,
     EVENT_COLUMNS,
     TELEMETRY,
+    merge_feed,
     merge_telemetry_feed,
     merge_telemetry_uploads,
     merge_versions,
@@ -43,7 +44,7 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, output: str | None = No
     fleet, store = Fleet(spark, data_dir), Store(spark, output_folder(spark, output))
     feed = fleet.fingerprint("seismic_events")
     if store.facts.get("events_merged") != feed:
-        merge_versions(store, CATALOGUE, feed_versions(fleet.events, EVENT_COLUMNS))
+        merge_feed(store, CATALOGUE, feed_versions(fleet.events, EVENT_COLUMNS))
         store.commit(events_merged=feed)
     merge_versions(store, CATALOGUE, _bulletin_versions(fleet))
     store.commit()

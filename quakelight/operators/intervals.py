@@ -10,6 +10,8 @@ from quakelight.functions.columns import derive, fan_out, quoted, summarize
 from quakelight.functions.times import floor_div, interval, micros, slot, to_micros
 from quakelight.operators.lookups import look_up
 from quakelight.operators.series import BEFORE, Fold, Series, running
+from quakelight.sources.files import is_small
+from quakelight.sources.scratch import materialize
 
 # A look-back span is matched in this many slots, which spreads a busy site's pairs over many tasks.
 SLOTS_PER_SPAN = 16
@@ -65,6 +67,9 @@ def summary_before(
     pivots = [*series.keys, "_pivot"]
     around = _rows_around_pivots(derive(rows, **values), series, list(values), width)
     needed = look_up(around, asking.select(*pivots).distinct(), pivots, "left_semi")
+    if series.cuts != () and not is_small(needed):
+        # Measuring and cutting go over these rows several times, and they are few beside what they are made from.
+        needed = materialize(needed)
     timeline, outward = _interleave(needed, series, asking, Series((*pivots, "_side"), ("_distance", "_asks", "_tie")))
 
     previous, folds, totals = {}, {}, {}

@@ -175,8 +175,10 @@ def running(df: DataFrame, series: Series, /, **folds: Fold) -> DataFrame:
         return derive(df, **{name: fold.over(series.window()) for name, fold in folds.items()})
 
     chunked, window = series.with_chunk(df), series.window(series.chunk)
+    # Spark would be content with rows that are already partitioned by the keys alone, which would undo the cuts.
+    spread = chunked if series.chunk in df.columns else chunked.repartition(*series.keys, series.chunk)
     within_chunks = derive(
-        chunked,
+        spread,
         _opens_chunk=f"row_number() OVER ({window}) = 1",
         **{f"_own_{name}": fold.over(window) for name, fold in folds.items()},
     )

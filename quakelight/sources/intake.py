@@ -20,8 +20,8 @@ from quakelight.sources.uploads import (
     rejected_lines,
 )
 
-ACCEPTED_READINGS = Table("telemetry_accepted")
-ACCEPTED_EVENTS = Table("catalogue_accepted")
+ACCEPTED_READINGS = "telemetry_accepted"
+ACCEPTED_EVENTS = "catalogue_accepted"
 TELEMETRY = Table("telemetry", (*SITE, "recorded_at"), by_time("recorded_at"))
 CATALOGUE = Table("catalogue", ("event_id",), by_hash("event_id"))
 
@@ -34,16 +34,17 @@ def _take_in(store: Store, files: DataFrame, kind: str, parse: Callable[[DataFra
 
     Rows carry the number of the commit that takes them in as ``intake``. Returns the newly accepted lines.
     """
-    seen = Table(f"{kind}_seen")
+    accepted, quarantine, seen = (
+        Table(f"{kind}_{role}", partition=by_time("uploaded_at")) for role in ("accepted", "quarantine", "seen")
+    )
     if store.has(seen):
         files = files.join(store.read(seen), "file_id", "left_anti")
     intake = {"intake": f"{store.version + 1}L"}
-    parsed = materialize(derive(parse(files), line="IF(problem IS NULL, NULL, line)"))
-    accepted = accepted_lines(parsed)
-    store.append(Table(f"{kind}_accepted"), derive(accepted, **intake))
-    store.append(Table(f"{kind}_quarantine"), derive(rejected_lines(parsed), **intake))
+    parsed = materialize(derive(parse(files), line="IF(problem IS NULL, NULL, line)").hint("rebalance"))
+    store.append(accepted, derive(accepted_lines(parsed), **intake))
+    store.append(quarantine, derive(rejected_lines(parsed), **intake))
     store.append(seen, derive(parsed.where("line_no = 1").select(*FILE, "problem"), **intake))
-    return accepted
+    return accepted_lines(parsed)
 
 
 def take_in_telemetry(store: Store, files: DataFrame) -> DataFrame:
@@ -62,9 +63,18 @@ def merge_versions(store: Store, table: Table, versions: DataFrame) -> None:
     store.merge(table, winners(versions), winners)
 
 
+def merge_feed(store: Store, table: Table, versions: DataFrame) -> None:
+    """Merge a regular feed, passing over what it had delivered before the end of the previous merge."""
+    fact = f"{table.name}_delivered_until"
+    if until := store.facts.get(fact):
+        versions = versions.where(f"delivered_at >= TIMESTAMP_NTZ '{until}'")
+    merge_versions(store, table, versions)
+    store.facts[fact] = versions.selectExpr("string(max(delivered_at))").collect()[0][0] or until
+
+
 def merge_telemetry_feed(store: Store, readings: DataFrame) -> None:
-    """Merge delivered readings into the telemetry table, which keeps one per site and time."""
-    merge_versions(store, TELEMETRY, feed_versions(readings, READING_COLUMNS, "reading_id"))
+    """Merge newly delivered readings into the telemetry table, which keeps one per site and time."""
+    merge_feed(store, TELEMETRY, feed_versions(readings, READING_COLUMNS, "reading_id"))
 
 
 def merge_telemetry_uploads(store: Store, lines: DataFrame) -> None:

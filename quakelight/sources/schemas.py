@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 
 from quakelight.domain import COORDINATES, MEASURES, SENSORS
 from quakelight.errors import InputError
+from quakelight.functions.columns import derive
 
 TIME = "timestamp_ntz"
 
+# Other types in which a declared one may be delivered, such as a flag written as true and false.
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+ALSO_ACCEPTED = {"int": _WHOLE_NUMBERS, "bigint": _WHOLE_NUMBERS, "double": (*_WHOLE_NUMBERS, "float", "boolean")}
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -22,17 +27,19 @@ class Schema:
         return {**self.required, **self.optional}
 
     def check(self, df: DataFrame, name: str) -> DataFrame:
-        """Return ``df``, or raise one error that lists every way in which it differs."""
+        """Return ``df`` in the declared types, or raise one error that lists every way in which it differs."""
         found = dict(df.dtypes)
+        differing = {column: wanted for column, wanted in self.types.items() if found.get(column, wanted) != wanted}
         problems = [f"column {column} is missing" for column in self.required if column not in found]
         problems += [
-            f"column {column} is {found[column]}, not {expected}"
-            for column, expected in self.types.items()
-            if found.get(column, expected) != expected
+            f"column {column} is {found[column]}, not {wanted}"
+            for column, wanted in differing.items()
+            if found[column] not in ALSO_ACCEPTED.get(wanted, ())
         ]
         if problems:
             raise InputError(f"{name}: {'; '.join(problems)}")
-        return df
+        casts = {column: f"CAST({column} AS {wanted})" for column, wanted in differing.items()}
+        return derive(df, **casts) if casts else df
 
 
 _UPLOADS = Schema(

@@ -27,6 +27,9 @@ PARTITION_DAYS_SETTING = "spark.quakelight.partitionDays"
 PARTITION_BUCKETS_SETTING = "spark.quakelight.partitionBuckets"
 CORE_DAYS_PER_PARTITION = 1024
 
+# A partition that appends have scattered over more folders than this is written again as one.
+MAX_FOLDERS = 64
+
 _PART = "part"
 _WHOLE = "all"
 
@@ -100,6 +103,8 @@ class Store:
             added = {_WHOLE: folder}
         for part, path in added.items():
             entry["parts"].setdefault(part, []).append(path)
+        if scattered := [part for part in added if len(entry["parts"][part]) > MAX_FOLDERS]:
+            self.append(table, self._take_out(table.name, scattered))
 
     def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Upsert ``changes``. They replace the stored rows with their keys, or ``combine`` is applied to both."""
@@ -110,13 +115,10 @@ class Store:
         parts, key = self._parts_of(table.name, changes), list(table.key)
         if not parts:
             return
-        stored, changed_keys = self._read_parts(table.name, parts), changes.select(*key)
+        stored, changed_keys = self._take_out(table.name, parts), changes.select(*key)
         if combine:
             changes = combine(stored.join(changed_keys, key, "left_semi").unionByName(changes))
-        merged = stored.join(changed_keys, key, "left_anti").unionByName(changes)
-        for part in parts:
-            self._tables[table.name]["parts"].pop(part, None)
-        self.append(table, merged)
+        self.append(table, stored.join(changed_keys, key, "left_anti").unionByName(changes))
 
     def folders_of(self, *names: str) -> list[str]:
         """The data folders that the named tables now consist of, relative to the store."""
@@ -153,6 +155,13 @@ class Store:
         paths = [f"{self.location.path}/{folder}" for part in parts for folder in entry["parts"].get(part, [])]
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
+    def _take_out(self, name: str, parts: list[str]) -> DataFrame:
+        """The rows of some partitions, which the table then no longer lists. Their files stay where they are."""
+        rows = self._read_parts(name, parts)
+        for part in parts:
+            self._tables[name]["parts"].pop(part, None)
+        return rows
+
     def _commit_file(self, version: int) -> Location:
         return self.location / f"_commits/{version:08d}.json"
 

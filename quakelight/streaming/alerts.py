@@ -10,10 +10,10 @@ from quakelight.operators.readings import INJECTION_STEPS, fill_gaps
 from quakelight.operators.rules import check_rules
 from quakelight.operators.series import BEFORE, WHOLE, Fold, Series, running
 from quakelight.sources.scratch import materialize
-from quakelight.sources.store import Store, Table
+from quakelight.sources.store import Store, Table, by_time
 from quakelight.streaming.sink import into_store
 
-ALERT_LOG = Table("alert_log")
+ALERT_LOG = Table("alert_log", partition=by_time("recorded_at"))
 LAST_READINGS = Table("last_readings", SITE)
 
 ARRIVALS = Series(SITE, ("received_at", "recorded_at", "reading_id"))

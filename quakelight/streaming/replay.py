@@ -23,12 +23,12 @@ class Archive:
     rows: DataFrame
     arrival: str = "received_at"
 
-    def stage(self, folder: Location, deliveries: int, after: int | None) -> int | None:
-        """Write the rows that arrived ``after`` a microsecond as about equal deliveries; return the last arrival."""
-        time = micros(self.arrival)
-        fresh = self.rows if after is None else self.rows.where(f"{time} > {after}L")
+    def stage(self, folder: Location, deliveries: int, after: str | None) -> str | None:
+        """Write the rows that arrived ``after`` a time as about equal deliveries, and return the last arrival."""
+        fresh = self.rows.where(f"{self.arrival} > TIMESTAMP_NTZ '{after}'") if after else self.rows
+        time, last_arrival = micros(self.arrival), f"string(max({self.arrival}))"
         levels = double_array(number / deliveries for number in range(deliveries))
-        starts, last = fresh.selectExpr(f"percentile_approx({time}, {levels}, 100)", f"max({time})").collect()[0]
+        starts, last = fresh.selectExpr(f"percentile_approx({time}, {levels}, 100)", last_arrival).collect()[0]
         if last is None:
             if after is None:
                 # A file without rows still starts a batch, which creates the job's tables.

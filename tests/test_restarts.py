@@ -61,11 +61,24 @@ def test_a_stream_resumes_from_within_its_second_batch(spark, odd_fleet, expecte
     assert_same_rows(job(spark, odd_fleet, str(tmp_path)).toArrow(), expected(sql))
 
 
-def test_a_later_replay_takes_only_what_has_arrived_since(spark, odd_fleet, expected, tmp_path):
+@pytest.fixture
+def earlier_fleet(odd_fleet, tmp_path) -> str:
+    """The made-up fleet with only the readings that had arrived by the end of 2022."""
+    data_dir = shutil.copytree(odd_fleet, tmp_path / "earlier")
     early = pq.read_table(f"{odd_fleet}/telemetry.parquet").filter(pc.field("received_at") < at("2023-01-01"))
-    pq.write_table(early, tmp_path / "telemetry.parquet")
+    pq.write_table(early, data_dir / "telemetry.parquet")
+    return str(data_dir)
+
+
+def test_the_telemetry_store_catches_up_with_its_feed(spark, earlier_fleet, odd_fleet, expected, tmp_path):
+    for data_dir in (earlier_fleet, odd_fleet):
+        stored = upserts.upsert_telemetry(spark, data_dir, str(tmp_path / "store"))
+    assert_same_rows(stored.toArrow(), expected(upserts_sql.UPSERT_TELEMETRY))
+
+
+def test_a_later_replay_takes_only_what_has_arrived_since(spark, earlier_fleet, odd_fleet, expected, tmp_path):
     output = str(tmp_path / "store")
-    for data_dir in (str(tmp_path), odd_fleet, odd_fleet):
+    for data_dir in (earlier_fleet, odd_fleet, odd_fleet):
         runs = replays.stream_operating_runs(spark, data_dir, output)
     assert_same_rows(runs.toArrow(), expected(replays_sql.OPERATING_RUNS))
     assert Store(spark, output).facts["last_batch"] == 5

@@ -78,6 +78,15 @@ def test_a_flood_at_one_instant_is_spread_over_chunks(spark):
     assert max(sizes) < 2000
 
 
+def test_chunks_reach_different_tasks_even_if_the_input_is_partitioned_by_key(spark):
+    session = spark.newSession()
+    session.conf.set(CHUNK_ROWS_SETTING, 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    one_site = session.range(2000).selectExpr("id", "id DIV 5000 AS site").repartition(8, "site")
+    numbered = running(one_site, Series(("site",), ("id",)), total=Fold("sum", "1"))
+    assert len(set(columns_of(numbered.selectExpr("total", "spark_partition_id() AS task"))["task"])) > 4
+
+
 def test_a_table_without_keys_is_one_series(chunked_spark):
     totals = running(chunked_spark.range(500), Series((), ("id",)), total=Fold("sum", "id"))
     assert columns_of(totals, "id")["total"] == [number * (number + 1) // 2 for number in range(500)]

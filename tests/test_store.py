@@ -44,6 +44,16 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table, path
     assert len(before & set(store.folders_of(AMOUNTS.name))) == 1
 
 
+def test_many_small_appends_are_gathered(spark, table, path, monkeypatch):
+    monkeypatch.setattr("quakelight.sources.store.MAX_FOLDERS", 2)
+    store = Store(spark, path)
+    for key in (3, 4):
+        store.append(AMOUNTS, table([(key, key)], LAYOUT))
+    store.commit()
+    assert amounts(spark, path) == [30, 10, 20, 3, 4]
+    assert len(store.folders_of(AMOUNTS.name)) == 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, path):
     failing = spark.range(4).selectExpr("int(id) AS key", "IF(id = 3, raise_error('stopped'), id) AS amount")
     with pytest.raises(Exception, match="stopped"):
