@@ -101,6 +101,19 @@ def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:
     return balance
 
 
+class _Grove(RandomForestClassificationModel):
+    """PySpark evaluates ``trees`` after every fit, at over a hundred calls into the JVM per tree. Nothing needs it."""
+
+    trees = None
+
+
+class _GroveClassifier(RandomForestClassifier):
+    """MLlib's random forest, returning its model as a :class:`_Grove`."""
+
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
+
+
 def _partitions_for(n_samples: int) -> int:
     """Every partition shuffles statistics for every tree node, so partitions grow in size as well as in number.
 
@@ -127,7 +140,7 @@ def fit_forest(
 
     def grow(tree_numbers: np.ndarray) -> DataFrame:
         first_tree = int(tree_numbers[0])
-        grove = RandomForestClassifier(
+        grove = _GroveClassifier(
             weightCol="weight",
             numTrees=len(tree_numbers),
             maxDepth=recipe.depth,
