@@ -1,8 +1,15 @@
 """The Spark session used by the command line. Library functions work with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# A file stream looks up its new files in a job, by default with a task for each of up to 10,000 small uploads.
+MANY_FILES_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 SETTINGS = {
+    **MANY_FILES_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lookups on a busy site rely on adaptive execution to split their skewed partitions.
@@ -18,3 +25,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("quakelight").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the block, apply those ``settings`` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

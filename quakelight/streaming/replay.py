@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quakelight.functions.columns import derive
 from quakelight.functions.numbers import double_array
 from quakelight.functions.times import micros
+from quakelight.session import MANY_FILES_SETTINGS, default_settings
 from quakelight.sources.files import Location, file_stream
 from quakelight.sources.landing import read_landing, write_landing
 from quakelight.sources.store import Store
@@ -83,6 +84,7 @@ def replay(
             staged = progress.location / f"{progress.facts['staged']}/{name}/delivery={delivery}"
             if staged.exists():
                 staged.publish_as(progress.location / f"{name}/{progress.version}-{delivery}")
-        writer.start().awaitTermination()
+        with default_settings(spark, MANY_FILES_SETTINGS):
+            writer.start().awaitTermination()
     progress.commit(staged=None)
     return Store(spark, path)
