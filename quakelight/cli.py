@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,10 @@ from quakelight.sources.store import Store
 
 # The parameters of a job that the command line offers as options.
 JOB_OPTIONS = {
-    "output": "the store that keeps the job's tables",
-    "model_dir": "where the model is saved",
-    "landing": "the folder of uploaded CSV files",
-    "on_date": "the date asked about, as yyyy-MM-dd",
+    "output": {"help": "the store that keeps the job's tables"},
+    "model_dir": {"help": "where the model is saved"},
+    "landing": {"help": "the folder of uploaded CSV files"},
+    "on_date": {"help": "the date asked about, as yyyy-MM-dd", "type": date.fromisoformat},
 }
 
 
@@ -73,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = names.add_parser(name, parents=[result], help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data", required=True, help="the folder of input tables")
         for option in (option for option in _parameters(function) if option in JOB_OPTIONS):
-            command.add_argument(f"--{option.replace('_', '-')}", help=JOB_OPTIONS[option])
+            command.add_argument(f"--{option.replace('_', '-')}", **JOB_OPTIONS[option])
         command.set_defaults(action=_run, function=function)
 
     command = commands.add_parser("watch", parents=[result], help="keep a live table current from watched folders")
@@ -81,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--feeds", required=True, help="holds the folders telemetry, seismic_events and uploads")
     command.add_argument("--output", required=True, help="the store that keeps the table and its checkpoint")
     command.add_argument("--data", help="the folder of limits, shutdown calendar and training inputs")
-    command.add_argument("--model-dir", help=JOB_OPTIONS["model_dir"])
+    command.add_argument("--model-dir", **JOB_OPTIONS["model_dir"])
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'; otherwise catch up once")
     command.set_defaults(action=_watch)
 

@@ -68,7 +68,7 @@ def _validate_and_fit(samples: DataFrame, names: Sequence[str], recipe: Recipe)
     """Cross-validated metrics per fold and pooled, and the final model fitted on all samples meanwhile."""
     balance = require_both_classes(samples, recipe)
     held_out, forest = in_parallel(samples.sparkSession, lambda fit: fit(samples, recipe), [cross_validate, fit_forest])
-    counts = metrics.pool_folds(metrics.confusion_matrix(held_out, ["fold"]))
+    counts = metrics.pool_folds(metrics.confusion_matrix(held_out, ["fold"])).orderBy("fold")
     totals = (f"{balance.n_samples}L AS n_samples", f"{balance.n_positive}L AS n_positive")
     scored = metrics.enrichment(metrics.classification_metrics(counts))
     return scored.selectExpr("fold", *totals, *COUNTS, *SCORES, "enrichment"), Bundle(forest, names)

@@ -34,6 +34,7 @@ SAMPLES_PER_CHUNK = 32
 # Chunks grow rather than exceed this number, which bounds the collected cuts and the broadcast summaries.
 MAX_CHUNKS = 65_536
 
+_ANY_NUMBER_OF_PARTITIONS = 2**24
 _JSON_OPTIONS = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 # The rows of its series that a fold covers, seen from the current row.
@@ -176,9 +177,9 @@ def running(df: DataFrame, series: Series, /, **folds: Fold) -> DataFrame:
 
     chunked, window = series.with_chunk(df), series.window(series.chunk)
     # Spark would be content with rows that are already partitioned by the keys alone, which would undo the cuts.
-    spread = chunked if series.chunk in df.columns else chunked.repartition(*series.keys, series.chunk)
+    # Coalescing to more partitions than there are moves no row, but makes it forget how they are partitioned.
     within_chunks = derive(
-        spread,
+        chunked if series.chunk in df.columns else chunked.coalesce(_ANY_NUMBER_OF_PARTITIONS),
         _opens_chunk=f"row_number() OVER ({window}) = 1",
         **{f"_own_{name}": fold.over(window) for name, fold in folds.items()},
     )

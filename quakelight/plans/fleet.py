@@ -13,7 +13,6 @@ from quakelight.operators.features import (
     daily_features,
     daily_stats,
     reading_balances,
-    serving_days,
 )
 from quakelight.operators.labels import label_days, significant_events
 from quakelight.operators.precursors import pre_event_profile
@@ -59,11 +58,6 @@ class Fleet:
         """The sites' series, measured once so that all ordered steps share one shuffle."""
         return READINGS.split(self.readings)
 
-    @cached_property
-    def filled(self) -> DataFrame:
-        """All readings, gaps filled. This is what predictions are made from."""
-        return fill_gaps(self.readings, self.series)
-
     @cached_property
     def rule_inputs(self) -> DataFrame:
         """All readings, gaps filled, with the balances and steps that the rules test."""
@@ -105,11 +99,6 @@ class Fleet:
         """Daily features of the cleaned readings."""
         return daily_features(daily_stats(self.cleaned), features).drop("n_readings")
 
-    @cached_property
-    def serving_days(self) -> DataFrame:
-        """The three-day model's daily features and ``n_readings``, shutdowns included."""
-        return serving_days(self.readings, self.series)
-
     def labelled_days(self, min_magnitude: float = SIGNIFICANT_MAGNITUDE) -> DataFrame:
         """The one-day model's features with ``has_event``."""
         return label_days(self.training_days(ONE_DAY_FEATURES), self.significant(min_magnitude))

@@ -14,8 +14,8 @@ def order_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading in its site's time order, with missing measures filled forward, then backward."""
-    fleet = Fleet(spark, data_dir)
-    return fleet.filled.select(*READING, "position", *readings.measures_of(fleet.readings))
+    raw = Fleet(spark, data_dir).readings
+    return readings.fill_gaps(raw).select(*READING, "position", *readings.measures_of(raw))
 
 
 def step_change(spark: SparkSession, data_dir: str) -> DataFrame:

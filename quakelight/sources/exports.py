@@ -1,10 +1,12 @@
 """Plain CSV exports of any size, such as one plant's whole history. A bad value is an error."""
 
+from itertools import compress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.functions.columns import derive, derive_once, quoted, text_literal
 from quakelight.functions.csv import field_value
-from quakelight.functions.numbers import parse_flag
+from quakelight.functions.numbers import parse_flag, parse_number
 from quakelight.functions.times import day_of, parse_instant, parse_mixed_time
 from quakelight.sources.schemas import SCHEMAS, TIME
 from quakelight.sources.scratch import materialize
@@ -38,18 +40,23 @@ def parse_mixed_timestamps(df: DataFrame, column: str, coerce: bool = False) ->
     return derive(df, **{column: parsed if coerce else _or_fail(parsed, text, column)})
 
 
-def read_export(
-    spark: SparkSession, path: str, table: str, site_id: int = 0, extra_types: dict[str, str] | None = None
-) -> DataFrame:
-    """Load headered CSV as one of the input tables, binding columns by name.
+def _hold_numbers(raw: DataFrame, columns: list[str]) -> list[str]:
+    """Those text columns that have values, all of which are numbers."""
+    texts = [field_value(quoted(name)) for name in columns]
+    tests = [f"bool_and(IF({text} IS NULL, NULL, {parse_number(text)} IS NOT NULL))" for text in texts]
+    return list(compress(columns, raw.selectExpr(*tests).collect()[0])) if columns else []
+
+
+def read_export(spark: SparkSession, path: str, table: str, site_id: int = 0) -> DataFrame:
+    """Load headered CSV with one record per line as one of the input tables, binding columns by name.
 
-    An export without a site column belongs to ``site_id``. Undeclared columns stay text unless ``extra_types``
-    names them. The text is parsed once, into Parquet, which also pins any row numbers handed out here.
+    An export without a site column belongs to ``site_id``. Undeclared columns are kept, as numbers where they hold
+    nothing else. The result is written as Parquet, which also pins any row numbers handed out here.
     """
     schema = SCHEMAS[table]
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    declared = schema.types | (extra_types or {})
-    types = {name: declared[name] for name in raw.columns if name in declared}
+    types = {name: schema.types[name] for name in raw.columns if name in schema.types}
+    types |= dict.fromkeys(_hold_numbers(raw, [name for name in raw.columns if name not in types]), "double")
     texts = derive_once(raw, **{f"_text_{name}": field_value(quoted(name)) for name in types})
     values = derive_once(texts, **{f"_value_{name}": _convert(quoted(f"_text_{name}"), types[name]) for name in types})
     checked = {name: _or_fail(quoted(f"_value_{name}"), quoted(f"_text_{name}"), name) for name in types}
@@ -73,5 +80,5 @@ def read_events(spark: SparkSession, path: str, site_id: int = 0) -> DataFrame:
 
 
 def write_export(df: DataFrame, path: str) -> None:
-    """Write a flat table to a new folder of CSV files that :func:`read_export` loads unchanged."""
+    """Write a flat table whose texts hold no line breaks as a new folder of CSV files for :func:`read_export`."""
     df.write.options(header=True, escape='"', timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)

@@ -1,6 +1,7 @@
 """Training, evaluation and warning jobs from end to end, with small forests, on the made-up fleet."""
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -237,6 +238,13 @@ def test_every_site_is_warned_for_its_last_date(result_of, scored_by_saved):
     assert_warnings(paired(result_of(warnings.site_warnings), expected, "site_id"))
 
 
+def test_every_site_is_warned_for_a_chosen_date(spark, odd_fleet, result_of, folders):
+    chosen = date(2022, 11, 28)
+    on_date = frame_of(warnings.site_warnings(spark, odd_fleet, folders["window"], chosen))
+    requested = result_of(warnings.predict_warning)
+    paired(on_date, requested[(requested.date == chosen) & (requested.error != "no_data")], DAY)
+
+
 @pytest.mark.parametrize("job", [warnings.warning_history, replays.stream_window_warnings], ids=["batch", "stream"])
 def test_every_predictable_date_gets_its_warning(result_of, engine, scored_by_saved, job):
     engine.execute(
