@@ -36,15 +36,19 @@ def replace_by_root(df: DataFrame, column: str, components: DataFrame) -> DataFr
     return derive(df.join(roots, column, "left"), **{column: f"coalesce(_root, {column})"}).drop("_root")
 
 
+def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes below ``size``, the smallest that edges from ``left`` to ``right`` connect it with."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _join_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, edges = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    left, right = edges.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    yield pa.record_batch({"node": nodes, "root": nodes[smallest_reachable(len(nodes), *edges.reshape(2, -1))]})
