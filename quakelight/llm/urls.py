@@ -33,11 +33,11 @@ class UrlModel:
         # Parsed once when the query is planned; a literal per weight would take seconds to build.
         weights = F.from_json(F.lit(json.dumps([round(weight, 5) or 0 for weight in self.weights])), "array<double>")
 
-        def probability(own: Column) -> Column:
-            total = F.aggregate(own, F.lit(0.0), lambda total, feature: total + weights[feature])
-            return 1 / (1 + F.exp(-total / F.sqrt(F.size(own))))
+        def probability(inputs: Column) -> Column:
+            total = F.aggregate(inputs["own"], F.lit(0.0), lambda total, feature: total + inputs["weights"][feature])
+            return 1 / (1 + F.exp(-total / F.sqrt(F.size(inputs["own"]))))
 
-        return bind(features, probability)
+        return bind(F.struct(features.alias("own"), weights.alias("weights")), probability)
 
 
 def url_host(url: Column) -> Column:
