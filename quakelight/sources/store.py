@@ -1,8 +1,8 @@
 """Result tables that survive a stopped job: plain Parquet folders, listed by numbered commit files.
 
 Nothing is overwritten. A change writes new folders and then one small commit that names the current ones, so a
-reader sees all of a job's tables before the change or all of them after it. Only the partitions that a change
-touches are written again.
+reader sees all of a job's tables before the change or all of them after it. A merge writes again only the
+partitions that it touches, and a small one writes just its own rows, as a patch that readers lay over them.
 """
 
 import json
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from quakelight.errors import InputError
 from quakelight.functions.columns import derive
-from quakelight.sources.files import Location
+from quakelight.sources.files import Location, input_bytes
 from quakelight.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,11 @@ CORE_DAYS_PER_PARTITION = 1024
 # A partition that appends have scattered over more folders than this is written again as one.
 MAX_FOLDERS = 64
 
+# A merge is a patch while it is below this share of what it touches, and while a partition has only so many.
+PATCH_SHARE = 0.1
+MAX_PATCHES = 8
+
+_LAYER = "_layer"
 _PART = "part"
 _WHOLE = "all"
 
@@ -92,15 +97,7 @@ class Store:
         """Add rows without looking at the stored ones. The first rows fix the table's columns and partitioning."""
         if not self.has(table):
             self._tables[table.name] = {"schema": rows.schema.jsonValue(), "by": self._partitioning(table), "parts": {}}
-        entry, folder = self._tables[table.name], self.new_folder(table.name)
-        target = self.location / folder
-        if entry["by"]:
-            placed = derive(rows, **{_PART: entry["by"]}).hint("rebalance", _PART)
-            placed.write.partitionBy(_PART).parquet(target.path)
-            added = {name: f"{folder}/{name}" for name in target.names() if name.startswith(f"{_PART}=")}
-        else:
-            rows.write.parquet(target.path)
-            added = {_WHOLE: folder}
+        entry, added = self._tables[table.name], self._write(table.name, rows)
         for part, path in added.items():
             entry["parts"].setdefault(part, []).append(path)
         if scattered := [part for part in added if len(entry["parts"][part]) > MAX_FOLDERS]:
@@ -115,14 +112,19 @@ class Store:
         parts, key = self._parts_of(table.name, changes), list(table.key)
         if not parts:
             return
-        stored, changed_keys = self._take_out(table.name, parts), changes.select(*key)
+        stored, changed_keys = self._read_parts(table.name, parts), changes.select(*key)
+        is_patch = self._may_patch(table.name, parts, changes)
         if combine:
             changes = combine(stored.join(changed_keys, key, "left_semi").unionByName(changes))
-        self.append(table, stored.join(changed_keys, key, "left_anti").unionByName(changes))
+        if is_patch:
+            self._patch(table, changes.to(stored.schema))
+        else:
+            self.append(table, self._take_out(table.name, parts).join(changed_keys, key, "left_anti").unionByName(changes))
 
     def folders_of(self, *names: str) -> list[str]:
         """The data folders that the named tables now consist of, relative to the store."""
-        return [folder for name in names for part in self._tables[name]["parts"].values() for folder in part]
+        listings = [self._tables[name].get(kind, {}) for name in names for kind in ("parts", "patches")]
+        return [folder for listing in listings for folders in listing.values() for folder in folders]
 
     def new_folder(self, name: str) -> str:
         """An unused path inside the store, relative to it."""
@@ -150,16 +152,49 @@ class Store:
             return [_WHOLE]
         return [f"{_PART}={number}" for (number,) in rows.selectExpr(partitioning).distinct().collect()]
 
+    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
+        """Write rows into a new folder, and return where those of each partition lie."""
+        partitioning, folder = self._tables[name]["by"], self.new_folder(name)
+        target = self.location / folder
+        if not partitioning:
+            rows.write.parquet(target.path)
+            return {_WHOLE: folder}
+        derive(rows, **{_PART: partitioning}).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target.path)
+        return {part: f"{folder}/{part}" for part in target.names() if part.startswith(f"{_PART}=")}
+
+    def _may_patch(self, name: str, parts: list[str], changes: DataFrame) -> bool:
+        entry = self._tables[name]
+        has_room = (part in entry["parts"] and len(self._paths(name, "patches", [part])) < MAX_PATCHES for part in parts)
+        return all(has_room) and input_bytes(changes) < PATCH_SHARE * input_bytes(self._read_parts(name, parts))
+
+    def _patch(self, table: Table, rows: DataFrame) -> None:
+        entry = self._tables[table.name]
+        entry.update(key=list(table.key), layers=entry.get("layers", 0) + 1)
+        for part, path in self._write(table.name, derive(rows, **{_LAYER: f"{entry['layers']}L"})).items():
+            entry.setdefault("patches", {}).setdefault(part, []).append(path)
+
+    def _paths(self, name: str, kind: str, parts: Iterable[str]) -> list[str]:
+        listing = self._tables[name].get(kind, {})
+        return [f"{self.location.path}/{folder}" for part in parts for folder in listing.get(part, [])]
+
     def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
+        """For each key, the rows of the latest patch that has it, or else those underneath."""
         entry = self._tables[name]
-        paths = [f"{self.location.path}/{folder}" for part in parts for folder in entry["parts"].get(part, [])]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        schema = StructType.fromJson(entry["schema"])
+        rows = self.spark.read.schema(schema).parquet(*self._paths(name, "parts", parts))
+        if not (paths := self._paths(name, "patches", parts)):
+            return rows
+        patches = self.spark.read.schema(schema.add(_LAYER, "long")).parquet(*paths)
+        ranked = derive(patches, _rank=f"rank() OVER (PARTITION BY {', '.join(entry['key'])} ORDER BY {_LAYER} DESC)")
+        untouched = rows.join(patches, entry["key"], "left_anti")
+        return ranked.where("_rank = 1").select(*rows.columns).unionByName(untouched)
 
     def _take_out(self, name: str, parts: list[str]) -> DataFrame:
         """The rows of some partitions, which the table then no longer lists. Their files stay where they are."""
         rows = self._read_parts(name, parts)
         for part in parts:
             self._tables[name]["parts"].pop(part, None)
+            self._tables[name].get("patches", {}).pop(part, None)
         return rows
 
     def _commit_file(self, version: int) -> Location:

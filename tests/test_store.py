@@ -44,6 +44,22 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table, path
     assert len(before & set(store.folders_of(AMOUNTS.name))) == 1
 
 
+def test_small_merges_write_only_their_own_rows_until_they_are_gathered(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("quakelight.sources.store.MAX_PATCHES", 2)
+    large, store = AMOUNTS._replace(partition="key % 2"), Store(spark, str(tmp_path))
+    store.replace(large, spark.range(40_000).selectExpr("int(id) AS key", "id AS amount"))
+    written = []
+    for total, key in enumerate((4, 6, 40_000), start=1):
+        before, changes = set(store.folders_of(large.name)), table([(2, 1), (key, 100)], LAYOUT)
+        store.merge(large, changes, lambda both: both.groupBy("key").sum("amount").toDF("key", "amount"))
+        store.commit()
+        store = Store(spark, str(tmp_path))
+        written += [spark.read.parquet(str(tmp_path / new)).count() for new in set(store.folders_of(large.name)) - before]
+        assert store.read(large).where("key = 2").collect() == [(2, 2 + total)]
+        assert store.read(large).groupBy().sum("amount").first()[0] == sum(range(40_000)) + 101 * total
+    assert written == [2, 2, 20_001] and len(store.folders_of(large.name)) == 2
+
+
 def test_many_small_appends_are_gathered(spark, table, path, monkeypatch):
     monkeypatch.setattr("quakelight.sources.store.MAX_FOLDERS", 2)
     store = Store(spark, path)
