@@ -4,19 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.jobs.locations import output_folder
 from quakelight.plans.fleet import Fleet
-from quakelight.sources.intake import ACCEPTED_EVENTS, ACCEPTED_READINGS, take_in_catalogue, take_in_telemetry
+from quakelight.sources.intake import (
+    ACCEPTED_EVENTS,
+    ACCEPTED_READINGS,
+    known_files,
+    take_in_catalogue,
+    take_in_telemetry,
+)
 from quakelight.sources.landing import read_landing, write_landing
 from quakelight.sources.scratch import scratch_folder
 from quakelight.sources.store import Store
 from quakelight.sources.uploads import CATALOGUE_FIELDS, TELEMETRY_FIELDS
 
 
-def _landed(spark: SparkSession, data_dir: str, archive: str, landing: str | None) -> DataFrame:
-    """The files in ``landing``. Without one, the uploads archived in the data folder are restored to a new one."""
+def _landed(store: Store, data_dir: str, kind: str, landing: str | None) -> DataFrame:
+    """The new files in ``landing``. Without one, the uploads archived in the data folder are restored to a new one."""
     if landing is None:
-        landing = scratch_folder(spark, "landing")
-        write_landing(Fleet(spark, data_dir).uploads(archive), landing)
-    return read_landing(spark, landing)
+        landing = scratch_folder(store.spark, "landing")
+        write_landing(Fleet(store.spark, data_dir).uploads(f"{kind}_files"), landing)
+    return read_landing(store.spark, landing, known_files(store, kind))
 
 
 def ingest_telemetry_files(
@@ -24,7 +30,7 @@ def ingest_telemetry_files(
 ) -> DataFrame:
     """Load the good lines of logger exports and quarantine the rest. A file is taken in only once."""
     store = Store(spark, output_folder(spark, output))
-    take_in_telemetry(store, _landed(spark, data_dir, "telemetry_files", landing))
+    take_in_telemetry(store, _landed(store, data_dir, "telemetry", landing))
     store.commit()
     return store.read(ACCEPTED_READINGS).select("file_id", "line_no", "site_id", *TELEMETRY_FIELDS)
 
@@ -34,6 +40,6 @@ def ingest_catalogue_files(
 ) -> DataFrame:
     """Load the bulletins that are free of errors and quarantine the others whole. A file is taken in only once."""
     store = Store(spark, output_folder(spark, output))
-    take_in_catalogue(store, _landed(spark, data_dir, "catalogue_files", landing))
+    take_in_catalogue(store, _landed(store, data_dir, "catalogue", landing))
     store.commit()
     return store.read(ACCEPTED_EVENTS).select("file_id", "line_no", "site_id", *CATALOGUE_FIELDS)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quakelight.jobs.training import window_model
 from quakelight.plans.fleet import Fleet
-from quakelight.sources.landing import read_landing
+from quakelight.sources.landing import watch_landing
 from quakelight.sources.store import Store
 from quakelight.sources.tables import watch_table
 from quakelight.streaming import alerts, conditions, events, features, uploads
@@ -56,7 +56,7 @@ def watch(
 
     def stream(feed: str) -> DataFrame:
         folder = f"{feeds_dir}/{feed}"
-        return read_landing(spark, folder, streaming=True) if feed == "uploads" else watch_table(spark, folder, feed)
+        return watch_landing(spark, folder) if feed == "uploads" else watch_table(spark, folder, feed)
 
     fixed = {table.needs: fixed_inputs[table.needs]()} if table.needs else {}
     return table.follow(*map(stream, table.feeds), output, **fixed)

@@ -14,7 +14,7 @@ from quakelight.streaming.replay import Archive, UploadArchive, replay
 
 
 def _readings(fleet: Fleet, sensors: Sequence[str]) -> Archive:
-    return Archive(fleet.readings.select(*READING, "received_at", *sensors))
+    return Archive(fleet.readings.select(*READING, "received_at", *sensors), "reading_id")
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_pre_event_conditions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The peaks of the 48 hours before each reported significant event, whichever feed delivers first."""
     fleet = Fleet(spark, data_dir)
-    feeds = [_readings(fleet, HYDRAULICS), Archive(fleet.events)]
+    feeds = [_readings(fleet, HYDRAULICS), Archive(fleet.events, "event_id")]
     store = replay(feeds, events.follow_pre_event_conditions, output_folder(spark, output))
     return events.read_pre_event_conditions(store)
 
@@ -66,7 +66,7 @@ def stream_pre_event_conditions(spark: SparkSession, data_dir: str, output: str
 def stream_day_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Training labels for the operating days, corrected as belated readings and event reports come in."""
     fleet = Fleet(spark, data_dir)
-    feeds = [_readings(fleet, ()), Archive(fleet.events)]
+    feeds = [_readings(fleet, ()), Archive(fleet.events, "event_id")]
     follow = partial(events.follow_day_labels, periods=fleet.periods)
     return events.read_day_labels(replay(feeds, follow, output_folder(spark, output)))
 

@@ -47,6 +47,21 @@ def winning_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return winners.select(*key, "_winner.*", "in_feed")
 
 
+def feed_changes(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The records that the feed's :func:`winning_versions` add or alter, as they are to be stored.
+
+    Delivery times play no part in finding them, so a row that turns up late is never missed. A row that the feed has
+    rewritten under the same id and time replaces its earlier self.
+    """
+    version = f"struct({', '.join(name for name in stored.columns if name not in (*key, 'in_feed'))})"
+    compared = feed.selectExpr(*key, f"{version} AS new").join(
+        stored.selectExpr(*key, f"{version} AS old", "in_feed"), list(key), "left"
+    )
+    new_rank, old_rank = (f"struct({', '.join(f'{side}.{name}' for name in PRECEDENCE)})" for side in ("new", "old"))
+    decided = derive(compared, winner=f"IF(old IS NULL OR {new_rank} >= {old_rank}, new, old)")
+    return decided.where("winner IS DISTINCT FROM old OR NOT in_feed").selectExpr(*key, "winner.*", "true AS in_feed")
+
+
 def with_outcome(winners: DataFrame) -> DataFrame:
     """Swap the bookkeeping for an ``outcome``: kept from the feed, inserted by an upload, or updated by one."""
     outcome = "CASE WHEN NOT from_upload THEN 'kept' WHEN in_feed THEN 'updated' ELSE 'inserted' END"

@@ -78,11 +78,14 @@ class Location:
             raise ConflictError(f"another writer has already published {target.path}")
 
     def fingerprint(self) -> str:
-        """A short digest that changes when the content here is replaced or added to."""
-        content = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        facts = f"{self.path} {content.getLength()} {content.getFileCount()} {modified}"
-        return hashlib.sha256(facts.encode()).hexdigest()[:12]
+        """A short digest of the name, size and time of writing of every file here, however deeply it is nested."""
+        status = self._fs.getFileStatus(self._path)
+        if status.isDirectory():
+            files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+            facts = tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+        else:
+            facts = (status.getLen(), status.getModificationTime())
+        return hashlib.sha256(f"{self.path} {facts}".encode()).hexdigest()[:12]
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

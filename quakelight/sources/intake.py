@@ -4,10 +4,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quakelight.domain import SITE
 from quakelight.functions.columns import derive
-from quakelight.operators.revisions import feed_versions, upload_versions, winning_versions
+from quakelight.operators.revisions import feed_changes, feed_versions, upload_versions, winning_versions
 from quakelight.sources.scratch import materialize
 from quakelight.sources.store import Store, Table, by_hash, by_time
 from quakelight.sources.uploads import (
@@ -29,16 +30,35 @@ READING_COLUMNS = (*SITE, *TELEMETRY_FIELDS)
 EVENT_COLUMNS = (*SITE, *CATALOGUE_FIELDS)
 
 
+def _intake_table(kind: str, role: str) -> Table:
+    return Table(f"{kind}_{role}", partition=by_time("uploaded_at"))
+
+
+def known_files(store: Store, kind: str) -> DataFrame | None:
+    """The uploads that need no second look. An empty one does, for it may have been caught before it was written."""
+    seen = _intake_table(kind, "seen")
+    return store.read(seen).where("problem IS DISTINCT FROM 'empty'").select("file_id") if store.has(seen) else None
+
+
+def _new_files(store: Store, files: DataFrame, kind: str) -> DataFrame:
+    """One row per upload that has not been seen as it is now. Of several copies, the longest counts."""
+    cores = store.spark.sparkContext.defaultParallelism
+    longest = "PARTITION BY file_id ORDER BY octet_length(csv_text) DESC, uploaded_at, site_id, xxhash64(csv_text)"
+    copies = derive(files.repartition(cores, "file_id"), _copy=f"sum(1) OVER ({longest} ROWS UNBOUNDED PRECEDING)")
+    files, seen = copies.where("_copy = 1").drop("_copy"), _intake_table(kind, "seen")
+    if not store.has(seen):
+        return files
+    earlier = store.read(seen).selectExpr("file_id AS _seen_id", "problem <=> 'empty' AS _was_empty")
+    return files.join(earlier, F.expr("file_id = _seen_id AND (NOT _was_empty OR nvl(csv_text, '') = '')"), "left_anti")
+
+
 def _take_in(store: Store, files: DataFrame, kind: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append the files that the store has not seen to its tables ``<kind>_accepted``, ``_quarantine``, ``_seen``.
 
     Rows carry the number of the commit that takes them in as ``intake``. Returns the newly accepted lines.
     """
-    accepted, quarantine, seen = (
-        Table(f"{kind}_{role}", partition=by_time("uploaded_at")) for role in ("accepted", "quarantine", "seen")
-    )
-    if store.has(seen):
-        files = files.join(store.read(seen), "file_id", "left_anti")
+    accepted, quarantine, seen = (_intake_table(kind, role) for role in ("accepted", "quarantine", "seen"))
+    files = _new_files(store, files, kind)
     intake = {"intake": f"{store.version + 1}L"}
     parsed = materialize(derive(parse(files), line="IF(problem IS NULL, NULL, line)").hint("rebalance"))
     store.append(accepted, derive(accepted_lines(parsed), **intake))
@@ -64,16 +84,13 @@ def merge_versions(store: Store, table: Table, versions: DataFrame) -> None:
 
 
 def merge_feed(store: Store, table: Table, versions: DataFrame) -> None:
-    """Merge a regular feed, passing over what it had delivered before the end of the previous merge."""
-    fact = f"{table.name}_delivered_until"
-    if until := store.facts.get(fact):
-        versions = versions.where(f"delivered_at >= TIMESTAMP_NTZ '{until}'")
-    merge_versions(store, table, versions)
-    store.facts[fact] = versions.selectExpr("string(max(delivered_at))").collect()[0][0] or until
+    """Merge a regular feed by comparing all of it with the stored records, of which only those that change are written."""
+    winners = winning_versions(versions, table.key)
+    store.merge(table, feed_changes(winners, store.read(table), table.key) if store.has(table) else winners)
 
 
 def merge_telemetry_feed(store: Store, readings: DataFrame) -> None:
-    """Merge newly delivered readings into the telemetry table, which keeps one per site and time."""
+    """Merge the delivered readings into the telemetry table, which keeps one per site and time."""
     merge_feed(store, TELEMETRY, feed_versions(readings, READING_COLUMNS, "reading_id"))
 
 

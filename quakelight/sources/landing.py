@@ -1,7 +1,6 @@
 """The landing folder, where uploads arrive as ``<site id>_<file id>_<upload time>.csv`` in any subfolder.
 
-The upload time is written like ``20240408T165931``, with optional decimals of a second. Spark does not see a file
-of zero bytes, so such a file counts as not yet uploaded.
+The upload time is written like ``20240408T165931``, with optional decimals of a second.
 """
 
 from collections.abc import Iterable
@@ -9,16 +8,15 @@ from collections.abc import Iterable
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from quakelight.functions.columns import derive
+from quakelight.functions.columns import derive, text_literal
 from quakelight.sources.files import Location, file_stream
+from quakelight.sources.tables import small_table
 
 _NAME = r"^(-?\d+)_(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)\.(?i:csv)$"
 
 
-def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per file, shaped like the upload tables. A file that is named otherwise has no ``site_id``."""
-    reader = file_stream(spark) if streaming else spark.read
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).select("value", "_metadata.file_name")
+def _as_uploads(files: DataFrame) -> DataFrame:
+    """Rows of ``file_name`` and ``value`` in the shape of the upload tables. An odd name gives no ``site_id``."""
 
     def from_name(groups: str, sql_type: str) -> str:
         return f"try_cast(regexp_replace(_name, r'{_NAME}', '{groups}') AS {sql_type})"
@@ -32,7 +30,29 @@ def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> D
     )
 
 
-def write_landing(uploads: DataFrame, folder: str, subfolder: str = "'uploads'") -> None:
+def read_landing(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """The files that lie in the folder now. Those with a ``known`` ``file_id`` are passed over without being opened.
+
+    Spark reads no row from a file of zero bytes, so every listed file also gets a row without text. The intake keeps
+    one row per file, and prefers one with text.
+    """
+    contents = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    names = {path.rpartition("/")[2] for path in contents.inputFiles()}
+    listed = _as_uploads(small_table(spark, [(name, None) for name in sorted(names)], "file_name string, value string"))
+    if known is not None:
+        listed = listed.join(known, "file_id", "left_anti")
+        new_names = ["", *listed.select("file_name").toArrow()["file_name"].to_pylist()]
+        contents = contents.where(f"_metadata.file_name IN ({', '.join(map(text_literal, new_names))})")
+    return _as_uploads(contents.select("value", "_metadata.file_name")).unionByName(listed)
+
+
+def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of files that land in the folder. A stream cannot see a file of zero bytes."""
+    contents = file_stream(spark).text(folder, wholetext=True, recursiveFileLookup=True)
+    return _as_uploads(contents.select("value", "_metadata.file_name"))
+
+
+def write_landing(uploads: DataFrame, folder: str, subfolder: str = "'uploads'", if_empty: str = "") -> None:
     """Restore archived uploads as files, each in the folder that the expression ``subfolder`` names for it.
 
     A task that is run again writes the same bytes to the same names.
@@ -47,7 +67,7 @@ def write_landing(uploads: DataFrame, folder: str, subfolder: str = "'uploads'")
         for parent, name, text in rows:
             filesystem.create_dir(f"{path}/{parent}")
             with filesystem.open_output_stream(f"{path}/{parent}/{name}.csv") as stream:
-                stream.write((text or "\n").encode())
+                stream.write((text or if_empty).encode())
 
     name = "concat_ws('_', site_id, file_id, translate(string(uploaded_at), ' -:', 'T'))"
     uploads.selectExpr(subfolder, name, "csv_text").foreachPartition(write_files)

@@ -11,7 +11,7 @@ from quakelight.functions.numbers import double_array
 from quakelight.functions.times import micros
 from quakelight.session import MANY_FILES_SETTINGS, default_settings
 from quakelight.sources.files import Location, file_stream
-from quakelight.sources.landing import read_landing, write_landing
+from quakelight.sources.landing import read_landing, watch_landing, write_landing
 from quakelight.sources.store import Store
 
 DELIVERIES = 3
@@ -19,50 +19,56 @@ DELIVERIES = 3
 
 @dataclass(frozen=True)
 class Archive:
-    """Rows that were delivered at the times in column ``arrival``. They land as Parquet files."""
+    """Rows that were delivered at the times in column ``arrival``, each under its own ``key``. They land as Parquet."""
 
     rows: DataFrame
+    key: str
     arrival: str = "received_at"
 
-    def stage(self, folder: Location, deliveries: int, after: str | None) -> str | None:
-        """Write the rows that arrived ``after`` a time as about equal deliveries, and return the last arrival."""
-        fresh = self.rows.where(f"{self.arrival} > TIMESTAMP_NTZ '{after}'") if after else self.rows
-        time, last_arrival = micros(self.arrival), f"string(max({self.arrival}))"
-        levels = double_array(number / deliveries for number in range(deliveries))
-        starts, last = fresh.selectExpr(f"percentile_approx({time}, {levels}, 100)", last_arrival).collect()[0]
-        if last is None:
-            if after is None:
-                # A file without rows still starts a batch, which creates the job's tables.
-                (folder / "delivery=0/empty").create("")
-            return after
-        number = " + ".join(["0", *(f"int({time} > {start}L)" for start in starts[1:])])
-        self.write(derive(fresh, delivery=number), folder)
-        return last
+    def stage(self, folder: Location, deliveries: int, landed: Location) -> None:
+        """Write the rows whose keys have not yet ``landed`` as about equal deliveries, however long ago they arrived."""
+        is_first = not landed.names()
+        fresh = self.rows if is_first else self.rows.join(self.read(landed), self.key, "left_anti")
+        time, levels = micros(self.arrival), double_array(number / deliveries for number in range(deliveries))
+        starts = fresh.selectExpr(f"percentile_approx({time}, {levels}, 100)").first()[0]
+        if starts:
+            number = " + ".join(["0", *(f"int({time} > {start}L)" for start in starts[1:])])
+            self.write(derive(fresh, delivery=number), folder)
+        elif is_first:
+            # A file without rows still starts a batch, which creates the job's tables.
+            (folder / "delivery=0/empty").create("")
 
     def write(self, numbered: DataFrame, folder: Location) -> None:
         numbered.write.partitionBy("delivery").parquet(folder.path)
 
+    def read(self, folder: Location) -> DataFrame:
+        return folder.spark.read.schema(self.rows.schema).parquet(folder.path, recursiveFileLookup=True)
+
     def watch(self, folder: Location) -> DataFrame:
         return file_stream(folder.spark).schema(self.rows.schema).parquet(folder.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class UploadArchive(Archive):
-    """Uploaded files. They land as the CSV files that they were."""
+    """Uploaded files. They land as the CSV files that they were; an empty one as an empty line, which a stream sees."""
 
+    key: str = "file_id"
     arrival: str = "uploaded_at"
 
     def write(self, numbered: DataFrame, folder: Location) -> None:
-        write_landing(numbered, folder.path, subfolder="concat('delivery=', delivery)")
+        write_landing(numbered, folder.path, subfolder="concat('delivery=', delivery)", if_empty="\n")
+
+    def read(self, folder: Location) -> DataFrame:
+        return read_landing(folder.spark, folder.path)
 
     def watch(self, folder: Location) -> DataFrame:
-        return read_landing(folder.spark, folder.path, streaming=True)
+        return watch_landing(folder.spark, folder.path)
 
 
 def replay(
     archives: Sequence[Archive], follow: Callable[..., DataStreamWriter], path: str, deliveries: int = DELIVERIES
 ) -> Store:
-    """Run ``follow(*streams, path)`` over what has arrived since the last replay to ``path``, and return its store.
+    """Run ``follow(*streams, path)`` over the rows that no replay to ``path`` has had, and return its store.
 
     Each delivery is moved into the watched folders whole, and the stream is started from its checkpoint until it
     has caught up. A replay that was stopped continues with the deliveries that are still staged.
@@ -71,11 +77,11 @@ def replay(
     progress = Store(spark, f"{path}/_replay")
     feeds = {f"feed-{number}": archive for number, archive in enumerate(archives)}
     if not progress.facts.get("staged"):
-        folder, arrived = progress.new_folder("staged"), progress.facts.get("arrived", {})
+        folder = progress.new_folder("staged")
         for name, archive in feeds.items():
             (progress.location / name).make_folder()
-            arrived[name] = archive.stage(progress.location / f"{folder}/{name}", deliveries, arrived.get(name))
-        progress.commit(staged=folder, deliveries=deliveries, arrived=arrived)
+            archive.stage(progress.location / f"{folder}/{name}", deliveries, progress.location / name)
+        progress.commit(staged=folder, deliveries=deliveries)
 
     streams = [archive.watch(progress.location / name) for name, archive in feeds.items()]
     writer = follow(*streams, path).trigger(availableNow=True)

@@ -3,8 +3,10 @@
 import shutil
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +18,7 @@ from quakelight.sources.tables import read_table
 from quakelight.streaming.features import DAILY_FEATURES, read_daily_features, update_daily_features
 from tests.support.compare import assert_same_rows, sql_engine
 from tests.support.odd_fleet import write_tables
-from tests.support.rows import at
+from tests.support.rows import at, run_together
 
 
 class Stopped(Exception):
@@ -84,6 +86,55 @@ def test_a_later_replay_takes_only_what_has_arrived_since(spark, earlier_fleet,
     assert Store(spark, output).facts["last_batch"] == 5
 
 
+def test_rows_that_turn_up_with_old_arrival_times_are_not_lost(spark, odd_fleet, expected, tmp_path):
+    partial_fleet = shutil.copytree(odd_fleet, tmp_path / "partial")
+    for name, arrival in {"telemetry": "received_at", "seismic_events": "received_at", "telemetry_files": "uploaded_at"}.items():
+        newest_first = pq.read_table(f"{odd_fleet}/{name}.parquet").sort_by([(arrival, "descending")])
+        pq.write_table(newest_first[::2], partial_fleet / f"{name}.parquet")
+    stated_by = {
+        replays.stream_daily_stats: replays_sql.RAW_DAILY_STATS,
+        replays.stream_day_labels: replays_sql.DAY_LABELS,
+        replays.stream_upload_ingest: replays_sql.UPLOADED_READINGS,
+        upserts.upsert_telemetry: upserts_sql.UPSERT_TELEMETRY,
+        upserts.upsert_catalogue: upserts_sql.UPSERT_CATALOGUE,
+    }
+
+    def rerun(job) -> list[pa.Table]:
+        output = str(tmp_path / job.__name__)
+        return [job(spark, str(data_dir), output).toArrow() for data_dir in (partial_fleet, odd_fleet, odd_fleet)][1:]
+
+    for job, results in run_together({job: partial(rerun, job) for job in stated_by}).items():
+        for result in results.result():
+            assert_same_rows(result, expected(stated_by[job]))
+
+
+def test_arrivals_at_and_before_the_last_and_a_nested_rewrite_of_equal_size_are_seen(spark, tmp_path):
+    write_tables(tmp_path, telemetry_files=[])
+    folder = tmp_path / "telemetry.parquet/year=2023/month=1"
+    folder.mkdir(parents=True)
+
+    def deliver(number: int, pressure: float, seconds_earlier: int = 0) -> int:
+        times = {"recorded_at": at("2023-01-01") + timedelta(hours=number)}
+        times["received_at"] = at("2023-01-02") - timedelta(seconds=seconds_earlier)
+        reading = {"reading_id": number, "site_id": 1, **times, **dict.fromkeys(MEASURES, pressure)}
+        pq.write_table(pa.Table.from_pylist([reading]), folder / f"{number}.parquet", compression=None)
+        return (folder / f"{number}.parquet").stat().st_size
+
+    def stored() -> list[float]:
+        return sorted(row.inj_whp for row in upserts.upsert_telemetry(spark, tmp_path, tmp_path / "store").collect())
+
+    def counted() -> int:
+        return replays.stream_daily_stats(spark, str(tmp_path), str(tmp_path / "stats")).first().n_readings
+
+    deliver(0, 1.0)
+    assert (stored(), counted()) == ([1], 1)
+    size = deliver(1, 2.0)
+    deliver(2, 3.0, seconds_earlier=1)
+    assert (stored(), counted()) == ([1, 2, 3], 3)
+    assert deliver(1, 1.5) == size
+    assert stored() == [1, 1.5, 3]
+
+
 def test_features_do_not_depend_on_how_often_or_in_what_order_readings_come(spark, odd_fleet, expected, tmp_path):
     readings, store = read_table(spark, odd_fleet, "telemetry"), Store(spark, str(tmp_path))
     scattered, rest = (readings.where(f"pmod(hash(reading_id), 2) = {part}") for part in (0, 1))

@@ -11,6 +11,7 @@ from quakelight.functions.csv import split_fields
 from quakelight.functions.numbers import parse_number
 from quakelight.functions.times import parse_mixed_time
 from quakelight.jobs.ingest import ingest_catalogue_files, ingest_telemetry_files
+from quakelight.sources.landing import read_landing
 from quakelight.sources.store import Store
 from tests.support.rows import at, columns_of
 
@@ -78,3 +79,27 @@ def test_one_bad_value_refuses_a_whole_bulletin(spark, tmp_path):
     assert [tuple(row) for row in loaded] == [(1, 2, 7, "a", at("2023-01-01 10:00:00.25"), 0.7, None, None, None)]
     quarantine = columns_of(Store(spark, output).read("catalogue_quarantine"), "line_no")
     assert quarantine["reason"] == ["file_refused", "file_refused", "bad_number"]
+
+
+def test_a_file_landed_twice_loads_once_and_an_empty_one_waits_in_quarantine(spark, tmp_path):
+    landing, output, text = tmp_path / "landing", str(tmp_path / "store"), f"{HEADER}\n2023-02-02,{VALUES}"
+    for subfolder in ("monday", "resent"):
+        (landing / subfolder).mkdir(parents=True)
+        (landing / subfolder / "7_1_20230301T080000.csv").write_text(text)
+    (landing / "7_2_20230301T080000.csv").touch()
+
+    def ingest() -> tuple[list[int], list[tuple]]:
+        loaded = columns_of(ingest_telemetry_files(spark, "unused", output, str(landing)), "file_id")["file_id"]
+        return loaded, Store(spark, output).read("telemetry_quarantine").select("file_id", "reason").collect()
+
+    assert ingest() == ingest() == ([1], [(2, "empty")])
+    (landing / "7_2_20230301T080000.csv").write_text(text)
+    assert ingest() == ([1, 2], [(2, "empty")])
+
+
+def test_known_files_are_not_opened_again(spark, tmp_path):
+    for file_id in (1, 2):
+        (tmp_path / f"7_{file_id}_20230301T080000.csv").write_text(HEADER)
+    files = read_landing(spark, str(tmp_path), known=spark.sql("SELECT 1L AS file_id"))
+    (tmp_path / "7_1_20230301T080000.csv").unlink()
+    assert {row.file_id for row in files.collect()} == {2}
