@@ -1,12 +1,10 @@
 """Working space inside the checkpoint folder that the whole cluster shares."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +16,14 @@ _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 _until_exit: dict[tuple[str, str], Location] = {}
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """Stands in for the shared folder on a single machine, until the process ends."""
-    return tempfile.TemporaryDirectory(prefix="quakelight-", ignore_cleanup_errors=True)
-
-
 def workspace(spark: SparkSession) -> str:
-    """This library's part of the shared folder. Only a session on a single machine may leave that unset."""
+    """This library's part of the shared folder. A single machine may leave that unset, and uses its warehouse."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-        shared = f"file:{_local_folder().name}"
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/quakelight"
 
 
