@@ -83,3 +83,8 @@ def parse_mixed_time(text: str) -> str:
 def parse_instant(text: str) -> str:
     """A full ISO date and time with up to six decimals of a second, or null."""
     return _parse(text, _INSTANT)
+
+
+def parse_iso_time(text: str) -> str:
+    """A whole ISO date, with or without a time of day but without a zone, or null."""
+    return f"coalesce({parse_instant(text)}, {_parse(text, _ISO)})"

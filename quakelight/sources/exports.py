@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quakelight.functions.columns import derive, derive_once, quoted, text_literal
 from quakelight.functions.csv import field_value
 from quakelight.functions.numbers import parse_flag, parse_number
-from quakelight.functions.times import day_of, parse_instant, parse_mixed_time
+from quakelight.functions.times import day_of, parse_instant, parse_iso_time, parse_mixed_time
 from quakelight.sources.schemas import SCHEMAS, TIME
 from quakelight.sources.scratch import materialize
 
@@ -27,9 +27,12 @@ def _convert(text: str, sql_type: str) -> str:
 
 
 def parse_timestamps(df: DataFrame, column: str, pattern: str | None = None) -> DataFrame:
-    """Type a text column that has one format throughout: a Spark datetime ``pattern``, or else ISO."""
+    """Type a text column that has one format throughout: a Spark datetime ``pattern``, or else ISO.
+
+    Part of a date is an error, and so is a zone, which a plant's clock does not have.
+    """
     text = quoted(column)
-    parsed = f"to_timestamp_ntz({text}, {text_literal(pattern)})" if pattern else f"try_cast({text} AS {TIME})"
+    parsed = f"to_timestamp_ntz({text}, {text_literal(pattern)})" if pattern else parse_iso_time(text)
     return derive(df, **{column: _or_fail(parsed, text, column)})
 
 
@@ -47,14 +50,27 @@ def _hold_numbers(raw: DataFrame, columns: list[str]) -> list[str]:
     return list(compress(columns, raw.selectExpr(*tests).collect()[0])) if columns else []
 
 
-def read_export(spark: SparkSession, path: str, table: str, site_id: int = 0) -> DataFrame:
-    """Load headered CSV with one record per line as one of the input tables, binding columns by name.
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open."""
+    return not spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
+def read_export(
+    spark: SparkSession, path: str, table: str, site_id: int = 0, multiline: bool | None = None
+) -> DataFrame:
+    """Load headered CSV as one of the input tables, binding columns by name.
+
+    Quoted fields may hold line breaks, but then each file is read by one task. So unless ``multiline`` says which
+    kind an export is, it is first searched for them.
 
     An export without a site column belongs to ``site_id``. Undeclared columns are kept, as numbers where they hold
     nothing else. The result is written as Parquet, which also pins any row numbers handed out here.
     """
     schema = SCHEMAS[table]
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    multiline = _has_quoted_line_breaks(spark, path) if multiline is None else multiline
+    # Naming another text as the null value keeps a quoted empty text apart from a field with nothing in it.
+    reader = spark.read.options(header=True, escape='"', multiLine=multiline, nullValue="\0")
+    raw = reader.csv(path, enforceSchema=False, mode="FAILFAST")
     types = {name: schema.types[name] for name in raw.columns if name in schema.types}
     types |= dict.fromkeys(_hold_numbers(raw, [name for name in raw.columns if name not in types]), "double")
     texts = derive_once(raw, **{f"_text_{name}": field_value(quoted(name)) for name in types})
@@ -80,5 +96,6 @@ def read_events(spark: SparkSession, path: str, site_id: int = 0) -> DataFrame:
 
 
 def write_export(df: DataFrame, path: str) -> None:
-    """Write a flat table whose texts hold no line breaks as a new folder of CSV files for :func:`read_export`."""
-    df.write.options(header=True, escape='"', timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    """Write a flat table as a new folder of CSV files for :func:`read_export`, with its texts exactly as they are."""
+    writer = df.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
