@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from quakelight.sources.files import is_small
 from quakelight.sources.scratch import materialize
 
+# The most rows times columns of a broadcast table.
+BROADCAST_VALUES = 2_000_000
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", at_most: int | None = None
+) -> DataFrame:
     """Join so that a frequent key does not end up in one task.
 
-    A table that is proven small is broadcast. Any other is written first, which tells its true size. If it is still
-    large, both sides now enter the join straight from a shuffle, and only then does adaptive execution split skewed
-    partitions; it would not behind an aggregate on the same keys.
+    The table is broadcast only if it comes from little data and also has few rows, for a small file can unfold into
+    millions. They are counted, unless the caller has proven them to be ``at_most`` so many.
+
+    Any other table is written first. Both sides then enter the join straight from a shuffle, and only then does
+    adaptive execution split skewed partitions; it would not behind an aggregate on the same keys.
     """
-    if not is_small(table):
-        table = materialize(table)
-    return rows.join(F.broadcast(table) if is_small(table) else table, list(on), how)
+    is_written = not is_small(table)
+    table = materialize(table) if is_written else table
+    if is_small(table) and (table.count() if at_most is None else at_most) * len(table.columns) <= BROADCAST_VALUES:
+        return rows.join(F.broadcast(table), list(on), how)
+    return rows.join((table if is_written else materialize(table)).hint("merge"), list(on), how)

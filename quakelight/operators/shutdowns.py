@@ -23,16 +23,32 @@ MONTHLY_MEANS = ("inj_flow", "inj_whp", "prod_flow", "is_producing")
 # The calendar is looked up in blocks of so many days, which fit the bits of one number.
 BLOCK_DAYS = 32
 
+# A calendar of more blocks than this is first cut down to the dates in use, which costs a scan of those.
+MANY_BLOCKS = 50_000
+
 
 def _block_of(day: str) -> str:
     return floor_div(day, BLOCK_DAYS)
 
 
-def _calendar_bits(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series and block of days, one bit for each covered midnight and one for each wholly covered day."""
+def _day_ranges(periods: DataFrame, keys: Sequence[str], placed: DataFrame) -> tuple[DataFrame, int]:
+    """The periods as day numbers, and a bound on their blocks. One without a known end may run to the year 9999."""
+
+    def count_blocks(ranges: DataFrame) -> int:
+        return ranges.selectExpr(f"coalesce(sum((_end - _start) DIV {BLOCK_DAYS} + 2), 0)").first()[0]
+
     numbered = periods.where("start_date <= end_date").selectExpr(
         *keys, "unix_date(start_date) AS _start", "unix_date(end_date) AS _end"
     )
+    if (blocks := count_blocks(numbered)) <= MANY_BLOCKS:
+        return numbered, blocks
+    first, last = placed.selectExpr("coalesce(min(_day), 0)", "coalesce(max(_day), 0)").first()
+    cut = derive(numbered, _start=f"greatest(_start, {first})", _end=f"least(_end, {last + 1})").where("_start <= _end")
+    return cut, count_blocks(cut)
+
+
+def _calendar_bits(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series and block of days, one bit for each covered midnight and one for each wholly covered day."""
     blocks = derive(numbered, _block=f"explode(sequence({_block_of('_start')}, {_block_of('_end')}))")
 
     def bits_before(day: str) -> str:
@@ -53,7 +69,8 @@ def mark_shutdowns(df: DataFrame, periods: DataFrame, time: str, keys: Sequence[
     with at most one match per row, however many periods overlap or repeat.
     """
     placed = derive(derive(df, _day=f"unix_date({day_of(time)})"), _block=_block_of("_day"))
-    joined = look_up(placed, _calendar_bits(periods, keys), [*keys, "_block"])
+    ranges, blocks = _day_ranges(periods, keys, placed)
+    joined = look_up(placed, _calendar_bits(ranges, keys), [*keys, "_block"], at_most=blocks)
     all_day, at_midnight = (f"getbit({bits}, pmod(_day, {BLOCK_DAYS})) = 1" for bits in ("_whole_days", "_midnights"))
     covered = f"{all_day} OR ({at_midnight} AND {time} = CAST({day_of(time)} AS TIMESTAMP_NTZ))"
     return derive(joined, in_shutdown=f"coalesce({covered}, false)").drop("_day", "_block", "_midnights", "_whole_days")
