@@ -2,14 +2,15 @@
 
 Events are binned into cells so small that all events of a cell are linked, which turns even the densest swarm
 into a graph of cells with a bounded number of neighbours each. One pair of events per pair of neighbouring cells
-settles most links. Single events are compared only where cells could touch and are not yet connected otherwise.
+settles most links. Where cells could touch and are not yet connected otherwise, they are divided again and again, and
+only those parts are followed whose boxes still come within reach of each other.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quakelight.domain import COORDINATES, HORIZON, SITE
 from quakelight.functions.columns import derive, record, summarize
@@ -18,6 +19,8 @@ from quakelight.functions.times import floor_div, micros, slot, to_micros
 from quakelight.operators.components import connected_components, replace_by_root
 from quakelight.operators.labels import is_significant
 from quakelight.operators.lookups import look_up
+from quakelight.operators.readings import order_readings
+from quakelight.operators.series import Series
 from quakelight.sources.scratch import materialize
 
 LINK_METRES = 150.0
@@ -28,6 +31,10 @@ CELL_SHARE = 0.57
 CELL_REACH = 2
 BLOCK_CELLS = 6
 
+# A cell, and each of its parts in turn, is divided into so many parts along a curve that keeps close events together.
+PARTS = 8
+CURVE_BITS = 12
+
 _GRID = tuple(f"_cell_{axis}" for axis in COORDINATES)
 _AXES = ("t", *COORDINATES)
 
@@ -42,9 +49,9 @@ def _within_link(first: tuple[str, str], second: tuple[str, str], metres: float,
     return f"({wait} <= {to_micros(span)}L AND {squared} <= {double(metres * metres)})"
 
 
-def _cells(points: DataFrame, address: Sequence[str]) -> DataFrame:
-    """The occupied cells, numbered in time order, with the box around their events and their first and last."""
-    cells = summarize(
+def _boxes(points: DataFrame, address: Sequence[str]) -> DataFrame:
+    """The box around the events at each address, and their first and last."""
+    return summarize(
         points,
         address,
         low=record({axis: f"min(_point.{axis})" for axis in _AXES}),
@@ -52,7 +59,11 @@ def _cells(points: DataFrame, address: Sequence[str]) -> DataFrame:
         earliest="min(_point)",
         latest="max(_point)",
     )
-    return materialize(derive(cells.orderBy(*address), cell="monotonically_increasing_id()"))
+
+
+def _cells(points: DataFrame, address: Sequence[str]) -> DataFrame:
+    """The boxes of the occupied cells, numbered in time order."""
+    return materialize(derive(_boxes(points, address).orderBy(*address), cell="monotonically_increasing_id()"))
 
 
 def _neighbours(cells: DataFrame, keys: Sequence[str], metres: float, span: timedelta) -> DataFrame:
@@ -71,15 +82,48 @@ def _neighbours(cells: DataFrame, keys: Sequence[str], metres: float, span: time
     return materialize(pairs.selectExpr("a", "b", f"{certain} AS certain"))
 
 
-def _confirmed(doubtful: DataFrame, cells: DataFrame, members: DataFrame, metres: float, span: timedelta) -> DataFrame:
-    """The pairs of cells in which some event of ``a`` finds a partner in ``b``; each stops at its first."""
-    facing = (
-        doubtful.join(cells.selectExpr("cell AS b", "low", "high"), "b")
-        .join(members.selectExpr("cell AS a", "_point AS _from"), "a")
-        .where(_within_link(("_from", "_from"), ("low", "high"), metres, span))
+def _along_curve(members: DataFrame) -> DataFrame:
+    """Give each event its ``position`` in its cell, along a Z-order curve through the cell's box."""
+    steps = {
+        f"_step_{axis}": f"bigint(nvl(try_divide(_point.{axis} - low.{axis}, high.{axis} - low.{axis}), 0) "
+        f"* {2**CURVE_BITS - 1})"
+        for axis in COORDINATES
+    }
+    bits = (
+        f"shiftleft({step} & {2**bit}, {2 * bit + index})"
+        for bit in range(CURVE_BITS)
+        for index, step in enumerate(steps)
     )
-    linked = _within_link(("_from", "_from"), ("_point", "_point"), metres, span)
-    return facing.join(members, F.expr(f"b = cell AND {linked}"), "left_semi")
+    placed = derive(members, **steps).selectExpr("cell", "_point", "_point.*", f"{' | '.join(bits)} AS _curve")
+    numbered = order_readings(materialize(placed), Series(("cell",), ("_curve", *COORDINATES, "t")))
+    return materialize(numbered.select("cell", "position", "_point"))
+
+
+def _bridges(doubtful: DataFrame, members: DataFrame, metres: float, span: timedelta) -> DataFrame:
+    """The groups ``a`` and ``b`` that some pair of events in their ``doubtful`` cells does link.
+
+    Each round divides the parts that still face each other, down to single events. The search between two groups
+    ends with the first link, and its joins go by part, so that two dense cells are spread over many tasks.
+    """
+    members = _along_curve(members)
+    size, last_position = 1, members.selectExpr("max(position)").first()[0]
+    while size * PARTS <= last_position:
+        size *= PARTS
+    groups, found = ["group_a", "group_b"], []
+    pairs = derive(doubtful, whole_a="0L", whole_b="0L")
+    while size and not pairs.isEmpty():
+        parts = materialize(_boxes(derive(members, part=f"position DIV {size}"), ["cell", "part"]))
+        for side in "ab":
+            own = (f"{name} AS {name}_{side}" for name in ("part", "low", "high", "earliest", "latest"))
+            divided = parts.selectExpr(f"cell AS {side}", f"part DIV {PARTS} AS whole_{side}", *own)
+            pairs = pairs.join(divided, [side, f"whole_{side}"])
+        near = pairs.where(_within_link(("low_a", "high_a"), ("low_b", "high_b"), metres, span))
+        certain = _within_link(("latest_a", "latest_a"), ("earliest_b", "earliest_b"), metres, span)
+        facing = near.selectExpr(*groups, "a", "b", "part_a AS whole_a", "part_b AS whole_b", f"{certain} AS certain")
+        facing = materialize(facing.hint("rebalance"))
+        found.append(facing.where("certain").select(*groups).distinct())
+        pairs, size = look_up(facing, found[-1], groups, "left_anti").drop("certain"), size // PARTS
+    return materialize(reduce(DataFrame.union, found).toDF("a", "b"))
 
 
 def _swarm_of_cell(points: DataFrame, keys: Sequence[str], metres: float, span: timedelta) -> DataFrame:
@@ -92,10 +136,12 @@ def _swarm_of_cell(points: DataFrame, keys: Sequence[str], metres: float, span:
 
     doubtful = pairs.where("NOT certain").selectExpr("a", "b", "a AS group_a", "b AS group_b")
     doubtful = replace_by_root(replace_by_root(doubtful, "group_a", groups), "group_b", groups)
-    members = points.select(*address, "_point").distinct().join(cells, address).select("cell", "_point")
-    links = _confirmed(doubtful.where("group_a != group_b"), cells, members, metres, span)
-    bridges = materialize(links.selectExpr("group_a AS a", "group_b AS b").distinct())
-    return replace_by_root(swarms, "_swarm", connected_components(bridges))
+    doubtful = materialize(doubtful.where("group_a != group_b"))
+    if doubtful.isEmpty():
+        return swarms
+    in_doubt = cells.join(doubtful.selectExpr("explode(array(a, b)) AS cell"), "cell", "left_semi")
+    members = look_up(points.select(*address, "_point"), in_doubt.drop("earliest", "latest"), address, "inner")
+    return replace_by_root(swarms, "_swarm", connected_components(_bridges(doubtful, members.distinct(), metres, span)))
 
 
 def event_swarms(

@@ -3,6 +3,10 @@
 import random
 from datetime import timedelta
 
+from pyspark.sql.functions import lit
+
+from quakelight.domain import COORDINATES
+from quakelight.operators import swarms
 from quakelight.operators.components import connected_components
 from quakelight.plans.seismicity import event_swarms
 from quakelight.plans.seismicity_sql import EVENT_SWARMS
@@ -36,7 +40,25 @@ def test_swarms_match_a_search_over_all_pairs(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, seismic_events=events)
 
-    swarms = event_swarms(spark, data_dir).toArrow()
+    found = event_swarms(spark, data_dir).toArrow()
+
+    assert_same_rows(found, sql_engine(data_dir).sql(EVENT_SWARMS).to_arrow_table())
+    assert found.to_pandas().groupby("site_id").swarm_size.max().tolist()[:3] == [40, 1, 60]
+
 
-    assert_same_rows(swarms, sql_engine(data_dir).sql(EVENT_SWARMS).to_arrow_table())
-    assert swarms.to_pandas().groupby("site_id").swarm_size.max().tolist()[:3] == [40, 1, 60]
+def test_dense_clusters_just_out_of_reach_are_told_apart_without_comparing_all_pairs(spark):
+    """Two balls of radius 10 lie on a diagonal, so their boxes are in reach. Site 2 has one pair that just links."""
+    ball = spark.range(400_000).selectExpr("id", "1L AS site_id", "array(randn(1), randn(2), randn(3)) AS towards")
+    tips = spark.range(400_000, 400_002).selectExpr("id", "2L AS site_id", "array_repeat(1D - 2 * (id % 2), 3) AS towards")
+    directions = ball.where("id < 200000").union(ball.where("id >= 398000").withColumn("site_id", lit(2))).union(tips)
+    length = "sqrt(aggregate(towards, 0D, (total, part) -> total + part * part))"
+    apart = "IF(site_id = 1, 170.001, 169.9999) / sqrt(3)"
+    events = directions.selectExpr(
+        "string(id) AS event_id",
+        "site_id",
+        "0D AS magnitude",
+        "TIMESTAMP_NTZ '2023-01-01 00:00:00' + make_dt_interval(0, 0, 0, id % 9973) AS occurred_at",
+        *(f"40 + id % 2 * {apart} + 10 * towards[{n}] / {length} AS {axis}" for n, axis in enumerate(COORDINATES)),
+    )
+    sizes = swarms.event_swarms(events).select("site_id", "swarm_id", "swarm_size").distinct().drop("swarm_id")
+    assert sorted(sizes.collect()) == [(1, 100_000), (1, 100_000), (2, 2002)]
