@@ -1,14 +1,13 @@
 """How unusual a reading is, without any labels.
 
-Each signal is first measured against its usual level and spread at the same site in the same state, running or idle.
-That makes plants comparable and keeps a mere stop from counting as a danger. The score is then the Mahalanobis
-distance under the fleet's correlations, so it also rises for a combination that is odd although each value is
-ordinary, such as pressure climbing while flow does not.
+Each signal is measured against its median and its usual range at the same site in the same state, running or idle.
+That makes plants comparable and keeps a mere stop from counting as a danger. No one signal can count for more than
+three deviations, and a fall counts half as much as a rise. The highest scores thus go to pressure and flow building
+up together, and not to one sensor's glitch.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from quakelight.domain import SITE
@@ -32,8 +31,12 @@ PATTERN = {
     "inj_flow_build_up": "inj_flow_mean_1h - inj_flow_mean_48h",
 }
 
-# Correlations are shrunk by this share, so that nearly identical signals do not magnify sensor noise.
-SHRINKAGE = 0.2
+MOST_DEVIATIONS = 3.0
+FALL_WEIGHT = 0.5
+
+# The middle 80% of a normal distribution span so many standard deviations.
+CENTRAL_RANGE = 2.563
+SKETCH_ACCURACY = 1000
 
 # A signal that varies less than this at a site is constant there, and says nothing.
 MIN_SPREAD = 1e-9
@@ -43,10 +46,7 @@ def anomaly_scores(signals: DataFrame, identity: Sequence[str], keys: Sequence[s
     """Each row's ``anomaly_score``, about 1 or less when typical, and the ``main_signal`` that deviates most."""
     pattern = materialize(derive(signals, **PATTERN, _running=IS_ACTIVE).select(*identity, "_running", *PATTERN))
     deviations = _deviations(pattern, [*keys, "_running"])
-    squares = [
-        "pow(" + " + ".join(f"{double(factor)} * {name}" for factor, name in zip(row, PATTERN) if factor) + ", 2)"
-        for row in _whitening(deviations)
-    ]
+    squares = [f"{name} * {name}" for name in PATTERN]
     is_largest = " ".join(f"WHEN abs({name}) THEN {text_literal(name)}" for name in PATTERN)
     return derive(deviations, _largest=f"greatest({', '.join(f'abs({name})' for name in PATTERN)})").selectExpr(
         *identity,
@@ -56,23 +56,12 @@ def anomaly_scores(signals: DataFrame, identity: Sequence[str], keys: Sequence[s
 
 
 def _deviations(pattern: DataFrame, groups: list[str]) -> DataFrame:
-    """Replace each signal by its distance from its group's mean, in standard deviations; 0 if unknown."""
+    """Replace each signal by its softly limited distance from its group's median, in deviations; 0 if unknown."""
     usual, distances = {}, {}
     for name in PATTERN:
-        usual[f"_mean_{name}"] = f"avg({name})"
-        usual[f"_spread_{name}"] = f"stddev_pop({name})"
-        distance = f"IF(_spread_{name} > {double(MIN_SPREAD)}, ({name} - _mean_{name}) / _spread_{name}, 0)"
-        distances[name] = f"coalesce({distance}, 0)"
-    return derive(look_up(pattern, summarize(pattern, groups, **usual), groups), **distances)
-
-
-def _whitening(deviations: DataFrame) -> np.ndarray:
-    """The triangular matrix that turns the deviations into uncorrelated ones."""
-    names = list(PATTERN)
-    rows, columns = np.tril_indices(len(names))
-    products = [f"coalesce(sum({names[row]} * {names[column]}), 0)" for row, column in zip(rows, columns)]
-    count, *sums = deviations.selectExpr("count(*)", *products).collect()[0]
-    correlation = np.zeros((len(names), len(names)))
-    correlation[rows, columns] = correlation[columns, rows] = np.divide(sums, max(count, 1))
-    shrunk = (1 - SHRINKAGE) * correlation + SHRINKAGE * np.eye(len(names))
-    return np.tril(np.linalg.inv(np.linalg.cholesky(shrunk)))
+        usual[f"_usual_{name}"] = f"percentile_approx({name}, array(0.1D, 0.5D, 0.9D), {SKETCH_ACCURACY})"
+        spread = f"(_usual_{name}[2] - _usual_{name}[0]) / {double(CENTRAL_RANGE)}"
+        distance = f"IF({spread} > {double(MIN_SPREAD)}, ({name} - _usual_{name}[1]) / ({spread}), 0)"
+        distances[name] = f"coalesce({double(MOST_DEVIATIONS)} * tanh({distance} / {double(MOST_DEVIATIONS)}), 0)"
+    limited = derive(look_up(pattern, materialize(summarize(pattern, groups, **usual)), groups), **distances)
+    return derive(limited, **{name: f"IF({name} < 0, {double(FALL_WEIGHT)}, 1) * {name}" for name in PATTERN})
