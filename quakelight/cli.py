@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,15 @@ JOB_OPTIONS = {
     "model_dir": {"help": "where the model is saved"},
     "landing": {"help": "the folder of uploaded CSV files"},
     "on_date": {"help": "the date asked about, as yyyy-MM-dd", "type": date.fromisoformat},
+    "metrics": {"help": "the measures to return", "nargs": "+"},
+    "magnitudes": {"help": "the magnitude cut-offs to compare", "nargs": "+", "type": float},
+    "min_magnitude": {"help": "count only events above this magnitude", "type": float},
+}
+
+# The settings that it offers for a job that takes a recipe.
+RECIPE_OPTIONS = {
+    "min_magnitude": {"help": "learn from events above this magnitude", "type": float},
+    "max_samples": {"help": "the most labelled rows that a pooled forest learns from", "type": int},
 }
 
 
@@ -43,7 +53,12 @@ def _parameters(function: Callable) -> list[str]:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
+    given = {name: value for name, value in vars(arguments).items() if value is not None}
+    parameters = inspect.signature(arguments.function).parameters
+    options = {name: given[name] for name in JOB_OPTIONS.keys() & parameters.keys() & given.keys()}
+    if "recipe" in parameters:
+        settings = {name: given[name] for name in RECIPE_OPTIONS.keys() & given.keys()}
+        options["recipe"] = replace(parameters["recipe"].default, **settings)
     return arguments.function(spark, arguments.data, **options)
 
 
@@ -73,8 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(function)
         command = names.add_parser(name, parents=[result], help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data", required=True, help="the folder of input tables")
-        for option in (option for option in _parameters(function) if option in JOB_OPTIONS):
-            command.add_argument(f"--{option.replace('_', '-')}", **JOB_OPTIONS[option])
+        options = {option: JOB_OPTIONS[option] for option in _parameters(function) if option in JOB_OPTIONS}
+        for option, settings in (options | RECIPE_OPTIONS if "recipe" in _parameters(function) else options).items():
+            command.add_argument(f"--{option.replace('_', '-')}", **settings)
         command.set_defaults(action=_run, function=function)
 
     command = commands.add_parser("watch", parents=[result], help="keep a live table current from watched folders")

@@ -5,28 +5,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakelight.domain import DAY, SIGNIFICANT_MAGNITUDE, SITE
-from quakelight.functions.columns import derive, summarize, text_literal
+from quakelight.domain import DAY, LOW_MAGNITUDE, SIGNIFICANT_MAGNITUDE, SITE
+from quakelight.functions.columns import derive, fan_out, summarize, text_literal
 from quakelight.functions.numbers import double
 from quakelight.functions.times import day_of
 from quakelight.jobs.locations import output_folder
-from quakelight.jobs.training import daily_samples, reading_samples, window_model, window_samples
+from quakelight.jobs.training import daily_samples, fold_metrics, reading_samples, window_model, window_samples
 from quakelight.models import importance
 from quakelight.models.bundle import Bundle, load_model, save_model
 from quakelight.models.forest import fit_forest
 from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIPE, Recipe
-from quakelight.models.validation import cross_validate, walk_forward
+from quakelight.models.validation import cross_validate, score_held_out, walk_forward
 from quakelight.operators.alerts import binary_decision
 from quakelight.operators.features import THREE_DAY_FEATURES
+from quakelight.operators.labels import label_days
 from quakelight.operators.lookups import look_up
 from quakelight.operators.metrics import COUNTS, SCORES, classification_metrics, confusion_matrix, fold_metrics_long
 from quakelight.operators.series import days_of
-from quakelight.operators.splits import chronological_split
+from quakelight.operators.splits import chronological_split, stratified_folds
 from quakelight.plans.fleet import Fleet
 from quakelight.sources.scratch import materialize
 from quakelight.sources.store import Store
-from quakelight.sources.tables import small_table
 
 # Two probabilities that are further apart than this count as different.
 SAME_SCORE = 1e-12
@@ -45,6 +45,14 @@ def _ranked_features(bundle: Bundle) -> DataFrame:
     return derive(ranked, in_top_20="importance_rank <= 20")
 
 
+def _validation_of(fleet: Fleet, bundle: Bundle) -> DataFrame:
+    """The metrics per fold that were saved with a model. One that was saved without them is cross-validated now."""
+    if "metrics" in bundle.tables:
+        return bundle.tables["metrics"]
+    samples = materialize(window_samples(fleet, bundle.recipe.min_magnitude, bundle.feature_names))
+    return fold_metrics(cross_validate(samples, bundle.recipe))
+
+
 def evaluate_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, min_magnitude: float = SIGNIFICANT_MAGNITUDE
 ) -> DataFrame:
@@ -70,9 +78,7 @@ def model_report(
     )
     stored = store.replace("model_card", card)
     store.replace("feature_importance", _ranked_features(bundle))
-    # A model that was fitted on demand has not been cross-validated.
-    no_folds = small_table(spark, [], "fold int, precision double, recall double, f1 double")
-    store.replace("fold_metrics", fold_metrics_long(bundle.tables.get("metrics", no_folds), ["fold"]))
+    store.replace("fold_metrics", fold_metrics_long(_validation_of(fleet, bundle), ["fold"]))
     store.commit()
     return stored
 
@@ -115,6 +121,35 @@ def recipe_comparison(
     return reduce(DataFrame.unionByName, in_parallel(spark, assess, recipes))
 
 
+def magnitude_cutoff_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    magnitudes: Sequence[float] = (LOW_MAGNITUDE, SIGNIFICANT_MAGNITUDE),
+    recipe: Recipe = WINDOW_RECIPE,
+) -> DataFrame:
+    """How a three-day model that learns from events above each magnitude warns of events above each, on held-out days.
+
+    All models share the same folds, which are stratified by all labels together.
+    """
+    fleet = Fleet(spark, data_dir)
+    labels = {magnitude: f"_label_{number}" for number, magnitude in enumerate(sorted(set(magnitudes)))}
+    samples = window_samples(fleet, min(labels)).withColumnRenamed("label", labels[min(labels)])
+    for magnitude, label in list(labels.items())[1:]:
+        samples = label_days(samples, fleet.significant(magnitude), label=label)
+    strata = materialize(derive(samples, _stratum=" + ".join(labels.values())))
+    dealt = materialize(stratified_folds(strata, "_stratum", DAY, seed=recipe.seed))
+    outcomes = [{"test_magnitude": double(magnitude), "label": label} for magnitude, label in labels.items()]
+
+    def assess(magnitude: float) -> DataFrame:
+        held_out = score_held_out(derive(dealt, label=labels[magnitude]), recipe)
+        return fan_out(held_out, [f"{double(magnitude)} AS train_magnitude", "probability"], outcomes)
+
+    pair = ["train_magnitude", "test_magnitude"]
+    counts = confusion_matrix(reduce(DataFrame.unionByName, map(assess, labels)), pair)
+    totals = ("tp + fp + fn + tn AS n_samples", "tp + fn AS n_positive")
+    return classification_metrics(counts).selectExpr(*pair, *totals, *COUNTS, *SCORES)
+
+
 def window_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The 28 daily features ranked by how much the saved three-day model leans on them over its three days."""
     return _ranked_features(window_model(Fleet(spark, data_dir), model_dir))

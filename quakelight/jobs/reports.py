@@ -17,7 +17,7 @@ from quakelight.operators.features import (
 from quakelight.operators.labels import label_days
 from quakelight.operators.readings import measures_of
 from quakelight.operators.reports import yearly_event_counts
-from quakelight.operators.windows import predictable_dates, stack_days
+from quakelight.operators.windows import predictable_dates, reading_dates, stack_days
 from quakelight.plans.fleet import Fleet
 from quakelight.sources.scratch import materialize
 from quakelight.sources.store import Store, publish
@@ -25,7 +25,7 @@ from quakelight.sources.tables import small_table
 
 
 def _cleaned_table(fleet: Fleet) -> DataFrame:
-    return fleet.cleaned_in_order.select(*READING, "position", *measures_of(fleet.readings))
+    return fleet.cleaned.select(*READING, "position", *measures_of(fleet.readings))
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,9 +83,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     stacked = stack_days(days, THREE_DAY_FEATURES.names).select(*DAY, "first_date", "features", "has_event")
     windows = store.replace("labelled_windows", stacked)
     years = store.replace("yearly_event_counts", yearly_event_counts(fleet.operating_events))
-    dates = store.replace("predictable_dates", predictable_dates(fleet.readings))
+    logged = materialize(reading_dates(fleet.readings)).withColumnRenamed("date", "recorded_at")
+    dates = store.replace("predictable_dates", predictable_dates(logged))
 
-    summary = fleet.readings.select(*SITE).union(fleet.events.select(*SITE)).distinct()
+    summary = logged.select(*SITE).union(fleet.events.select(*SITE)).distinct()
     for part in (
         summarize(days, SITE, n_readings="sum(n_readings)", n_days="count(*)"),
         summarize(years, SITE, n_events="sum(event_count)"),

@@ -16,7 +16,7 @@ from quakelight.models.importance import importance_by_feature, top_features
 from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIPE, Recipe
 from quakelight.models.scaling import fit_scaling
-from quakelight.models.site_forests import fit_site_forests, score_by_site
+from quakelight.models.site_forests import fit_site_forests, fit_site_scalings, score_by_site
 from quakelight.models.validation import cross_validate
 from quakelight.operators import metrics
 from quakelight.operators.alerts import score_history
@@ -38,7 +38,8 @@ from quakelight.sources.store import Store, Table, by_hash
 
 log = logging.getLogger(__name__)
 
-SITE_MODELS = Table("site_models", SITE, by_hash("site_id"))
+SITE_SCALINGS = Table("site_scalings", SITE, by_hash("site_id"))
+SITE_FORESTS = Table("site_forests", SITE, by_hash("site_id"))
 
 
 def window_samples(fleet: Fleet, min_magnitude: float, names: Sequence[str] = THREE_DAY_FEATURES.names) -> DataFrame:
@@ -53,7 +54,7 @@ def daily_samples(labelled_days: DataFrame) -> DataFrame:
 
 def reading_samples(fleet: Fleet, min_magnitude: float) -> DataFrame:
     """The per-reading model's samples, with their chronological ``split``."""
-    features = reading_features(chronological_split(fleet.cleaned_in_order, fleet.series), keep=["split"])
+    features = reading_features(chronological_split(fleet.cleaned, fleet.series), keep=["split"])
     assembled = assemble_features(features, reading_feature_names(fleet.readings))
     labelled = label_readings(assembled, fleet.significant(min_magnitude))
     return labelled.selectExpr(*SITE, "recorded_at", "reading_id", "split", "features", "int(near_event) AS label")
@@ -64,14 +65,18 @@ def _with_tables(bundle: Bundle, **tables: DataFrame) -> Bundle:
     return replace(bundle, tables={**tables, "importances": importances, "top_features": top_features(importances)})
 
 
+def fold_metrics(held_out: DataFrame) -> DataFrame:
+    """The counts and metrics of cross-validated samples, per fold and pooled as fold 0."""
+    counts = metrics.pool_folds(metrics.confusion_matrix(held_out, ["fold"])).orderBy("fold")
+    return metrics.enrichment(metrics.classification_metrics(counts))
+
+
 def _validate_and_fit(samples: DataFrame, names: Sequence[str], recipe: Recipe) -> tuple[DataFrame, Bundle]:
     """Cross-validated metrics per fold and pooled, and the final model fitted on all samples meanwhile."""
     balance = require_both_classes(samples, recipe)
     held_out, forest = in_parallel(samples.sparkSession, lambda fit: fit(samples, recipe), [cross_validate, fit_forest])
-    counts = metrics.pool_folds(metrics.confusion_matrix(held_out, ["fold"])).orderBy("fold")
     totals = (f"{balance.n_samples}L AS n_samples", f"{balance.n_positive}L AS n_positive")
-    scored = metrics.enrichment(metrics.classification_metrics(counts))
-    return scored.selectExpr("fold", *totals, *COUNTS, *SCORES, "enrichment"), Bundle(forest, names)
+    return fold_metrics(held_out).selectExpr("fold", *totals, *COUNTS, *SCORES, "enrichment"), Bundle(forest, names)
 
 
 def _save_and_report(fleet: Fleet, bundle: Bundle, model_dir: str | None) -> DataFrame:
@@ -118,8 +123,8 @@ def train_reading_model(
 ) -> DataFrame:
     """Save both layers of the traffic light: learned limits, and a per-reading model with its score history.
 
-    The model learns from the earlier readings of each site. Its cut-off is tuned on the later ones, which also
-    give the returned metrics.
+    The model learns from the earlier readings of each site, up to the recipe's ``max_samples``. Its cut-off is tuned
+    on all later ones, which also give the returned metrics.
     """
     fleet = Fleet(spark, data_dir)
     samples = materialize(reading_samples(fleet, recipe.min_magnitude))
@@ -159,11 +164,12 @@ def train_site_models(
     """Save a three-day model for each site that has seen both outcomes. Returns how each fits its own samples."""
     samples = materialize(window_samples(Fleet(spark, data_dir), recipe.min_magnitude))
     store = Store(spark, output_folder(spark, model_dir))
-    models = store.replace(SITE_MODELS, fit_site_forests(samples, THREE_DAY_FEATURES.names, recipe))
+    scalings = store.replace(SITE_SCALINGS, fit_site_scalings(samples, THREE_DAY_FEATURES.names))
+    forests = store.replace(SITE_FORESTS, fit_site_forests(samples, scalings, recipe))
     store.commit()
     counts = {name: f"IF(count(probability) > 0, {count}, NULL)" for name, count in metrics.counts_at().items()}
     return summarize(
-        score_by_site(samples, models),
+        score_by_site(samples, scalings, forests),
         SITE,
         n_samples="count(*)",
         n_positive="count_if(label = 1)",
@@ -172,10 +178,11 @@ def train_site_models(
     )
 
 
-def load_site_models(sites: DataFrame, model_dir: str) -> DataFrame:
-    """The saved models of the sites that ``sites`` mention, as :func:`score_by_site` takes them."""
-    stored = Store(sites.sparkSession, model_dir).read(SITE_MODELS, near=sites)
-    return stored.join(sites.select(*SITE).distinct(), list(SITE), "left_semi")
+def load_site_models(sites: DataFrame, model_dir: str) -> tuple[DataFrame, ...]:
+    """The saved scalings and forests of the sites that ``sites`` mention, as :func:`score_by_site` takes them."""
+    store, wanted = Store(sites.sparkSession, model_dir), sites.select(*SITE).distinct()
+    tables = (store.read(table, near=sites) for table in (SITE_SCALINGS, SITE_FORESTS))
+    return tuple(table.join(wanted, list(SITE), "left_semi") for table in tables)
 
 
 def window_model(fleet: Fleet, model_dir: str | None = None) -> Bundle:

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.domain import WARNING_CUTOFF
 from quakelight.errors import ConflictError, ModelError
-from quakelight.models.forest import Forest
+from quakelight.models.forest import Forest, load_forest
 from quakelight.models.recipes import Recipe
 from quakelight.models.scaling import Scaling
 from quakelight.sources.store import Store
 from quakelight.sources.tables import small_table
 
-_NODES = "forest_nodes"
-
 
 def _now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
@@ -41,28 +39,36 @@ class Bundle:
         sources = [(offset, name) for offset in offsets for name in self.feature_names]
         fitted = zip(sources, *self.forest.scaling, self.forest.importances(), strict=True)
         return small_table(
-            self.forest.nodes.sparkSession,
+            self.forest.spark,
             [(position, *source, *values) for position, (source, *values) in enumerate(fitted)],
             "position int, day_offset int, feature string, center double, spread double, importance double",
         )
 
 
-def save_model(bundle: Bundle, path: str) -> None:
-    """Save as a new version at ``path``. Until that is complete, any earlier version stays the one that loads."""
-    store = Store(bundle.forest.nodes.sparkSession, path)
-    for name, table in {_NODES: bundle.forest.nodes, **bundle.tables}.items():
+def stage_model(store: Store, bundle: Bundle) -> None:
+    """Write a model into a store, whose next commit makes it the one that loads."""
+    forest = store.new_folder("forest")
+    bundle.forest.save((store.location / forest).path)
+    for name, table in bundle.tables.items():
         store.replace(name, table)
-    description = {
+    store.facts["model"] = {
         "recipe": asdict(bundle.recipe),
+        "forest": forest,
         "feature_names": list(bundle.feature_names),
         "scaling": bundle.forest.scaling._asdict(),
         "cutoff": bundle.cutoff,
         "tables": list(bundle.tables),
         "trained_at": bundle.trained_at,
-        "bytes": {folder: (store.location / folder).size() for folder in store.folders_of(_NODES, *bundle.tables)},
+        "bytes": {folder: (store.location / folder).size() for folder in (forest, *store.folders_of(*bundle.tables))},
     }
+
+
+def save_model(bundle: Bundle, path: str) -> None:
+    """Save as a new version at ``path``. Until that is complete, any earlier version stays the one that loads."""
+    store = Store(bundle.forest.spark, path)
+    stage_model(store, bundle)
     try:
-        store.commit(model=description)
+        store.commit()
     except ConflictError:
         # Another training job finished first. A version builds on no earlier one, so this simply becomes the next.
         save_model(bundle, path)
@@ -79,6 +85,8 @@ def load_model(spark: SparkSession, path: str, recipe_name: str | None = None) -
     if "model" not in store.facts:
         raise ModelError(f"no saved model at {path}")
     saved = store.facts["model"]
+    if "forest" not in saved:
+        raise ModelError(f"the model at {path} was saved before version 0.3; train it again")
     recipe = Recipe(**saved["recipe"])
     if recipe_name not in (None, recipe.name):
         raise ModelError(f"{path} holds a {recipe.name} model, but a {recipe_name} model is needed")
@@ -86,7 +94,7 @@ def load_model(spark: SparkSession, path: str, recipe_name: str | None = None) -
         if (store.location / folder).size() != size:
             raise ModelError(f"the model at {path} is incomplete: {folder} does not hold what was saved")
     return Bundle(
-        Forest(recipe, Scaling(**saved["scaling"]), store.read(_NODES)),
+        load_forest(spark, (store.location / saved["forest"]).path, recipe, Scaling(**saved["scaling"])),
         tuple(saved["feature_names"]),
         saved["cutoff"],
         {name: store.read(name) for name in saved["tables"]},

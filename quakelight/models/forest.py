@@ -1,93 +1,72 @@
-"""A class-weighted random forest over standardised features: grown by MLlib, then kept as a table of nodes.
+"""A class-weighted random forest over standardised features, grown and applied by MLlib.
 
-Trees are independent, so a forest is grown as several groves. With few samples the groves grow side by side, as one
-would leave the cluster idle between its levels. With many they take turns, because MLlib caches some bytes for every
-sample and tree.
-
-MLlib's model object would travel with every task that applies it, which for a million nodes takes longer than the
-scoring. The table of nodes is saved and loaded like any other, and is broadcast once.
+Trees are independent, so a forest is grown as several groves side by side; a single fit would leave the cluster idle
+between its levels. The recipe alone fixes the groves, their seeds and their partitions, and it bounds the samples that
+they learn from. So the cost of a fit and the size of a forest are bounded too, and the same samples give the same
+forest on any cluster.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quakelight.errors import MissingClassError
-from quakelight.functions.columns import derive
 from quakelight.models.parallel import in_parallel
 from quakelight.models.recipes import Recipe
 from quakelight.models.scaling import Scaling, fit_scaling, scaled_vector
-from quakelight.models.trees import Trees
-from quakelight.operators.splits import class_balance, class_weights
-from quakelight.sources.scratch import scratch_folder
-
-MIN_GROVES = 4
-MAX_GROVES = 16
+from quakelight.operators.splits import class_balance, class_weights, draw_by_class
+from quakelight.sources.scratch import materialize
 
-MIN_PARTITION_SAMPLES = 20_000
-MAX_PARTITION_SAMPLES = 500_000
+GROVE_TREES = 75
+PARTITION_SAMPLES = 100_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_INPUTS = "_scaled"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees with the scaling of their inputs.
-
-    ``nodes`` has a row per ``tree`` and ``node``, both numbered from 0, with the columns of :class:`Trees` and the
-    ``impurity_drop`` of the node's split.
-    """
+    """Fitted groves with the scaling of their inputs."""
 
+    spark: SparkSession
     recipe: Recipe
     scaling: Scaling
-    nodes: DataFrame
+    groves: Sequence[RandomForestClassificationModel]
 
     @property
     def n_trees(self) -> int:
-        return int((self._arrays["node"] == 0).sum())
+        return sum(grove.getNumTrees for grove in self.groves)
 
     def importances(self) -> list[float]:
         """Each input's share of a tree's impurity drop, averaged over the trees; all 0 if no tree splits."""
-        tree, feature, drop = (self._arrays[name] for name in ("tree", "feature", "impurity_drop"))
-        shares = np.divide(drop, np.bincount(tree, drop)[tree], out=np.zeros(len(drop)), where=drop > 0)
-        totals = np.bincount(feature, shares, minlength=len(self.scaling.center))
+        totals = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
         return (totals / (totals.sum() or 1.0)).tolist()
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of an event, given each row's ``features``; null where those are null."""
-        shared, scaling = self._shared_trees, self.scaling
-
-        @F.arrow_udf("double")
-        def probability(features: pa.Array) -> pa.Array:
-            known = features.is_valid().to_numpy(zero_copy_only=False)
-            samples = features.flatten().to_numpy().reshape(known.sum(), len(scaling.center))
-            result = np.zeros(len(features))
-            result[known] = Trees(**shared.value).probabilities(scaling.of_matrix(samples))
-            return pa.array(result, mask=~known)
-
-        return rows.withColumn(output, probability("features"))
-
-    @cached_property
-    def _arrays(self) -> dict[str, np.ndarray]:
-        """The nodes in order. The recipe bounds them, whatever the data: a tree of depth d has under 2^(d+1)."""
-        nodes = self.nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        return {name: nodes[name].to_numpy() for name in nodes.column_names}
-
-    @cached_property
-    def _shared_trees(self) -> Broadcast:
-        nodes = self._arrays
-        roots = np.flatnonzero(nodes["node"] == 0).astype(np.int32)
-        left, right = (nodes[side] + roots[nodes["tree"]] for side in ("left", "right"))
-        feature, threshold, positive_share = nodes["feature"], nodes["threshold"], nodes["positive_share"]
-        trees = Trees(self.recipe.depth, roots, feature, threshold, left, right, positive_share)
-        return self.nodes.sparkSession.sparkContext.broadcast(trees._asdict())
+        scaled = rows.withColumn(_INPUTS, scaled_vector(self.scaling))
+        voted = reduce(lambda df, grove: grove.transform(df), self.groves, scaled)
+        ballots = [grove.getRawPredictionCol() for grove in self.groves]
+        share = sum(vector_to_array(F.col(name))[1] for name in ballots) / self.n_trees
+        return voted.withColumn(output, F.when(F.col("features").isNotNull(), share)).drop(_INPUTS, *ballots)
+
+    def save(self, folder: str) -> None:
+        """Write the groves into a new folder."""
+        numbers = range(len(self.groves))
+        in_parallel(self.spark, lambda number: self.groves[number].save(f"{folder}/grove-{number}"), numbers)
+
+
+def load_forest(spark: SparkSession, folder: str, recipe: Recipe, scaling: Scaling) -> Forest:
+    """Read what :meth:`Forest.save` has written."""
+    paths = [f"{folder}/grove-{number}" for number in range(len(_grove_sizes(recipe)))]
+    return Forest(spark, recipe, scaling, in_parallel(spark, RandomForestClassificationModel.load, paths))
 
 
 def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:
@@ -101,87 +80,46 @@ def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:
     return balance
 
 
-class _Grove(RandomForestClassificationModel):
-    """PySpark evaluates ``trees`` after every fit, at over a hundred calls into the JVM per tree. Nothing needs it."""
-
-    trees = None
-
-
-class _GroveClassifier(RandomForestClassifier):
-    """MLlib's random forest, returning its model as a :class:`_Grove`."""
-
-    def _create_model(self, java_model) -> _Grove:
-        return _Grove(java_model)
+def _grove_sizes(recipe: Recipe) -> list[int]:
+    return [len(trees) for trees in np.array_split(range(recipe.trees), math.ceil(recipe.trees / GROVE_TREES))]
 
 
-def _partitions_for(n_samples: int) -> int:
-    """Every partition shuffles statistics for every tree node, so partitions grow in size as well as in number.
-
-    They follow the samples and not the cores, which makes a seed give the same forest on every cluster.
-    """
-    return max(2, math.isqrt(n_samples // MIN_PARTITION_SAMPLES), math.ceil(n_samples / MAX_PARTITION_SAMPLES))
-
-
-def fit_forest(
-    samples: DataFrame, recipe: Recipe, scaling: Scaling | None = None, min_groves: int = MIN_GROVES
-) -> Forest:
-    """Fit on all of ``samples``, with a scaling of their own unless one is given."""
-    spark = samples.sparkSession
+def fit_forest(samples: DataFrame, recipe: Recipe, scaling: Scaling | None = None) -> Forest:
+    """Fit on up to ``recipe.max_samples`` of the samples. Unless a scaling is given, it is fitted on all of them."""
     balance = require_both_classes(samples, recipe)
     scaling = scaling or fit_scaling(samples)
     identity = [name for name in samples.columns if name != "features"]
-    partitions = _partitions_for(balance.n_samples)
+    if balance.n_samples > recipe.max_samples:
+        samples = materialize(draw_by_class(samples, "label", identity, balance, recipe.max_samples, recipe.seed))
+        balance = require_both_classes(samples, recipe)
+    partitions = math.ceil(recipe.max_samples / PARTITION_SAMPLES)
     arranged = samples.repartition(partitions, *identity).sortWithinPartitions(*identity)
     training = class_weights(arranged, "label", balance, recipe.weighting).select(
-        scaled_vector(scaling).alias("features"),
+        scaled_vector(scaling).alias(_INPUTS),
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         "weight",
     )
+    sizes = _grove_sizes(recipe)
 
-    def grow(tree_numbers: np.ndarray) -> DataFrame:
-        first_tree = int(tree_numbers[0])
-        grove = _GroveClassifier(
+    def grow(number: int) -> RandomForestClassificationModel:
+        learner = RandomForestClassifier(
+            featuresCol=_INPUTS,
             weightCol="weight",
-            numTrees=len(tree_numbers),
+            rawPredictionCol=f"_votes_{number}",
+            numTrees=sizes[number],
             maxDepth=recipe.depth,
             minInstancesPerNode=recipe.min_leaf,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            maxMemoryInMB=512,
             # MLlib adds the partition number to the seed; groves must not draw each other's samples.
-            seed=recipe.seed + first_tree * partitions,
-        ).fit(training)
-        return derive(node_table(spark, grove, recipe.min_split), tree=f"tree + {first_tree}")
+            seed=recipe.seed + number * partitions,
+        )
+        return learner.fit(training).setProbabilityCol("").setPredictionCol("")
 
-    groves = min(max(partitions, min_groves), MAX_GROVES, recipe.trees)
-    at_once = 1 + math.ceil(spark.sparkContext.defaultParallelism / partitions)
     training.persist()
     try:
         training.count()
-        grown = in_parallel(spark, grow, np.array_split(range(recipe.trees), groves), at_once)
+        return Forest(samples.sparkSession, recipe, scaling, in_parallel(samples.sparkSession, grow, range(len(sizes))))
     finally:
         training.unpersist()
-    return Forest(recipe, scaling, reduce(DataFrame.unionByName, grown))
-
-
-def node_table(spark: SparkSession, model: RandomForestClassificationModel, min_split: int = 0) -> DataFrame:
-    """The nodes of an MLlib forest, read from the Parquet files that it saves.
-
-    MLlib has no least size for a split. Turning the smaller nodes into leaves gives the same trees as if it had.
-    """
-    folder = scratch_folder(spark, "grove")
-    model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*")
-    nodes = derive(
-        saved, splits=f"leftChild >= 0 AND rawCount >= {min_split}", mass="impurityStats[0] + impurityStats[1]"
-    )
-    return nodes.selectExpr(
-        "treeID AS tree",
-        "id AS node",
-        "IF(splits, split.featureIndex, 0) AS feature",
-        "IF(splits, split.leftCategoriesOrThreshold[0], double('inf')) AS threshold",
-        "IF(splits, leftChild, id) AS `left`",
-        "IF(splits, rightChild, id) AS `right`",
-        "coalesce(try_divide(impurityStats[1], mass), 0D) AS positive_share",
-        "IF(splits, gain * mass, 0D) AS impurity_drop",
-    )

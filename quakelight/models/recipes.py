@@ -9,22 +9,21 @@ from quakelight.domain import LOW_MAGNITUDE, SEED, SIGNIFICANT_MAGNITUDE, WINDOW
 class Recipe:
     """What a model is trained to predict, how many rows make one input, and how its forest is grown.
 
-    A node needs ``min_split`` samples to be split, and each of its children ``min_leaf``.
+    A leaf has at least ``min_leaf`` samples. The trees learn from at most ``max_samples`` labelled rows, drawn
+    repeatably within each class; scaling, counts, metrics and the score history always cover all rows.
     """
 
     name: str
     min_magnitude: float
     trees: int
     depth: int
-    min_split: int
     min_leaf: int
     weighting: str = "balanced"
     stacked_rows: int = 1
     seed: int = SEED
+    max_samples: int = 100_000
 
 
-READING_RECIPE = Recipe(
-    "reading", SIGNIFICANT_MAGNITUDE, trees=500, depth=15, min_split=20, min_leaf=10, weighting="ratio"
-)
-DAILY_RECIPE = Recipe("daily", SIGNIFICANT_MAGNITUDE, trees=300, depth=10, min_split=5, min_leaf=2)
-WINDOW_RECIPE = Recipe("window", LOW_MAGNITUDE, trees=300, depth=12, min_split=4, min_leaf=2, stacked_rows=WINDOW_DAYS)
+READING_RECIPE = Recipe("reading", SIGNIFICANT_MAGNITUDE, trees=500, depth=15, min_leaf=10, weighting="ratio")
+DAILY_RECIPE = Recipe("daily", SIGNIFICANT_MAGNITUDE, trees=300, depth=10, min_leaf=2)
+WINDOW_RECIPE = Recipe("window", LOW_MAGNITUDE, trees=300, depth=12, min_leaf=2, stacked_rows=WINDOW_DAYS)

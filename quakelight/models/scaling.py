@@ -33,10 +33,6 @@ class Scaling(NamedTuple):
         constant = deviation <= ROUNDING_NOISE * np.maximum(np.abs(mean), 1)
         return cls(mean.tolist(), np.where(constant, 1.0, deviation).tolist())
 
-    def of_matrix(self, features: np.ndarray) -> np.ndarray:
-        """Scale a batch of samples, one per row, for a forest."""
-        return ((features - self.center) / self.spread).astype(np.float32).astype(np.float64)
-
 
 def fit_scaling(samples: DataFrame) -> Scaling:
     """Fit on the ``features`` of at least one sample. MLlib's own scaler would use the sample deviation."""
@@ -46,9 +42,10 @@ def fit_scaling(samples: DataFrame) -> Scaling:
 
 
 def scaled_vector(scaling: Scaling) -> Column:
-    """The ``features`` array as the vector that MLlib learns from, with the values of :meth:`Scaling.of_matrix`."""
+    """The scaled ``features`` as the vector that MLlib takes. It accepts no null, so that becomes the centre."""
     center, spread = double_array(scaling.center), double_array(scaling.spread)
-    return array_to_vector(F.expr(f"transform(features, (value, at) -> float((value - {center}[at]) / {spread}[at]))"))
+    scaled = f"(value, at) -> float((value - {center}[at]) / {spread}[at])"
+    return array_to_vector(F.expr(f"transform(coalesce(features, {center}), {scaled})"))
 
 
 def standardize(df: DataFrame, names: Sequence[str], scaling: Scaling) -> DataFrame:

@@ -1,132 +1,128 @@
-"""One small forest per site, all sites fitted at the same time.
+"""A random forest for every site, all grown at once by grouping and joins.
 
-A site has one sample per date, so its samples fit in a task, whereas MLlib would run a dozen
-cluster-wide jobs for every site. The models are rows of a table, and are applied by pairing them with samples by site.
+MLlib fits one model per job, so a forest per site would take a job per site. Here a sample is a row per tree that
+drew it. One aggregate finds the best split of every open node of every tree of every site, and one join moves the rows
+down a level. The number of jobs thus depends on the depth alone, and no task holds more than one tree of a site.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple, Self
+from functools import reduce
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from quakelight.functions.columns import derive, text_array
+from quakelight.domain import DAY, SITE
+from quakelight.functions.columns import derive, summarize, text_array
+from quakelight.functions.numbers import double
 from quakelight.models.recipes import Recipe
-from quakelight.models.scaling import Scaling
-from quakelight.models.trees import Trees
-
-# A site, the fields of its scaling and the fields of its trees.
-MODEL_SCHEMA = """site_id bigint, center array<double>, spread array<double>, depth int, roots array<int>,
-    feature array<int>, threshold array<double>, `left` array<int>, `right` array<int>, positive_share array<double>"""
-
-
-def fit_site_forests(samples: DataFrame, feature_names: Sequence[str], recipe: Recipe) -> DataFrame:
-    """One model row for each site whose daily samples hold both classes."""
-
-    def fit(site: pd.DataFrame) -> pd.DataFrame:
-        if site["label"].nunique() < 2:
-            return pd.DataFrame()
-        site = site.sort_values("date")
-        features = np.stack(site["features"])
-        scaling = Scaling.from_moments(features.mean(axis=0), features.std(axis=0))
-        trees = _grow(scaling.of_matrix(features), site["label"].to_numpy(), recipe)
-        return pd.DataFrame([{"site_id": site["site_id"].iloc[0], **scaling._asdict(), **trees._asdict()}])
-
-    sites = _by_site(samples.select("site_id", "date", "features", "label"))
-    return derive(sites.applyInPandas(fit, MODEL_SCHEMA), feature_names=text_array(feature_names))
-
-
-def score_by_site(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Replace the ``features`` of daily rows by the ``probability`` from their site's model; null without one."""
-
-    def score(site: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if site.empty or found.empty:
-            return site.drop(columns="features").assign(probability=np.nan)
-        model = found.iloc[0]
-        scaling, trees = (kind(*model[list(kind._fields)]) for kind in (Scaling, Trees))
-        probability = trees.probabilities(scaling.of_matrix(np.stack(site["features"])))
-        return site.drop(columns="features").assign(probability=probability)
-
-    schema = derive(rows.drop("features"), probability="double(NULL)").schema
-    return _by_site(rows).cogroup(_by_site(models)).applyInPandas(score, schema)
-
-
-def _by_site(df: DataFrame) -> GroupedData:
-    """Few bytes mean much work here, so the number of tasks is fixed before Spark can merge small partitions."""
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(tasks, "site_id").groupBy("site_id")
-
-
-class _Draws(NamedTuple):
-    """Bootstrap draws on their way down the trees: the node reached, the sample, and its weight in each class."""
-
-    node: np.ndarray
-    sample: np.ndarray
-    weights: np.ndarray
-
-    def pick(self, chosen: np.ndarray) -> Self:
-        return self._make(column[chosen] for column in self)
-
-
-def _bootstrap(labels: np.ndarray, trees: int, random: np.random.Generator) -> _Draws:
-    """One draw with replacement per tree, weighted so that its two classes count the same."""
-    times_drawn = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), trees)
-    tree, sample = np.nonzero(times_drawn)
-    in_class = np.eye(2)[labels]
-    class_sizes = np.maximum(times_drawn @ in_class, 1)
-    return _Draws(tree, sample, times_drawn[tree, sample, None] * in_class[sample] / class_sizes[tree])
-
-
-def _grow(features: np.ndarray, labels: np.ndarray, recipe: Recipe) -> Trees:
-    """Grow all trees together, a level at a time. Nodes are numbered level by level, roots first."""
-    random = np.random.default_rng(recipe.seed)
-    size, width = features.shape
-    ranks = features.argsort(axis=0, kind="stable").argsort(axis=0)
-    draws = _bootstrap(labels, recipe.trees, random)
-    levels, first_number, count = [], 0, recipe.trees
-    while count:
-        mass = np.column_stack([np.bincount(draws.node, weights, count) for weights in draws.weights.T])
-        may_split = mass.all(axis=1) & (np.bincount(draws.node) >= recipe.min_split) & (len(levels) < recipe.depth)
-        draws = draws.pick(may_split[draws.node])
-
-        # Every node tries its own random features, and keeps the best cut among them.
-        feature, threshold, purity = np.zeros(count, int), np.full(count, np.inf), np.zeros(count)
-        for tried in random.random((width, count)).argsort(axis=0)[: math.isqrt(width)]:
-            ordered = draws.pick(np.argsort(draws.node * size + ranks[draws.sample, tried[draws.node]]))
-            cut, cut_purity = _best_cuts(ordered, features[ordered.sample, tried[ordered.node]], mass, recipe.min_leaf)
-            better = cut_purity > purity
-            feature[better], threshold[better], purity[better] = tried[better], cut[better], cut_purity[better]
-
-        splits = purity > 0
-        child = 2 * (splits.cumsum() - 1)
-        left = first_number + np.where(splits, count + child, np.arange(count))
-        levels.append((feature, threshold, left, left + splits, mass[:, 1] / mass.sum(axis=1)))
-        node, sample, weights = draws.pick(splits[draws.node])
-        draws = _Draws(child[node] + (features[sample, feature[node]] > threshold[node]), sample, weights)
-        first_number, count = first_number + count, 2 * splits.sum()
-    return Trees(len(levels) - 1, np.arange(recipe.trees), *map(np.concatenate, zip(*levels)))
-
-
-def _best_cuts(draws: _Draws, values: np.ndarray, mass: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's threshold of least Gini impurity, and a purity that is 0 if it cannot be cut.
-
-    The draws come sorted by node, then by value.
+from quakelight.models.scaling import ROUNDING_NOISE
+from quakelight.operators.series import WHOLE, Fold, Series, running
+from quakelight.sources.scratch import materialize
+
+_TREE = [*SITE, "tree"]
+_NODE = [*_TREE, "node"]
+_SCALED = "transform(features, (value, at) -> float((value - center[at]) / spread[at]))"
+
+# A bootstrap draws each sample a Poisson number of times; these are the chances of at most 0, 1, 2... draws.
+_DRAW_CHANCES = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(8)))
+
+
+def fit_site_scalings(samples: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``feature_names``, ``center`` and ``spread`` of the inputs, for each site that has seen both outcomes."""
+    moments = summarize(
+        samples.selectExpr(*SITE, "label", "posexplode(features) AS (at, value)"),
+        [*SITE, "at"],
+        center="avg(value)",
+        deviation="stddev_pop(value)",
+        positive_share="avg(label)",
+    )
+    spread = f"IF(deviation <= {double(ROUNDING_NOISE)} * greatest(abs(center), 1), 1D, deviation) AS spread"
+    inputs = summarize(
+        moments.where("positive_share > 0 AND positive_share < 1"),
+        [*SITE, "positive_share"],
+        inputs=f"sort_array(collect_list(struct(at, center, {spread})))",
+    )
+    return inputs.selectExpr(
+        *SITE, "positive_share", f"{text_array(names)} AS feature_names", "inputs.center", "inputs.spread"
+    )
+
+
+def fit_site_forests(samples: DataFrame, scalings: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per site, ``tree`` and ``node``, from each site's own daily samples with the classes weighted equally.
+
+    The root is node 1. Node n sends a sample to 2n if its scaled ``feature`` is at most the ``threshold``, and else
+    to 2n + 1. A leaf has no feature, and its ``vote`` is the weighted share of its positives.
     """
-    node = draws.node
-    sizes = np.bincount(node, minlength=len(mass))
-    starts = sizes.cumsum() - sizes
-    before = np.arange(len(node)) - starts[node]
-    at = np.flatnonzero((before >= min_leaf) & (sizes[node] - before >= min_leaf) & (values > np.roll(values, 1)))
-    passed = draws.weights.cumsum(axis=0) - draws.weights
-    left = passed[at] - passed[starts[node[at]]]
-    sides = (left.T, (mass[node[at]] - left).T)
-    purities = sum((negative**2 + positive**2) / (negative + positive) for negative, positive in sides)
-
-    threshold, purity = np.full(len(mass), np.inf), np.zeros(len(mass))
-    np.maximum.at(purity, node[at], purities)
-    best = at[purities == purity[node[at]]]
-    np.minimum.at(threshold, node[best], (values[best - 1] + values[best]) / 2)
-    return threshold, purity
+    chance = f"(pmod(xxhash64({recipe.seed}, tree, date), {2**53}) / {double(2**53)})"
+    drawn = derive(
+        derive(samples.join(scalings, list(SITE)), features=_SCALED, tree=f"explode(sequence(1, {recipe.trees}))"),
+        draws=" + ".join(f"int({chance} >= {double(limit)})" for limit in _DRAW_CHANCES),
+    )
+    rows = drawn.where("draws > 0").selectExpr(*_TREE, "1L AS node", "date", "draws")
+    inputs = materialize(
+        samples.join(scalings, list(SITE)).selectExpr(*DAY, f"{_SCALED} AS features", "label", "positive_share")
+    )
+    levels = []
+    for level in range(recipe.depth + 1):
+        placed = rows.join(inputs, list(DAY)).repartition(_partitions(samples), *_TREE)
+        levels.append(materialize(_best_splits(placed, recipe, may_split=level < recipe.depth)))
+        splits = levels[-1].where("feature IS NOT NULL")
+        if splits.isEmpty():
+            break
+        moved = derive(placed.join(splits, _NODE), node="2 * node + int(features[feature] > threshold)")
+        rows = materialize(moved.select(*rows.columns))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _partitions(df: DataFrame) -> int:
+    """Rows multiply after the shuffle, so their partitions must not be merged for being small before it."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _best_splits(placed: DataFrame, recipe: Recipe, may_split: bool) -> DataFrame:
+    """Each node's vote, and the split with the least Gini impurity among some randomly chosen features."""
+    tries = "int(sqrt(size(features)))" if may_split else "1"
+    choice = f"int(pmod(xxhash64({recipe.seed}, tree, node, attempt), size(features)))"
+    tried = derive(derive(placed, attempt=f"explode(sequence(1, {tries}))"), feature=choice).selectExpr(
+        *_NODE,
+        *("attempt", "feature", "features[feature] AS value", "positive_share"),
+        *("draws * label AS positive", "draws * (1 - label) AS negative"),
+    )
+    by_value = Series((*_NODE, "attempt"), ("value",), cuts=())
+    counted = {"positive": "positive", "negative": "negative", "n": "1"}
+    swept = running(
+        derive(tried, following=f"lead(value) OVER ({by_value.window()})"),
+        by_value,
+        **{f"left_{name}": Fold("sum", value) for name, value in counted.items()},
+        **{f"all_{name}": Fold("sum", value, WHOLE) for name, value in counted.items()},
+    )
+
+    def vote(positive: str, negative: str) -> str:
+        return f"({positive}) / positive_share / (({positive}) / positive_share + ({negative}) / (1 - positive_share))"
+
+    sides = [("left_positive", "left_negative"), ("all_positive - left_positive", "all_negative - left_negative")]
+    impurity = " + ".join(f"{vote(positive, negative)} * ({negative})" for positive, negative in sides)
+    allowed = f"""{may_split} AND following > value AND least(all_positive, all_negative) > 0
+                  AND least(left_n, all_n - left_n) >= {recipe.min_leaf}"""
+    split = f"struct({impurity} AS impurity, attempt, feature, (double(value) + following) / 2 AS threshold)"
+    best = summarize(
+        swept, _NODE, best=f"min(IF({allowed}, {split}, NULL))", vote=f"max({vote('all_positive', 'all_negative')})"
+    )
+    return best.select(*_NODE, "best.feature", "best.threshold", "vote")
+
+
+def score_by_site(samples: DataFrame, scalings: DataFrame, forests: DataFrame) -> DataFrame:
+    """Add the ``probability`` that each daily sample gets from its own site's forest; null if the site has none."""
+    trees = summarize(
+        forests,
+        _TREE,
+        nodes="map_from_entries(collect_list(struct(node, struct(feature, threshold, vote))))",
+        depth="length(bin(max(node))) - 1",
+    )
+    step = "coalesce(2 * node + int(get(features, nodes[node].feature) > nodes[node].threshold), node)"
+    leaf = f"aggregate(array_repeat(0, depth), 1L, (node, level) -> {step})"
+    scaled = samples.join(scalings, list(SITE)).selectExpr(*DAY, f"{_SCALED} AS features")
+    walked = materialize(trees).repartition(_partitions(samples), *_TREE).join(materialize(scaled), list(SITE))
+    return samples.join(summarize(walked, DAY, probability=f"avg(nodes[{leaf}].vote)"), list(DAY), "left")

@@ -14,24 +14,25 @@ from quakelight.models.scaling import fit_scaling
 from quakelight.operators.splits import stratified_folds
 from quakelight.sources.scratch import materialize
 
-# Several forests are fitted at once here, which keeps the cluster busy without dividing them.
-GROVES_EACH = 1
-
 
 def cross_validate(samples: DataFrame, recipe: Recipe, folds: int = FOLDS) -> DataFrame:
     """Replace the features of daily samples by their stratified ``fold`` and held-out ``probability``.
 
     Neighbouring days overlap and land in different folds, so this is optimistic; see :func:`walk_forward`.
     """
-    require_both_classes(samples, recipe)
-    scaling = fit_scaling(samples)
-    dealt = materialize(stratified_folds(samples, "label", DAY, folds, recipe.seed))
+    return score_held_out(materialize(stratified_folds(samples, "label", DAY, folds, recipe.seed)), recipe, folds)
+
+
+def score_held_out(dealt: DataFrame, recipe: Recipe, folds: int = FOLDS) -> DataFrame:
+    """Replace the features of each ``fold`` by the ``probability`` from a forest fitted on the other folds."""
+    require_both_classes(dealt, recipe)
+    scaling = fit_scaling(dealt)
 
     def hold_out(fold: int) -> DataFrame:
-        forest = fit_forest(dealt.where(f"fold != {fold}"), recipe, scaling, GROVES_EACH)
+        forest = fit_forest(dealt.where(f"fold != {fold}"), recipe, scaling)
         return materialize(forest.score(dealt.where(f"fold = {fold}")).drop("features"))
 
-    return reduce(DataFrame.unionByName, in_parallel(samples.sparkSession, hold_out, range(1, folds + 1)))
+    return reduce(DataFrame.unionByName, in_parallel(dealt.sparkSession, hold_out, range(1, folds + 1)))
 
 
 def walk_forward(samples: DataFrame, recipe: Recipe) -> DataFrame:
@@ -55,7 +56,7 @@ def walk_forward(samples: DataFrame, recipe: Recipe) -> DataFrame:
         if not 0 < n_positive < n_train:
             return derive(quarter.drop("features"), probability="double(NULL)")
         training = dated.where(f"_settled_in < DATE '{start}'").select(*samples.columns)
-        return materialize(fit_forest(training, recipe, min_groves=GROVES_EACH).score(quarter).drop("features"))
+        return materialize(fit_forest(training, recipe).score(quarter).drop("features"))
 
     starts = sorted({row.quarter_start for row in counts}, reverse=True) or [date.min]
     return reduce(DataFrame.unionByName, in_parallel(samples.sparkSession, backtest, starts))

@@ -33,14 +33,25 @@ ADVICE = {
     "RED": Advice(
         "🔴",
         "Evacuate the hazardous areas now.",
-        ("Clear all staff from hazardous areas", "Stop injecting once it is safe", "Start the emergency plan"),
+        (
+            "Evacuate all workers from hazardous areas",
+            "Halt injection once that is safe",
+            "Notify the plant's management",
+            "Start the emergency response",
+        ),
     ),
     "YELLOW": Advice(
         "🟡",
         "Take care and postpone hazardous work.",
-        ("Watch pressure and flow more closely", "Go over the evacuation routes", "Be ready for a red alert"),
+        (
+            "Reduce risky work to what cannot wait",
+            "Monitor pressure and flow more often",
+            "Brief workers on the evacuation routes",
+            "Review the operating parameters",
+            "Prepare for an escalation to red",
+        ),
     ),
-    "GREEN": Advice("🟢", "Continue operating as usual.", ("Keep to the routine checks",)),
+    "GREEN": Advice("🟢", "Continue operating as usual.", ("Continue the planned work", "Keep monitoring as usual")),
 }
 
 

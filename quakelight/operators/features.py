@@ -9,9 +9,10 @@ from quakelight.domain import SENSORS, SITE
 from quakelight.functions.columns import derive, fan_out, quoted, summarize, text_literal
 from quakelight.functions.numbers import double, finite, present
 from quakelight.functions.times import day_of
+from quakelight.operators.lookups import look_up
 from quakelight.operators.readings import COUNTER_STEPS, INJECTION_STEPS, counter_steps, fill_gaps, step_change
 from quakelight.operators.rolling import Rolling, rolling_daily, rolling_readings
-from quakelight.operators.series import READINGS, Series, days_of
+from quakelight.operators.series import READINGS, Fold, Series, days_of, running
 
 # The statistics kept per day for each sensor, in model order.
 DAILY_STATISTICS = {
@@ -150,6 +151,30 @@ def reading_signals(filled: DataFrame, keys: Sequence[str] = SITE, keep: Sequenc
     return reading_balances(rolled).selectExpr(*identity, *reading_feature_names(filled))
 
 
+def closing_signals(readings: DataFrame, series: Series = READINGS) -> DataFrame:
+    """The :func:`reading_signals` of each date's last raw reading, whose steps and frames see that date alone.
+
+    Gaps are filled along the whole series. Only one reading per date is wanted, so its frames are plain aggregates.
+    """
+    day, dated = [*series.keys, "date"], derive(readings, date=day_of(series.time))
+    ends = running(summarize(dated, day, n_readings="count(*)"), days_of(series.keys), _end=Fold("sum", "n_readings"))
+    placed = derive(look_up(fill_gaps(dated, series), ends, day, "inner"), _back="_end - 1 - position")
+
+    def of_reading(column: str, back: int = 0) -> str:
+        return f"max(IF(_back = {back}, {column}, NULL))"
+
+    steps = {**INJECTION_STEPS, **counter_steps(readings)}
+    frames = {**PRESSURE_FRAMES, **FLOW_FRAMES}
+    closing = summarize(
+        placed.where(f"_back < {max(FRAMES.values())}"),
+        [*day, "n_readings"],
+        **{name: of_reading(name) for name in ("reading_id", *SENSORS)},
+        **{step: f"{of_reading(of)} - {of_reading(of, 1)}" for step, of in steps.items()},
+        **{name: f"{statistic}(IF(_back < {rows}, {of}, NULL))" for name, (statistic, of, rows) in frames.items()},
+    )
+    return reading_balances(closing).select(*day, "n_readings", "reading_id", *reading_feature_names(readings))
+
+
 def reading_features(filled: DataFrame, keys: Sequence[str] = SITE, keep: Sequence[str] = ()) -> DataFrame:
     """The :func:`reading_signals` as the model takes them, with 0 for anything undefined or infinite."""
     return zero_fill(reading_signals(filled, keys, keep), reading_feature_names(filled), infinities=True)

@@ -40,6 +40,7 @@ def fill_gaps(
     columns: Sequence[str] | None = None,
     steps: Mapping[str, str] | None = None,
     backward: bool = True,
+    position: Fold = POSITION,
 ) -> DataFrame:
     """Give each missing measure the previous present value of its series, or else the first one that follows.
 
@@ -56,15 +57,19 @@ def fill_gaps(
         earlier[name] = f"coalesce({', '.join(sources)})"
     filled = {name: f"coalesce({quoted(name)}, {earlier[name]})" for name in columns}
     changes = {step: f"IF(position > 0, {filled[of]} - {earlier[of]}, NULL)" for step, of in (steps or {}).items()}
-    scanned = running(nan_to_null(readings, columns), series, position=POSITION, **folds)
+    scanned = running(nan_to_null(readings, columns), series, position=position, **folds)
     return derive(scanned, **filled, **changes).drop(*folds)
 
 
 def clean_readings(readings: DataFrame, periods: DataFrame, series: Series = READINGS) -> DataFrame:
-    """Fill gaps, then remove shutdowns, so that a value can carry out of a shutdown."""
+    """Fill gaps, then remove shutdowns, so that a value can carry out of a shutdown.
+
+    The same pass sets each reading's ``position`` among those that stay.
+    """
     measured = series.split(readings)
     marked = mark_shutdowns(readings, periods, series.time, series.keys)
-    cleaned = fill_gaps(marked, measured).where("NOT in_shutdown").drop("in_shutdown", "position")
+    filled = fill_gaps(marked, measured, position=Fold("sum", "int(NOT in_shutdown)", BEFORE))
+    cleaned = filled.where("NOT in_shutdown").drop("in_shutdown")
     return cleaned if measured is series else cleaned.drop(measured.chunk)
 
 
@@ -106,6 +111,18 @@ def with_fill_sources(
     return marked.where(f"({is_recent}) OR date IN ({', '.join(sources)})").drop(*sources)
 
 
+def _reading_days(readings: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Each series' dates with their ``_n`` readings, and the names of their flags for a value in each column."""
+    has_value = {f"_has_{index}": f"count({present(quoted(name))}) > 0" for index, name in enumerate(columns)}
+    dated = derive(readings, date=day_of("recorded_at"))
+    return summarize(dated, [*keys, "date"], _n="count(*)", **has_value), list(has_value)
+
+
+def _on_days(readings: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    day = [*keys, "date"]
+    return look_up(derive(readings, date=day_of("recorded_at")), days.select(*day), day, "left_semi").drop("date")
+
+
 def recent_history(
     readings: DataFrame, columns: Sequence[str], keys: Sequence[str] = SITE, n_readings: int = 1, n_days: int = 1
 ) -> DataFrame:
@@ -113,17 +130,40 @@ def recent_history(
 
     Questions about the present thus never shuffle or sort the rest of the history.
     """
-    dated, day = derive(readings, date=day_of("recorded_at")), [*keys, "date"]
-    has_value = {f"_has_{index}": f"count({present(quoted(name))}) > 0" for index, name in enumerate(columns)}
-    counted = running(
-        summarize(dated, day, _n="count(*)", **has_value),
-        days_of(keys, newest_first=True),
-        _later_readings=Fold("sum", "_n", BEFORE),
+    days, has_value = _reading_days(readings, columns, keys)
+    later = {"_later_readings": Fold("sum", "_n", BEFORE), "_later_days": POSITION}
+    counted = running(days, days_of(keys, newest_first=True), **later)
+    is_recent = f"_later_readings < {n_readings} OR _later_days < {n_days}"
+    return _on_days(readings, with_fill_sources(counted, is_recent, has_value, keys), keys)
+
+
+def history_up_to(
+    readings: DataFrame, columns: Sequence[str], asked: DataFrame, n_days: int, keys: Sequence[str] = SITE
+) -> DataFrame:
+    """The raw readings that it takes to fill the ``n_days`` dates that end on each ``asked`` date, null for the last.
+
+    Beside those dates, these are the ones that their gaps are filled from, and a series' first and last. Series that
+    are not asked about are left out.
+    """
+    days, has_value = _reading_days(readings, columns, keys)
+    dates = asked.selectExpr(*keys, "date", "true AS _asked").distinct()
+    series = summarize(dates, keys, _asks_latest="bool_or(date IS NULL)")
+    backward = days_of(keys, newest_first=True)
+    numbered = running(
+        days.join(series, list(keys)).join(dates, [*keys, "date"], "left"),
+        backward,
         _later_days=POSITION,
+        _first=Fold("min", "date", WHOLE),
     )
-    is_recent = f"_later_readings < {n_readings} OR _later_days < {n_days}"
-    needed = with_fill_sources(counted, is_recent, list(has_value), keys)
-    return look_up(dated, needed.select(*day), day, "left_semi").drop("date")
+    in_reach = f"{n_days - 1} PRECEDING AND CURRENT ROW"
+    is_asked = "nvl(_asked, false) OR (_asks_latest AND _later_days = 0)"
+    reached = running(numbered, backward, _needed=Fold("max", is_asked, in_reach))
+    folds, reasons = {}, ["_needed", "_later_days = 0", "date = _first"]
+    for flag in has_value:
+        folds[f"_awaited{flag}"] = Fold("last", f"IF(_needed OR {flag}, _needed, NULL)", BEFORE)
+        folds[f"_first{flag}"] = Fold("min", f"IF({flag}, date, NULL)", WHOLE)
+        reasons += [f"({flag} AND _awaited{flag})", f"date = _first{flag}"]
+    return _on_days(readings, running(reached, backward, **folds).where(" OR ".join(reasons)), keys)
 
 
 def last_readings(

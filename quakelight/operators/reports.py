@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quakelight.domain import SITE
+from quakelight.errors import InputError
 from quakelight.functions.columns import derive, fan_out, quoted, record, summarize, text_literal
 from quakelight.functions.numbers import double_array, present
 from quakelight.functions.times import day_of, month_of
@@ -29,6 +30,8 @@ def yearly_event_counts(events: DataFrame, keys: Sequence[str] = SITE) -> DataFr
 
 def metric_series(readings: DataFrame, keys: Sequence[str] = SITE, metrics: Sequence[str] | None = None) -> DataFrame:
     """One (``metric``, ``value``) row per reading and present measure."""
+    if unknown := sorted(set(metrics or ()) - set(measures_of(readings))):
+        raise InputError(f"the readings have no measure {', '.join(unknown)}; choose from {measures_of(readings)}")
     rows = [{"metric": text_literal(name), "value": present(quoted(name))} for name in metrics or measures_of(readings)]
     series = fan_out(readings, ["reading_id", *keys, "recorded_at"], rows).where("value IS NOT NULL")
     return series.select("reading_id", "metric", *keys, "recorded_at", "value")

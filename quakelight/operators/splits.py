@@ -1,5 +1,6 @@
 """Dividing labelled samples for validation, and offsetting how rare the positive ones are."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -51,6 +52,24 @@ def class_balance(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def draw_by_class(
+    df: DataFrame, label: str, identity: Sequence[str], balance: Row, size: int, seed: int = SEED
+) -> DataFrame:
+    """Draw ``size`` rows, given their :func:`class_balance`: half from each class, or all of a rarer one.
+
+    A class gives its rows with the lowest hash of the ``identity`` columns, so the draw is repeatable. All but a few
+    more than those are dropped where they are read.
+    """
+    n_positive = min(balance.n_positive, max(size // 2, size - balance.n_negative))
+    lots = derive(df, _lot=f"pmod(xxhash64({seed}, {', '.join(identity)}), {2**53}) / {double(2**53)}")
+
+    def lowest(value: int, wanted: int, present: int) -> DataFrame:
+        enough = (wanted + 10 * math.sqrt(wanted) + 50) / max(present, 1)
+        return lots.where(f"int({label}) = {value} AND _lot < {double(enough)}").orderBy("_lot").limit(wanted)
+
+    return lowest(1, n_positive, balance.n_positive).union(lowest(0, size - n_positive, balance.n_negative)).drop("_lot")
+
+
 def class_weights(df: DataFrame, label: str, balance: Row, weighting: str) -> DataFrame:
     """Add ``weight``, given the :func:`class_balance` of the training rows.
 

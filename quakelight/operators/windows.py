@@ -9,7 +9,7 @@ from quakelight.functions.columns import derive, summarize
 from quakelight.functions.times import day_of
 from quakelight.operators.features import assemble_features, serving_days
 from quakelight.operators.lookups import look_up
-from quakelight.operators.readings import recent_history
+from quakelight.operators.readings import history_up_to, recent_history
 from quakelight.operators.rolling import WEEK_ROWS
 from quakelight.operators.series import READINGS, Series, days_of
 from quakelight.sources.scratch import materialize
@@ -62,9 +62,10 @@ def current_windows(readings: DataFrame, names: Sequence[str], series: Series =
     return extent.join(windows, list(keys))
 
 
-def of_sites_in(readings: DataFrame, requests: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """The readings of the sites that are asked about."""
-    return look_up(readings, requests.select(*keys).distinct(), keys, "left_semi")
+def requested_windows(readings: DataFrame, names: Sequence[str], requests: DataFrame) -> DataFrame:
+    """The :func:`window_at` of raw readings, built from only the days that the requests reach back to."""
+    history = history_up_to(readings, SENSORS, derive(requests, date=day_of("target_at")), REACH_DAYS)
+    return window_at(serving_days(history), names, requests)
 
 
 def window_at(daily: DataFrame, names: Sequence[str], requests: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:

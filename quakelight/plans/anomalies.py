@@ -12,7 +12,7 @@ from quakelight.sources.scratch import materialize
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each cleaned reading is for its site, the signal that stands out, and a light for the rarest."""
-    scored = materialize(anomaly.anomaly_scores(reading_signals(Fleet(spark, data_dir).cleaned_in_order), READING))
+    scored = materialize(anomaly.anomaly_scores(reading_signals(Fleet(spark, data_dir).cleaned), READING))
     summary = score_summary(scored, SITE, "anomaly_score")
     graded = estimate_percentile(scored, summary, SITE, "anomaly_score")
     return graded.selectExpr(*scored.columns, "ml_percentile AS pct_more_unusual", "ml_level AS anomaly_level")

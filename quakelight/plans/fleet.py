@@ -16,7 +16,7 @@ from quakelight.operators.features import (
 )
 from quakelight.operators.labels import label_days, significant_events
 from quakelight.operators.precursors import pre_event_profile
-from quakelight.operators.readings import INJECTION_STEPS, clean_readings, fill_gaps, order_readings
+from quakelight.operators.readings import INJECTION_STEPS, clean_readings, fill_gaps
 from quakelight.operators.series import READINGS, Series
 from quakelight.operators.shutdowns import exclude_periods
 from quakelight.operators.windows import reading_dates, stack_days
@@ -30,6 +30,12 @@ class Fleet:
         self.spark = spark
         self.data_dir = data_dir
 
+    def with_feeds(self, readings: DataFrame, events: DataFrame) -> "Fleet":
+        """The same folder with other readings and events, such as corrected ones."""
+        fleet = Fleet(self.spark, self.data_dir)
+        fleet.readings, fleet.events = readings, events
+        return fleet
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -65,14 +71,9 @@ class Fleet:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        """Readings with gaps filled and shutdowns removed. This is what models learn from."""
+        """Readings with gaps filled and shutdowns removed, and their ``position``. This is what models learn from."""
         return clean_readings(self.readings, self.periods, self.series)
 
-    @cached_property
-    def cleaned_in_order(self) -> DataFrame:
-        """The cleaned readings with their ``position``."""
-        return order_readings(self.cleaned, self.series)
-
     @cached_property
     def operating_readings(self) -> DataFrame:
         """Raw readings outside shutdowns."""

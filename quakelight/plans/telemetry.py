@@ -1,5 +1,7 @@
 """Queries on the readings themselves: their order, their gaps and their ranges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelight.domain import READING, SENSORS
@@ -65,11 +67,11 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.operating_ranges(Fleet(spark, data_dir).operating_readings, gauges)
 
 
-def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measure of the cleaned readings as (metric, value) rows for plotting."""
-    return reports.metric_series(Fleet(spark, data_dir).cleaned)
+def metric_series(spark: SparkSession, data_dir: str, metrics: Sequence[str] | None = None) -> DataFrame:
+    """The chosen measures of the cleaned readings, or all of them, as (metric, value) rows for plotting."""
+    return reports.metric_series(Fleet(spark, data_dir).cleaned, metrics=metrics)
 
 
 def metric_series_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned series thinned to days and months; minima and maxima keep the spikes visible."""
-    return reports.metric_overview(Fleet(spark, data_dir).cleaned_in_order)
+    return reports.metric_overview(Fleet(spark, data_dir).cleaned)

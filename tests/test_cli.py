@@ -2,11 +2,13 @@
 
 import os
 import shutil
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from quakelight.cli import main
+from quakelight.errors import MissingClassError
 from quakelight.jobs.replays_sql import DAY_LABELS, SITE_STATUS
 from quakelight.plans.shutdowns_sql import LOW_FLOW_MONTHS
 from tests.support.compare import assert_same_rows, sql_engine
@@ -54,3 +56,18 @@ def test_a_file_that_was_written_long_ago_is_still_taken(spark, odd_fleet, tmp_p
 def test_a_mistake_in_the_inputs_is_one_line_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["run", "label_days", "--data", str(tmp_path)], spark) == 1
     assert capsys.readouterr().err.startswith("quakelight: input telemetry is missing")
+
+
+def test_the_plotted_measure_can_be_chosen(spark, odd_fleet, tmp_path, capsys):
+    command, saved = ["run", "metric_series", "--data", odd_fleet, "--metrics"], str(tmp_path / "saved")
+    assert main([*command, "inj_whp", "--save-to", saved], spark) == 0
+    assert pq.read_table(saved)["metric"].unique().to_pylist() == ["inj_whp"]
+    assert main([*command, "wind"], spark) == 1
+    assert "no measure wind" in capsys.readouterr().err
+
+
+def test_options_change_only_their_own_settings_of_a_recipe(spark, odd_fleet):
+    with patch("quakelight.jobs.training.require_both_classes", side_effect=MissingClassError) as training:
+        main(["run", "train_daily_model", "--data", odd_fleet, "--min-magnitude", "0", "--max-samples", "500"], spark)
+    recipe = training.call_args.args[1]
+    assert (recipe.min_magnitude, recipe.max_samples, recipe.trees, recipe.depth) == (0, 500, 300, 10)

@@ -1,23 +1,24 @@
 """Fitting, applying, saving and loading forests, on made-up samples whose first feature decides the outcome."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pytest import approx
 
 from quakelight.errors import MissingClassError, ModelError
 from quakelight.models.bundle import Bundle, load_model, save_model
-from quakelight.models.forest import Forest, fit_forest, node_table
+from quakelight.models.forest import fit_forest
 from quakelight.models.importance import importance_by_feature, rank_features
-from quakelight.models.recipes import DAILY_RECIPE
-from quakelight.models.scaling import Scaling, fit_scaling, standardize
-from quakelight.models.site_forests import fit_site_forests, score_by_site
+from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIPE
+from quakelight.models.scaling import fit_scaling, standardize
+from quakelight.models.site_forests import fit_site_forests, fit_site_scalings, score_by_site
 from quakelight.models.validation import cross_validate
 from quakelight.operators.features import assemble_features
+from quakelight.operators.splits import class_balance, draw_by_class
+from tests.support.plans import plan_of
 from tests.support.rows import area_under_roc, columns_of, frame_of
 
 RECIPE = replace(DAILY_RECIPE, trees=12, depth=6)
@@ -59,16 +60,37 @@ def test_a_forest_finds_the_signal_in_unseen_samples(table, forest):
     assert importances[0] > 0.7 and importances[-1] == 0 and sum(importances) == approx(1)
 
 
-def test_the_node_table_scores_and_ranks_exactly_as_mllib_does(spark, table):
+def test_the_three_recipes_keep_their_settings():
+    assert astuple(READING_RECIPE) == ("reading", 0.5, 500, 15, 10, "ratio", 1, 42, 100_000)
+    assert astuple(DAILY_RECIPE) == ("daily", 0.5, 300, 10, 2, "balanced", 1, 42, 100_000)
+    assert astuple(WINDOW_RECIPE) == ("window", 0.17, 300, 12, 2, "balanced", 3, 42, 100_000)
+
+
+def test_groves_differ_and_vote_as_one_forest_without_python(table):
     noisy = made_up_samples(table, seed=3, outcome=lambda features: features[0] + np.sin(99 * features[1]) > 0.5)
-    rows = noisy.withColumn("vector", array_to_vector("features")).selectExpr("*", "1D + 2 * label AS weight")
-    model = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=7, maxDepth=6, seed=1).fit(rows)
-    forest = Forest(RECIPE, Scaling([0.0] * 4, [1.0] * 4), node_table(spark, model))
-    theirs = model.transform(rows).select("date", vector_to_array("probability")[1].alias("probability"))
-    assert scores(forest, noisy) == approx(columns_of(theirs, "date")["probability"], abs=1e-12)
-    assert forest.importances() == approx(model.featureImportances.toArray(), abs=1e-12)
-    stumps = Forest(RECIPE, forest.scaling, node_table(spark, model, min_split=10_000))
-    assert len(set(scores(stumps, noisy))) == 1 and stumps.importances() == [0] * 4
+    forest = fit_forest(noisy, replace(RECIPE, trees=77, depth=3))
+    assert [grove.getNumTrees for grove in forest.groves] == [39, 38]
+    assert len({grove.getSeed() for grove in forest.groves}) == 2
+    assert "Python" not in plan_of(forest.score(noisy.repartition(2)))
+    for row in forest.score(noisy).take(5):
+        scaled = ((np.array(row.features) - forest.scaling.center) / forest.scaling.spread).astype(np.float32)
+        shares = [grove.predictProbability(Vectors.dense(scaled))[1] for grove in forest.groves]
+        assert row.probability == approx(np.average(shares, weights=[39, 38]), abs=1e-12)
+
+
+@pytest.mark.parametrize(("size", "expected"), [(40, [20, 20]), (300, [200, 100])])
+def test_a_draw_takes_half_from_each_class_or_all_of_the_rarer(spark, size, expected):
+    rows = spark.range(5000).selectExpr("id", "int(id % 50 = 0) AS label")
+    balance = class_balance(rows, "label").first()
+    first, second = (columns_of(draw_by_class(df, "label", ["id"], balance, size), "id") for df in (rows, rows.coalesce(1)))
+    assert first == second and np.bincount(first["label"]).tolist() == expected
+
+
+def test_a_bounded_fit_is_scaled_on_all_samples_and_scores_them_all(samples, forest):
+    bounded = fit_forest(samples, replace(RECIPE, max_samples=60))
+    scored = frame_of(bounded.score(samples))
+    assert bounded.scaling == forest.scaling and bounded.n_trees == RECIPE.trees
+    assert len(scored) == 400 and area_under_roc(scored.probability, scored.label) > 0.95
 
 
 def test_fitting_and_scoring_do_not_depend_on_partitioning(samples, forest):
@@ -101,11 +123,18 @@ def test_each_site_learns_from_its_own_samples_alone(table, samples):
         quiet = made_up_samples(table, seed, site=3, outcome=lambda features: False)
         return made_up_samples(table, seed).union(contrary).union(quiet)
 
-    models = fit_site_forests(fleet(seed=1), NAMES, RECIPE)
-    by_site = dict(list(frame_of(score_by_site(fleet(seed=2), models)).groupby("site_id")))
+    def fit(rows):
+        scalings = fit_site_scalings(rows, NAMES)
+        return scalings, fit_site_forests(rows, scalings, RECIPE)
+
+    def splits(forests):
+        return columns_of(forests.where("site_id = 1"), "tree", "node")
+
+    scalings, forests = fit(fleet(seed=1))
+    by_site = dict(list(frame_of(score_by_site(fleet(seed=2), scalings, forests)).groupby("site_id")))
     assert all(area_under_roc(by_site[site].probability, by_site[site].label) > 0.98 for site in (1, 2))
     assert by_site[3].probability.isna().all()
-    assert models.where("site_id = 1").collect() == fit_site_forests(samples, NAMES, RECIPE).collect()
+    assert splits(forests) == splits(fit(samples)[1])
 
 
 def test_importances_add_up_over_the_days_and_names_break_ties(table):

@@ -3,16 +3,18 @@
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pytest import approx
 
-from quakelight.jobs import alerts, evaluation, replays, training, warnings
+from quakelight.jobs import alerts, evaluation, releases, replays, training, warnings
 from quakelight.jobs.ingest_sql import INGEST_TELEMETRY_FILES
-from quakelight.jobs.upserts_sql import UPSERT_TELEMETRY
-from quakelight.models.bundle import load_model
+from quakelight.jobs.upserts_sql import UPSERT_CATALOGUE, UPSERT_TELEMETRY
+from quakelight.models.bundle import has_model, load_model
 from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIPE
 from quakelight.plans import features_sql, fleet_sql, rules_sql, samples_sql, telemetry_sql
 from quakelight.sources.store import Store
@@ -25,12 +27,13 @@ DAILY = replace(DAILY_RECIPE, trees=12, depth=5)
 WINDOW = replace(WINDOW_RECIPE, trees=12, depth=5)
 DAY = ["site_id", "date"]
 COUNTS = ["tp", "fp", "fn", "tn"]
+FOLDERS = ("reading", "daily", "window", "sites", "release", "alerts", "log")
 SEVERITY = {"GREEN": 0, "YELLOW": 1, "RED": 2}
 
 
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory) -> dict[str, str]:
-    return {name: str(tmp_path_factory.mktemp(name)) for name in ("reading", "daily", "window", "sites")}
+    return {name: str(tmp_path_factory.mktemp(name)) for name in FOLDERS}
 
 
 @pytest.fixture(scope="module")
@@ -45,13 +48,17 @@ def result_of(spark, odd_fleet, folders):
         evaluation.cross_validate_windows: {"recipe": WINDOW},
         evaluation.walk_forward_backtest: {"recipe": WINDOW},
         evaluation.model_bundle_roundtrip: {"recipe": WINDOW},
+        evaluation.magnitude_cutoff_comparison: {"recipe": WINDOW},
+        releases.retrain_and_promote: {"model_dir": folders["release"], "recipe": WINDOW},
     }
     window_users = [evaluation.evaluate_model, evaluation.window_feature_importance, evaluation.top_features]
-    window_users += [evaluation.model_report]
+    window_users += [evaluation.model_report, warnings.predict_upload_dates]
     window_users += [warnings.predict_warning, warnings.site_warnings, warnings.predict_from_uploads]
     window_users += [warnings.warning_history, warnings.daily_warning_run, replays.stream_window_warnings]
     users = dict.fromkeys(reversed(window_users), {"model_dir": folders["window"]})
-    users |= dict.fromkeys([alerts.hybrid_alerts, alerts.hybrid_alert_history], {"model_dir": folders["reading"]})
+    users[alerts.hybrid_alert_history] = {"model_dir": folders["reading"]}
+    users[alerts.hybrid_alerts] = {"model_dir": folders["reading"], "output": folders["alerts"]}
+    users[alerts.daily_risk_log] = {"model_dir": folders["reading"], "output": folders["log"]}
 
     def compute(job, options):
         return frame_of(job(spark, odd_fleet, **options))
@@ -159,8 +166,9 @@ def test_sites_with_both_outcomes_get_a_model_of_their_own(spark, result_of, sta
     report = paired(result_of(training.train_site_models), stated(sites), "site_id").query("trained")
     assert (report[COUNTS].sum(axis=1) == report.n_samples).all()
     assert report.tp.sum() >= 0.7 * report.n_positive.sum()
-    (model,) = training.load_site_models(spark.sql(f"SELECT {BUSY}L AS site_id"), folders["sites"]).collect()
-    assert (model.site_id, len(model.roots), len(model.center)) == (BUSY, WINDOW.trees, 84)
+    scalings, forests = training.load_site_models(spark.sql(f"SELECT {BUSY}L AS site_id"), folders["sites"])
+    (model,) = scalings.collect()
+    assert (model.site_id, forests.where("node = 1").count(), len(model.center)) == (BUSY, WINDOW.trees, 84)
     assert tuple(model.feature_names) == features_sql.THREE_DAY_COLUMNS
 
 
@@ -178,6 +186,26 @@ def test_the_model_card_adds_the_settings_to_the_evaluation(result_of):
     assert (card.n_trees, card.max_depth, card.n_daily_features, card.n_inputs, card.cutoff) == (12, 5, 28, 84, 0.3)
 
 
+def test_a_model_that_was_saved_without_its_folds_is_validated_for_the_report(spark, odd_fleet, result_of, tmp_path):
+    with patch("quakelight.jobs.training.WINDOW_RECIPE", WINDOW):
+        evaluation.model_report(spark, odd_fleet, str(tmp_path / "report"), str(tmp_path / "model"))
+    reported = frame_of(Store(spark, str(tmp_path / "report")).read("fold_metrics"))
+    trained = result_of(training.train_window_model).melt("fold", ["precision", "recall", "f1"], "metric", "score")
+    assert len(paired(reported, trained, ["fold", "metric"])) == 18
+
+
+def test_each_cutoff_is_judged_against_both_on_the_same_warnings(result_of, stated):
+    report = result_of(evaluation.magnitude_cutoff_comparison).sort_values(["train_magnitude", "test_magnitude"])
+    labels = stated(
+        f"""SELECT w.has_event AS low, d.has_event AS high
+            FROM ({features_sql.STACK_DAYS}) w JOIN ({samples_sql.LABEL_DAYS}) d USING (site_id, date)"""
+    )
+    assert report.n_positive.tolist() == (report.tp + report.fn).tolist() == labels.sum().tolist() * 2
+    assert set(report.n_samples) == set(report[COUNTS].sum(axis=1)) == {len(labels)}
+    assert ((report.tp + report.fp).groupby(report.train_magnitude).nunique() == 1).all()
+    assert (report.precision > 1.5 * report.n_positive / report.n_samples).all()
+
+
 def test_held_out_probabilities_agree_with_the_training_report(result_of, stated):
     held_out = paired(result_of(evaluation.cross_validate_windows), stated(features_sql.STACK_DAYS), DAY)
     assert area_under_roc(held_out.probability, held_out.has_event) > 0.7
@@ -269,6 +297,53 @@ def test_each_upload_is_judged_as_a_site_of_its_own(result_of, engine, scored_by
     assert_warnings(paired(result_of(warnings.predict_from_uploads), scored_by_saved("window", per_file), "file_id"))
 
 
+def test_every_date_of_an_upload_can_be_picked(spark, odd_fleet, result_of, engine, scored_by_saved, folders):
+    use_as_telemetry(engine, f"SELECT * REPLACE (file_id AS site_id), line_no AS reading_id FROM ({INGEST_TELEMETRY_FILES})")
+    engine.execute(
+        f"""CREATE OR REPLACE VIEW warning_requests AS
+            SELECT is_latest::INT AS request_id, site_id, date AS target_at FROM ({features_sql.PREDICTABLE_DATES})"""
+    )
+    windows = f"SELECT site_id AS file_id, date, request_id = 1 AS is_latest, features FROM ({features_sql.WINDOW_AT})"
+    dates = result_of(warnings.predict_upload_dates).drop(columns="features")
+    assert_warnings(paired(dates, scored_by_saved("window", windows), ["file_id", "date"]))
+
+    chosen = dates.date.min()
+    answers = frame_of(warnings.predict_upload_dates(spark, odd_fleet, folders["window"], chosen))
+    paired(answers[answers.error.isna()], dates[dates.date == chosen], "file_id")
+    assert len(answers) == len(result_of(warnings.predict_from_uploads))
+    assert {"no_data", "date_not_found"} <= set(answers.error)
+    assert (answers.error.notna() == answers.event_probability.isna()).all()
+
+
+def test_a_candidate_learns_from_corrections_and_is_judged_on_later_days(spark, result_of, engine, stated, folders):
+    report = result_of(releases.retrain_and_promote).set_index("model")
+    samples = {"baseline": stated(features_sql.STACK_DAYS)}
+    engine.execute(f"CREATE TABLE revised AS {UPSERT_CATALOGUE}")
+    engine.execute("CREATE OR REPLACE VIEW seismic_events AS FROM revised")
+    use_as_telemetry(engine, f"SELECT *, row_number() OVER () AS reading_id FROM ({UPSERT_TELEMETRY})")
+    samples["candidate"] = stated(features_sql.STACK_DAYS).sort_values("date")
+    test = pd.concat(days[4 * len(days) // 5 :] for _, days in samples["candidate"].groupby("site_id"))
+    for model, days in samples.items():
+        days = days.merge(test.groupby("site_id").date.min().rename("first_test"), on="site_id")
+        train = days[days.date <= days.first_test - pd.Timedelta(days=3)]
+        assert report.loc[model].tolist()[:4] == [len(train), train.has_event.sum(), len(test), test.has_event.sum()]
+    promoted = report.f1.candidate >= report.f1.baseline
+    assert report.promoted.to_dict() == {"baseline": False, "candidate": promoted}
+    assert has_model(spark, folders["release"]) == promoted
+
+
+def test_a_refused_candidate_leaves_the_earlier_release_in_use(spark, odd_fleet, tmp_path):
+    def judged(*scores: float) -> str:
+        outcomes = [Row(*"abcdefgh", "f1")(*[0] * 8, score) for score in scores]
+        with patch("quakelight.jobs.releases.in_parallel", return_value=outcomes):
+            releases.retrain_and_promote(spark, odd_fleet, str(tmp_path), WINDOW)
+        return load_model(spark, str(tmp_path), "window").trained_at
+
+    assert judged(0.5, 0.5) == judged(0.5, 0.4)
+    decisions = Store(spark, str(tmp_path)).read(releases.DECISIONS).where("model = 'candidate'").orderBy("decided_at")
+    assert [row.promoted for row in decisions.collect()] == [True, False]
+
+
 def test_the_scheduled_run_warns_from_corrected_telemetry(result_of, engine, scored_by_saved):
     use_as_telemetry(engine, f"SELECT *, row_number() OVER () AS reading_id FROM ({UPSERT_TELEMETRY})")
     latest = f"""SELECT w.*, n_readings
@@ -298,6 +373,45 @@ def test_current_lights_use_what_was_saved(spark, result_of, engine, stated, sco
     assert_lights(lights, history.probability.repeat(history.n).to_numpy())
 
 
+def test_the_stored_lights_have_a_symbol_and_a_checklist(spark, result_of, folders):
+    stored = frame_of(Store(spark, folders["alerts"]).read("current_alerts"))
+    assert len(stored) == len(result_of(alerts.hybrid_alerts))
+    for lights in (stored, result_of(alerts.daily_risk_log)):
+        advice = set(zip(lights.final_level, lights.symbol, map(len, lights.checklist)))
+        assert advice <= {("RED", "🔴", 4), ("YELLOW", "🟡", 5), ("GREEN", "🟢", 2)}
+
+
+def test_each_daily_check_sees_its_own_date_alone(spark, result_of, engine, stated, scored_by_saved, folders):
+    log = result_of(alerts.daily_risk_log)
+    days = f"""SELECT site_id, recorded_at::DATE AS date, count(*) AS n_readings, max_by(reading_id, position) reading_id
+               FROM ({fleet_sql.FILLED}) GROUP BY ALL"""
+    paired(log, stated(days), DAY)
+    engine.execute(f"CREATE TABLE days AS SELECT site_id, date, reading_id AS judged FROM ({days})")
+    limits = f"SELECT judged AS site_id, param, yellow, red FROM ({rules_sql.EVENT_THRESHOLDS}) JOIN days USING (site_id)"
+    engine.execute(f"CREATE TABLE limits AS {limits}")
+    use_as_telemetry(
+        engine,
+        f"""SELECT f.* EXCLUDE (ambient_temp, position) REPLACE (judged AS site_id)
+            FROM ({fleet_sql.FILLED}) f JOIN days d ON f.site_id = d.site_id AND recorded_at::DATE = date""",
+    )
+    engine.execute("CREATE OR REPLACE VIEW shutdown_periods AS SELECT NULL site_id, NULL start_date, NULL end_date")
+    judged = "SEMI JOIN days ON reading_id = judged"
+    graded = rules_sql.graded_readings(fleet_sql.FILLED, "FROM limits")
+    paired(log, stated(f"SELECT reading_id, rule_level FROM ({graded}) {judged}"), "reading_id")
+    both = paired(log, scored_by_saved("reading", f"FROM ({READING_SAMPLES}) {judged}"), "reading_id")
+    assert both.probability.tolist() == approx(both.expected.tolist(), abs=1e-12)
+    history = frame_of(load_model(spark, folders["reading"]).tables["score_history"])
+    assert_lights(log, history.probability.repeat(history.n).to_numpy())
+
+
+def test_the_daily_log_takes_in_late_readings_and_logs_no_day_twice(spark, odd_fleet, result_of, folders, tmp_path):
+    readings = spark.read.parquet(f"{odd_fleet}/telemetry.parquet")
+    readings.where("reading_id % 50 > 0 AND day(recorded_at) > 1").write.parquet(str(tmp_path / "telemetry.parquet"))
+    for data_dir in (str(tmp_path), odd_fleet):
+        log = alerts.daily_risk_log(spark, data_dir, str(tmp_path / "log"), folders["reading"])
+    assert_same_rows(log.toArrow(), Store(spark, folders["log"]).read(alerts.DAILY_RISK_LOG).toArrow())
+
+
 def test_a_missing_model_is_trained_once_and_then_loaded(spark, odd_fleet, tmp_path):
     first, second = (evaluation.top_features(spark, odd_fleet, str(tmp_path)).collect() for _ in range(2))
     assert first == second

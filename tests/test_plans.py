@@ -1,19 +1,18 @@
 """The shapes of the plans that matter at scale, taken with a site long enough to be cut."""
 
-import contextlib
-import io
 import re
+from datetime import date, timedelta
 
 import pytest
 
+from quakelight.domain import SENSORS
 from quakelight.operators.lookups import look_up
+from quakelight.operators.readings import history_up_to
+from quakelight.operators.shutdowns import exclude_periods
 from quakelight.plans import features, forecasts, rules, samples, seismicity, telemetry, uploads
-
-
-def plan_of(df) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+from quakelight.plans.fleet import Fleet
+from tests.support.plans import plan_of
+from tests.support.rows import at, columns_of, readings_at
 
 
 @pytest.mark.parametrize(
@@ -60,3 +59,32 @@ def test_a_lookup_is_broadcast_while_small_and_otherwise_splits_a_frequent_key(s
         joined = look_up(rows, values.groupBy("key").max("value"), ["key"])
         assert joined.toArrow().num_rows == 400_000
         assert strategy in plan_of(joined)
+
+
+def test_a_small_input_that_unfolds_into_millions_of_rows_is_not_broadcast(spark):
+    unfolded = spark.range(30).selectExpr("explode(sequence(id * 100000, id * 100000 + 99999)) AS id")
+    joined = look_up(spark.range(-5, 5), unfolded, ["id"], "left_semi")
+    assert joined.toArrow().num_rows == 5 and "Broadcast" not in plan_of(joined)
+
+
+def test_thousands_of_open_ended_shutdowns_unfold_only_over_the_dates_in_use(spark):
+    start = "DATE '2023-01-01'"
+    periods = spark.range(5000).selectExpr("id AS site_id", f"{start} + int(id % 50) AS start_date", "DATE '9999-12-31' AS end_date")
+    readings = spark.range(5000).selectExpr("id AS site_id", f"explode(sequence({start}, {start} + 39)) AS date")
+    kept = exclude_periods(readings.selectExpr("site_id", "to_timestamp_ntz(date) + INTERVAL 1 HOUR AS t"), periods, "t")
+    assert kept.count() == 100 * sum(min(days, 40) for days in range(50))
+    assert str((date.max - date(1970, 1, 1)).days) not in plan_of(kept)
+
+
+def test_cleaning_a_cut_series_reads_the_readings_at_most_twice(chunked_spark, odd_fleet):
+    fleet = Fleet(chunked_spark, odd_fleet)
+    assert fleet.series.cuts and "position" in fleet.cleaned.columns
+    assert len(re.findall("ReadSchema: .*recorded_at", plan_of(fleet.cleaned))) == 2
+
+
+def test_a_request_shuffles_only_its_days_and_those_that_fill_them(spark, table):
+    pressures = [5.0 if day in (3, 20, 30, 80) else None for day in range(100)]
+    readings = readings_at(spark, [at("2023-01-01") + timedelta(days=day) for day in range(100)], inj_whp=pressures)
+    asked = table([(1, date(2023, 3, 2)), (2, None)], "site_id bigint, date date")
+    kept = columns_of(history_up_to(readings, SENSORS, asked, n_days=9), "reading_id")["reading_id"]
+    assert kept == [0, 3, 30, 51, *range(52, 61), 99]
