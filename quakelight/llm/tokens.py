@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -26,8 +27,8 @@ from quakelight.sources.files import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-SLICE_BYTES = 2**21
-REMEMBERED_CHUNKS = 600_000
+SLICE_BYTES = 2**23
+REMEMBERED_CHUNKS = 1_000_000
 LONGEST_REMEMBERED = 48
 
 # A split into contractions, letters, single digits and punctuation, which drops white space.
@@ -84,7 +85,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
         self._may_cut = _splits_as_known(json.loads(source.definition))
         if self._may_cut:
             self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
@@ -94,27 +95,33 @@ class Encoder:
         """The 32-bit ids of the texts, a run of rows at a time. A null text has none."""
         for rows, (data, bounds) in text_slices(texts, SLICE_BYTES):
             cuts = _cuts(data, bounds) if self._may_cut else np.unique(bounds)
-            chunks = Ragged(data, cuts).as_binary().dictionary_encode()
-            distinct, recall = chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known.get
-            ids = pa.array([recall(chunk) or self._encode_chunk(chunk) for chunk in distinct], pa.large_binary())
-            tokens = bytes_of(ids.take(chunks.indices), np.uint32)
+            tokens = bytes_of(self._ids_of(Ragged(data, cuts).as_binary()), np.uint32)
             yield rows, Ragged(tokens.values, tokens.bounds[np.searchsorted(cuts, bounds)])
 
+    def _ids_of(self, chunks: pa.BinaryArray) -> pa.LargeBinaryArray:
+        """Number the distinct chunks after the remembered ones, and encode those that get a new number."""
+        known = len(self._chunks)
+        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._ids, pa.array([self._encode_chunk(chunk) for chunk in new], self._ids.type)])
+        is_short = pc.less_equal(pc.binary_length(numbered.dictionary), LONGEST_REMEMBERED)
+        kept = pc.indices_nonzero(is_short)[:REMEMBERED_CHUNKS]
+        self._chunks, self._ids = numbered.dictionary.take(kept), ids.take(kept)
+        return ids.take(numbered.indices[known:])
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
         if self._may_cut and _PLAIN_WORD.fullmatch(text):
             ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = array("I", ids).tobytes()
-        if len(chunk) <= LONGEST_REMEMBERED and len(self._known) < REMEMBERED_CHUNKS:
-            self._known[chunk] = encoded
-        return encoded
+        return array("I", ids).tobytes()
 
     def _spelled(self, word: str) -> str:
         """A word as the tokenizer hands it to its model."""
         normalizer = self._tokenizer.normalizer
-        return self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)[0][0]
+        normalized = normalizer.normalize_str(word) if normalizer else word
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)[0][0]
 
 
 def _splits_as_known(definition: dict) -> bool:
