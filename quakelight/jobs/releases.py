@@ -42,8 +42,9 @@ def retrain_and_promote(
     fleet, folder = Fleet(spark, data_dir), output_folder(spark, model_dir)
     # The corrected store has one reading per site and time, so there are no ties left for an id to break.
     readings = derive(upsert_telemetry(spark, data_dir, f"{folder}/corrected"), reading_id="0L")
-    corrected_fleet = fleet.with_feeds(readings, upsert_catalogue(spark, data_dir, f"{folder}/corrected"))
-    delivered, corrected = (materialize(window_samples(data, recipe.min_magnitude)) for data in (fleet, corrected_fleet))
+    events = upsert_catalogue(spark, data_dir, f"{folder}/corrected")
+    delivered = materialize(window_samples(fleet, recipe.min_magnitude))
+    corrected = materialize(window_samples(fleet.with_feeds(readings, events), recipe.min_magnitude))
     test = materialize(chronological_split(corrected, days_of()).where("split = 'test'"))
     first_tests = summarize(test, SITE, _first_test="min(date)")
 

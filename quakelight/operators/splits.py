@@ -67,7 +67,8 @@ def draw_by_class(
         enough = (wanted + 10 * math.sqrt(wanted) + 50) / max(present, 1)
         return lots.where(f"int({label}) = {value} AND _lot < {double(enough)}").orderBy("_lot").limit(wanted)
 
-    return lowest(1, n_positive, balance.n_positive).union(lowest(0, size - n_positive, balance.n_negative)).drop("_lot")
+    drawn = lowest(1, n_positive, balance.n_positive).union(lowest(0, size - n_positive, balance.n_negative))
+    return drawn.drop("_lot")
 
 
 def class_weights(df: DataFrame, label: str, balance: Row, weighting: str) -> DataFrame:

@@ -84,7 +84,7 @@ def merge_versions(store: Store, table: Table, versions: DataFrame) -> None:
 
 
 def merge_feed(store: Store, table: Table, versions: DataFrame) -> None:
-    """Merge a regular feed by comparing all of it with the stored records, of which only those that change are written."""
+    """Compare all of a regular feed with the stored records, and write those that it changes."""
     winners = winning_versions(versions, table.key)
     store.merge(table, feed_changes(winners, store.read(table), table.key) if store.has(table) else winners)
 

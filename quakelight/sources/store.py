@@ -113,13 +113,14 @@ class Store:
         if not parts:
             return
         stored, changed_keys = self._read_parts(table.name, parts), changes.select(*key)
-        is_patch = self._may_patch(table.name, parts, changes)
+        is_patch = self._take_patches(table.name, parts) and input_bytes(changes) < PATCH_SHARE * input_bytes(stored)
         if combine:
             changes = combine(stored.join(changed_keys, key, "left_semi").unionByName(changes))
         if is_patch:
             self._patch(table, changes.to(stored.schema))
         else:
-            self.append(table, self._take_out(table.name, parts).join(changed_keys, key, "left_anti").unionByName(changes))
+            unchanged = self._take_out(table.name, parts).join(changed_keys, key, "left_anti")
+            self.append(table, unchanged.unionByName(changes))
 
     def folders_of(self, *names: str) -> list[str]:
         """The data folders that the named tables now consist of, relative to the store."""
@@ -162,10 +163,10 @@ class Store:
         derive(rows, **{_PART: partitioning}).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target.path)
         return {part: f"{folder}/{part}" for part in target.names() if part.startswith(f"{_PART}=")}
 
-    def _may_patch(self, name: str, parts: list[str], changes: DataFrame) -> bool:
-        entry = self._tables[name]
-        has_room = (part in entry["parts"] and len(self._paths(name, "patches", [part])) < MAX_PATCHES for part in parts)
-        return all(has_room) and input_bytes(changes) < PATCH_SHARE * input_bytes(self._read_parts(name, parts))
+    def _take_patches(self, name: str, parts: list[str]) -> bool:
+        """Whether all these partitions exist and have room for another patch."""
+        patches = self._tables[name].get("patches", {})
+        return all(part in self._tables[name]["parts"] and len(patches.get(part, [])) < MAX_PATCHES for part in parts)
 
     def _patch(self, table: Table, rows: DataFrame) -> None:
         entry = self._tables[table.name]

@@ -26,7 +26,7 @@ class Archive:
     arrival: str = "received_at"
 
     def stage(self, folder: Location, deliveries: int, landed: Location) -> None:
-        """Write the rows whose keys have not yet ``landed`` as about equal deliveries, however long ago they arrived."""
+        """Write the rows whose keys have not yet ``landed`` as about equal deliveries, whenever they arrived."""
         is_first = not landed.names()
         fresh = self.rows if is_first else self.rows.join(self.read(landed), self.key, "left_anti")
         time, levels = micros(self.arrival), double_array(number / deliveries for number in range(deliveries))

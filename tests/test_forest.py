@@ -82,7 +82,8 @@ def test_groves_differ_and_vote_as_one_forest_without_python(table):
 def test_a_draw_takes_half_from_each_class_or_all_of_the_rarer(spark, size, expected):
     rows = spark.range(5000).selectExpr("id", "int(id % 50 = 0) AS label")
     balance = class_balance(rows, "label").first()
-    first, second = (columns_of(draw_by_class(df, "label", ["id"], balance, size), "id") for df in (rows, rows.coalesce(1)))
+    draws = (draw_by_class(df, "label", ["id"], balance, size) for df in (rows, rows.coalesce(1)))
+    first, second = (columns_of(drawn, "id") for drawn in draws)
     assert first == second and np.bincount(first["label"]).tolist() == expected
 
 

@@ -298,7 +298,8 @@ def test_each_upload_is_judged_as_a_site_of_its_own(result_of, engine, scored_by
 
 
 def test_every_date_of_an_upload_can_be_picked(spark, odd_fleet, result_of, engine, scored_by_saved, folders):
-    use_as_telemetry(engine, f"SELECT * REPLACE (file_id AS site_id), line_no AS reading_id FROM ({INGEST_TELEMETRY_FILES})")
+    lines = f"SELECT * REPLACE (file_id AS site_id), line_no AS reading_id FROM ({INGEST_TELEMETRY_FILES})"
+    use_as_telemetry(engine, lines)
     engine.execute(
         f"""CREATE OR REPLACE VIEW warning_requests AS
             SELECT is_latest::INT AS request_id, site_id, date AS target_at FROM ({features_sql.PREDICTABLE_DATES})"""
@@ -383,15 +384,16 @@ def test_the_stored_lights_have_a_symbol_and_a_checklist(spark, result_of, folde
 
 def test_each_daily_check_sees_its_own_date_alone(spark, result_of, engine, stated, scored_by_saved, folders):
     log = result_of(alerts.daily_risk_log)
-    days = f"""SELECT site_id, recorded_at::DATE AS date, count(*) AS n_readings, max_by(reading_id, position) reading_id
+    days = f"""SELECT site_id, recorded_at::DATE AS date, count(*) AS n_readings,
+                      last(reading_id ORDER BY recorded_at, reading_id) AS reading_id
                FROM ({fleet_sql.FILLED}) GROUP BY ALL"""
     paired(log, stated(days), DAY)
     engine.execute(f"CREATE TABLE days AS SELECT site_id, date, reading_id AS judged FROM ({days})")
-    limits = f"SELECT judged AS site_id, param, yellow, red FROM ({rules_sql.EVENT_THRESHOLDS}) JOIN days USING (site_id)"
+    limits = f"SELECT * REPLACE (judged AS site_id) FROM ({rules_sql.EVENT_THRESHOLDS}) JOIN days USING (site_id)"
     engine.execute(f"CREATE TABLE limits AS {limits}")
     use_as_telemetry(
         engine,
-        f"""SELECT f.* EXCLUDE (ambient_temp, position) REPLACE (judged AS site_id)
+        f"""SELECT f.* EXCLUDE (ambient_temp) REPLACE (judged AS site_id)
             FROM ({fleet_sql.FILLED}) f JOIN days d ON f.site_id = d.site_id AND recorded_at::DATE = date""",
     )
     engine.execute("CREATE OR REPLACE VIEW shutdown_periods AS SELECT NULL site_id, NULL start_date, NULL end_date")

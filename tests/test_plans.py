@@ -69,9 +69,11 @@ def test_a_small_input_that_unfolds_into_millions_of_rows_is_not_broadcast(spark
 
 def test_thousands_of_open_ended_shutdowns_unfold_only_over_the_dates_in_use(spark):
     start = "DATE '2023-01-01'"
-    periods = spark.range(5000).selectExpr("id AS site_id", f"{start} + int(id % 50) AS start_date", "DATE '9999-12-31' AS end_date")
+    periods = spark.range(5000).selectExpr(
+        "id AS site_id", f"{start} + int(id % 50) AS start_date", "DATE '9999-12-31' AS end_date"
+    )
     readings = spark.range(5000).selectExpr("id AS site_id", f"explode(sequence({start}, {start} + 39)) AS date")
-    kept = exclude_periods(readings.selectExpr("site_id", "to_timestamp_ntz(date) + INTERVAL 1 HOUR AS t"), periods, "t")
+    kept = exclude_periods(readings.selectExpr("*", "to_timestamp_ntz(date) + INTERVAL 1 HOUR AS t"), periods, "t")
     assert kept.count() == 100 * sum(min(days, 40) for days in range(50))
     assert str((date.max - date(1970, 1, 1)).days) not in plan_of(kept)
 

@@ -88,7 +88,8 @@ def test_a_later_replay_takes_only_what_has_arrived_since(spark, earlier_fleet,
 
 def test_rows_that_turn_up_with_old_arrival_times_are_not_lost(spark, odd_fleet, expected, tmp_path):
     partial_fleet = shutil.copytree(odd_fleet, tmp_path / "partial")
-    for name, arrival in {"telemetry": "received_at", "seismic_events": "received_at", "telemetry_files": "uploaded_at"}.items():
+    arrivals = {"telemetry": "received_at", "seismic_events": "received_at", "telemetry_files": "uploaded_at"}
+    for name, arrival in arrivals.items():
         newest_first = pq.read_table(f"{odd_fleet}/{name}.parquet").sort_by([(arrival, "descending")])
         pq.write_table(newest_first[::2], partial_fleet / f"{name}.parquet")
     stated_by = {

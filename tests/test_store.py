@@ -54,7 +54,8 @@ def test_small_merges_write_only_their_own_rows_until_they_are_gathered(spark, t
         store.merge(large, changes, lambda both: both.groupBy("key").sum("amount").toDF("key", "amount"))
         store.commit()
         store = Store(spark, str(tmp_path))
-        written += [spark.read.parquet(str(tmp_path / new)).count() for new in set(store.folders_of(large.name)) - before]
+        (added,) = set(store.folders_of(large.name)) - before
+        written.append(spark.read.parquet(str(tmp_path / added)).count())
         assert store.read(large).where("key = 2").collect() == [(2, 2 + total)]
         assert store.read(large).groupBy().sum("amount").first()[0] == sum(range(40_000)) + 101 * total
     assert written == [2, 2, 20_001] and len(store.folders_of(large.name)) == 2

@@ -49,7 +49,7 @@ def test_swarms_match_a_search_over_all_pairs(spark, tmp_path):
 def test_dense_clusters_just_out_of_reach_are_told_apart_without_comparing_all_pairs(spark):
     """Two balls of radius 10 lie on a diagonal, so their boxes are in reach. Site 2 has one pair that just links."""
     ball = spark.range(400_000).selectExpr("id", "1L AS site_id", "array(randn(1), randn(2), randn(3)) AS towards")
-    tips = spark.range(400_000, 400_002).selectExpr("id", "2L AS site_id", "array_repeat(1D - 2 * (id % 2), 3) AS towards")
+    tips = spark.range(400_000, 400_002).selectExpr("id", "2L AS site_id", "array_repeat(1D - 2 * (id % 2), 3)")
     directions = ball.where("id < 200000").union(ball.where("id >= 398000").withColumn("site_id", lit(2))).union(tips)
     length = "sqrt(aggregate(towards, 0D, (total, part) -> total + part * part))"
     apart = "IF(site_id = 1, 170.001, 169.9999) / sqrt(3)"
