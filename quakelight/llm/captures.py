@@ -32,9 +32,8 @@ def assemble_captures(records: DataFrame, companions_per_row: int = COMPANIONS_P
     answers = summarize(nested.where(_ANSWER), ["record_id"], response="first(record)")
     companions = nested.where(_COMPANION).dropDuplicates(["record_id"])
 
-    places = _places(nested, companions_per_row)
-    members = companions.join(places, "record_id")
-    gathered = members.groupBy("capture_id", "part").agg(_listed("request", "requests"), _listed("metadata", "metadata"))
+    members = companions.join(_places(nested, companions_per_row), "record_id").groupBy("capture_id", "part")
+    gathered = members.agg(_listed("request", "requests"), _listed("metadata", "metadata"))
     captures = answers.withColumnRenamed("record_id", "capture_id").join(gathered, "capture_id", "full")
     return captures.selectExpr(
         "capture_id",

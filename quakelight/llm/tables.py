@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelight.errors import InputError
-from quakelight.functions.columns import quoted
 from quakelight.session import default_settings
 from quakelight.sources.files import Location, input_bytes
 from quakelight.sources.scratch import materialize
@@ -49,5 +48,4 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     The struct passes through a generator, so that later filters reuse it instead of computing it again.
     """
     names = df.select(fields).schema[0].dataType.names
-    kept = [df[quoted(name)] for name in df.columns if name.lower() not in names]
-    return df.select(*kept, F.inline(F.array(fields)))
+    return df.drop(*names).select("*", F.inline(F.array(fields)))

@@ -79,13 +79,13 @@ def write_token_matrices(
             name = f"part-{shard:07d}-{number:04d}"
             rows = best_fit_decreasing(pool.pieces(context), context)
             ids = np.full((len(rows), context), padding_id, id_type)
-            index = [_fill_row(ids, number, pool, row) | {"matrix": name} for number, row in enumerate(rows)]
+            index = [_fill_row(ids, row, pool, pieces) | {"matrix": name} for row, pieces in enumerate(rows)]
             _save_matrix(f"{folder}/{name}", ids, rows)
             yield pa.RecordBatch.from_pylist(index, _INDEX)
 
-    schema = from_arrow_schema(_INDEX)
-    map_pools(docs, tokenizer, separator_id, write, schema.toDDL(), pool_tokens).write.parquet(f"{folder}/{INDEX_FOLDER}")
-    return spark.read.schema(schema).parquet(f"{folder}/{INDEX_FOLDER}")
+    schema, index_folder = from_arrow_schema(_INDEX), f"{folder}/{INDEX_FOLDER}"
+    map_pools(docs, tokenizer, separator_id, write, schema.toDDL(), pool_tokens).write.parquet(index_folder)
+    return spark.read.schema(schema).parquet(index_folder)
 
 
 def load_token_matrix(folder: str, matrix: str) -> TokenMatrix:

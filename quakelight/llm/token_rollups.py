@@ -94,9 +94,9 @@ class TokenRollup:
     def apply(self, batch_id: str | int, changes: DataFrame) -> bool:
         """Add a batch of signed changes, unless one with this id has been added before; tell whether it was new.
 
-        The totals and the id are committed together, so a batch may be retried after any failure, and in any order,
-        as from ``foreachBatch``. An empty batch uses up its id. One that takes more from a group than it holds is
-        refused whole. The work depends on the batch and the number of groups, not on the size of the corpus.
+        The totals and the id are committed together, so a batch may be sent again after any failure, as
+        ``foreachBatch`` does. Ids need not rise, and an empty batch uses its up too. A batch that takes more from a
+        group than it holds is refused whole. The work depends on the batch and the groups, not on the corpus.
         """
         store, batch_id = Store(self.spark, self.path), str(batch_id)
         if store.has(BATCHES) and not store.read(BATCHES).where(F.col("batch_id") == batch_id).isEmpty():

@@ -87,7 +87,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the ``.warc`` and ``.warc.gz`` files under ``path``. Files are streamed, whatever their size.
+    """One row per record of the ``.warc`` and ``.warc.gz`` files under ``path``, which may be of any size.
 
     An HTTP message is split into ``http_head`` and ``payload``; any other block is the payload. Header fields without
     a column of their own are in ``other_fields``, under lower-case names. A file that is cut off or garbled gives its

@@ -52,8 +52,8 @@ def search(text: str | None) -> tuple[int, set[int], list[int]]:
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 1000, 0], ids=["broadcast", "hashes_only", "shuffled"])
 def test_hits_equal_those_of_a_plain_search(table, documents, broadcast_bytes):
     docs = documents([*enumerate(TEXTS), (8, QUESTION)])
-    rows = find_contamination(docs, table(BENCHMARK, ITEMS), broadcast_bytes=broadcast_bytes).orderBy("doc_id").collect()
-    for row, text in zip(rows, TEXTS, strict=True):
+    found = find_contamination(docs, table(BENCHMARK, ITEMS), broadcast_bytes=broadcast_bytes)
+    for row, text in zip(found.orderBy("doc_id").collect(), TEXTS, strict=True):
         hit = {word for start, end in row.spans for word in range(start, end)}
         assert (row.n_words, hit, row.item_ids) == search(text)
         assert row.n_hit == len(hit) and all(end not in hit for _, end in row.spans)

@@ -62,7 +62,8 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(documents, threshold, s
 
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(table):
     text, other = prose(1, 80), prose(2, 80)
-    rows = [(None, text), (5, text), (5, text), (5, prose(3, 70)), (7, edited(text, 0, 1)), (8, other), (9, None), (10, "")]
+    rows = [(None, text), (5, text), (5, text), (5, prose(3, 70)), (7, edited(text, 0, 1))]
+    rows += [(8, other), (9, None), (10, "")]
     docs = table([(*row, "own", -1) for row in rows], "doc_id bigint, text string, row string, component_id int")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -95,7 +96,8 @@ def test_hashed_sets_overlap_as_their_words_do(texts, size, slice_bytes):
     hashed = [row.tolist() for _, part in slices for row in shingle_sets(part, size).rows()]
     spelled = [shingles_of(text, size) for text in texts]
     assert list(map(len, hashed)) == list(map(len, spelled))
-    assert [len(set(a) & set(b)) for a, b in combinations(hashed, 2)] == [len(a & b) for a, b in combinations(spelled, 2)]
+    for a, b in combinations(range(len(texts)), 2):
+        assert len(set(hashed[a]) & set(hashed[b])) == len(spelled[a] & spelled[b])
 
 
 def test_an_impossible_threshold_is_refused(documents):

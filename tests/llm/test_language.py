@@ -54,7 +54,7 @@ def test_the_whole_text_counts(documents, model):
 
 def test_unknown_and_letterless_texts_are_rejected_and_all_rows_stay(table, model):
     texts = [None, "", "12 + 3 = 15 😀", prose(1, 200, "xyzqwa"), "漢字かな"]
-    docs = table([(None, text, "stale", 7) for text in texts] * 2, "doc_id bigint, text string, Score string, `a.b` int")
+    docs = table([(None, text, "stale", 7) for text in texts] * 2, "doc_id int, text string, Score string, `a.b` int")
     found = identify_languages(docs, model)
     assert found.columns == ["doc_id", "text", "a.b", "lang_pred", "score", "rejected"]
     rows = found.collect()

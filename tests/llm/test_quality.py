@@ -39,10 +39,9 @@ def test_statistics_of_odd_texts_equal_those_counted_by_hand(table):
         f"{prose(1, 26)} {prose(2, 50)} {prose(1, 26)}",
         f"{prose(3, 100_000)}\n{prose(3, 40)}",
     ]
-    measured = text_statistics(table([(None, text, "stale") for text in texts], "doc_id int, text string, n_words string"))
-    assert Counter(map(tuple, measured.select("text", *COUNTED).collect())) == Counter(
-        (text, *count_by_hand(text)) for text in texts
-    )
+    docs = table([(None, text, "stale") for text in texts], "doc_id int, text string, n_words string")
+    measured = text_statistics(docs).select("text", *COUNTED).collect()
+    assert Counter(map(tuple, measured)) == Counter((text, *count_by_hand(text)) for text in texts)
 
 
 def test_the_sample_corpus_keeps_its_prose_and_loses_its_junk(spark, sample_corpus):
@@ -57,7 +56,8 @@ def test_conjunctions_are_recovered_from_noisy_labels():
     rng = np.random.default_rng(0)
     features = {name: rng.random(6000) for name in ("noise", "a", "b", "c")}
     truth = (features["a"] > 0.9) | ((features["b"] <= 0.3) & (features["c"] > 0.6))
-    learned = learn_decision_list({name: values[:4000] for name, values in features.items()}, (truth ^ (rng.random(6000) < 0.05))[:4000])
+    noisy = truth ^ (rng.random(6000) < 0.05)
+    learned = learn_decision_list({name: values[:4000] for name, values in features.items()}, noisy[:4000])
     matches = [np.all([condition.holds(features) for condition in rule.conditions], axis=0) for rule in learned.rules]
     assert (np.any(matches, axis=0) == truth)[4000:].mean() > 0.99
     assert sorted(sorted({condition.feature for condition in rule.conditions}) for rule in learned.rules) == [

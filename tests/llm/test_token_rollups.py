@@ -19,7 +19,8 @@ COUNTS = "source string, lang string, tokenizer string, n_bytes bigint, n_tokens
 def test_every_row_is_counted_by_every_tokenizer_version(spark, table, tokenizer, token_ids):
     texts = [*ODD_TEXTS, "one", prose(1, 50_000)]
     other = load_tokenizer(spark, "byte_bpe_50k")
-    counts = count_tokens(table([(*row, "stale") for row in enumerate(texts)], "n int, text string, n_tokens string"), [tokenizer, other])
+    docs = table([(*row, "stale") for row in enumerate(texts)], "n int, text string, n_tokens string")
+    counts = count_tokens(docs, [tokenizer, other])
     assert counts.columns == ["n", "n_bytes", "tokenizer", "n_tokens"]
     found = {(row.n, row.tokenizer): (row.n_bytes, row.n_tokens) for row in counts.collect()}
     assert len(found) == 2 * len(texts) and found[2, other.version][1] > 0
@@ -32,7 +33,8 @@ def test_totals_equal_a_recount_after_inserts_deletes_and_revisions(spark, table
     def counted(rows):
         return count_tokens(table(rows, DOCS), [tokenizer])
 
-    staying = [(prose(seed, seed), "web", ("en", "de", None)[seed % 3]) for seed in range(20)] + [(None, None, None)] * 2
+    staying = [(prose(seed, seed), "web", ("en", "de", None)[seed % 3]) for seed in range(20)]
+    staying += [(None, None, None)] * 2
     gone, before, after = [("removed", "mail", "en")], [("draft", "web", "en")], [(prose(0, 99), "books", "fr")]
     rollup = TokenRollup(spark, str(tmp_path))
     assert rollup.totals().collect() == []

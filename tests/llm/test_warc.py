@@ -6,8 +6,6 @@ import hashlib
 import uuid
 import zlib
 
-import pytest
-
 from quakelight.llm.captures import assemble_captures
 from quakelight.llm.queries import archived_pages
 from quakelight.llm.warc import read_archives, write_archives
@@ -27,7 +25,8 @@ def record(kind: str, name: str, block: bytes, fields: str = "") -> bytes:
 
 def test_every_page_comes_back_and_copies_revisit_the_smallest_id(spark, table, tmp_path):
     pages = {9: DECOY, -3: DECOY, 4: DECOY, None: DECOY, 6: None, 5: "", 7: prose(1, 400_000), 8: "\r\n\r\nx"}
-    rows = [(page_id, "http://a.example/\r\nWARC-Type: x" if page_id != 5 else None, html) for page_id, html in pages.items()]
+    url = "http://a.example/\r\nWARC-Type: x"
+    rows = [(page_id, url if page_id != 5 else None, html) for page_id, html in pages.items()]
     clashing = table([(*row, "own") for row in rows + rows[:2]], f"{PAGES}, payload string")
     clashing.write.parquet(str(tmp_path / "pages.parquet"))
 
@@ -81,7 +80,8 @@ def test_foreign_and_damaged_files_give_what_they_hold(spark, tmp_path):
 def test_records_find_their_capture_whichever_way_they_link(table):
     records = [
         *[("a", "response", []), ("a-q", "request", ["a"]), ("a-m", "metadata", ["a"])] * 2,
-        *[("b", "revisit", ["b-q"]), ("b-q", "request", None), ("b-m2", "metadata", ["b-q"]), ("b-m1", "metadata", ["c", "b"])],
+        *[("b", "revisit", ["b-q"]), ("b-q", "request", None)],
+        *[("b-m2", "metadata", ["b-q"]), ("b-m1", "metadata", ["c", "b"])],
         *[("c", "resource", [None]), ("lost-q", "request", ["lost"]), ("lost-m", "metadata", ["lost"])],
         *[("alone", "request", []), ("info", "warcinfo", []), (None, "response", []), ("untyped", None, ["a"])],
     ]
@@ -102,4 +102,4 @@ def test_a_capture_with_very_many_records_is_spread_over_rows(table):
     records = [("a", "response", [], None), *((f"m{number}", "metadata", ["a"], None) for number in range(500))]
     rows = assemble_captures(table(records, RECORDS), companions_per_row=50).collect()
     assert sorted(row.part for row in rows) == list(range(10)) and all(row.response for row in rows)
-    assert sum(len(row.metadata) for row in rows) == 500 and max(len(row.metadata) for row in rows) == pytest.approx(50, abs=30)
+    assert sum(len(row.metadata) for row in rows) == 500 and max(len(row.metadata) for row in rows) < 80
