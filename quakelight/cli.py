@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,16 +36,25 @@ RECIPE_OPTIONS = {
     "max_samples": {"help": "the most labelled rows that a pooled forest learns from", "type": int},
 }
 
+Functions = dict[str, Callable[..., DataFrame]]
 
-def runnable() -> dict[str, Callable[..., DataFrame]]:
-    """Every query and job by name: the public functions of a session and a data folder."""
+
+def runnable_in(module: ModuleType) -> Functions:
+    """A module's queries and jobs by name: its public functions of a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if _parameters(function)[:2] == ["spark", "data_dir"]
+    }
+
+
+def runnable() -> Functions:
+    """Every query and job about the plants."""
     found = {}
     for package in (plans, jobs):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and _parameters(function)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= runnable_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
@@ -75,7 +85,7 @@ def _read(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return LIVE_TABLES[arguments.table].read(store) if arguments.table in LIVE_TABLES else store.read(arguments.table)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Functions) -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save-to", help="a new folder for the whole result as Parquet; otherwise its start is shown")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -84,9 +94,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     names = commands.add_parser("run", help="run a query or a job").add_subparsers(required=True, metavar="NAME")
-    for name, function in runnable().items():
+    for name, function in functions.items():
         purpose = inspect.getdoc(function)
-        command = names.add_parser(name, parents=[result], help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = names.add_parser(name, parents=[result], help=summary, description=purpose)
         command.add_argument("--data", required=True, help="the folder of input tables")
         options = {option: JOB_OPTIONS[option] for option in _parameters(function) if option in JOB_OPTIONS}
         for option, settings in (options | RECIPE_OPTIONS if "recipe" in _parameters(function) else options).items():
@@ -109,9 +120,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Carry out one command and return its exit status."""
-    arguments = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, functions: Functions | None = None
+) -> int:
+    """Carry out one command and return its exit status. ``functions`` replaces what ``run`` offers."""
+    arguments = build_parser(functions or runnable()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quakelight").setLevel(logging.INFO)
     try:
