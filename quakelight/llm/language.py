@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quakelight.errors import InputError
@@ -70,12 +70,13 @@ def fit_languages(docs: DataFrame, centroids_per_language: int = 4, texts_per_la
     """
     labelled = docs.select("text", "lang").where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     most = MAX_CENTROIDS // centroids_per_language
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(most + 1).collect())
+    counted = summarize(labelled, ["lang"], rows="count(*)", texts="approx_count_distinct(text)")
+    sizes = counted.orderBy("lang").limit(most + 1).collect()
     if len(sizes) > most:
         raise InputError(f"lang has over {most} values; fit fewer centroids per language")
     if not sizes:
         return LanguageModel(np.ones(FEATURES, np.float32), (), np.empty((0, FEATURES)), np.empty((0, 0)))
-    idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
+    idf = _inverse_document_frequencies(labelled, sum(size.rows for size in sizes))
 
     def cluster(sample: pa.Table) -> pa.Table:
         return _cluster_language(sample.sort_by("place"), idf, centroids_per_language)
@@ -165,9 +166,9 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+def _sample(labelled: DataFrame, sizes: list[Row], limit: int) -> DataFrame:
     """Up to ``limit`` distinct texts of each language. Only about twice as many are shuffled to find them."""
-    shares = F.create_map(*(F.lit(value) for lang, size in sizes.items() for value in (lang, 2 * limit / size)))
+    shares = F.create_map(*(F.lit(value) for size in sizes for value in (size.lang, (2 * limit + 50) / size.texts)))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53 < shares[F.col("lang")]).distinct()
     placed = derive(drawn, place="row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text), text)")
     return placed.where(f"place <= {limit}")

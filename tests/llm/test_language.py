@@ -67,6 +67,11 @@ def test_a_tie_goes_to_the_first_language(table, documents):
     assert identify_languages(documents([(1, "same words")]), model).first()[2:] == ("a", pytest.approx(1), False)
 
 
+def test_a_language_of_nothing_but_copies_is_learned(spark):
+    copies = spark.range(5000).selectExpr("'the same words' AS text", "'a' AS lang")
+    assert fit_languages(copies, texts_per_language=1).languages == ("a",)
+
+
 def test_a_model_that_learned_nothing_knows_no_text(table, documents):
     found = identify_languages(documents([(1, "words")]), fit_languages(table([], LABELLED)))
     assert found.first()[2:] == ("und", 0, True)
