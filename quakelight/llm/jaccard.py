@@ -158,11 +158,9 @@ def _tiles(ranked: DataFrame, block_sets: int) -> DataFrame:
     )
     holders = blocks.selectExpr("explode(shared_prefix) AS shingle", "block").distinct()
     pairs = holders.join(holders.withColumnRenamed("block", "other"), "shingle").where("block != other")
-    neighbours = summarize(pairs.select("block", "other").distinct(), ["block"], others="collect_list(other)")
-    placed = blocks.select("doc_id", "block").join(neighbours, "block", "left")
-    copied = ranked.join(placed, "doc_id").selectExpr(
-        *ranked.columns, "block", "explode(array_append(coalesce(others, array()), block)) AS other"
-    )
+    homes = blocks.select("doc_id", "block")
+    visits = homes.join(checkpoint(pairs.select("block", "other").distinct()), "block")
+    copied = ranked.join(derive(homes, other="block").unionByName(visits), "doc_id")
     return derive(copied, low="least(block, other)", high="greatest(block, other)").drop("other")
 
 
