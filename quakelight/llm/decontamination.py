@@ -52,14 +52,8 @@ def find_contamination(
         phrases = F.broadcast(phrases)
 
     texts = derive_once(occupy_cores(docs.select("doc_id", "text")), words=_WORDS, text_hash="xxhash64(text)")
-    scanned = _windows_of(texts.drop("text"), sorted(lengths) or [window_words])
-    if entries * _BYTES_PER_ENTRY > broadcast_bytes:
-        # A row that is shuffled must not drag its whole document along.
-        scanned = derive_once(scanned, n_words="size(words)", window="slice(words, start + 1, length)").drop("words")
-        looked_up = derive(scanned, hash="xxhash64(window)").join(hashes, "hash", "left")
-    else:
-        looked_up = derive(scanned, hash="xxhash64(slice(words, start + 1, length))").join(hashes, "hash", "left")
-        looked_up = derive(looked_up, n_words="size(words)", window="slice(words, start + 1, length)")
+    scanned = _windows_of(texts, sorted(lengths) or [window_words])
+    looked_up = derive(scanned, hash="xxhash64(window)").join(hashes, "hash", "left")
 
     # The first window goes on even if it is clean, so that one scan also reports the clean documents.
     suspects = looked_up.where("suspect OR start = 0").selectExpr(
@@ -107,9 +101,10 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _windows_of(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row for every ``length`` and ``start`` of a window in ``words``, and at least one per text."""
-    sized = texts.selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS length")
-    return sized.selectExpr("*", "explode(sequence(0, greatest(size(words) - length, 0))) AS start")
+    """Each ``window`` of ``words`` of each length with its ``start``, and at least one per text."""
+    sized = texts.selectExpr(*_DOCUMENT, "words", f"explode(array({', '.join(map(str, lengths))})) AS length")
+    started = sized.selectExpr("*", "explode(sequence(0, greatest(size(words) - length, 0))) AS start")
+    return derive(started, n_words="size(words)", window="slice(words, start + 1, length)").drop("words", "length")
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, Column]:
