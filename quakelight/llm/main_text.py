@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelight.llm.batches import Ragged, text_slices
-from quakelight.llm.markup import page_lines
+from quakelight.llm.markup import PageLines, page_lines
 from quakelight.llm.tables import bind, occupy_cores, with_fields
 
 BLOCK_SEPARATOR = "\n\n"
 
-_LINES = pa.struct({"texts": pa.list_(pa.string()), "lengths": pa.list_(pa.int32()), "marked": pa.bool_()})
+_LINES = pa.struct(zip(PageLines._fields, (pa.list_(pa.string()), pa.list_(pa.int32()), pa.bool_(), pa.int32())))
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, surge_share: float = 0.4) -> DataFrame:
@@ -23,13 +23,14 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, surge_
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an empty
     line. A stretch surges when some ``window`` of its lines holds ``surge`` characters and ``surge_share`` of the
-    page's densest window. The densest always does, ties included, so a short article is kept; and inside an article
-    that the page itself marks, any text does. A null page, or one without main text, gives an empty text.
+    page's densest window. The densest always does, ties included, and so does the one with the headline, so a short
+    article is kept; inside an article that the page itself marks, any text does. A null page, or one without main
+    text, gives an empty text.
     """
     if window < 1:
         raise ValueError("the window must hold at least one line")
 
-    @F.arrow_udf("texts array<string>, lengths array<int>, marked boolean")
+    @F.arrow_udf("texts array<string>, lengths array<int>, marked boolean, headline int")
     def strip_markup(sources: pa.Array) -> pa.Array:
         return pa.concat_arrays([_lines_of(part, window) for _, part in text_slices(sources)])
 
@@ -37,9 +38,10 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, surge_
         def kept_lines(sums: Column) -> Column:
             peak = F.array_max(sums)
             bar = F.when(lines["marked"], 1).otherwise(F.least(peak, F.greatest(F.lit(surge), peak * surge_share)))
-            return bind(bar, lambda least: _surging_lines(lines["texts"], sums, window, least))
+            return bind(bar, lambda least: _surging_lines(lines, sums, window, least))
 
-        return F.array_join(F.array_remove(bind(_window_sums(lines["lengths"], window), kept_lines), ""), BLOCK_SEPARATOR)
+        blocks = F.array_remove(bind(_window_sums(lines["lengths"], window), kept_lines), "")
+        return F.array_join(blocks, BLOCK_SEPARATOR)
 
     def with_length(text: Column) -> Column:
         return F.struct(text.alias("text"), F.char_length(text).cast("bigint").alias("n_chars"))
@@ -60,7 +62,7 @@ def _window_sums(lengths: Column, window: int) -> Column:
     return F.transform(lengths, opened_by)
 
 
-def _surging_lines(texts: Column, sums: Column, window: int, least: Column) -> Column:
+def _surging_lines(lines: Column, sums: Column, window: int, least: Column) -> Column:
     """The lines of those stretches between a rise and a dive in which a window reaches ``least``."""
 
     def edges(step: int) -> Column:
@@ -72,7 +74,8 @@ def _surging_lines(texts: Column, sums: Column, window: int, least: Column) -> C
     def if_surging(rise: Column, dive: Column) -> Column:
         # The first window that is not empty has its text in its last line.
         first = rise + window - 1
-        surges = F.array_max(F.slice(sums, rise + 1, dive - rise + 1)) >= least
-        return F.slice(texts, first + 1, F.when(surges, dive - first + 1).otherwise(0))
+        peak = F.array_max(F.slice(sums, rise + 1, dive - rise + 1))
+        surges = (peak >= least) | lines["headline"].between(first, dive)
+        return F.slice(lines["texts"], first + 1, F.when(surges, dive - first + 1).otherwise(0))
 
     return F.flatten(F.zip_with(edges(-1), edges(1), if_surging))

@@ -8,6 +8,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # What a page says is not its article: by tag, and by a word in an element's class, id or role.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
@@ -36,6 +37,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_FURNITURE_HEADING = re.compile(
+    r"[\d ]*((reader|user)s?'? )?(comments?|replies|responses)[\d ():]*|leave a (comment|reply)|advertisement"
+    r"|(related|popular|recent) (articles|posts|stories)",
+    re.IGNORECASE,
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,26 +66,35 @@ class _Line:
     link_size: int
 
 
-def page_lines(page: str, gap: int) -> tuple[list[str], list[int], bool]:
-    """A page's lines, the length that each counts for, and whether the page marks its article.
+class PageLines(NamedTuple):
+    """Lines with the length that each counts for, whether the page marks its article, and the line of its headline."""
+
+    texts: list[str]
+    lengths: list[int]
+    marked: bool
+    headline: int
+
 
-    Link text outside headings counts for nothing, and neither does text beside a marked article. Parts of the page
-    are ``gap`` blank lines apart, and so are neighbouring boxes unless each holds a single block.
+def page_lines(page: str, gap: int) -> PageLines:
+    """A page's lines without its furniture, and without whatever lies beside a marked article.
+
+    Link text outside headings counts for nothing. Parts of the page are ``gap`` blank lines apart, and so are
+    neighbouring boxes, unless both are sections or hold a single block.
     """
     elements, events = _scan(page)
     marked = _classify(elements, [event for event in events if type(event) is _Line])
-    texts, lengths, blanks = [], [], gap
+    texts, lengths, blanks, headline = [], [], gap, -1
     for event in events:
         if type(event) is _Element:
             if event.tag in PAGE_PARTS and not event.parent.in_article:
                 blanks += gap
             elif event.tag in BOXES and not (event.in_article or event.furniture):
-                blanks += gap - 1 if event.has_blocks else 1
+                blanks += gap - 1 if event.has_blocks and event.tag != "section" else 1
         elif not event.element.furniture and (event.element.in_article or not marked):
             texts += [""] * min(blanks, gap) + [event.text]
             lengths += [0] * min(blanks, gap) + [_own_length(event)]
-            blanks = 0
-    return texts, lengths, marked
+            blanks, headline = 0, len(texts) - 1 if event.element.tag == "h1" else headline
+    return PageLines(texts, lengths, marked, headline)
 
 
 def _own_length(line: _Line) -> int:
@@ -161,6 +176,10 @@ def _classify(elements: list[_Element], lines: list[_Line]) -> bool:
     """Settle which elements are furniture and which lie in the article, and tell whether the page marks one."""
     root, inner = elements[0], elements[1:]
     _add_up(elements, lines)
+    for line in lines:
+        box = line.element.parent
+        if line.element.tag in HEADINGS and box.tag in BOXES and not box.has_headline:
+            box.furniture |= bool(_FURNITURE_HEADING.fullmatch(line.text))
     for element in inner:
         # A form or a box "with-sidebar" around the headline and most of the text is the page's frame. A header that
         # holds the headline of an article belongs to it.

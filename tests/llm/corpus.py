@@ -6,7 +6,7 @@ import string
 
 DOCUMENTS = "doc_id bigint, text string"
 
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "One  TWO\nthree", "Ünï çödé 漢字 😀 x y", "a\x00b", "12 345 !?")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "One  TWO\nthree", "Ünï çödé 漢字 😀\xa0x y", "a\x00b", "12 345 !?")
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

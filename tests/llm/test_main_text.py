@@ -19,7 +19,7 @@ CASES = {
     "null": (None, ""),
     "empty": ("", ""),
     "only_furniture": (f"<nav>{NOISE}</nav><ul>{MENU}</ul><footer>{FIRST}</footer>", ""),
-    "bare_text": ("﻿one < two", "one < two"),
+    "bare_text": ("\ufeffone < two", "one < two"),
     "marked_article": (
         f"<header><h1>Site</h1></header><div>{NOISE}</div><main><article>{STORY}</article>"
         f"<section id='comments'><article><p>{FIRST * 9}</article></section></main><aside>{SECOND}</aside>",
@@ -35,6 +35,11 @@ CASES = {
         f"<div class='comment-list'><p>{SECOND}</div></div></form>",
         STORY_TEXT,
     ),
+    "comments_under_a_heading": (
+        f"<div><div><h1>Title</h1></div><div><p>{FIRST}</div></div><div><h3>2 Comments</h3><p>{SECOND * 5}</div>",
+        f"Title\n\n{FIRST}",
+    ),
+    "sections": (f"<section><p>{FIRST}</section><section><h2>Last</h2><p>End.</section>", f"{FIRST}\n\nLast\n\nEnd."),
     "table_layout": (f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<td><p>{NOISE}</table>", STORY_TEXT),
     "interruptions": (
         f"<div><p>{FIRST}</p><div class=ad><p>{NOISE}</div><form><label>Mail</label><input></form><p>End.</div>",
