@@ -17,19 +17,11 @@ from quakelight.operators.lookups import look_up
 from quakelight.operators.shutdowns import IS_ACTIVE
 from quakelight.sources.scratch import materialize
 
-# Levels, sudden moves, unrest and build-up, as expressions over the per-reading features.
-PATTERN = {
-    "inj_whp": "inj_whp",
-    "inj_flow": "inj_flow",
-    "pressure_diff": "pressure_diff",
-    "flow_imbalance": "flow_imbalance",
-    "temp_diff": "temp_diff",
-    "inj_whp_change": "inj_whp_change",
-    "inj_flow_change": "inj_flow_change",
-    "inj_whp_std_6h": "inj_whp_std_6h",
-    "inj_whp_build_up": "inj_whp_mean_1h - inj_whp_mean_48h",
-    "inj_flow_build_up": "inj_flow_mean_1h - inj_flow_mean_48h",
-}
+# Levels, sudden moves and sustained pressure. Unrest and longer trends are left out: they peak after every restart.
+PATTERN = (
+    *("inj_whp", "inj_flow", "pressure_diff", "flow_imbalance", "temp_diff"),
+    *("inj_whp_change", "inj_flow_change", "inj_whp_mean_1h"),
+)
 
 MOST_DEVIATIONS = 3.0
 FALL_WEIGHT = 0.5
@@ -44,7 +36,7 @@ MIN_SPREAD = 1e-9
 
 def anomaly_scores(signals: DataFrame, identity: Sequence[str], keys: Sequence[str] = SITE) -> DataFrame:
     """Each row's ``anomaly_score``, about 1 or less when typical, and the ``main_signal`` that deviates most."""
-    pattern = materialize(derive(signals, **PATTERN, _running=IS_ACTIVE).select(*identity, "_running", *PATTERN))
+    pattern = materialize(derive(signals, _running=IS_ACTIVE).select(*identity, "_running", *PATTERN))
     deviations = _deviations(pattern, [*keys, "_running"])
     squares = [f"{name} * {name}" for name in PATTERN]
     is_largest = " ".join(f"WHEN abs({name}) THEN {text_literal(name)}" for name in PATTERN)

@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 
 from quakelight.plans.anomalies import anomaly_scores
+from quakelight.plans.samples import label_readings
 from tests.support.odd_fleet import write_tables
 from tests.support.rows import NAN, at, frame_of
 
@@ -36,3 +37,10 @@ def test_a_spike_and_an_odd_combination_top_their_own_sites(spark, tmp_path):
     assert scores.anomaly_level[[SPIKE, BLOCKAGE, 2000]].tolist() == ["RED", "RED", "GREEN"]
     assert scores.main_signal[BLOCKAGE] == "inj_whp_change"
     assert 0.01 < (scores.anomaly_level == "RED").mean() < 0.03
+
+
+def test_the_rarer_the_reading_the_more_often_an_event_follows(spark, sample_fleet):
+    data_dir = sample_fleet.replace("sf0.001", "sf0.01")
+    readings = frame_of(anomaly_scores(spark, data_dir)).merge(frame_of(label_readings(spark, data_dir)))
+    followed = readings.groupby("anomaly_level").near_event.mean()
+    assert followed.RED >= followed.YELLOW > 3 * followed.GREEN
