@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakelight.llm.batches import Ragged
+from quakelight.llm.tables import use_small_batches
 from quakelight.llm.tokens import Encoder, TokenizerFile
 
 SHARD_BYTES = 64 * 2**20
@@ -61,6 +62,7 @@ def map_pools(
     Documents are dealt and ordered by a hash of id and text. That mixes the sources and spreads groups of copies,
     and it makes the pools independent of the input's partitions, the size of the cluster and any repeated task.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0) + 64 * count(*)").first()[0]
     shards = max(math.ceil(size / SHARD_BYTES), min(MIN_SHARDS, math.ceil(size / MIN_SHARD_BYTES)), 1)

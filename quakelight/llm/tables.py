@@ -13,6 +13,9 @@ from quakelight.sources.scratch import materialize
 # A table this small is often a single row group, which a single task would work through.
 ONE_TASK_BYTES = 32 * 2**20
 
+# By default a Python task gets 64 MB of text at a time, of which the JVM and Python each hold several copies.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,8 +27,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a batch size. Spark reads it when a result is computed, so it stays set."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def occupy_cores(df: DataFrame) -> DataFrame:
-    """Deal out a small table ahead of heavy work per row. A larger one is never shuffled for this."""
+    """Get ready for heavy work per row. A small table is dealt out; a larger one is never shuffled for this."""
+    use_small_batches(df.sparkSession)
     if input_bytes(df) > ONE_TASK_BYTES:
         return df
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

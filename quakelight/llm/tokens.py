@@ -27,8 +27,9 @@ from quakelight.sources.files import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-SLICE_BYTES = 2**23
-REMEMBERED_CHUNKS = 1_000_000
+# The memory is consulted once for so much text. Both sizes together keep its hash table at a million slots.
+ROUND_BYTES = 2**23
+REMEMBERED_CHUNKS = 400_000
 LONGEST_REMEMBERED = 48
 
 # A split into contractions, letters, single digits and punctuation, which drops white space.
@@ -93,20 +94,31 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         """The 32-bit ids of the texts, a run of rows at a time. A null text has none."""
-        for rows, (data, bounds) in text_slices(texts, SLICE_BYTES):
-            cuts = _cuts(data, bounds) if self._may_cut else np.unique(bounds)
-            tokens = bytes_of(self._ids_of(Ragged(data, cuts).as_binary()), np.uint32)
-            yield rows, Ragged(tokens.values, tokens.bounds[np.searchsorted(cuts, bounds)])
-
-    def _ids_of(self, chunks: pa.BinaryArray) -> pa.LargeBinaryArray:
+        for outer, run in text_slices(texts, ROUND_BYTES):
+            slices = [(rows, *self._chunked(part)) for rows, part in text_slices(run.as_binary())]
+            ids = self._ids_of([chunks.dictionary for _, chunks, _ in slices])
+            for rows, chunks, first_chunks in slices:
+                tokens, ids = bytes_of(ids.take(chunks.indices), np.uint32), ids[len(chunks.dictionary) :]
+                rows = slice(outer.start + rows.start, outer.start + rows.stop)
+                yield rows, Ragged(tokens.values, tokens.bounds[first_chunks])
+
+    def _chunked(self, texts: Ragged) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of some texts, and the number of each text's first."""
+        cuts = _cuts(*texts) if self._may_cut else np.unique(texts.bounds)
+        return Ragged(texts.values, cuts).as_binary().dictionary_encode(), np.searchsorted(cuts, texts.bounds)
+
+    def _ids_of(self, chunks: list[pa.BinaryArray]) -> pa.LargeBinaryArray:
         """Number the distinct chunks after the remembered ones, and encode those that get a new number."""
         known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        numbered = pa.concat_arrays([self._chunks, *chunks]).dictionary_encode()
         new = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self._ids, pa.array([self._encode_chunk(chunk) for chunk in new], self._ids.type)])
-        is_short = pc.less_equal(pc.binary_length(numbered.dictionary), LONGEST_REMEMBERED)
-        kept = pc.indices_nonzero(is_short)[:REMEMBERED_CHUNKS]
-        self._chunks, self._ids = numbered.dictionary.take(kept), ids.take(kept)
+        ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_chunk, new), self._ids.type, size=len(new))])
+        if known < REMEMBERED_CHUNKS:
+            is_short = pc.less_equal(pc.binary_length(numbered.dictionary), LONGEST_REMEMBERED)
+            kept = pc.indices_nonzero(is_short)[:REMEMBERED_CHUNKS]
+            self._chunks, self._ids = numbered.dictionary.take(kept), ids.take(kept)
+        # Arrow's allocator would otherwise hold on to the hash tables of all rounds.
+        pa.default_memory_pool().release_unused()
         return ids.take(numbered.indices[known:])
 
     def _encode_chunk(self, chunk: bytes) -> bytes:

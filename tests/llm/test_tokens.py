@@ -13,7 +13,7 @@ from quakelight.llm.tokens import Encoder, TokenizerFile, load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose
 
 FRAGMENTS = [
-    *"aZ9.,'!<|  \n\n\t\r\x00\x1c\x85  　éÉßÿ×İΣñ́̌漢😀",
+    *"aZ9.,'!<|  \n\n\t\r\x00\x1c\x85\xa0 　éÉßÿ×İΣñ́̌漢😀",
     *("'s", "'ll", "word", " Word", "J", "<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -37,14 +37,14 @@ def both(request, spark):
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), max_size=8))
+@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()))
 def test_any_text_gets_the_same_ids(both, texts):
     chunked, whole = both(texts)
     assert chunked == whole
 
 
 def test_long_texts_and_a_full_memory_change_nothing(both, monkeypatch):
-    monkeypatch.setattr("quakelight.llm.tokens.SLICE_BYTES", 1000)
+    monkeypatch.setattr("quakelight.llm.tokens.ROUND_BYTES", 1000)
     monkeypatch.setattr("quakelight.llm.tokens.REMEMBERED_CHUNKS", 10)
     latin = " ".join(f"{chr(point)}a{chr(point)}" for point in range(0x100))
     chunked, whole = both([*ODD_TEXTS, latin, prose(1, 20_000), "x" * 5000, prose(2, 10)])
