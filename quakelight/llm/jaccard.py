@@ -4,8 +4,9 @@ Sort all shingles in any one order. Two sets that are similar enough must then s
 of each, their prefixes. That holds under every order, so a pair is a candidate only if it passes under all of them.
 
 1. Documents with equal sets become one class, so that copies cost nothing further.
-2. Classes with more shingles of their own than a prefix holds can have no partner and are set aside.
-3. The first order is by rising frequency. Classes whose prefixes meet under it are gathered in blocks of bounded
+2. Classes with more shingles of their own than a prefix holds can have no partner and are set aside. Of the rest, those
+   that differ only in such shingles, like one page with many time stamps, go on as one family.
+3. The first order is by rising frequency. Families whose prefixes meet under it are gathered in blocks of bounded
    size, and every two blocks that share a prefix shingle form a tile.
 4. Each tile intersects the filters of all orders, verifies what is left, and reports counts and a spanning forest
    instead of pairs. A huge group of near copies is thus many tiles, and never a list of all its pairs.
@@ -79,8 +80,10 @@ def jaccard_groups(
     )
 
     ranked = _ranked_by_frequency(texts, hopeful, shingle_words)
-    links = checkpoint(link_tiles(_tiles(ranked, block_sets), ratio, orders))
-    return _groups(members, classes, links)
+    alike = ["family", "n_shingles", "prefix", "shingles"]
+    families = checkpoint(summarize(ranked, alike, doc_id="min(doc_id)", copies="sum(copies)"))
+    links = checkpoint(link_tiles(_tiles(families, block_sets), ratio, orders))
+    return _groups(members, classes, _linked_classes(ranked, families, links, ratio))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -118,7 +121,7 @@ def _ranked_by_frequency(texts: DataFrame, classes: DataFrame, shingle_words: in
     """Each class's shared ``shingles``, rarest first, and how many of them lie in its ``prefix``.
 
     A shingle that no other class has comes first under every order and is in no intersection, so it only shortens
-    the prefix.
+    the prefix. Classes of one size with the same shared shingles are of one ``family``, and have the same partners.
     """
     wanted = classes.selectExpr("doc_id", "fingerprint AS wanted").hint("shuffle_hash")
     shingled = _shingled(texts.join(wanted, "doc_id"), shingle_words, with_shingles=True)
@@ -130,16 +133,20 @@ def _ranked_by_frequency(texts: DataFrame, classes: DataFrame, shingle_words: in
         ["doc_id"],
         shingles="array_distinct(sort_array(collect_list(struct(frequency, shingle))).shingle)",
     )
-    ranked = derive(shared.join(classes, "doc_id"), prefix="size(shingles) - least_overlap + 1")
-    return checkpoint(ranked.where("prefix > 0").select("doc_id", "n_shingles", "copies", "prefix", "shingles"))
+    ranked = derive(
+        shared.join(classes, "doc_id"),
+        prefix="size(shingles) - least_overlap + 1",
+        family="struct(n_shingles, size(shingles) AS n_shared, xxhash64(shingles), xxhash64(1, shingles))",
+    )
+    return checkpoint(ranked.where("prefix > 0").drop("fingerprint", "least_overlap"))
 
 
-def _tiles(ranked: DataFrame, block_sets: int) -> DataFrame:
-    """Each class once for every tile (``low``, ``high``) that its ``block`` is part of.
+def _tiles(families: DataFrame, block_sets: int) -> DataFrame:
+    """Each family once for every tile (``low``, ``high``) that its ``block`` is part of.
 
-    A class goes with the smallest id that shares one of its prefix shingles, so similar classes mostly share a block.
+    A family goes with the smallest id that shares one of its prefix shingles, so similar ones mostly share a block.
     """
-    prefixes = ranked.selectExpr("doc_id", "n_shingles", "explode(slice(shingles, 1, prefix)) AS shingle")
+    prefixes = families.selectExpr("doc_id", "n_shingles", "explode(slice(shingles, 1, prefix)) AS shingle")
     firsts = checkpoint(summarize(prefixes, ["shingle"], anchor="min(doc_id)", n="count(*)").where("n > 1").drop("n"))
     anchored = checkpoint(
         summarize(
@@ -160,16 +167,28 @@ def _tiles(ranked: DataFrame, block_sets: int) -> DataFrame:
     pairs = holders.join(holders.withColumnRenamed("block", "other"), "shingle").where("block != other")
     homes = blocks.select("doc_id", "block")
     visits = homes.join(checkpoint(pairs.select("block", "other").distinct()), "block")
-    copied = ranked.join(derive(homes, other="block").unionByName(visits), "doc_id")
+    copied = families.drop("family").join(derive(homes, other="block").unionByName(visits), "doc_id")
     return derive(copied, low="least(block, other)", high="greatest(block, other)").drop("other")
 
 
-def _groups(members: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Carry the components and link counts of the classes over to their documents."""
+def _linked_classes(ranked: DataFrame, families: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each class that is linked with another, in its family or outside."""
     components = connected_components(links.where("root != doc_id").selectExpr("root AS a", "doc_id AS b"))
-    counted = classes.join(summarize(links, ["doc_id"], n_links="sum(n_links)"), "doc_id", "left")
+    counted = families.join(summarize(links, ["doc_id"], outside="sum(n_links)"), "doc_id", "left")
     solved = replace_by_root(counted, "doc_id", components).selectExpr(
-        "fingerprint", "doc_id AS component_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
+        "family", "doc_id AS component_id", "copies AS relatives", "coalesce(outside, 0) AS outside"
+    )
+    union = "2 * family.n_shingles - family.n_shared"
+    is_close = f"family.n_shared * {threshold.denominator}L >= ({union}) * {threshold.numerator}"
+    related = ranked.select("doc_id", "family", "copies").join(checkpoint(solved), "family")
+    linked = derive(related, n_links=f"outside + IF({is_close}, relatives - copies, 0)").where("n_links > 0")
+    return checkpoint(linked.select("doc_id", "component_id", "n_links"))
+
+
+def _groups(members: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Carry the components and link counts of the classes over to their documents."""
+    solved = classes.join(linked, "doc_id", "left").selectExpr(
+        "fingerprint", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
     )
     return members.join(checkpoint(solved.where("n_links > 0")), "fingerprint", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"

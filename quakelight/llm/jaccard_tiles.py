@@ -15,7 +15,7 @@ MATRIX_COLUMNS = 4096
 
 
 def link_tiles(tiles: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
-    """For each tile and each linked class in it: the documents it links to there, and the smallest id it reaches."""
+    """For each tile and each linked set in it: the documents it links to there, and the smallest id it reaches."""
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.sort_by("doc_id").combine_chunks().to_batches()[0], threshold, orders)

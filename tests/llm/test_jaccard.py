@@ -43,6 +43,9 @@ def hard_texts() -> list[str | None]:
         base.upper(),
         *(edited(base, seed, 1 + seed % 3) for seed in range(70)),
         *(f"{passage} {prose(seed, 2 * seed - 195)}" for seed in range(100, 130)),
+        *(f"{prose(6, 60)} stamp{number % 9}" for number in range(12)),
+        *(f"{prose(7, 60)} {prose(number, 10)}" for number in range(200, 204)),
+        *(f"{prose(8, 60)} {prose(number, 10 * (number > 300))}" for number in range(300, 304)),
         *(" ".join(ribbon[start : start + 100]) for start in range(0, 600, 10)),
         *(" ".join(prose(5, 54).split()[:length]) for length in (54, 44, 35)),
         long_text,
@@ -60,6 +63,11 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(documents, threshold, s
     assert sorted(map(tuple, found.collect())) == sorted(compare_all_pairs(texts, threshold, size))
 
 
+def test_one_page_with_many_time_stamps_is_not_compared_pair_by_pair(spark):
+    stamped = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{prose(1, 20)} ', id) AS text")
+    assert jaccard_groups(stamped, block_sets=1).drop("doc_id").distinct().collect() == [(17, 0, 29_999)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(table):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(None, text), (5, text), (5, text), (5, prose(3, 70)), (7, edited(text, 0, 1))]
