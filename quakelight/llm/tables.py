@@ -16,7 +16,11 @@ ONE_TASK_BYTES = 32 * 2**20
 # By default a Python task gets 64 MB of text at a time, of which the JVM and Python each hold several copies.
 BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A frequent key's partition of a join is split even where that takes a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,7 +47,7 @@ def occupy_cores(df: DataFrame) -> DataFrame:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Continue from a table in the shared folder, and free the executors' disks of the shuffles that made it."""
-    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(df.sparkSession, _WHILE_WRITING):
         return materialize(df)
 
 
