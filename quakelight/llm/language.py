@@ -94,11 +94,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, closeness: float =
     language that sorts first. A null text, one without a letter, and any text under a model without languages is
     ``und`` with score 0, and rejected.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Only the arrays are sent, so that executors need not be able to import the class.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_identify(part, shared.value, closeness) for _, part in text_slices(texts)])
+        received = LanguageModel(**shared.value)
+        return pa.concat_arrays([_identify(part, received, closeness) for _, part in text_slices(texts)])
 
     return with_fields(occupy_cores(docs), identify("text"))
 
