@@ -9,7 +9,7 @@ forest on any cluster.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -65,8 +65,14 @@ class Forest:
 
 def load_forest(spark: SparkSession, folder: str, recipe: Recipe, scaling: Scaling) -> Forest:
     """Read what :meth:`Forest.save` has written."""
-    paths = [f"{folder}/grove-{number}" for number in range(len(_grove_sizes(recipe)))]
-    return Forest(spark, recipe, scaling, in_parallel(spark, RandomForestClassificationModel.load, paths))
+    return Forest(spark, recipe, scaling, _load_groves(spark, folder, len(_grove_sizes(recipe))))
+
+
+@lru_cache(maxsize=2)
+def _load_groves(spark: SparkSession, folder: str, count: int) -> list[RandomForestClassificationModel]:
+    """A saved forest never changes, so jobs that follow one another in a session share it."""
+    paths = [f"{folder}/grove-{number}" for number in range(count)]
+    return in_parallel(spark, RandomForestClassificationModel.load, paths)
 
 
 def require_both_classes(samples: DataFrame, recipe: Recipe) -> Row:

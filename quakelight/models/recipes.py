@@ -24,6 +24,8 @@ class Recipe:
     max_samples: int = 100_000
 
 
-READING_RECIPE = Recipe("reading", SIGNIFICANT_MAGNITUDE, trees=500, depth=15, min_leaf=10, weighting="ratio")
+READING_RECIPE = Recipe(
+    "reading", SIGNIFICANT_MAGNITUDE, trees=500, depth=15, min_leaf=10, weighting="ratio", max_samples=50_000
+)
 DAILY_RECIPE = Recipe("daily", SIGNIFICANT_MAGNITUDE, trees=300, depth=10, min_leaf=2)
 WINDOW_RECIPE = Recipe("window", LOW_MAGNITUDE, trees=300, depth=12, min_leaf=2, stacked_rows=WINDOW_DAYS)

@@ -61,7 +61,7 @@ def test_a_forest_finds_the_signal_in_unseen_samples(table, forest):
 
 
 def test_the_three_recipes_keep_their_settings():
-    assert astuple(READING_RECIPE) == ("reading", 0.5, 500, 15, 10, "ratio", 1, 42, 100_000)
+    assert astuple(READING_RECIPE) == ("reading", 0.5, 500, 15, 10, "ratio", 1, 42, 50_000)
     assert astuple(DAILY_RECIPE) == ("daily", 0.5, 300, 10, 2, "balanced", 1, 42, 100_000)
     assert astuple(WINDOW_RECIPE) == ("window", 0.17, 300, 12, 2, "balanced", 3, 42, 100_000)
 
