@@ -35,6 +35,7 @@ from quakelight.operators.splits import chronological_split
 from quakelight.plans.fleet import Fleet
 from quakelight.sources.scratch import materialize
 from quakelight.sources.store import Store, Table, by_hash
+from quakelight.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +132,8 @@ def train_reading_model(
     training = samples.where("split = 'train'")
     balance = require_both_classes(training, recipe)
     forest = fit_forest(training, recipe, fit_scaling(samples))
-    scored = materialize(forest.score(samples).select("split", "label", "probability"))
+    # Successive readings take much the same paths through the trees, which then stay in the processor's cache.
+    scored = materialize(forest.score(spread(samples, [*SITE, "recorded_at"])).select("split", "label", "probability"))
 
     test = scored.where("split = 'test'")
     sweep = materialize(metrics.threshold_sweep(test))

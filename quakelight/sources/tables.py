@@ -49,10 +49,15 @@ def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return file_stream(spark).schema(layout).parquet(folder, recursiveFileLookup=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal out the rows of a table that may be too small to occupy all cores, ahead of heavy work per row."""
+def spread(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Deal out the rows of a table that may be too small to occupy all cores, ahead of heavy work per row.
+
+    With an ``order``, each core gets one stretch of it.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if input_bytes(df) < cores * ROW_GROUP_BYTES else df
+    if input_bytes(df) >= cores * ROW_GROUP_BYTES:
+        return df
+    return df.repartitionByRange(cores, *order).sortWithinPartitions(*order) if order else df.repartition(cores)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
