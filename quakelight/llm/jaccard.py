@@ -7,9 +7,10 @@ of each, their prefixes. That holds under every order, so a pair is a candidate
 2. Classes with more shingles of their own than a prefix holds can have no partner and are set aside. Of the rest, those
    that differ only in such shingles, like one page with many time stamps, go on as one family.
 3. The first order is by rising frequency. Families whose prefixes meet under it are gathered in blocks of bounded
-   size, and every two blocks that share a prefix shingle form a tile.
+   size, and every two blocks that share a prefix shingle form a tile. Where more meet than a block holds, a bound
+   first proves the close copies among them to be a clique, whose blocks then need no tiles with each other.
 4. Each tile intersects the filters of all orders, verifies what is left, and reports counts and a spanning forest
-   instead of pairs. A huge group of near copies is thus many tiles, and never a list of all its pairs.
+   instead of pairs. A huge group of near copies is thus never a list of all its pairs.
 5. The connected components of those forests are the groups.
 
 Shingles are compared by their 64-bit hashes, and whole sets by 128-bit ones.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 
 from quakelight.functions.columns import derive, summarize
 from quakelight.llm.batches import text_slices
+from quakelight.llm.jaccard_cliques import link_cliques
 from quakelight.llm.jaccard_screen import count_own_shingles
 from quakelight.llm.jaccard_tiles import link_tiles
 from quakelight.llm.tables import checkpoint, occupy_cores
@@ -82,7 +84,7 @@ def jaccard_groups(
     ranked = _ranked_by_frequency(texts, hopeful, shingle_words)
     alike = ["family", "n_shingles", "prefix", "shingles"]
     families = checkpoint(summarize(ranked, alike, doc_id="min(doc_id)", copies="sum(copies)"))
-    links = checkpoint(link_tiles(_tiles(families, block_sets), ratio, orders))
+    links = _family_links(families, ratio, orders, block_sets)
     return _groups(members, classes, _linked_classes(ranked, families, links, ratio))
 
 
@@ -141,14 +143,20 @@ def _ranked_by_frequency(texts: DataFrame, classes: DataFrame, shingle_words: in
     return checkpoint(ranked.where("prefix > 0").drop("fingerprint", "least_overlap"))
 
 
-def _tiles(families: DataFrame, block_sets: int) -> DataFrame:
-    """Each family once for every tile (``low``, ``high``) that its ``block`` is part of.
+def _family_links(families: DataFrame, threshold: Fraction, orders: int, block_sets: int) -> DataFrame:
+    """For each clique or tile in which a family has links: their number, and the smallest id that they lead to."""
+    anchored = _anchored(families)
+    in_crowds = anchored.join(_crowded(anchored, ["anchor"], block_sets), "anchor").select("doc_id", "anchor", "n_sets")
+    cliques = link_cliques(families.join(in_crowds, "doc_id"), threshold)
+    tiles = _tiles(families, _blocks(anchored, cliques, block_sets))
+    return checkpoint(link_tiles(tiles, threshold, orders).unionByName(cliques))
 
-    A family goes with the smallest id that shares one of its prefix shingles, so similar ones mostly share a block.
-    """
+
+def _anchored(families: DataFrame) -> DataFrame:
+    """The families whose prefix meets another, each with the smallest id that it meets as its ``anchor``."""
     prefixes = families.selectExpr("doc_id", "n_shingles", "explode(slice(shingles, 1, prefix)) AS shingle")
     firsts = checkpoint(summarize(prefixes, ["shingle"], anchor="min(doc_id)", n="count(*)").where("n > 1").drop("n"))
-    anchored = checkpoint(
+    return checkpoint(
         summarize(
             prefixes.join(firsts, "shingle").repartition("doc_id"),
             ["doc_id", "n_shingles"],
@@ -156,18 +164,41 @@ def _tiles(families: DataFrame, block_sets: int) -> DataFrame:
             shared_prefix="collect_list(shingle)",
         )
     )
+
+
+def _crowded(anchored: DataFrame, keys: list[str], block_sets: int) -> DataFrame:
+    """The values of ``keys`` whose ``n_sets`` families take several ``slices`` of the size of a block."""
     slices = f"ceil(greatest(count(*) / {block_sets}, sum(n_shingles) / {BLOCK_SHINGLES}))"
-    crowded = checkpoint(summarize(anchored, ["anchor"], slices=slices).where("slices > 1"))
-    blocks = checkpoint(
-        anchored.join(crowded, "anchor", "left").selectExpr(
-            "doc_id", "shared_prefix", "xxhash64(anchor, pmod(xxhash64(doc_id), coalesce(slices, 1))) AS block"
+    return checkpoint(summarize(anchored, keys, n_sets="count(*)", slices=slices).where("slices > 1"))
+
+
+def _blocks(anchored: DataFrame, cliques: DataFrame, block_sets: int) -> DataFrame:
+    """Each family's ``block``, which it shares only with others of its anchor and its ``clique``, if it has one."""
+    keys = ["anchor", "in_clique"]
+    marked = anchored.join(cliques.select("doc_id", "root"), "doc_id", "left")
+    placed = derive(marked, in_clique="root IS NOT NULL")
+    return checkpoint(
+        placed.join(_crowded(placed, keys, block_sets), keys, "left").selectExpr(
+            "doc_id",
+            "shared_prefix",
+            "IF(in_clique, xxhash64(root), NULL) AS clique",
+            "xxhash64(anchor, in_clique, pmod(xxhash64(doc_id), coalesce(slices, 1))) AS block",
         )
     )
-    holders = blocks.selectExpr("explode(shared_prefix) AS shingle", "block").distinct()
-    pairs = holders.join(holders.withColumnRenamed("block", "other"), "shingle").where("block != other")
-    homes = blocks.select("doc_id", "block")
-    visits = homes.join(checkpoint(pairs.select("block", "other").distinct()), "block")
-    copied = families.drop("family").join(derive(homes, other="block").unionByName(visits), "doc_id")
+
+
+def _tiles(families: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each family once for every tile (``low``, ``high``) that its ``block`` is part of.
+
+    Blocks meet by way of their ``unit``, a whole clique or else the block itself, so no pair inside a clique is formed.
+    """
+    holders = blocks.selectExpr("explode(shared_prefix) AS shingle", "block", "nvl(clique, block) AS unit").distinct()
+    others = holders.selectExpr("shingle", "block AS other", "unit AS other_unit")
+    meetings = holders.join(others.drop("other").distinct(), "shingle").where("unit != other_unit")
+    pairs = checkpoint(meetings.join(others, ["shingle", "other_unit"]).select("block", "other").distinct())
+    homes = blocks.where("clique IS NULL").selectExpr("doc_id", "block", "block AS other")
+    visits = blocks.select("doc_id", "block").join(pairs, "block")
+    copied = families.drop("family").join(homes.unionByName(visits), "doc_id")
     return derive(copied, low="least(block, other)", high="greatest(block, other)").drop("other")
 
 

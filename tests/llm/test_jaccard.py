@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 
 from quakelight.llm.batches import Ragged, text_slices
 from quakelight.llm.jaccard import drop_near_duplicates, jaccard_groups
+from quakelight.llm.jaccard_cliques import link_cliques
 from quakelight.llm.jaccard_screen import count_own_shingles
-from quakelight.llm.jaccard_tiles import prefix_candidates
+from quakelight.llm.jaccard_tiles import link_tiles, prefix_candidates
 from quakelight.llm.words import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, edited, lower_ascii, prose, words_of
 
@@ -68,6 +69,31 @@ def test_one_page_with_many_time_stamps_is_not_compared_pair_by_pair(spark):
     assert jaccard_groups(stamped, block_sets=1).drop("doc_id").distinct().collect() == [(17, 0, 29_999)]
 
 
+def test_a_crowd_of_close_copies_is_compared_only_with_the_texts_outside_it(documents, monkeypatch):
+    base, tiled_rows = prose(1, 300), []
+    texts = [*(edited(base, seed, 2) for seed in range(400)), *(edited(base, seed, 5) for seed in (400, 401, 402))]
+
+    def counting_rows(tiles, *settings):
+        tiled_rows.append(tiles.count())
+        return link_tiles(tiles, *settings)
+
+    monkeypatch.setattr("quakelight.llm.jaccard.link_tiles", counting_rows)
+    found = jaccard_groups(documents(enumerate(texts)), block_sets=4).collect()
+    assert sorted(map(tuple, found)) == sorted(compare_all_pairs(dict(enumerate(texts)), Fraction(4, 5), 5))
+    assert tiled_rows[0] < 4 * len(texts)
+
+
+def test_a_clique_takes_a_set_exactly_at_the_bound_and_none_beyond_it(table):
+    centre = list(range(20))
+    # Two sets that lack two other shingles each share 16 of 20; a third missing one, or one of its own, is too much.
+    sets = {1: (centre, 20), 2: (centre[2:], 18), 3: (centre[:-2], 18), 4: (centre[3:], 17), 5: (centre[:-2], 19)}
+    crowd = table(
+        [(doc_id, shingles, size, doc_id, 1, len(sets)) for doc_id, (shingles, size) in sets.items()],
+        "doc_id bigint, shingles array<bigint>, n_shingles bigint, copies bigint, anchor bigint, n_sets bigint",
+    )
+    assert sorted(link_cliques(crowd, Fraction(4, 5)).collect()) == [(1, 1, 5), (2, 1, 4), (3, 1, 3)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(table):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(None, text), (5, text), (5, text), (5, prose(3, 70)), (7, edited(text, 0, 1))]
