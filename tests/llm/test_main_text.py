@@ -4,6 +4,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quakelight.llm.main_text import extract_main_text
 from quakelight.llm.queries import page_texts
@@ -82,3 +83,10 @@ def test_sample_pages_give_the_blocks_of_their_article(spark, sample_corpus):
     pages = read_corpus_table(spark, sample_corpus, "pages").collect()
     found = page_texts(spark, sample_corpus).collect()
     assert sorted(row[:3] for row in found) == sorted((page_id, url, article(page)) for page_id, url, page in pages)
+
+
+def test_density_finds_the_same_text_when_sample_pages_do_not_mark_their_article(spark, sample_corpus):
+    pages = read_corpus_table(spark, sample_corpus, "pages")
+    unmarked = pages.withColumn("html", F.regexp_replace("html", r"<(/?)(article|main)\b", "<$1div"))
+    with_marks, without = (extract_main_text(rows).select("page_id", "text").collect() for rows in (pages, unmarked))
+    assert sorted(without) == sorted(with_marks)
