@@ -3,7 +3,8 @@
 Filling lets one late value reach any number of later days. Days are therefore stored as summaries that do not
 depend on each other: filled only within the day, with the gap at its start left open. A batch summarises again
 just the days that it has readings for. From the first of those on, the open gaps are then closed from
-neighbouring summaries, at the cost of one row per day instead of one per reading.
+neighbouring summaries, at the cost of one row per day instead of one per reading. The sites' calendars tell which
+summaries those are, so the rest of the history is not read.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from quakelight.operators.series import BEFORE, READINGS, WHOLE, Fold, Series, d
 from quakelight.operators.windows import REACH_DAYS, stack_days
 from quakelight.sources.scratch import materialize
 from quakelight.sources.store import Store, Table, by_time
+from quakelight.streaming.calendars import SITE_CALENDARS, mark_days, marked_days
 from quakelight.streaming.moments import moments_of, with_deviations
 from quakelight.streaming.sink import into_store
 
@@ -44,13 +46,12 @@ def _summarize_days(readings: DataFrame) -> DataFrame:
     return summarize(compared.where("reading_id IS DISTINCT FROM _previous_id"), DAY, **moments_of(SENSORS), **ends)
 
 
-def _days_in_reach(summaries: DataFrame, touched: DataFrame) -> DataFrame:
+def _days_in_reach(has_value: DataFrame, touched: DataFrame) -> DataFrame:
     """The days that are ``affected`` by new readings on the ``touched`` days, and those that they are built from.
 
     All later days of the site are affected. So are all earlier ones if a sensor's first value may be new, because
     that fills backward.
     """
-    has_value = summaries.selectExpr(*DAY, *(f"{sensor}_n > 0 AS {sensor}" for sensor in SENSORS))
     first_dates = {f"_first_{sensor}": Fold("min", f"IF({sensor}, date, NULL)", WHOLE) for sensor in SENSORS}
     days = running(
         has_value.join(summarize(touched, SITE, _since="min(date)"), list(SITE)),
@@ -84,9 +85,12 @@ def absorb_readings(store: Store, batch: DataFrame) -> DataFrame:
     touched = materialize(arrived.select(*DAY).distinct())
     store.append(READING_HISTORY, arrived)
     readings = store.read(READING_HISTORY, near=touched).join(touched, list(DAY), "left_semi")
-    store.merge(DAY_SUMMARIES, _summarize_days(readings))
+    renewed = materialize(_summarize_days(readings))
+    store.merge(DAY_SUMMARIES, renewed)
+    unmarked = renewed if store.has(SITE_CALENDARS) else store.read(DAY_SUMMARIES)
+    mark_days(store, unmarked.selectExpr(*DAY, *(f"{sensor}_n > 0 AS {sensor}" for sensor in SENSORS)))
 
-    reach = materialize(_days_in_reach(store.read(DAY_SUMMARIES), touched))
+    reach = materialize(_days_in_reach(marked_days(store, touched), touched))
     summaries = store.read(DAY_SUMMARIES, near=reach).join(reach, list(DAY))
     return daily_features(_close_gaps(summaries), THREE_DAY_FEATURES)
 
