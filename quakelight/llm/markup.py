@@ -28,6 +28,11 @@ BLOCKS = (HEADINGS | PAGE_PARTS | BOXES).union(
     " summary table th tr ul".split()
 )
 
+# Names that describe content, not furniture: any in highlighted code, and "header" in a heading or a table's head.
+CODE_TAGS = frozenset("code pre".split())
+TABLE_HEAD_TAGS = frozenset("th thead tr".split())
+_WORDS_BESIDE_HEADER = FURNITURE_WORDS - {"header"}
+
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
     r"|(script|style|title|textarea)(?=[\s/>])(?:[^<]++|<(?!/\1))*+(?:</[^>]*+>?)?"
@@ -42,6 +47,7 @@ _FURNITURE_HEADING = re.compile(
     r"|(related|popular|recent) (articles|posts|stories)",
     re.IGNORECASE,
 )
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -53,6 +59,7 @@ class _Element:
     unseen: bool = False
     in_link: bool = False
     in_heading: bool = False
+    in_code: bool = False
     in_article: bool = False
     has_blocks: bool = False
     has_headline: bool = False
@@ -131,7 +138,7 @@ def _scan(page: str) -> tuple[list[_Element], list[_Element | _Line]]:
     parts = _MARKUP.split(page) + [None] * 4
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text and not current.unseen:
-            pieces.append(text := html.unescape(text))
+            pieces.append(text := _decoded(text))
             if not text.isspace():
                 holder, after_break = current, False
                 link_size += sum(map(str.isalnum, text)) if current.in_link and not current.in_heading else 0
@@ -159,17 +166,24 @@ def _scan(page: str) -> tuple[list[_Element], list[_Element | _Line]]:
     return elements, events
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses numbers of thousands of digits; eight already name no character."""
+    return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     furniture, unseen = tag in FURNITURE_TAGS, parent.unseen or tag in UNSEEN_TAGS
-    in_link = parent.in_link
+    in_link, in_heading = parent.in_link, parent.in_heading or tag in HEADINGS
+    in_code = parent.in_code or tag in CODE_TAGS
+    telling = _WORDS_BESIDE_HEADER if in_heading or tag in TABLE_HEAD_TAGS else FURNITURE_WORDS
     for name, value in _ATTRIBUTE.findall(attributes) if tag not in ("html", "body", "main") else ():
         name = name.lower()
-        if name in ("class", "role") or (name == "id" and tag not in HEADINGS):
-            furniture |= not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(value)))
+        if not in_code and (name in ("class", "role") or (name == "id" and not in_heading)):
+            furniture |= not telling.isdisjoint(map(str.lower, _NAME_WORD.findall(value)))
         unseen |= name == "hidden" or (name == "style" and bool(_INVISIBLE_STYLE.search(value)))
         in_link |= name == "href" and tag == "a"
     unseen |= furniture and tag not in BLOCKS
-    return _Element(tag, parent, furniture, unseen, in_link, parent.in_heading or tag in HEADINGS)
+    return _Element(tag, parent, furniture, unseen, in_link, in_heading, in_code)
 
 
 def _classify(elements: list[_Element], lines: list[_Line]) -> bool:
@@ -177,14 +191,16 @@ def _classify(elements: list[_Element], lines: list[_Line]) -> bool:
     root, inner = elements[0], elements[1:]
     _add_up(elements, lines)
     for line in lines:
-        box = line.element.parent
-        if line.element.tag in HEADINGS and box.tag in BOXES and not box.has_headline:
-            box.furniture |= bool(_FURNITURE_HEADING.fullmatch(line.text))
+        if line.element.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(line.text):
+            holder = line.element.parent
+            box = holder.parent if holder.tag == "header" else holder
+            box.furniture |= box.tag in BOXES and not box.has_headline
     for element in inner:
         # A form or a box "with-sidebar" around the headline and most of the text is the page's frame. A header that
-        # holds the headline of an article belongs to it.
+        # holds the headline of an article, or heads one of its sections, belongs to it.
         frames_page = element.has_headline and 2 * element.size > root.size and element.tag not in ("header", "nav")
         heads_article = element.has_headline and (element.tag == "article" or element.parent.in_article)
+        heads_article |= element.tag == "header" and element.parent.tag == "section" and element.parent.in_article
         element.furniture = element.parent.furniture or (element.furniture and not frames_page and not heads_article)
         element.in_article = element.parent.in_article or element.tag in ("article", "main")
     _add_up(elements, [line for line in lines if not line.element.furniture])

@@ -57,6 +57,15 @@ CASES = {
         '<title>No</title><style>p{}</style><SCRIPT>var t="</p><p>no";</SCRIPT ><!-- <p>no --><p>yes<script>no',
         "yes",
     ),
+    "highlighted_code": ("<pre><code>x = 1 <span class=hljs-comment># why</span></code></pre>", "x = 1 # why"),
+    "heads_of_content": (
+        "<article><h1><a class=header href=#t>Title</a></h1><h2 class=section-header><span id=Social_life>Life</h2>"
+        "<table><tr class=header><th>Name<tr><td>Ann</table><h3 class=share-title>Share</h3>"
+        "<section><header><h2>Last</h2></header><p>End.</section>"
+        f"<section><header><h2>Comments</h2></header><p>{NOISE}</section></article>",
+        "Title\n\nLife\n\nName\n\nAnn\n\nLast\n\nEnd.",
+    ),
+    "endless_references": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd"),
     "very_long": ("<div>" * 5000 + f"<p>{NOISE}" * 20_000, "\n\n".join([NOISE] * 20_000)),
     "never_closed": ("<p>text" + "<a b='" * 50_001, "text"),
 }
