@@ -1,6 +1,7 @@
 """Writing and reading web archives in the WARC 1.1 format."""
 
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
@@ -26,6 +27,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 _GZIP = 16 + zlib.MAX_WBITS
 _LONGEST_LINE = 2**24
+_SENT_IN_CHUNKS = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 
 # The columns of a record that are single header fields.
 _FIELDS = {
@@ -89,9 +92,10 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files under ``path``, which may be of any size.
 
-    An HTTP message is split into ``http_head`` and ``payload``; any other block is the payload. Header fields without
-    a column of their own are in ``other_fields``, under lower-case names. A file that is cut off or garbled gives its
-    records up to there, and then a row of the type ``damaged`` with the ``error`` among its other fields.
+    An HTTP message is split into ``http_head`` and ``payload``; any other block is the payload. A body that was sent in
+    chunks is joined again, but a compressed one stays compressed. Header fields without a column of their own are in
+    ``other_fields``, under lower-case names. A file that is cut off or garbled gives its records up to there, and then
+    a row of the type ``damaged`` with the ``error`` among its other fields.
     """
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     return listing.load(path).select("path").mapInArrow(_read_partition, from_arrow_schema(_RECORD))
@@ -247,4 +251,17 @@ def _read_record(stream: BinaryIO) -> dict | None:
         line_end = b"\r\n" if block[: block.find(b"\n") + 1].endswith(b"\r\n") else b"\n"
         head, _, block = block.partition(2 * line_end)
         record["http_head"] = head.decode(errors="replace")
+        if _SENT_IN_CHUNKS.search(head):
+            block = _joined_chunks(block)
     return record | {"concurrent_to": concurrent_to, "other_fields": fields, "payload": block}
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body without its chunk sizes. One that does not parse to its last chunk is left as the crawler stored it."""
+    chunks, place = [], 0
+    while found := _CHUNK_SIZE.match(body, place):
+        if not (size := int(found[1], 16)):
+            return b"".join(chunks)
+        place = found.end() + size
+        chunks.append(body[found.end() : place])
+    return body

@@ -77,6 +77,23 @@ def test_foreign_and_damaged_files_give_what_they_hold(spark, tmp_path):
     assert damaged == {(name, 2) for name in list(files)[3:]}
 
 
+def test_a_body_sent_in_chunks_is_joined_and_any_other_is_left_alone(spark, tmp_path):
+    chunked = b"4\r\n<p>\n\r\nA;name=x\r\n0\r\n\r\nrest.\r\n0\r\nTrailer: y\r\n\r\n"
+    declared = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    cases = {
+        "whole": (declared + chunked, b"<p>\n0\r\n\r\nrest."),
+        "empty": (declared + b"0\r\n\r\n", b""),
+        "joined_by_the_crawler": (declared + b"face\nof it", b"face\nof it"),
+        "cut_off": (declared + chunked[:12], chunked[:12]),
+        "not_declared": (b"HTTP/1.1 200 OK\r\n\r\n" + chunked, chunked),
+    }
+    http = "Content-Type: application/http\r\n"
+    records = [record("response", name, block, http) for name, (block, _) in cases.items()]
+    (tmp_path / "chunks.warc").write_bytes(b"".join(records))
+    found = dict(read_archives(spark, str(tmp_path)).select("record_id", "payload").collect())
+    assert found == {f"<{name}>": payload for name, (_, payload) in cases.items()}
+
+
 def test_records_find_their_capture_whichever_way_they_link(table):
     records = [
         *[("a", "response", []), ("a-q", "request", ["a"]), ("a-m", "metadata", ["a"])] * 2,
