@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quakelight.functions.columns import quoted
 from quakelight.llm.decontamination import drop_contaminated
 from quakelight.llm.jaccard import drop_near_duplicates
-from quakelight.llm.language import fit_languages, identify_languages
+from quakelight.llm.language import HAS_LETTER, fit_languages, identify_languages
 from quakelight.llm.quality import judge_quality, learn_quality_rules
 from quakelight.llm.queries import pack_for_training
 from quakelight.llm.tables import checkpoint, read_corpus_table
@@ -33,9 +33,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter or lie far from every language that the documents are labelled with.
 
-    A row without a ``lang`` is judged like any other, and repeated rows fare alike.
+    A row without a ``lang`` is judged like any other, and repeated rows fare alike. If no text is labelled, there is
+    nothing to be far from, and only those without a letter go.
     """
     model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(HAS_LETTER)
     return _rows_where(docs, lambda texts: identify_languages(texts, model), "NOT rejected")
 
 

@@ -20,6 +20,7 @@ from quakelight.llm.batches import Ragged, text_slices
 from quakelight.llm.tables import occupy_cores, with_fields
 
 UNDETERMINED = "und"
+HAS_LETTER = r"text RLIKE '\\p{L}'"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 16
 FEATURES = 2**FEATURE_BITS
@@ -68,7 +69,7 @@ def fit_languages(docs: DataFrame, centroids_per_language: int = 4, texts_per_la
     Document frequencies are counted over all other rows. The centroids are fitted to at most ``texts_per_language``
     distinct whole texts of each language, chosen by their hash. Without any rows, the model knows no language.
     """
-    labelled = docs.select("text", "lang").where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+    labelled = docs.select("text", "lang").where(f"lang IS NOT NULL AND {HAS_LETTER}")
     most = MAX_CENTROIDS // centroids_per_language
     counted = summarize(labelled, ["lang"], rows="count(*)", texts="approx_count_distinct(text)")
     sizes = counted.orderBy("lang").limit(most + 1).collect()

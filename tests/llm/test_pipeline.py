@@ -49,6 +49,12 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, data_dir
     assert packed == {doc_id: len(token_ids(text)) + 1 for doc_id, text in CLEAN.items()}
 
 
+def test_a_corpus_without_language_labels_loses_only_its_letterless_texts(spark, table, data_dir):
+    rows = [(number, "own", text, None, -1, 0) for number, text in enumerate([CLEAN[1], "漢字", "12 34", "", None])]
+    kept = corpus_pipeline.keep_known_languages(spark, table(rows, LAYOUT), data_dir)
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_every_stage_passes_an_empty_table_on(spark, table, data_dir):
     docs = table([], LAYOUT)
     for _, stage in corpus_pipeline.STAGES:
