@@ -2,6 +2,8 @@
 
 Sort all shingles in any one order. Two sets that are similar enough must then share a shingle among the first few
 of each, their prefixes. That holds under every order, so a pair is a candidate only if it passes under all of them.
+The smaller set of a pair can spare fewer shingles, so it has the shared one in about the first half of its prefix, its
+head. Texts that merely stand on the same template have it beyond their heads, and are never brought together.
 
 1. Documents with equal sets become one class, so that copies cost nothing further.
 2. Classes with more shingles of their own than a prefix holds can have no partner and are set aside. Of the rest, those
@@ -71,12 +73,11 @@ def jaccard_groups(
         )
     )
 
-    least_overlap = f"(n_shingles * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
     total = members.selectExpr("coalesce(sum(n_shingles * n_rows), 0)").first()[0]
     own = count_own_shingles(texts, shingle_words, ratio, total)
     # An id that several rows bear has the own shingles of all of them, so its count proves nothing.
     hopeful = checkpoint(
-        derive(classes.join(own, "doc_id", "left"), least_overlap=least_overlap)
+        derive(classes.join(own, "doc_id", "left"), least_overlap=_share_of_set(ratio))
         .where("n_rows > 1 OR n_shingles - coalesce(n_own, 0) >= least_overlap")
         .select("doc_id", "fingerprint", "n_shingles", "copies", "least_overlap")
     )
@@ -100,6 +101,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return derive(kept, place=place).where("place = 1").select("row.*")
 
 
+def _share_of_set(share: Fraction) -> str:
+    """That share of ``n_shingles``, rounded up."""
+    return f"((n_shingles * {share.numerator} + {share.denominator - 1}) DIV {share.denominator})"
+
+
 def _shingled(texts: DataFrame, shingle_words: int, with_shingles: bool) -> DataFrame:
     """Replace ``text`` by the size and fingerprint of its set, and if asked by the set itself."""
     schema = texts.drop("text").schema.add("n_shingles", "long").add("fingerprint", "binary").toDDL()
@@ -145,23 +151,29 @@ def _ranked_by_frequency(texts: DataFrame, classes: DataFrame, shingle_words: in
 
 def _family_links(families: DataFrame, threshold: Fraction, orders: int, block_sets: int) -> DataFrame:
     """For each clique or tile in which a family has links: their number, and the smallest id that they lead to."""
-    anchored = _anchored(families)
+    anchored = _anchored(families, threshold)
     in_crowds = anchored.join(_crowded(anchored, ["anchor"], block_sets), "anchor").select("doc_id", "anchor", "n_sets")
     cliques = link_cliques(families.join(in_crowds, "doc_id"), threshold)
     tiles = _tiles(families, _blocks(anchored, cliques, block_sets))
     return checkpoint(link_tiles(tiles, threshold, orders).unionByName(cliques))
 
 
-def _anchored(families: DataFrame) -> DataFrame:
-    """The families whose prefix meets another, each with the smallest id that it meets as its ``anchor``."""
-    prefixes = families.selectExpr("doc_id", "n_shingles", "explode(slice(shingles, 1, prefix)) AS shingle")
-    firsts = checkpoint(summarize(prefixes, ["shingle"], anchor="min(doc_id)", n="count(*)").where("n > 1").drop("n"))
+def _anchored(families: DataFrame, threshold: Fraction) -> DataFrame:
+    """The families whose prefix meets another, each with the smallest id that it meets as its ``anchor``.
+
+    Only a shingle that some family has ``in_head`` is a place to meet.
+    """
+    headed = derive(families, head=f"size(shingles) - {_share_of_set(2 * threshold / (1 + threshold))} + 1")
+    placed = headed.selectExpr("*", "posexplode(slice(shingles, 1, prefix)) AS (place, shingle)")
+    prefixes = placed.selectExpr("doc_id", "n_shingles", "shingle", "place < head AS in_head")
+    counted = summarize(prefixes, ["shingle"], anchor="min(doc_id)", meets="count(*) > 1 AND bool_or(in_head)")
+    firsts = checkpoint(counted.where("meets").drop("meets"))
     return checkpoint(
         summarize(
             prefixes.join(firsts, "shingle").repartition("doc_id"),
             ["doc_id", "n_shingles"],
             anchor="min(anchor)",
-            shared_prefix="collect_list(shingle)",
+            shared_prefix="collect_list(struct(shingle, in_head))",
         )
     )
 
@@ -192,10 +204,11 @@ def _tiles(families: DataFrame, blocks: DataFrame) -> DataFrame:
 
     Blocks meet by way of their ``unit``, a whole clique or else the block itself, so no pair inside a clique is formed.
     """
-    holders = blocks.selectExpr("explode(shared_prefix) AS shingle", "block", "nvl(clique, block) AS unit").distinct()
+    holders = blocks.selectExpr("inline(shared_prefix)", "block", "nvl(clique, block) AS unit").distinct()
     others = holders.selectExpr("shingle", "block AS other", "unit AS other_unit")
-    meetings = holders.join(others.drop("other").distinct(), "shingle").where("unit != other_unit")
-    pairs = checkpoint(meetings.join(others, ["shingle", "other_unit"]).select("block", "other").distinct())
+    meetings = holders.where("in_head").join(others.drop("other").distinct(), "shingle").where("unit != other_unit")
+    met = meetings.join(others, ["shingle", "other_unit"])
+    pairs = checkpoint(met.selectExpr("stack(2, block, other, other, block) AS (block, other)").distinct())
     homes = blocks.where("clique IS NULL").selectExpr("doc_id", "block", "block AS other")
     visits = blocks.select("doc_id", "block").join(pairs, "block")
     copied = families.drop("family").join(homes.unionByName(visits), "doc_id")

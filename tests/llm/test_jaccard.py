@@ -49,6 +49,7 @@ def hard_texts() -> list[str | None]:
         *(f"{prose(8, 60)} {prose(number, 10 * (number > 300))}" for number in range(300, 304)),
         *(" ".join(ribbon[start : start + 100]) for start in range(0, 600, 10)),
         *(" ".join(prose(5, 54).split()[:length]) for length in (54, 44, 35)),
+        *(f"{prose(9, 84)} {prose(400 + number // 2, 10 + number % 2)}" for number in range(6)),
         long_text,
         edited(long_text, 0, 1000),
         edited(long_text, 1, 2000),
@@ -69,20 +70,34 @@ def test_one_page_with_many_time_stamps_is_not_compared_pair_by_pair(spark):
     assert jaccard_groups(stamped, block_sets=1).drop("doc_id").distinct().collect() == [(17, 0, 29_999)]
 
 
-def test_a_crowd_of_close_copies_is_compared_only_with_the_texts_outside_it(documents, monkeypatch):
-    base, tiled_rows = prose(1, 300), []
-    texts = [*(edited(base, seed, 2) for seed in range(400)), *(edited(base, seed, 5) for seed in (400, 401, 402))]
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """Gathers how many rows each join sends to its tiles."""
+    counts = []
 
     def counting_rows(tiles, *settings):
-        tiled_rows.append(tiles.count())
+        counts.append(tiles.count())
         return link_tiles(tiles, *settings)
 
     monkeypatch.setattr("quakelight.llm.jaccard.link_tiles", counting_rows)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_compared_only_with_the_texts_outside_it(documents, tiled_rows):
+    base = prose(1, 300)
+    texts = [*(edited(base, seed, 2) for seed in range(400)), *(edited(base, seed, 5) for seed in (400, 401, 402))]
     found = jaccard_groups(documents(enumerate(texts)), block_sets=4).collect()
     assert sorted(map(tuple, found)) == sorted(compare_all_pairs(dict(enumerate(texts)), Fraction(4, 5), 5))
     assert tiled_rows[0] < 4 * len(texts)
 
 
+def test_pages_that_share_only_their_template_are_not_brought_together(documents, tiled_rows):
+    texts = [f"{prose(0, 204)} {prose(1 + number // 2, 34 + number % 2)}" for number in range(200)]
+    found = jaccard_groups(documents(enumerate(texts)), block_sets=4).collect()
+    assert sorted(map(tuple, found)) == sorted(compare_all_pairs(dict(enumerate(texts)), Fraction(4, 5), 5))
+    assert tiled_rows == [len(texts)]
+
+
 def test_a_clique_takes_a_set_exactly_at_the_bound_and_none_beyond_it(table):
     centre = list(range(20))
     # Two sets that lack two other shingles each share 16 of 20; a third missing one, or one of its own, is too much.
