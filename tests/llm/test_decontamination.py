@@ -19,6 +19,8 @@ BENCHMARK = [
     (4, "?!"),
     (5, None),
     (None, "nameless item"),
+    (6, "ho ho hum ho"),
+    (7, " ".join(QUESTION.split()[:7])),
 ]
 TEXTS = [
     *ODD_TEXTS,
@@ -59,6 +61,14 @@ def test_hits_equal_those_of_a_plain_search(table, documents, broadcast_bytes):
         assert row.n_hit == len(hit) and all(end not in hit for _, end in row.spans)
 
 
+def test_items_of_every_short_length_are_found_wherever_they_stand(table, documents):
+    items = [(length, f"first {prose(length, length - 1)}") for length in range(1, 12)]
+    texts = [form.format(item) for _, item in items for form in ("{}", "x {}", "{} x")]
+    found = find_contamination(documents(enumerate(texts)), table(items, ITEMS)).orderBy("doc_id").collect()
+    expected = [(length, sorted({1, length})) for length, _ in items for _ in range(3)]
+    assert [(row.n_hit, row.item_ids) for row in found] == expected
+
+
 def test_documents_or_spans_go_and_everything_else_stays(table):
     dirty = f'"Before: {QUESTION.title()}!\nAfter, ho ho. End'
     rows = [(1, dirty), (None, dirty), (None, "clean"), (1, "clean"), (2, None), (2, None)]
