@@ -18,6 +18,7 @@ from quakelight.models.site_forests import fit_site_forests, fit_site_scalings,
 from quakelight.models.validation import cross_validate
 from quakelight.operators.features import assemble_features
 from quakelight.operators.splits import class_balance, draw_by_class
+from quakelight.sources.scratch import materialize
 from tests.support.plans import plan_of
 from tests.support.rows import area_under_roc, columns_of, frame_of
 
@@ -78,6 +79,14 @@ def test_groves_differ_and_vote_as_one_forest_without_python(table):
         assert row.probability == approx(np.average(shares, weights=[39, 38]), abs=1e-12)
 
 
+def test_groves_take_turns_within_a_task_without_a_shuffle(samples, forest):
+    groves = [forest.groves[0].copy().setRawPredictionCol(f"_votes_{number}") for number in range(3)]
+    tripled, rows = replace(forest, groves=groves), materialize(samples)
+    plan = plan_of(tripled.score(rows))
+    assert plan.count(") Sort") == 2 and "Exchange" not in plan
+    assert scores(tripled, rows) == approx(scores(forest, rows), abs=1e-12)
+
+
 @pytest.mark.parametrize(("size", "expected"), [(40, [20, 20]), (300, [200, 100])])
 def test_a_draw_takes_half_from_each_class_or_all_of_the_rarer(spark, size, expected):
     rows = spark.range(5000).selectExpr("id", "int(id % 50 = 0) AS label")
