@@ -1,8 +1,9 @@
-"""A random forest for every site, all grown at once by grouping and joins.
+"""A random forest for every site, all grown at once, one level per job.
 
-MLlib fits one model per job, so a forest per site would take a job per site. Here a sample is a row per tree that
-drew it. One aggregate finds the best split of every open node of every tree of every site, and one join moves the rows
-down a level. The number of jobs thus depends on the depth alone, and no task holds more than one tree of a site.
+MLlib fits one model per job, so a forest per site would take a job per site. Here every node is a row that lists the
+numbers of its samples. Each level groups the open nodes into groves of bounded size, which meet one copy of their
+site's samples to find their splits. So features are not shuffled per tree, and the number of jobs depends on the
+depth alone.
 """
 
 import math
@@ -10,18 +11,27 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quakelight.domain import DAY, SITE
-from quakelight.functions.columns import derive, summarize, text_array
+from quakelight.functions.columns import derive, derive_once, summarize, text_array
 from quakelight.functions.numbers import double
+from quakelight.models.gini import DRAW_BITS, SPLIT_NODES, best_splits
 from quakelight.models.recipes import Recipe
 from quakelight.models.scaling import ROUNDING_NOISE
-from quakelight.operators.series import WHOLE, Fold, Series, running
+from quakelight.operators.series import BEFORE, WHOLE, Fold, days_of, running
 from quakelight.sources.scratch import materialize
 
+# About so many samples times trees make up one grove, unless a single tree has more.
+GROVE_DRAWS = 60_000
+
+_GROVE = [*SITE, "grove"]
 _TREE = [*SITE, "tree"]
 _NODE = [*_TREE, "node"]
+_INHERITED = [*_GROVE, "tree", "positive_share", "n_features"]
+_SPLITS = from_arrow_schema(SPLIT_NODES)
 _SCALED = "transform(features, (value, at) -> float((value - center[at]) / spread[at]))"
 
 # A bootstrap draws each sample a Poisson number of times; these are the chances of at most 0, 1, 2... draws.
@@ -54,63 +64,77 @@ def fit_site_forests(samples: DataFrame, scalings: DataFrame, recipe: Recipe) ->
     The root is node 1. Node n sends a sample to 2n if its scaled ``feature`` is at most the ``threshold``, and else
     to 2n + 1. A leaf has no feature, and its ``vote`` is the weighted share of its positives.
     """
-    chance = f"(pmod(xxhash64({recipe.seed}, tree, date), {2**53}) / {double(2**53)})"
-    drawn = derive(
-        derive(samples.join(scalings, list(SITE)), features=_SCALED, tree=f"explode(sequence(1, {recipe.trees}))"),
-        draws=" + ".join(f"int({chance} >= {double(limit)})" for limit in _DRAW_CHANCES),
-    )
-    rows = drawn.where("draws > 0").selectExpr(*_TREE, "1L AS node", "date", "draws")
-    inputs = materialize(
-        samples.join(scalings, list(SITE)).selectExpr(*DAY, f"{_SCALED} AS features", "label", "positive_share")
+    inputs = materialize(_numbered_inputs(samples, scalings, recipe))
+    copies = derive(inputs, grove="explode(sequence(1, n_groves))").select(
+        *_GROVE, "at", "features", "label", "positive_share"
     )
-    levels = []
-    for level in range(recipe.depth + 1):
-        placed = rows.join(inputs, list(DAY)).repartition(_partitions(samples), *_TREE)
-        levels.append(materialize(_best_splits(placed, recipe, may_split=level < recipe.depth)))
-        splits = levels[-1].where("feature IS NOT NULL")
-        if splits.isEmpty():
-            break
-        moved = derive(placed.join(splits, _NODE), node="2 * node + int(features[feature] > threshold)")
-        rows = materialize(moved.select(*rows.columns))
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _partitions(df: DataFrame) -> int:
-    """Rows multiply after the shuffle, so their partitions must not be merged for being small before it."""
-    spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    nodes, levels = materialize(_roots(inputs, recipe)), []
+    may_split = f"least(positive, negative) > 0 AND n >= {2 * recipe.min_leaf}"
+    choice = f"attempt -> int(pmod(xxhash64({recipe.seed}, tree, node, attempt), n_features))"
 
+    def search(open_nodes: pa.Table, site_samples: pa.Table) -> pa.Table:
+        return best_splits(open_nodes, site_samples, recipe.min_leaf)
 
-def _best_splits(placed: DataFrame, recipe: Recipe, may_split: bool) -> DataFrame:
-    """Each node's vote, and the split with the least Gini impurity among some randomly chosen features."""
-    tries = "int(sqrt(size(features)))" if may_split else "1"
-    choice = f"int(pmod(xxhash64({recipe.seed}, tree, node, attempt), size(features)))"
-    tried = derive(derive(placed, attempt=f"explode(sequence(1, {tries}))"), feature=choice).selectExpr(
-        *_NODE,
-        *("attempt", "feature", "features[feature] AS value", "positive_share"),
-        *("draws * label AS positive", "draws * (1 - label) AS negative"),
+    for _ in range(recipe.depth):
+        tried = derive(nodes.where(may_split), tried=f"transform(sequence(1, int(sqrt(n_features))), {choice})")
+        if tried.isEmpty():
+            break
+        searched = materialize(tried.groupBy(*_GROVE).cogroup(copies.groupBy(*_GROVE)).applyInArrow(search, _SPLITS))
+        levels += [_as_leaves(nodes.where(f"NOT ({may_split})")), searched]
+        nodes = _children(searched.where("feature IS NOT NULL"))
+    vote = "positive / positive_share / (positive / positive_share + negative / (1 - positive_share)) AS vote"
+    described = [level.selectExpr(*_NODE, "feature", "threshold", vote) for level in (*levels, _as_leaves(nodes))]
+    return reduce(DataFrame.unionByName, described)
+
+
+def _numbered_inputs(samples: DataFrame, scalings: DataFrame, recipe: Recipe) -> DataFrame:
+    """Scaled samples with their place ``at`` in their site, and the ``n_groves`` that its trees are dealt into."""
+    scaled = samples.join(scalings, list(SITE)).selectExpr(*DAY, f"{_SCALED} AS features", "label", "positive_share")
+    numbered = running(scaled, days_of(), at=Fold("sum", "1", BEFORE), _n=Fold("sum", "1", WHOLE))
+    return derive(numbered, n_groves=f"int(least(ceil(_n * {recipe.trees} / {GROVE_DRAWS}), {recipe.trees}))")
+
+
+def _roots(inputs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each tree's first node: the ``n`` ``members`` that its bootstrap drew, and its draws of either class."""
+    sites = summarize(
+        inputs,
+        [*SITE, "positive_share", "n_groves"],
+        n_features="max(size(features))",
+        days="sort_array(collect_list(struct(at, date, label)))",
     )
-    by_value = Series((*_NODE, "attempt"), ("value",), cuts=())
-    counted = {"positive": "positive", "negative": "negative", "n": "1"}
-    swept = running(
-        derive(tried, following=f"lead(value) OVER ({by_value.window()})"),
-        by_value,
-        **{f"left_{name}": Fold("sum", value) for name, value in counted.items()},
-        **{f"all_{name}": Fold("sum", value, WHOLE) for name, value in counted.items()},
+    groves = derive(sites, dates="days.date", labels="days.label", grove="explode(sequence(1, n_groves))").drop("days")
+    trees = derive(
+        groves.repartition(_partitions(inputs), *_GROVE), tree=f"explode(sequence(grove, {recipe.trees}, n_groves))"
+    )
+    chances = f"transform(dates, day -> pmod(xxhash64({recipe.seed}, tree, day), {2**53}) / {double(2**53)})"
+    cases = " ".join(f"WHEN chance < {double(limit)} THEN {draws}" for draws, limit in enumerate(_DRAW_CHANCES))
+    member = f"(chance, at) -> shiftleft(at, {DRAW_BITS}) + CASE {cases} ELSE {len(_DRAW_CHANCES)} END"
+    draws, label = f"(member & {2**DRAW_BITS - 1})", f"labels[shiftright(member, {DRAW_BITS})]"
+    drawn = derive_once(trees, members=f"filter(transform({chances}, {member}), member -> {draws} > 0)")
+    return drawn.where("size(members) > 0").selectExpr(
+        *(*_INHERITED, "1L AS node", "members", "size(members) AS n"),
+        f"aggregate(members, 0L, (total, member) -> total + {draws} * {label}) AS positive",
+        f"aggregate(members, 0L, (total, member) -> total + {draws} * (1 - {label})) AS negative",
     )
 
-    def vote(positive: str, negative: str) -> str:
-        return f"({positive}) / positive_share / (({positive}) / positive_share + ({negative}) / (1 - positive_share))"
 
-    sides = [("left_positive", "left_negative"), ("all_positive - left_positive", "all_negative - left_negative")]
-    impurity = " + ".join(f"{vote(positive, negative)} * ({negative})" for positive, negative in sides)
-    allowed = f"""{may_split} AND following > value AND least(all_positive, all_negative) > 0
-                  AND least(left_n, all_n - left_n) >= {recipe.min_leaf}"""
-    split = f"struct({impurity} AS impurity, attempt, feature, (double(value) + following) / 2 AS threshold)"
-    best = summarize(
-        swept, _NODE, best=f"min(IF({allowed}, {split}, NULL))", vote=f"max({vote('all_positive', 'all_negative')})"
+def _children(splits: DataFrame) -> DataFrame:
+    """The two nodes below each split, which divide its members between them."""
+    return derive(splits, side="explode(array(0, 1))").selectExpr(
+        *(*_INHERITED, "2 * node + side AS node"),
+        "IF(side = 0, slice(members, 1, left_n), slice(members, left_n + 1, n - left_n)) AS members",
+        *[f"IF(side = 0, left_{name}, {name} - left_{name}) AS {name}" for name in ("n", "positive", "negative")],
     )
-    return best.select(*_NODE, "best.feature", "best.threshold", "vote")
+
+
+def _as_leaves(nodes: DataFrame) -> DataFrame:
+    return derive(nodes, feature="int(NULL)", threshold="double(NULL)")
+
+
+def _partitions(df: DataFrame) -> int:
+    """Rows multiply after the shuffle, so their partitions must not be merged for being small before it."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def score_by_site(samples: DataFrame, scalings: DataFrame, forests: DataFrame) -> DataFrame:

@@ -147,6 +147,25 @@ def test_each_site_learns_from_its_own_samples_alone(table, samples):
     assert splits(forests) == splits(fit(samples)[1])
 
 
+def test_site_forests_do_not_depend_on_how_their_trees_are_dealt(samples, monkeypatch):
+    scalings = fit_site_scalings(samples, NAMES)
+    together = columns_of(fit_site_forests(samples, scalings, replace(RECIPE, depth=3)), "tree", "node")
+    monkeypatch.setattr("quakelight.models.site_forests.GROVE_DRAWS", 1000)
+    assert columns_of(fit_site_forests(samples, scalings, replace(RECIPE, depth=3)), "tree", "node") == together
+
+
+def test_site_forests_write_no_row_per_sample_and_tree(samples, monkeypatch):
+    written = []
+
+    def recorded(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr("quakelight.models.site_forests.materialize", recorded)
+    fit_site_forests(samples, fit_site_scalings(samples, NAMES), replace(RECIPE, depth=2))
+    assert max(rows.count() for rows in written) == samples.count()
+
+
 def test_importances_add_up_over_the_days_and_names_break_ties(table):
     shares = [(-2, "b", 0.25), (-1, "b", 0.125), (0, "b", 0.125), (0, "a", 0.5)]
     ranked = rank_features(importance_by_feature(table(shares, "day_offset int, feature string, importance double")))
