@@ -9,11 +9,13 @@ from pyspark.ml.linalg import Vectors
 from pytest import approx
 
 from quakelight.errors import MissingClassError, ModelError
+from quakelight.functions.columns import derive
 from quakelight.models.bundle import Bundle, load_model, save_model
 from quakelight.models.forest import fit_forest
 from quakelight.models.importance import importance_by_feature, rank_features
 from quakelight.models.recipes import DAILY_RECIPE, READING_RECIPE, WINDOW_RECIPE
 from quakelight.models.scaling import fit_scaling, standardize
+from quakelight.models.scores import SCORE_KEY, score_readings, with_score_key
 from quakelight.models.site_forests import fit_site_forests, fit_site_scalings, score_by_site
 from quakelight.models.validation import cross_validate
 from quakelight.operators.features import assemble_features
@@ -107,6 +109,17 @@ def test_fitting_and_scoring_do_not_depend_on_partitioning(samples, forest):
     assert scores(fit_forest(samples.repartition(5), RECIPE), samples.repartition(3)) == scores(forest, samples)
 
 
+def test_a_saved_score_stands_only_while_the_features_stay_the_same(samples, forest):
+    readings = samples.selectExpr("*", "bigint(unix_date(date)) AS reading_id", "timestamp(date) AS recorded_at")
+    saved = with_score_key(readings.where("day(date) > 1")).selectExpr(*SCORE_KEY, "-1D AS probability")
+    revised = derive(readings, features="IF(day(date) = 2, reverse(features), features)")
+    found = columns_of(score_readings(Bundle(forest, NAMES, tables={"scores": saved}), revised, ["date"]), "date")
+    fresh = zip(found["date"], scores(forest, revised), strict=True)
+    assert found["probability"] == [score if day.day <= 2 else -1 for day, score in fresh]
+    without = columns_of(score_readings(Bundle(forest, NAMES), revised, ["date"]), "date")
+    assert without["probability"] == scores(forest, revised)
+
+
 def test_rows_without_features_get_no_probability(samples, forest):
     partly = samples.selectExpr("date", "IF(label = 1, features, NULL) AS features")
     labels = columns_of(samples, "date")["label"]
