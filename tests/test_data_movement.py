@@ -1,10 +1,14 @@
 """Jobs over all readings move and compute them no more often than they must, shown on the made-up fleet."""
 
 import re
+from unittest.mock import patch
 
 from quakelight.jobs.training import reading_samples
+from quakelight.operators.alerts import score_percentile
+from quakelight.operators.lookups import look_up
 from quakelight.plans.fleet import Fleet
 from tests.support.plans import plan_of
+from tests.support.rows import columns_of
 
 
 def shuffled_columns(df) -> list[set[str]]:
@@ -16,3 +20,11 @@ def test_features_are_not_shuffled_to_meet_a_large_catalogue(spark, odd_fleet, m
     monkeypatch.setattr("quakelight.operators.lookups.BROADCAST_VALUES", 0)
     shuffles = shuffled_columns(reading_samples(Fleet(spark, odd_fleet), 0.5))
     assert shuffles and not any("features" in columns for columns in shuffles)
+
+
+def test_a_few_scores_are_not_joined_to_the_whole_history(spark, table):
+    history = spark.range(1000).selectExpr("id / 1000 AS probability", "2L AS n")
+    with patch("quakelight.operators.alerts.look_up", wraps=look_up) as joined:
+        placed = score_percentile(table([(0.5,), (0.9905,)], "probability double"), history)
+    assert joined.call_args.args[1].count() == 2
+    assert columns_of(placed, "probability")["ml_percentile"] == [49.9, 0.9]
