@@ -3,10 +3,15 @@
 import re
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter
+
 from quakelight.jobs.training import reading_samples
+from quakelight.jobs.upserts import upsert_telemetry
+from quakelight.jobs.upserts_sql import UPSERT_TELEMETRY
 from quakelight.operators.alerts import score_percentile
 from quakelight.operators.lookups import look_up
 from quakelight.plans.fleet import Fleet
+from tests.support.compare import assert_same_rows, sql_engine
 from tests.support.plans import plan_of
 from tests.support.rows import columns_of
 
@@ -28,3 +33,20 @@ def test_a_few_scores_are_not_joined_to_the_whole_history(spark, table):
         placed = score_percentile(table([(0.5,), (0.9905,)], "probability double"), history)
     assert joined.call_args.args[1].count() == 2
     assert columns_of(placed, "probability")["ml_percentile"] == [49.9, 0.9]
+
+
+def test_a_first_load_and_a_large_delivery_shuffle_the_readings_once_each(spark, odd_fleet, tmp_path, monkeypatch):
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def recorded(writer, path):
+        if "/telemetry/" in path:
+            shuffles.append(len(shuffled_columns(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    monkeypatch.setattr("quakelight.sources.files.SMALL_BYTES", 0)
+    for _ in range(2):
+        stored = upsert_telemetry(spark, odd_fleet, str(tmp_path))
+        with sql_engine(odd_fleet) as engine:
+            assert_same_rows(stored.toArrow(), engine.sql(UPSERT_TELEMETRY).to_arrow_table())
+    assert shuffles == [1, 1, 1]
