@@ -3,11 +3,14 @@
 import re
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from quakelight.jobs.evaluation import recipe_comparison
 from quakelight.jobs.training import reading_samples
 from quakelight.jobs.upserts import upsert_telemetry
 from quakelight.jobs.upserts_sql import UPSERT_TELEMETRY
+from quakelight.models.recipes import DAILY_RECIPE
 from quakelight.operators.alerts import score_percentile
 from quakelight.operators.lookups import look_up
 from quakelight.plans.fleet import Fleet
@@ -50,3 +53,10 @@ def test_a_first_load_and_a_large_delivery_shuffle_the_readings_once_each(spark,
         with sql_engine(odd_fleet) as engine:
             assert_same_rows(stored.toArrow(), engine.sql(UPSERT_TELEMETRY).to_arrow_table())
     assert shuffles == [1, 1, 1]
+
+
+def test_compared_recipes_share_their_daily_statistics(spark, odd_fleet):
+    stop = patch("quakelight.jobs.evaluation.daily_samples", side_effect=InterruptedError)
+    with stop as sampled, pytest.raises(InterruptedError):
+        recipe_comparison(spark, odd_fleet, [DAILY_RECIPE])
+    assert not any("telemetry.parquet" in path for path in sampled.call_args.args[0].inputFiles())
