@@ -2,6 +2,7 @@
 
 from itertools import groupby
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,6 +19,7 @@ from quakelight.operators.series import (
     running,
 )
 from quakelight.sources.tables import read_table, small_table
+from tests.support.plans import plan_of
 from tests.support.rows import columns_of
 
 FRAMES = {"before": BEFORE, "through": THROUGH, "whole": WHOLE}
@@ -98,3 +100,22 @@ def test_small_inputs_are_not_cut(spark, odd_fleet):
 
 def test_the_number_of_chunks_is_bounded(spark):
     assert 10**13 / chunk_rows(spark, 10**13) <= MAX_CHUNKS
+
+
+@pytest.mark.parametrize("rows_per_chunk", [100, 5000])
+def test_the_tasks_of_a_large_table_grow_in_number_and_share_one_shuffle(spark, monkeypatch, rows_per_chunk):
+    monkeypatch.setattr("quakelight.operators.series.TASK_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set(CHUNK_ROWS_SETTING, rows_per_chunk)
+    rows = session.range(2000).selectExpr("id", "IF(id < 1000, 0, id DIV 10) AS site")
+    unmeasured = Series(("site",), ("id",))
+    series = unmeasured.split(rows)
+
+    twice = running(running(rows, series, number=Fold("sum", "1")), series, length=Fold("max", "number", WHOLE))
+
+    found = columns_of(twice.selectExpr("*", "spark_partition_id() AS task"), "id")
+    assert found["number"] == [*range(1, 1001), *[*range(1, 11)] * 100]
+    assert found["length"] == [1000] * 1000 + [10] * 1000
+    assert len(set(found["task"])) > 16
+    assert series.cuts or plan_of(twice).count(") Exchange") == 1
+    assert running(rows, unmeasured, number=Fold("sum", "1")).columns == ["id", "site", "number"]
