@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from quakelight.jobs.evaluation import recipe_comparison
-from quakelight.jobs.training import reading_samples
+from quakelight.jobs.training import reading_samples, window_samples
 from quakelight.jobs.upserts import upsert_telemetry
 from quakelight.jobs.upserts_sql import UPSERT_TELEMETRY
 from quakelight.models.recipes import DAILY_RECIPE
@@ -30,6 +30,13 @@ def test_features_are_not_shuffled_to_meet_a_large_catalogue(spark, odd_fleet, m
     assert shuffles and not any("features" in columns for columns in shuffles)
 
 
+def test_windows_are_not_shuffled_to_meet_a_large_catalogue(spark, odd_fleet):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffles = shuffled_columns(window_samples(Fleet(session, odd_fleet), 0.17))
+    assert shuffles and not any("features" in columns for columns in shuffles)
+
+
 def test_a_few_scores_are_not_joined_to_the_whole_history(spark, table):
     history = spark.range(1000).selectExpr("id / 1000 AS probability", "2L AS n")
     with patch("quakelight.operators.alerts.look_up", wraps=look_up) as joined:
