@@ -1,5 +1,6 @@
 """Fitting, applying, saving and loading forests, on made-up samples whose first feature decides the outcome."""
 
+import re
 from dataclasses import astuple, replace
 from datetime import date, timedelta
 
@@ -89,6 +90,13 @@ def test_groves_take_turns_within_a_task_without_a_shuffle(samples, forest):
     assert scores(tripled, rows) == approx(scores(forest, rows), abs=1e-12)
 
 
+def test_rows_wait_for_the_next_grove_without_their_unscaled_features(samples, forest):
+    groves = [forest.groves[0].copy().setRawPredictionCol(f"_votes_{number}") for number in range(2)]
+    plan = plan_of(replace(forest, groves=groves).score(materialize(samples)).drop("features"))
+    (waiting,) = re.findall(r"\) Sort.*\nInput \[\d+\]: \[(.*)\]", plan)
+    assert "features" not in re.findall(r"(\w+)#", waiting)
+
+
 @pytest.mark.parametrize(("size", "expected"), [(40, [20, 20]), (300, [200, 100])])
 def test_a_draw_takes_half_from_each_class_or_all_of_the_rarer(spark, size, expected):
     rows = spark.range(5000).selectExpr("id", "int(id % 50 = 0) AS label")
